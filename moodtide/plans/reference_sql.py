@@ -1,5 +1,240 @@
-"""Placeholder, filled in below."""
+"""Reference SQL (DuckDB dialect) stating what several jobs return.
+
+Each constant is a complete query over the landed tables registered as views
+under their own names.  They are independent statements of the job
+definitions, used by the test suite to check the Spark plans value by value.
+Instants are computed on epoch microseconds so the statements do not depend
+on the engine's time-zone setting.
+"""
+
+from __future__ import annotations
+
+EPOCH = "TIMESTAMPTZ '1970-01-01 00:00:00+00'"
+
+# Latest landing per post id; created_at from epoch seconds.
+POSTS = f"""
+posts AS (
+  SELECT post_id, subreddit, title, body, num_comments, created_at, reddit_url, external_url, fetched_at
+  FROM (
+    SELECT id AS post_id, subreddit, title, selftext AS body, num_comments,
+           {EPOCH} + to_microseconds(CAST(round(created_utc * 1000000) AS BIGINT)) AS created_at,
+           'https://reddit.com' || permalink AS reddit_url, url AS external_url, fetched_at,
+           row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, num_comments DESC, title DESC, selftext DESC) AS rn
+    FROM raw_posts) WHERE rn = 1)"""
+
+# (asset, subreddit, term) searches with 1-based positions.
+CATALOG = """
+subs AS (SELECT asset, subreddits[i] AS subreddit, i AS subreddit_pos FROM coins, range(1, len(subreddits) + 1) r(i)),
+terms AS (SELECT asset, search_terms[i] AS search_term, i AS term_pos FROM coins, range(1, len(search_terms) + 1) r(i)),
+cat AS (SELECT s.asset, s.subreddit, s.subreddit_pos, t.search_term, t.term_pos FROM subs s JOIN terms t USING (asset))"""
+
+NORM_TEXT = "' ' || regexp_replace(lower(coalesce(p.title, '') || ' ' || coalesce(p.body, '')), '[^a-z0-9$]+', ' ', 'g') || ' '"
+NORM_TERM = "' ' || regexp_replace(lower(c.search_term), '[^a-z0-9$]+', ' ', 'g') || ' '"
+
+MATCHES = f"""
+matches AS (
+  SELECT c.asset, c.subreddit_pos, c.search_term, c.term_pos, p.*
+  FROM posts p JOIN cat c ON p.subreddit = c.subreddit
+  WHERE contains({NORM_TEXT}, {NORM_TERM})),
+members AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY asset, post_id ORDER BY subreddit_pos, term_pos) AS rn FROM matches)
+  WHERE rn = 1)"""
+
+SCORES = """
+scores AS (
+  SELECT post_id, model, scored_at, label,
+         CASE lower(label) WHEN 'positive' THEN 1 WHEN 'negative' THEN -1 WHEN 'neutral' THEN 0 END AS sentiment_score,
+         CASE WHEN isnan(confidence) THEN NULL ELSE confidence END AS confidence,
+         rescored
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY scored_at DESC, model DESC, label DESC NULLS LAST, confidence DESC NULLS LAST) AS rn,
+           min(scored_at) OVER (PARTITION BY post_id) <> max(scored_at) OVER (PARTITION BY post_id) AS rescored
+    FROM classifier_outputs) WHERE rn = 1)"""
+
+
+def ny_floor(ts: str) -> str:
+    """SQL floor of an instant to the whole hour of New York wall-clock time."""
+    return f"({ts} - to_microseconds(CAST(epoch_us(timezone('America/New_York', {ts})) % 3600000000 AS BIGINT)))"
+
+
+SCORED = f"""
+scored AS (
+  SELECT m.asset, m.post_id, m.search_term, m.subreddit, m.title, m.body, m.num_comments, m.created_at,
+         {ny_floor('m.created_at')} AS hour,
+         coalesce(m.title, '') || ' ' || coalesce(m.body, '') AS text,
+         s.label AS sentiment, s.confidence, s.sentiment_score
+  FROM members m LEFT JOIN scores s USING (post_id))"""
+
+# Candle arrays of well-formed 200 payloads, with the catalog asset.
+KLINES = f"""
+parsed AS (
+  SELECT k.*, c.asset,
+         CASE WHEN k.status_code = 200 AND k.body IS NOT NULL AND json_valid(k.body) AND json_type(k.body) = 'ARRAY'
+                   AND coalesce(list_bool_and([json_type(e) = 'ARRAY' AND json_array_length(e) = 12 FOR e IN json_extract(k.body, '$[*]')]), true)
+              THEN from_json(k.body, '[["VARCHAR"]]') END AS rows_
+  FROM kline_payloads k LEFT JOIN coins c ON c.trading_pair = k.symbol),
+decoded AS (
+  SELECT payload_id, asset, interval, fetched_at,
+         {EPOCH} + to_microseconds(CAST(r[1] AS BIGINT) * 1000) AS open_time,
+         TRY_CAST(r[2] AS DOUBLE) AS open, TRY_CAST(r[3] AS DOUBLE) AS high, TRY_CAST(r[4] AS DOUBLE) AS low,
+         TRY_CAST(r[5] AS DOUBLE) AS close, TRY_CAST(r[6] AS DOUBLE) AS volume,
+         {EPOCH} + to_microseconds(CAST(r[7] AS BIGINT) * 1000) AS close_time,
+         TRY_CAST(r[8] AS DOUBLE) AS quote_asset_volume, TRY_CAST(r[9] AS BIGINT) AS number_of_trades,
+         TRY_CAST(r[10] AS DOUBLE) AS taker_buy_base_volume, TRY_CAST(r[11] AS DOUBLE) AS taker_buy_quote_volume,
+         r[12] AS ignore
+  FROM (SELECT payload_id, asset, interval, fetched_at, unnest(rows_) AS r FROM parsed WHERE rows_ IS NOT NULL)),
+candles AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY asset, interval, open_time ORDER BY fetched_at DESC, payload_id DESC) AS rn
+    FROM decoded WHERE asset IS NOT NULL) WHERE rn = 1)"""
+
+COMBINED = f"""
+hourly AS (
+  SELECT asset, hour, avg(sentiment_score) AS average_sentiment, count(post_id) AS mentions, avg(confidence) AS average_confidence
+  FROM scored GROUP BY asset, hour),
+combined AS (
+  SELECT c.asset, c.open_time AS hour, c.open_time, c.open, c.high, c.low, c.close, c.volume, c.close_time,
+         c.quote_asset_volume, c.number_of_trades, c.taker_buy_base_volume, c.taker_buy_quote_volume,
+         coalesce(h.average_sentiment, 0.0) AS average_sentiment, CAST(coalesce(h.mentions, 0) AS BIGINT) AS mentions,
+         coalesce(h.average_confidence, 0.0) AS average_confidence
+  FROM candles c LEFT JOIN hourly h ON h.asset = c.asset AND h.hour = c.open_time
+  WHERE c.interval = '1h')"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",".join(ctes)
+
+
+HOURLY_SENTIMENT_SQL = _with(POSTS, CATALOG, MATCHES, SCORES, SCORED) + """
+SELECT asset, hour, avg(sentiment_score) AS average_sentiment, count(post_id) AS mentions, avg(confidence) AS average_confidence
+FROM scored GROUP BY asset, hour"""
+
+SCORED_POSTS_SQL = _with(POSTS, CATALOG, MATCHES, SCORES, SCORED) + "\nSELECT * FROM scored"
+
+UNION_DEDUP_POSTS_SQL = _with(POSTS, CATALOG, MATCHES) + """
+SELECT asset, post_id, subreddit, search_term, title, body, created_at, num_comments FROM members"""
+
+CROSS_ASSET_POSTS_SQL = _with(POSTS, CATALOG, MATCHES) + """
+SELECT post_id, any_value(subreddit) AS subreddit, list_sort(list(DISTINCT asset)) AS assets, CAST(count(DISTINCT asset) AS INTEGER) AS asset_count
+FROM members GROUP BY post_id HAVING count(DISTINCT asset) >= 2"""
+
+DECODE_KLINES_SQL = _with(KLINES) + f"""
+SELECT *, {ny_floor('close_time')} AS hour FROM decoded"""
+
+CANDLE_INGEST_SQL = _with(KLINES) + f"""
+SELECT asset, interval, open_time, close_time, open, high, low, close, volume, quote_asset_volume, number_of_trades,
+       taker_buy_base_volume, taker_buy_quote_volume, {ny_floor('open_time')} AS hour, payload_id, fetched_at
+FROM candles"""
+
+PAYLOAD_VALIDATION_SQL = _with(KLINES) + """
+SELECT payload_id, symbol, interval, fetched_at, verdict,
+       CAST(CASE WHEN verdict IN ('ok', 'unknown_symbol') THEN len(rows_) ELSE 0 END AS INTEGER) AS candles,
+       coalesce(verdict = 'ok' AND TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_microseconds(CAST(rows_[-1][7] AS BIGINT) * 1000) > fetched_at, false) AS open_candle
+FROM (
+  SELECT *, CASE WHEN status_code <> 200 THEN 'http_error' WHEN body IS NULL THEN 'no_body'
+                 WHEN rows_ IS NULL THEN 'unparsable' WHEN len(rows_) = 0 THEN 'empty'
+                 WHEN asset IS NULL THEN 'unknown_symbol' ELSE 'ok' END AS verdict
+  FROM parsed)"""
+
+MERGE_MARKET_SENTIMENT_SQL = _with(POSTS, CATALOG, MATCHES, SCORES, SCORED, KLINES, COMBINED) + """
+SELECT asset, hour, open, high, low, close, volume, number_of_trades, average_sentiment, mentions, average_confidence FROM combined"""
+
+HOURLY_SENTIMENT_RUN_SQL = _with(POSTS, CATALOG, MATCHES, SCORES, SCORED, KLINES, COMBINED) + "\nSELECT * FROM combined"
+
+CLASSIFIER_OUTPUT_INGEST_SQL = _with(SCORES) + """
+SELECT post_id, model, scored_at, label,
+       CASE WHEN lower(label) IN ('positive', 'negative', 'neutral') THEN lower(label) END AS sentiment,
+       CAST(sentiment_score AS INTEGER) AS sentiment_score, confidence, rescored
+FROM scores"""
+
+FORWARD_RETURN_SQL = _with(POSTS, CATALOG, MATCHES, SCORES, SCORED, KLINES, COMBINED) + """
+SELECT asset, hour, close,
+       CASE WHEN c0 IS NULL OR isnan(c0) OR c0 = 0 OR c1 IS NULL OR isnan(c1) THEN NULL ELSE c1 / c0 - 1 END AS forward_return
+FROM (SELECT asset, hour, close, close AS c0, lead(close, 1) OVER (PARTITION BY asset ORDER BY hour) AS c1 FROM combined)"""
+
+PRICE_DIVERGENCE_SQL = _with(POSTS, CATALOG, MATCHES, SCORES, SCORED, KLINES, COMBINED) + """
+SELECT asset, hour, close, average_sentiment, mentions, price_trend,
+       coalesce(price_trend IS NOT NULL AND sign(average_sentiment) <> sign(price_trend)
+                AND abs(average_sentiment) >= 0.15 AND abs(price_trend) >= 0.005, false) AS sentiment_price_divergence
+FROM (
+  SELECT *, CASE WHEN b IS NULL OR isnan(b) OR b = 0 OR close IS NULL OR isnan(close) THEN NULL ELSE close / b - 1 END AS price_trend
+  FROM (SELECT *, lag(close, 6) OVER (PARTITION BY asset ORDER BY hour) AS b FROM combined))"""
+
+VOLUME_BURSTS_SQL = _with(POSTS, CATALOG, MATCHES, SCORES, SCORED, KLINES, COMBINED) + """
+SELECT asset, hour, mentions, z AS mentions_zscore, coalesce(z >= 2.0, false) AS volume_burst
+FROM (
+  SELECT asset, hour, mentions,
+         CASE WHEN n = 24 AND sd <> 0 THEN (mentions - mu) / sd END AS z
+  FROM (
+    SELECT asset, hour, mentions,
+           count(mentions) OVER w AS n, avg(mentions) OVER w AS mu, stddev_samp(mentions) OVER w AS sd
+    FROM combined
+    WINDOW w AS (PARTITION BY asset ORDER BY hour ROWS BETWEEN 23 PRECEDING AND CURRENT ROW)))"""
+
+COORDINATED_TIMING_SQL = _with(POSTS, CATALOG, MATCHES) + f"""
+SELECT asset, {EPOCH} + to_microseconds(epoch_us(created_at) - epoch_us(created_at) % 600000000) AS bin_start,
+       count(*) AS post_count, list_sort(list(post_id)) AS post_ids
+FROM members GROUP BY ALL HAVING count(*) >= 3"""
+
+PAIR_MEASURES = """
+  CASE WHEN count_if(v) >= 2 AND stddev_samp(CASE WHEN v THEN x END) * stddev_samp(CASE WHEN v THEN y END) <> 0
+       THEN covar_samp(CASE WHEN v THEN x END, CASE WHEN v THEN y END)
+            / (stddev_samp(CASE WHEN v THEN x END) * stddev_samp(CASE WHEN v THEN y END)) END AS correlation,
+  CASE WHEN count_if(v) >= 2 THEN avg(CASE WHEN v AND x <> 0 THEN CAST((x > 0) = (y > 0) AS DOUBLE) END) END AS hit_rate,
+  CAST(count_if(v) AS BIGINT) AS sample_size"""
+
+MIN_MENTIONS_SWEEP_SQL = _with(POSTS, CATALOG, MATCHES, SCORES, SCORED, KLINES, COMBINED) + f""",
+ret AS (
+  SELECT asset, hour, mentions, average_sentiment AS x,
+         CASE WHEN close IS NULL OR isnan(close) OR close = 0 OR c1 IS NULL OR isnan(c1) THEN NULL ELSE c1 / close - 1 END AS y
+  FROM (SELECT *, lead(close, 1) OVER (PARTITION BY asset ORDER BY hour) AS c1 FROM combined)),
+grid AS (
+  SELECT asset, CAST(m AS INTEGER) AS min_mentions, x, y,
+         (mentions >= m AND x IS NOT NULL AND y IS NOT NULL) AS v
+  FROM ret, range(1, 11) t(m))
+SELECT asset, min_mentions, {PAIR_MEASURES}
+FROM grid GROUP BY asset, min_mentions"""
+
+COMPACT_HISTORY_SQL = """
+WITH parsed AS (
+  SELECT snapshot_key, regexp_extract(snapshot_key, '^sentiment/([^/]+)/', 1) AS asset,
+         strptime(regexp_extract(snapshot_key, '_([0-9]{8}T[0-9]{6}Z)\\.csv$', 1), '%Y%m%dT%H%M%SZ') AS written_at,
+         CAST(hour AS TIMESTAMPTZ) AS hour,
+         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+         CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+         CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+         CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+         CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume,
+         number_of_trades,
+         CASE WHEN isnan(average_sentiment) THEN NULL ELSE average_sentiment END AS average_sentiment,
+         CAST(CASE WHEN isnan(mentions) THEN NULL ELSE mentions END AS BIGINT) AS mentions,
+         CASE WHEN isnan(average_confidence) THEN NULL ELSE average_confidence END AS average_confidence
+  FROM sentiment_snapshots)
+SELECT asset, hour, open, high, low, close, volume, number_of_trades, average_sentiment, mentions, average_confidence, snapshot_key
+FROM (SELECT *, row_number() OVER (PARTITION BY asset, hour ORDER BY written_at DESC, snapshot_key DESC) AS rn FROM parsed)
+WHERE rn = 1"""
+
+REFERENCE_SQL = {
+    "hourly_sentiment": HOURLY_SENTIMENT_SQL,
+    "scored_posts": SCORED_POSTS_SQL,
+    "union_dedup_posts": UNION_DEDUP_POSTS_SQL,
+    "cross_asset_posts": CROSS_ASSET_POSTS_SQL,
+    "decode_klines": DECODE_KLINES_SQL,
+    "candle_ingest": CANDLE_INGEST_SQL,
+    "payload_validation": PAYLOAD_VALIDATION_SQL,
+    "merge_market_sentiment": MERGE_MARKET_SENTIMENT_SQL,
+    "hourly_sentiment_run": HOURLY_SENTIMENT_RUN_SQL,
+    "classifier_output_ingest": CLASSIFIER_OUTPUT_INGEST_SQL,
+    "forward_return": FORWARD_RETURN_SQL,
+    "price_divergence": PRICE_DIVERGENCE_SQL,
+    "volume_bursts": VOLUME_BURSTS_SQL,
+    "coordinated_timing": COORDINATED_TIMING_SQL,
+    "min_mentions_sweep": MIN_MENTIONS_SWEEP_SQL,
+    "compact_history": COMPACT_HISTORY_SQL,
+}
 
 
 def reference_sql() -> dict[str, str]:
-    return {}
+    """Reference SQL by job name."""
+    return dict(REFERENCE_SQL)
