@@ -120,9 +120,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read landed table ``name`` as a file stream.
 
-    ``root`` may hold the table as ``{name}.parquet`` (a file or a directory of
-    files) or as a directory ``{name}/`` of landed Parquet files; new files
-    that land there are picked up by later micro-batches.
+    ``root`` may hold the table as ``{name}.parquet`` (a file or a folder of
+    files) or as a folder ``{name}/`` of landed Parquet files, nested or not;
+    new files that land there are picked up by later micro-batches.
     """
     from moodtide.sources.paths import is_file, path_exists
 
@@ -134,6 +134,8 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
         # A single landed file: stream its folder, restricted to that file name.
         folder, base = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", base).parquet(folder)
+    # Landing folders are often nested (by date or by batch): look through them.
+    reader = reader.option("recursiveFileLookup", "true")
     if path_exists(spark, path):
         return reader.parquet(path)
     return reader.parquet(f"{root.rstrip('/')}/{name}")
