@@ -54,8 +54,17 @@ def csv_write_options(tz: str = DEFAULT_TZ) -> dict[str, str]:
     }
 
 
+# Placeholder the reader substitutes for an unquoted empty field before it
+# maps that placeholder to null; it never occurs in written data.
+_NULL_MARK = "\u0000null\u0000"
+
+
 def csv_read_options() -> dict[str, str]:
-    """Reader options matching :func:`csv_write_options`."""
+    """Reader options matching :func:`csv_write_options`.
+
+    An unquoted empty field reads as null and a quoted ``""`` as the empty
+    string (with ``nullValue`` left empty both would read as null).
+    """
     return {
         "header": "true",
         "multiLine": "true",
@@ -63,7 +72,7 @@ def csv_read_options() -> dict[str, str]:
         "escape": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "nullValue": "",
+        "nullValue": _NULL_MARK,
         "emptyValue": "",
     }
 
@@ -107,25 +116,34 @@ def write_snapshot(combined: DataFrame, root: str, written_at: datetime, tz: str
     data = combined.select("asset", *SNAPSHOT_COLUMNS)
     _single_file_per_asset(data, staging, tz)
     fs, jvm = _fs(spark, staging)
-    counts = {r["asset"]: r["n"] for r in spark.read.options(**csv_read_options()).csv(staging).groupBy("asset").agg(F.count(F.lit(1)).alias("n")).collect()}
+    Path = jvm.org.apache.hadoop.fs.Path
     rows = []
-    for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging)):
-        name = status.getPath().getName()
-        if not status.isDirectory() or not name.startswith("asset="):
-            continue
-        asset = _unescape_partition(name[len("asset="):])
-        parts = [s.getPath() for s in fs.listStatus(status.getPath()) if s.getPath().getName().endswith(".csv")]
-        key = snapshot_key(asset, written_at)
-        target = jvm.org.apache.hadoop.fs.Path(f"{root}/{key}")
-        if fs.exists(target):
-            raise FileExistsError(f"snapshot {key} already exists")
-        fs.mkdirs(target.getParent())
-        if len(parts) != 1:
-            raise RuntimeError(f"expected one part file for {asset}, found {len(parts)}")
-        fs.rename(parts[0], target)
-        rows.append((asset, key, int(counts.get(asset, 0))))
-    # The staging folder was made above by this call, so it is removed here.
-    fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
+    try:
+        counts = {
+            r["asset"]: r["n"]
+            for r in spark.read.options(**csv_read_options()).csv(staging).groupBy("asset").agg(F.count(F.lit(1)).alias("n")).collect()
+        }
+        moves = []
+        for status in fs.listStatus(Path(staging)):
+            name = status.getPath().getName()
+            if not status.isDirectory() or not name.startswith("asset="):
+                continue
+            asset = _unescape_partition(name[len("asset="):])
+            parts = [st.getPath() for st in fs.listStatus(status.getPath()) if st.getPath().getName().endswith(".csv")]
+            if len(parts) != 1:
+                raise RuntimeError(f"expected one part file for {asset}, found {len(parts)}")
+            key = snapshot_key(asset, written_at)
+            target = Path(f"{root}/{key}")
+            if fs.exists(target):
+                raise FileExistsError(f"snapshot {key} already exists")
+            moves.append((parts[0], target))
+            rows.append((asset, key, int(counts.get(asset, 0))))
+        for src, target in moves:
+            fs.mkdirs(target.getParent())
+            fs.rename(src, target)
+    finally:
+        # The staging folder was made above by this call, so it is removed here.
+        fs.delete(Path(staging), True)
     return spark.createDataFrame(rows, "asset string, snapshot_key string, row_count bigint")
 
 
