@@ -47,13 +47,18 @@ _ARRAY_OF_ROWS = "array<array<string>>"
 
 
 def _parsed(payloads: DataFrame) -> DataFrame:
-    """Adds ``rows`` (the parsed body, null unless every element has 12 fields)."""
-    parsed = F.from_json(F.col("body"), _ARRAY_OF_ROWS)
-    well_formed = F.forall(parsed, lambda r: F.coalesce(F.size(r) == 12, F.lit(False)))
-    return payloads.withColumn(
+    """Adds ``rows`` (the parsed body, null unless every element has 12 fields).
+
+    The body is parsed in a projection of its own; the optimizer does not
+    merge it into the projection below, which refers to it several times, so
+    a large body is parsed once.
+    """
+    parsed = payloads.withColumn("_json", F.from_json(F.col("body"), _ARRAY_OF_ROWS))
+    well_formed = F.forall("_json", lambda r: F.coalesce(F.size(r) == 12, F.lit(False)))
+    return parsed.withColumn(
         "rows",
-        F.when((F.col("status_code") == 200) & F.col("body").isNotNull() & well_formed, parsed),
-    )
+        F.when((F.col("status_code") == 200) & F.col("_json").isNotNull() & well_formed, F.col("_json")),
+    ).drop("_json")
 
 
 def _with_asset(payloads: DataFrame, coins: DataFrame) -> DataFrame:
@@ -102,10 +107,12 @@ def decode_klines(payloads: DataFrame, coins: DataFrame, tz: str = DEFAULT_TZ) -
     symbol matches no catalog pair.  ``hour`` is ``close_time`` floored to the
     hour in ``tz``, kept as an instant.
     """
-    p = _with_asset(_parsed(payloads), coins).where(F.col("rows").isNotNull())
+    p = _with_asset(_parsed(payloads), coins)
+    # explode_outer keeps the optimizer from inferring a filter on ``rows`` that
+    # it would push below the parse (and so parse every body again).
     exploded = p.select(
-        "payload_id", "asset", "interval", "fetched_at", F.explode("rows").alias("k")
-    )
+        "payload_id", "asset", "interval", "fetched_at", F.explode_outer("rows").alias("k")
+    ).where(F.col("k").isNotNull())
     k = F.col("k")
     typed = exploded.select(
         "payload_id",
