@@ -446,3 +446,17 @@ def persona_posts_export(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "persona-export")
     pp = runs.materialize(l.persona_posts(), f"{out}/persona_posts", ["asset"])
     return _export_csv(pp, f"{out}/export/persona_posts", [c for c in pp.columns if c != "asset"], l.tz)
+
+
+# --- reports kept beside ingestion ------------------------------------------------------------
+
+
+def classifier_failure_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per classifier model: rows with an error, a null label or an unknown label."""
+    return classifier.classifier_failure_report(_landed(spark, root).table("classifier_outputs"))
+
+
+def payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Landed kline payloads that give no candles, with the verdict that set them aside."""
+    l = _landed(spark, root)
+    return klines.quarantined_payloads(l.table("kline_payloads"), l.table("coins"))

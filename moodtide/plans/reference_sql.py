@@ -215,6 +215,148 @@ SELECT asset, hour, open, high, low, close, volume, number_of_trades, average_se
 FROM (SELECT *, row_number() OVER (PARTITION BY asset, hour ORDER BY written_at DESC, snapshot_key DESC) AS rn FROM parsed)
 WHERE rn = 1"""
 
+ASSET_CATALOG_SQL = _with(CATALOG) + """
+SELECT c.asset, k.symbol, k.trading_pair, c.subreddit, CAST(c.subreddit_pos AS INTEGER) AS subreddit_pos,
+       c.search_term, CAST(c.term_pos AS INTEGER) AS term_pos
+FROM cat c JOIN coins k USING (asset)"""
+
+NORMALIZE_POSTS_SQL = f"""
+SELECT id AS post_id, subreddit, title, selftext AS body, num_comments,
+       {EPOCH} + to_microseconds(CAST(round(created_utc * 1000000) AS BIGINT)) AS created_at,
+       'https://reddit.com' || permalink AS reddit_url, url AS external_url, fetched_at
+FROM raw_posts"""
+
+POST_INGEST_SQL = _with(POSTS) + """,
+landings AS (SELECT id AS post_id, min(fetched_at) AS first_fetched_at, count(*) AS landings FROM raw_posts
+             WHERE id IS NOT NULL AND created_utc IS NOT NULL AND NOT isnan(created_utc) AND fetched_at IS NOT NULL GROUP BY id)
+SELECT p.post_id, p.subreddit, p.title, p.body, p.num_comments, p.created_at, p.reddit_url, p.external_url,
+       l.first_fetched_at, p.fetched_at, l.landings
+FROM posts p JOIN landings l USING (post_id)"""
+
+LABEL_SCORE_SQL = """
+SELECT post_id, model, scored_at, label,
+       CAST(CASE lower(label) WHEN 'positive' THEN 1 WHEN 'negative' THEN -1 WHEN 'neutral' THEN 0 END AS INTEGER) AS sentiment_score
+FROM classifier_outputs"""
+
+CLASSIFIER_LABEL_AUDIT_SQL = """
+SELECT model, label, count(*) AS rows,
+       CAST(CASE lower(label) WHEN 'positive' THEN 1 WHEN 'negative' THEN -1 WHEN 'neutral' THEN 0 END AS INTEGER) AS mapped_score,
+       count(error) AS with_error, count_if(coalesce(isnan(confidence), false)) AS nan_confidence
+FROM (SELECT DISTINCT ON (model, post_id, scored_at) * FROM classifier_outputs)
+GROUP BY model, label"""
+
+COMPOSE_TEXT_SQL = _with(POSTS) + """
+SELECT post_id, t AS text, left(t, 512) AS text_512, left(t, 2000) AS text_2000
+FROM (SELECT post_id, coalesce(title, '') || ' ' || coalesce(body, '') AS t FROM posts)"""
+
+HOUR_BUCKET_SQL = _with(POSTS) + f"""
+SELECT post_id, created_at, h AS hour, strftime(timezone('America/New_York', h), '%Y-%m-%d %I:%M %p') AS hour_label
+FROM (SELECT post_id, created_at, {ny_floor('created_at')} AS h FROM posts)"""
+
+SEARCH_POSTS_SQL = _with(POSTS, CATALOG) + f""",
+m AS (
+  SELECT c.asset, c.subreddit, c.search_term, p.post_id, p.created_at
+  FROM posts p JOIN cat c ON p.subreddit = c.subreddit
+  WHERE contains({NORM_TEXT}, {NORM_TERM})
+    AND p.created_at >= TIMESTAMPTZ '2024-12-31 00:00:00+00' - INTERVAL 30 DAY
+    AND p.created_at <= TIMESTAMPTZ '2024-12-31 00:00:00+00')
+SELECT * FROM (
+  SELECT asset, subreddit, search_term, post_id, created_at,
+         CAST(row_number() OVER (PARTITION BY asset, subreddit, search_term ORDER BY created_at DESC, post_id) AS INTEGER) AS rank
+  FROM m) WHERE rank <= 100"""
+
+TERM_MENTION_COUNTS_SQL = _with(POSTS, CATALOG, MATCHES) + """
+SELECT asset, search_term, day, count(DISTINCT post_id) AS posts,
+       count(DISTINCT CASE WHEN coalesce(length(body), 0) > 0 THEN post_id END) AS with_body
+FROM (SELECT asset, search_term, post_id, body, CAST(DATE '1970-01-01' + CAST(floor(epoch_us(created_at) / 86400000000) AS INTEGER) AS DATE) AS day FROM matches)
+GROUP BY asset, search_term, day"""
+
+LATEST_CANDLES_SQL = _with(KLINES) + """
+SELECT asset, open_time, close, volume, fetched_at, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY asset ORDER BY open_time DESC) AS rank FROM candles WHERE interval = '1h')
+WHERE rank <= 100"""
+
+CANDLE_REVISIONS_SQL = _with(KLINES) + """
+SELECT asset, interval, open_time, count(*) AS fetches,
+       arg_min(close, (fetched_at, payload_id)) AS first_close, min(fetched_at) AS first_fetched_at,
+       arg_max(close, (fetched_at, payload_id)) AS last_close, arg_max(fetched_at, (fetched_at, payload_id)) AS last_fetched_at,
+       arg_max(close, (fetched_at, payload_id)) - arg_min(close, (fetched_at, payload_id)) AS close_change
+FROM decoded WHERE asset IS NOT NULL
+GROUP BY asset, interval, open_time
+HAVING count(DISTINCT (close, volume)) >= 2"""
+
+CANDLE_GAP_REPORT_SQL = _with(KLINES) + f"""
+SELECT asset, open_time + INTERVAL 1 HOUR AS gap_start, nxt - INTERVAL 1 HOUR AS gap_end,
+       CAST((epoch_us(nxt) - epoch_us(open_time)) // 3600000000 - 1 AS BIGINT) AS missing_hours
+FROM (SELECT asset, open_time, lead(open_time) OVER (PARTITION BY asset ORDER BY open_time) AS nxt FROM candles WHERE interval = '1h')
+WHERE epoch_us(nxt) - epoch_us(open_time) > 3600000000"""
+
+SNAP_PARSED = """
+parsed AS (
+  SELECT snapshot_key, regexp_extract(snapshot_key, '^sentiment/([^/]+)/', 1) AS asset,
+         CAST(strptime(regexp_extract(snapshot_key, '_([0-9]{8}T[0-9]{6}Z)\\.csv$', 1), '%Y%m%dT%H%M%SZ') AS TIMESTAMP) AT TIME ZONE 'UTC' AS written_at,
+         CAST(hour AS TIMESTAMPTZ) AS hour,
+         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+         CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+         CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+         CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+         CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume,
+         number_of_trades,
+         CASE WHEN isnan(average_sentiment) THEN NULL ELSE average_sentiment END AS average_sentiment,
+         CAST(CASE WHEN isnan(mentions) THEN NULL ELSE mentions END AS BIGINT) AS mentions,
+         CASE WHEN isnan(average_confidence) THEN NULL ELSE average_confidence END AS average_confidence
+  FROM sentiment_snapshots),
+hist AS (
+  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY asset, hour ORDER BY written_at DESC, snapshot_key DESC) AS rn FROM parsed)
+  WHERE rn = 1)"""
+
+READ_SNAPSHOTS_SQL = _with(SNAP_PARSED) + """
+SELECT snapshot_key, asset, written_at, hour, close, average_sentiment, mentions, average_confidence FROM parsed"""
+
+SNAPSHOT_REVISIONS_SQL = _with(SNAP_PARSED) + """
+SELECT asset, hour, count(*) AS snapshots,
+       arg_min(snapshot_key, (written_at, snapshot_key)) AS first_key, arg_max(snapshot_key, (written_at, snapshot_key)) AS last_key,
+       arg_min(close, (written_at, snapshot_key)) AS first_close, arg_max(close, (written_at, snapshot_key)) AS last_close,
+       arg_min(average_sentiment, (written_at, snapshot_key)) AS first_sentiment, arg_max(average_sentiment, (written_at, snapshot_key)) AS last_sentiment,
+       arg_min(mentions, (written_at, snapshot_key)) AS first_mentions, arg_max(mentions, (written_at, snapshot_key)) AS last_mentions
+FROM parsed GROUP BY asset, hour
+HAVING count(*) >= 2 AND count(DISTINCT (close, average_sentiment, mentions)) >= 2"""
+
+HISTORY_COVERAGE_SQL = _with(SNAP_PARSED) + """
+SELECT asset, count(*) AS total_hours, count_if(coalesce(mentions > 0, false)) AS hours_with_mentions,
+       min(hour) AS first_hour, max(hour) AS last_hour
+FROM hist GROUP BY asset"""
+
+HISTORY_BACKTEST_SQL = _with(SNAP_PARSED) + f""",
+ret AS (
+  SELECT asset, average_sentiment AS x, mentions,
+         CASE WHEN close IS NULL OR close = 0 OR c1 IS NULL THEN NULL ELSE c1 / close - 1 END AS y
+  FROM (SELECT *, lead(close, 1) OVER (PARTITION BY asset ORDER BY hour) AS c1 FROM hist)),
+v AS (SELECT asset, x, y, (coalesce(mentions, 0) >= 1 AND x IS NOT NULL AND y IS NOT NULL) AS v FROM ret),
+card AS (SELECT asset, 'finbert_baseline' AS source, {PAIR_MEASURES} FROM v GROUP BY asset),
+cov AS (SELECT asset, count(*) AS total_hours, count_if(coalesce(mentions > 0, false)) AS hours_with_mentions FROM hist GROUP BY asset)
+SELECT asset, source, correlation, hit_rate, sample_size, CAST(1 AS INTEGER) AS rank, total_hours, hours_with_mentions
+FROM card JOIN cov USING (asset)"""
+
+HISTORY_SIGNAL_REPORT_SQL = _with(SNAP_PARSED) + """,
+h AS (SELECT asset, hour, close, coalesce(average_sentiment, 0.0) AS average_sentiment, CAST(coalesce(mentions, 0) AS BIGINT) AS mentions FROM hist),
+s AS (
+  SELECT *,
+         CASE WHEN b IS NULL OR b = 0 OR close IS NULL THEN NULL ELSE close / b - 1 END AS price_trend,
+         CASE WHEN n = 24 AND sd <> 0 THEN (mentions - mu) / sd END AS z
+  FROM (SELECT *, lag(close, 6) OVER (PARTITION BY asset ORDER BY hour) AS b,
+               count(mentions) OVER w AS n, avg(mentions) OVER w AS mu, stddev_samp(mentions) OVER w AS sd
+        FROM h WINDOW w AS (PARTITION BY asset ORDER BY hour ROWS BETWEEN 23 PRECEDING AND CURRENT ROW))),
+f AS (
+  SELECT asset, hour, close, average_sentiment, mentions,
+         coalesce(price_trend IS NOT NULL AND sign(average_sentiment) <> sign(price_trend)
+                  AND abs(average_sentiment) >= 0.15 AND abs(price_trend) >= 0.005, false) AS sentiment_price_divergence,
+         coalesce(z >= 2.0, false) AS volume_burst
+  FROM s)
+SELECT *, sum(CAST(sentiment_price_divergence AS BIGINT)) OVER (PARTITION BY asset) AS divergence_hours,
+          sum(CAST(volume_burst AS BIGINT)) OVER (PARTITION BY asset) AS burst_hours
+FROM f QUALIFY sentiment_price_divergence OR volume_burst"""
+
 REFERENCE_SQL = {
     "hourly_sentiment": HOURLY_SENTIMENT_SQL,
     "scored_posts": SCORED_POSTS_SQL,
@@ -232,6 +374,23 @@ REFERENCE_SQL = {
     "coordinated_timing": COORDINATED_TIMING_SQL,
     "min_mentions_sweep": MIN_MENTIONS_SWEEP_SQL,
     "compact_history": COMPACT_HISTORY_SQL,
+    "asset_catalog": ASSET_CATALOG_SQL,
+    "normalize_posts": NORMALIZE_POSTS_SQL,
+    "post_ingest": POST_INGEST_SQL,
+    "label_score": LABEL_SCORE_SQL,
+    "classifier_label_audit": CLASSIFIER_LABEL_AUDIT_SQL,
+    "compose_text": COMPOSE_TEXT_SQL,
+    "hour_bucket": HOUR_BUCKET_SQL,
+    "search_posts": SEARCH_POSTS_SQL,
+    "term_mention_counts": TERM_MENTION_COUNTS_SQL,
+    "latest_candles": LATEST_CANDLES_SQL,
+    "candle_revisions": CANDLE_REVISIONS_SQL,
+    "candle_gap_report": CANDLE_GAP_REPORT_SQL,
+    "read_snapshots": READ_SNAPSHOTS_SQL,
+    "snapshot_revisions": SNAPSHOT_REVISIONS_SQL,
+    "history_coverage": HISTORY_COVERAGE_SQL,
+    "history_backtest": HISTORY_BACKTEST_SQL,
+    "history_signal_report": HISTORY_SIGNAL_REPORT_SQL,
 }
 
 

@@ -36,7 +36,10 @@ def _norm_value(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
     if hasattr(v, "isoformat") and hasattr(v, "year") and not hasattr(v, "hour"):
-        return v.isoformat()
+        import datetime as dt
+
+        # A date compares as the instant of its UTC midnight (DuckDB hands dates to pandas as timestamps).
+        return int(dt.datetime(v.year, v.month, v.day, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
     if hasattr(v, "timestamp"):
         import datetime as dt
 
