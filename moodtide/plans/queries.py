@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide.functions.columns import compose_text, first_chars, floor_to_hour, hour_label
+from moodtide.functions import columns as C
 from moodtide.operators import backtest, history, hourly, personas, post_stats, scoring, search, signals
 from moodtide.plans import runs
 from moodtide.plans.pipeline import Landed, combined_table
@@ -191,19 +191,19 @@ def history_signal_report(spark: SparkSession, root: str) -> DataFrame:
 # --- posts ------------------------------------------------------------------------------------
 
 
-def compose_text_query(spark: SparkSession, root: str) -> DataFrame:
+def compose_text(spark: SparkSession, root: str) -> DataFrame:
     """The scored text of each post and its classifier and persona prefixes."""
     p = _landed(spark, root).latest_posts()
-    t = compose_text("title", "body")
-    return p.select("post_id", t.alias("text"), first_chars(t, 512).alias("text_512"), first_chars(t, 2000).alias("text_2000"))
+    t = C.compose_text("title", "body")
+    return p.select("post_id", t.alias("text"), C.first_chars(t, 512).alias("text_512"), C.first_chars(t, 2000).alias("text_2000"))
 
 
 def hour_bucket(spark: SparkSession, root: str) -> DataFrame:
     """Each post's creation time floored to the New York hour, with its 12-hour label."""
     l = _landed(spark, root)
     p = l.latest_posts()
-    h = floor_to_hour("created_at", l.tz)
-    return p.select("post_id", "created_at", h.alias("hour"), hour_label(h, l.tz).alias("hour_label"))
+    h = C.floor_to_hour("created_at", l.tz)
+    return p.select("post_id", "created_at", h.alias("hour"), C.hour_label(h, l.tz).alias("hour_label"))
 
 
 def search_posts(spark: SparkSession, root: str) -> DataFrame:

@@ -278,9 +278,9 @@ WHERE rank <= 100"""
 
 CANDLE_REVISIONS_SQL = _with(KLINES) + """
 SELECT asset, interval, open_time, count(*) AS fetches,
-       arg_min(close, (fetched_at, payload_id)) AS first_close, min(fetched_at) AS first_fetched_at,
-       arg_max(close, (fetched_at, payload_id)) AS last_close, arg_max(fetched_at, (fetched_at, payload_id)) AS last_fetched_at,
-       arg_max(close, (fetched_at, payload_id)) - arg_min(close, (fetched_at, payload_id)) AS close_change
+       arg_min({'c': close}, (fetched_at, payload_id)).c AS first_close, min(fetched_at) AS first_fetched_at,
+       arg_max({'c': close}, (fetched_at, payload_id)).c AS last_close, max(fetched_at) AS last_fetched_at,
+       arg_max({'c': close}, (fetched_at, payload_id)).c - arg_min({'c': close}, (fetched_at, payload_id)).c AS close_change
 FROM decoded WHERE asset IS NOT NULL
 GROUP BY asset, interval, open_time
 HAVING count(DISTINCT (close, volume)) >= 2"""
@@ -314,13 +314,14 @@ READ_SNAPSHOTS_SQL = _with(SNAP_PARSED) + """
 SELECT snapshot_key, asset, written_at, hour, close, average_sentiment, mentions, average_confidence FROM parsed"""
 
 SNAPSHOT_REVISIONS_SQL = _with(SNAP_PARSED) + """
-SELECT asset, hour, count(*) AS snapshots,
-       arg_min(snapshot_key, (written_at, snapshot_key)) AS first_key, arg_max(snapshot_key, (written_at, snapshot_key)) AS last_key,
-       arg_min(close, (written_at, snapshot_key)) AS first_close, arg_max(close, (written_at, snapshot_key)) AS last_close,
-       arg_min(average_sentiment, (written_at, snapshot_key)) AS first_sentiment, arg_max(average_sentiment, (written_at, snapshot_key)) AS last_sentiment,
-       arg_min(mentions, (written_at, snapshot_key)) AS first_mentions, arg_max(mentions, (written_at, snapshot_key)) AS last_mentions
-FROM parsed GROUP BY asset, hour
-HAVING count(*) >= 2 AND count(DISTINCT (close, average_sentiment, mentions)) >= 2"""
+SELECT asset, hour, snapshots, f.k AS first_key, l.k AS last_key, f.c AS first_close, l.c AS last_close,
+       f.s AS first_sentiment, l.s AS last_sentiment, f.m AS first_mentions, l.m AS last_mentions
+FROM (
+  SELECT asset, hour, count(*) AS snapshots,
+         arg_min({'k': snapshot_key, 'c': close, 's': average_sentiment, 'm': mentions}, (written_at, snapshot_key)) AS f,
+         arg_max({'k': snapshot_key, 'c': close, 's': average_sentiment, 'm': mentions}, (written_at, snapshot_key)) AS l
+  FROM parsed GROUP BY asset, hour
+  HAVING count(*) >= 2 AND count(DISTINCT (close, average_sentiment, mentions)) >= 2)"""
 
 HISTORY_COVERAGE_SQL = _with(SNAP_PARSED) + """
 SELECT asset, count(*) AS total_hours, count_if(coalesce(mentions > 0, false)) AS hours_with_mentions,
@@ -357,6 +358,229 @@ SELECT *, sum(CAST(sentiment_price_divergence AS BIGINT)) OVER (PARTITION BY ass
           sum(CAST(volume_burst AS BIGINT)) OVER (PARTITION BY asset) AS burst_hours
 FROM f QUALIFY sentiment_price_divergence OR volume_burst"""
 
+# The persona panel in panel order, as in the landed personas table.
+PERSONA_KEYS = [
+    "diamond_hands_maximalist",
+    "doomer_bear",
+    "quant_analyst",
+    "degen_gambler",
+    "institutional_skeptic",
+    "newbie_retail",
+    "conspiracy_theorist",
+    "influencer_hype",
+    "regulatory_hawk",
+    "contrarian",
+]
+
+_REPLY_OK = """coalesce(CASE WHEN status = 'succeeded' AND json_valid(reply) THEN
+              json_type(reply) = 'OBJECT' AND json_type(reply, '$.sentiment') = 'VARCHAR'
+              AND (reply ->> '$.sentiment') IN ('positive', 'negative', 'neutral')
+              AND json_type(reply, '$.reasoning') = 'VARCHAR' END, false)"""
+
+REPLIES = f"""
+latest_replies AS (
+  SELECT post_id, persona_key, status, reply FROM (
+    SELECT *, row_number() OVER (PARTITION BY post_id, persona_key ORDER BY replied_at DESC, status DESC, reply DESC NULLS LAST) AS rn
+    FROM persona_replies) WHERE rn = 1),
+valid_replies AS (
+  SELECT post_id, persona_key,
+         CASE WHEN ok THEN reply ->> '$.sentiment' END AS sentiment,
+         CASE WHEN ok THEN reply ->> '$.reasoning' END AS reasoning,
+         CASE WHEN ok THEN CASE reply ->> '$.sentiment' WHEN 'positive' THEN 1 WHEN 'negative' THEN -1 ELSE 0 END END AS score
+  FROM (SELECT *, {_REPLY_OK} AS ok FROM latest_replies)),
+wide0 AS (
+  SELECT post_id, {", ".join(
+      f"max(CASE WHEN persona_key = '{p}' THEN sentiment END) AS {p}_sentiment, "
+      f"CAST(max(CASE WHEN persona_key = '{p}' THEN score END) AS INTEGER) AS {p}_score, "
+      f"max(CASE WHEN persona_key = '{p}' THEN reasoning END) AS {p}_reasoning" for p in PERSONA_KEYS)}
+  FROM valid_replies GROUP BY post_id),
+wide AS (
+  SELECT *, CAST(CASE WHEN {" AND ".join(f"{p}_score IS NOT NULL" for p in PERSONA_KEYS)}
+                      THEN greatest({", ".join(f"{p}_score" for p in PERSONA_KEYS)}) - least({", ".join(f"{p}_score" for p in PERSONA_KEYS)}) END AS INTEGER) AS persona_divergence
+  FROM wide0)"""
+
+PERSONA_REPLY_INGEST_SQL = _with(REPLIES) + "\nSELECT * FROM wide"
+
+PERSONA_DIVERGENCE_SQL = _with(REPLIES) + f"""
+SELECT post_id,
+       CAST({" + ".join(f"CAST({p}_score IS NOT NULL AS INTEGER)" for p in PERSONA_KEYS)} AS INTEGER) AS valid_personas,
+       CAST(greatest({", ".join(f"{p}_score" for p in PERSONA_KEYS)}) AS INTEGER) AS max_score,
+       CAST(least({", ".join(f"{p}_score" for p in PERSONA_KEYS)}) AS INTEGER) AS min_score,
+       persona_divergence
+FROM wide"""
+
+PERSONA_AGREEMENT_SQL = _with(REPLIES) + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{a}' AS persona_a, '{b}' AS persona_b, count_if({a}_score IS NOT NULL AND {b}_score IS NOT NULL) AS both_scored,
+       count_if({a}_score IS NOT NULL AND {b}_score IS NOT NULL AND {a}_score = {b}_score) AS agreements,
+       CASE WHEN count_if({a}_score IS NOT NULL AND {b}_score IS NOT NULL) > 0
+            THEN count_if({a}_score IS NOT NULL AND {b}_score IS NOT NULL AND {a}_score = {b}_score) / count_if({a}_score IS NOT NULL AND {b}_score IS NOT NULL) END AS agreement_rate
+FROM wide"""
+    for i, a in enumerate(PERSONA_KEYS) for b in PERSONA_KEYS[i + 1:])
+
+REPLY_FAILURE_REPORT_SQL = _with(REPLIES) + f""",
+d AS (SELECT DISTINCT ON (post_id, persona_key, replied_at) * FROM persona_replies),
+per AS (SELECT persona_key, count(*) AS replies, count_if(status <> 'succeeded') AS errored,
+               count_if(status = 'succeeded' AND NOT {_REPLY_OK}) AS invalid FROM d GROUP BY persona_key),
+retried AS (SELECT persona_key, count_if(k > 1) AS retried_posts, count(*) AS posts_with_rows
+            FROM (SELECT persona_key, post_id, count(DISTINCT replied_at) AS k FROM d GROUP BY ALL) GROUP BY persona_key),
+nulls AS (SELECT persona_key, count_if(score IS NULL) AS null_with_rows FROM valid_replies GROUP BY persona_key),
+total AS (SELECT count(DISTINCT post_id) AS n FROM persona_replies)
+SELECT p.persona_key, CAST(coalesce(replies, 0) AS BIGINT) AS replies, CAST(coalesce(errored, 0) AS BIGINT) AS errored,
+       CAST(coalesce(invalid, 0) AS BIGINT) AS invalid, CAST(coalesce(retried_posts, 0) AS BIGINT) AS retried_posts,
+       CAST(n - coalesce(posts_with_rows, 0) AS BIGINT) AS missing_posts,
+       CAST(n - coalesce(posts_with_rows, 0) + coalesce(null_with_rows, 0) AS BIGINT) AS null_scores
+FROM personas p LEFT JOIN per USING (persona_key) LEFT JOIN retried USING (persona_key) LEFT JOIN nulls USING (persona_key), total"""
+
+PERSONA_POSTS = """
+pp AS (SELECT s.*, w.* EXCLUDE (post_id) FROM scored s JOIN wide w USING (post_id)),
+hp AS (
+  SELECT asset, hour, """ + ", ".join(f"avg({p}_score) AS {p}_avg_score" for p in PERSONA_KEYS) + """,
+         avg(persona_divergence) AS persona_divergence_avg, count(post_id) AS mentions
+  FROM pp GROUP BY asset, hour)"""
+
+HOURLY_PERSONAS_SQL = _with(POSTS, CATALOG, MATCHES, SCORES, SCORED, REPLIES, PERSONA_POSTS) + "\nSELECT * FROM hp"
+
+RETURNS = """
+ret AS (
+  SELECT *, CASE WHEN close IS NULL OR isnan(close) OR close = 0 OR c1 IS NULL OR isnan(c1) THEN NULL ELSE c1 / close - 1 END AS forward_return
+  FROM (SELECT *, lead(close, 1) OVER (PARTITION BY asset ORDER BY hour) AS c1 FROM combined)),
+mrp AS (
+  SELECT r.asset, r.hour, r.close, r.average_sentiment, r.mentions, r.forward_return,
+         """ + ", ".join(f"h.{p}_avg_score" for p in PERSONA_KEYS) + """, h.persona_divergence_avg
+  FROM ret r LEFT JOIN hp h ON h.asset = r.asset AND h.hour = r.hour)"""
+
+_ALL = (POSTS, CATALOG, MATCHES, SCORES, SCORED, KLINES, COMBINED, REPLIES, PERSONA_POSTS, RETURNS)
+
+MERGE_RETURNS_PERSONAS_SQL = _with(*_ALL) + "\nSELECT * FROM mrp"
+
+SCORECARD = """,
+long AS (
+  SELECT asset, 'finbert_baseline' AS source, average_sentiment AS x, forward_return AS y, mentions FROM mrp
+  """ + "\n  ".join(
+    f"UNION ALL SELECT asset, '{p}', {p}_avg_score, forward_return, mentions FROM mrp WHERE asset IN (SELECT asset FROM pp)"
+    for p in PERSONA_KEYS) + """),
+card AS (
+  SELECT asset, source, """ + PAIR_MEASURES + """
+  FROM (SELECT *, (coalesce(mentions, 0) >= 1 AND x IS NOT NULL AND y IS NOT NULL) AS v FROM long)
+  GROUP BY asset, source)"""
+
+PREDICTIVENESS_SQL = _with(*_ALL) + SCORECARD + "\nSELECT * FROM card"
+
+RANK_SOURCES_SQL = _with(*_ALL) + SCORECARD + """
+SELECT *, CAST(row_number() OVER (PARTITION BY asset ORDER BY correlation DESC NULLS LAST, source) AS INTEGER) AS rank FROM card"""
+
+MULTI_HORIZON_PREDICTIVENESS_SQL = _with(POSTS, CATALOG, MATCHES, SCORES, SCORED, KLINES, COMBINED) + """,
+leads AS (
+  SELECT asset, mentions, average_sentiment AS x, close AS c0, """ + ", ".join(
+    f"lead(close, {h}) OVER (PARTITION BY asset ORDER BY hour) AS c{h}" for h in range(1, 25)) + """
+  FROM combined),
+long AS (
+  """ + "\n  UNION ALL ".join(
+    f"SELECT asset, {h} AS horizon, mentions, x, CASE WHEN c0 IS NULL OR isnan(c0) OR c0 = 0 OR c{h} IS NULL OR isnan(c{h}) THEN NULL ELSE c{h} / c0 - 1 END AS y FROM leads"
+    for h in range(1, 25)) + """)
+SELECT asset, CAST(horizon AS INTEGER) AS horizon, """ + PAIR_MEASURES + """
+FROM (SELECT *, (coalesce(mentions, 0) >= 1 AND x IS NOT NULL AND y IS NOT NULL) AS v FROM long)
+GROUP BY asset, horizon"""
+
+WALK_FORWARD_PREDICTIVENESS_SQL = _with(POSTS, CATALOG, MATCHES, SCORES, SCORED, KLINES, COMBINED) + """,
+ret AS (
+  SELECT asset, mentions, average_sentiment AS x,
+         date_trunc('month', CAST(DATE '1970-01-01' + CAST(floor(epoch_us(hour) / 86400000000) AS INTEGER) AS DATE)) AS row_month,
+         CASE WHEN close IS NULL OR isnan(close) OR close = 0 OR c1 IS NULL OR isnan(c1) THEN NULL ELSE c1 / close - 1 END AS y
+  FROM (SELECT *, lead(close, 1) OVER (PARTITION BY asset ORDER BY hour) AS c1 FROM combined)),
+months AS (SELECT DISTINCT asset, row_month AS month FROM ret)
+SELECT m.asset, CAST(m.month AS DATE) AS month, """ + PAIR_MEASURES + """
+FROM months m JOIN (SELECT *, (coalesce(mentions, 0) >= 1 AND x IS NOT NULL AND y IS NOT NULL) AS v FROM ret) r
+  ON r.asset = m.asset AND r.row_month <= m.month
+GROUP BY m.asset, m.month"""
+
+SIGNALS = """,
+sig AS (
+  SELECT *,
+         coalesce(price_trend IS NOT NULL AND sign(average_sentiment) <> sign(price_trend)
+                  AND abs(average_sentiment) >= 0.15 AND abs(price_trend) >= 0.005, false) AS sentiment_price_divergence,
+         coalesce(z >= 2.0, false) AS volume_burst
+  FROM (
+    SELECT *,
+           CASE WHEN b IS NULL OR isnan(b) OR b = 0 OR close IS NULL OR isnan(close) THEN NULL ELSE close / b - 1 END AS price_trend,
+           CASE WHEN n = 24 AND sd <> 0 THEN (mentions - mu) / sd END AS z
+    FROM (SELECT *, lag(close, 6) OVER (PARTITION BY asset ORDER BY hour) AS b,
+                 count(mentions) OVER w AS n, avg(mentions) OVER w AS mu, stddev_samp(mentions) OVER w AS sd
+          FROM combined WINDOW w AS (PARTITION BY asset ORDER BY hour ROWS BETWEEN 23 PRECEDING AND CURRENT ROW))))"""
+
+_COMB = (POSTS, CATALOG, MATCHES, SCORES, SCORED, KLINES, COMBINED)
+
+FLAGGED_HOURS_SQL = _with(*_COMB) + SIGNALS + """
+SELECT asset, hour, close, average_sentiment, mentions, sentiment_price_divergence, volume_burst FROM sig
+WHERE sentiment_price_divergence OR volume_burst"""
+
+SIGNAL_COUNTS_SQL = _with(*_COMB) + SIGNALS + """
+SELECT asset, count(*) AS hours, count_if(sentiment_price_divergence) AS divergence_hours, count_if(volume_burst) AS burst_hours
+FROM sig GROUP BY asset"""
+
+SIGNAL_THRESHOLD_SWEEP_SQL = _with(*_COMB) + SIGNALS + """
+SELECT asset, 'burst' AS kind, t AS threshold, count_if(coalesce(z >= t, false)) AS flagged_hours
+FROM sig, (SELECT unnest([1.5, 2.0, 2.5, 3.0, 3.5, 4.0]) AS t) GROUP BY asset, t
+UNION ALL
+SELECT asset, 'divergence', t, count_if(coalesce(price_trend IS NOT NULL AND sign(average_sentiment) <> sign(price_trend)
+                                          AND abs(average_sentiment) >= t AND abs(price_trend) >= 0.005, false))
+FROM sig, (SELECT unnest([0.05, 0.10, 0.15, 0.20, 0.30]) AS t) GROUP BY asset, t"""
+
+SENTIMENT_ROLLUP_SQL = _with(*_COMB) + """,
+d AS (SELECT *, CAST(DATE '1970-01-01' + CAST(floor(epoch_us(hour) / 86400000000) AS INTEGER) AS DATE) AS day FROM combined)
+SELECT asset, day, count(*) AS hours, CAST(sum(mentions) AS BIGINT) AS mentions,
+       CASE WHEN sum(mentions) <> 0 THEN sum(average_sentiment * mentions) / sum(mentions) END AS weighted_sentiment,
+       arg_min({'c': close}, hour).c AS close_first, arg_max({'c': close}, hour).c AS close_last
+FROM d GROUP BY GROUPING SETS ((asset, day), (asset))"""
+
+LATE_POST_RESTATEMENT_SQL = _with(POSTS, CATALOG, MATCHES, SCORES, SCORED) + """,
+firsts AS (SELECT id AS post_id, min(fetched_at) AS first_fetched_at FROM raw_posts GROUP BY id),
+g AS (
+  SELECT asset, hour,
+         count_if(on_time) AS early_mentions, count(post_id) AS final_mentions,
+         avg(CASE WHEN on_time THEN sentiment_score END) AS early_sentiment, avg(sentiment_score) AS final_sentiment,
+         avg(CASE WHEN on_time THEN confidence END) AS early_confidence, avg(confidence) AS final_confidence
+  FROM (SELECT s.*, (epoch_us(f.first_fetched_at) - epoch_us(s.created_at)) <= 86400000000 AS on_time
+        FROM scored s JOIN firsts f USING (post_id))
+  GROUP BY asset, hour)
+SELECT asset, hour, CAST(early_mentions AS BIGINT) AS early_mentions, CAST(final_mentions AS BIGINT) AS final_mentions,
+       early_sentiment, final_sentiment, CAST(final_mentions - early_mentions AS BIGINT) AS late_posts
+FROM g
+WHERE early_mentions <> final_mentions OR early_sentiment IS DISTINCT FROM final_sentiment
+   OR early_confidence IS DISTINCT FROM final_confidence"""
+
+FIRST_POSTS = f"""
+posts AS (
+  SELECT post_id, subreddit, title, body, created_at, fetched_at FROM (
+    SELECT id AS post_id, subreddit, title, selftext AS body,
+           {EPOCH} + to_microseconds(CAST(round(created_utc * 1000000) AS BIGINT)) AS created_at, fetched_at,
+           row_number() OVER (PARTITION BY id ORDER BY fetched_at ASC, num_comments ASC, title ASC, selftext ASC) AS rn
+    FROM raw_posts) WHERE rn = 1)"""
+
+LANDING_LATENCY_SQL = _with(FIRST_POSTS, CATALOG, MATCHES) + """,
+lags AS (SELECT asset, subreddit, post_id, (epoch_us(fetched_at) - epoch_us(created_at)) / 1000000.0 AS lag FROM members),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY asset, subreddit ORDER BY lag, post_id) AS rn,
+                  count(*) OVER (PARTITION BY asset, subreddit) AS n FROM lags)
+SELECT asset, subreddit, count(*) AS posts, max(CASE WHEN rn = (n - 1) // 2 + 1 THEN lag END) AS median_lag_seconds,
+       count_if(lag > 259200) AS late_posts, max(lag) AS max_lag_seconds
+FROM ranked GROUP BY asset, subreddit"""
+
+TOP_DISCUSSED_POSTS_SQL = _with(POSTS, CATALOG, MATCHES) + """
+SELECT * FROM (
+  SELECT asset, CAST(DATE '1970-01-01' + CAST(floor(epoch_us(created_at) / 86400000000) AS INTEGER) AS DATE) AS day,
+         CAST(row_number() OVER (PARTITION BY asset, CAST(floor(epoch_us(created_at) / 86400000000) AS INTEGER)
+                                 ORDER BY num_comments DESC, post_id) AS INTEGER) AS rank,
+         post_id, title, num_comments
+  FROM members) WHERE rank <= 10"""
+
+LIVE_SIGNAL_REPORT_SQL = _with(*_COMB) + SIGNALS + f"""
+SELECT 'hour' AS kind, asset, hour, sentiment_price_divergence, volume_burst, CAST(NULL AS BIGINT) AS post_count, CAST(NULL AS VARCHAR[]) AS post_ids
+FROM sig WHERE sentiment_price_divergence OR volume_burst
+UNION ALL
+SELECT 'cluster', asset, {EPOCH} + to_microseconds(epoch_us(created_at) - epoch_us(created_at) % 600000000), NULL, NULL,
+       count(*), list_sort(list(post_id))
+FROM members GROUP BY asset, {EPOCH} + to_microseconds(epoch_us(created_at) - epoch_us(created_at) % 600000000) HAVING count(*) >= 3"""
+
 REFERENCE_SQL = {
     "hourly_sentiment": HOURLY_SENTIMENT_SQL,
     "scored_posts": SCORED_POSTS_SQL,
@@ -391,6 +615,25 @@ REFERENCE_SQL = {
     "history_coverage": HISTORY_COVERAGE_SQL,
     "history_backtest": HISTORY_BACKTEST_SQL,
     "history_signal_report": HISTORY_SIGNAL_REPORT_SQL,
+    "persona_reply_ingest": PERSONA_REPLY_INGEST_SQL,
+    "persona_divergence": PERSONA_DIVERGENCE_SQL,
+    "persona_agreement": PERSONA_AGREEMENT_SQL,
+    "reply_failure_report": REPLY_FAILURE_REPORT_SQL,
+    "hourly_personas": HOURLY_PERSONAS_SQL,
+    "merge_returns_personas": MERGE_RETURNS_PERSONAS_SQL,
+    "predictiveness": PREDICTIVENESS_SQL,
+    "rank_sources": RANK_SOURCES_SQL,
+    "persona_backtest_run": RANK_SOURCES_SQL,
+    "multi_horizon_predictiveness": MULTI_HORIZON_PREDICTIVENESS_SQL,
+    "walk_forward_predictiveness": WALK_FORWARD_PREDICTIVENESS_SQL,
+    "flagged_hours": FLAGGED_HOURS_SQL,
+    "signal_counts": SIGNAL_COUNTS_SQL,
+    "signal_threshold_sweep": SIGNAL_THRESHOLD_SWEEP_SQL,
+    "sentiment_rollup": SENTIMENT_ROLLUP_SQL,
+    "late_post_restatement": LATE_POST_RESTATEMENT_SQL,
+    "landing_latency": LANDING_LATENCY_SQL,
+    "top_discussed_posts": TOP_DISCUSSED_POSTS_SQL,
+    "live_signal_report": LIVE_SIGNAL_REPORT_SQL,
 }
 
 

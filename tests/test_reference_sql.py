@@ -9,24 +9,9 @@ from moodtide.plans import queries as q
 from moodtide.plans.reference_sql import REFERENCE_SQL
 from moodtide.streaming import jobs
 
-JOBS = {
-    "hourly_sentiment": q.hourly_sentiment,
-    "scored_posts": q.scored_posts,
-    "union_dedup_posts": q.union_dedup_posts,
-    "cross_asset_posts": q.cross_asset_posts,
-    "decode_klines": q.decode_klines,
-    "candle_ingest": q.candle_ingest,
-    "payload_validation": q.payload_validation,
-    "merge_market_sentiment": q.merge_market_sentiment,
-    "hourly_sentiment_run": q.hourly_sentiment_run,
-    "classifier_output_ingest": q.classifier_output_ingest,
-    "forward_return": q.forward_return,
-    "price_divergence": q.price_divergence,
-    "volume_bursts": q.volume_bursts,
-    "coordinated_timing": q.coordinated_timing,
-    "min_mentions_sweep": q.min_mentions_sweep,
-    "compact_history": q.compact_history,
-}
+def job(name):
+    """The job of that name in the query catalog."""
+    return getattr(q, name)
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -40,7 +25,7 @@ def landed(request, data_dir):
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_job_matches_reference_sql(spark, landed, name):
     root, con = landed
-    df = JOBS[name](spark, root)
+    df = job(name)(spark, root)
     cols = df.columns
     problems = diff(spark_rows(df, cols), duck_rows(con, REFERENCE_SQL[name], cols))
     assert not problems, problems
