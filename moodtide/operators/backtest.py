@@ -62,6 +62,7 @@ def predictiveness(
     min_mentions: int = 1,
     restricted_sources: list[str] | None = None,
     allowed_assets: DataFrame | None = None,
+    presence: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Per (asset, source): Pearson correlation, directional hit rate and sample size.
 
@@ -69,27 +70,44 @@ def predictiveness(
     score columns are unpivoted and one grouping by (asset, source) computes
     every source in a single pass.  Hours below ``min_mentions`` and pairs with
     a null score or return are masked, not filtered, so a source with no valid
-    pair still gets a row with ``sample_size`` 0.  ``restricted_sources`` are
-    reported only for the assets in ``allowed_assets`` (column ``asset``).
+    pair still gets a row with ``sample_size`` 0.
+
+    ``restricted_sources`` are reported only for some assets: those in
+    ``allowed_assets`` (column ``asset``), or, with ``presence = (series, extra)``,
+    assets having a row where boolean column ``extra`` is set, among assets
+    having a row where ``series`` is set.  The second form suits a full outer
+    join of the series with a per-hour source table: rows from one side only
+    never form a valid pair, and the flags ride along in the same grouping.
     """
     names = list(sources)
-    if restricted_sources and allowed_assets is not None:
-        allowed = allowed_assets.select("asset").distinct().withColumn("_allowed", F.lit(True))
-        returns = returns.join(allowed, "asset", "left")
+    if presence is None:
+        if restricted_sources and allowed_assets is not None:
+            allowed = allowed_assets.select("asset").distinct().withColumn("_extra", F.lit(True))
+            returns = returns.join(allowed, "asset", "left")
+        else:
+            returns = returns.withColumn("_extra", F.lit(True))
+        returns = returns.withColumn("_series", F.lit(True))
     else:
-        returns = returns.withColumn("_allowed", F.lit(True))
+        returns = returns.withColumnsRenamed({presence[0]: "_series", presence[1]: "_extra"})
     long = returns.select(
         "asset",
         "forward_return",
-        "_allowed",
+        "_series",
+        "_extra",
         (F.coalesce(F.col("mentions"), F.lit(0)) >= min_mentions).alias("_kept"),
         *[nan_to_null(F.col(c).cast("double")).alias(s) for s, c in sources.items()],
-    ).unpivot(["asset", "forward_return", "_allowed", "_kept"], names, "source", "score")
-    if restricted_sources:
-        long = long.where(~F.col("source").isin(*restricted_sources) | F.col("_allowed").isNotNull())
+    ).unpivot(["asset", "forward_return", "_series", "_extra", "_kept"], names, "source", "score")
     x, y = F.col("score"), nan_to_null("forward_return")
-    valid = F.col("_kept") & x.isNotNull() & y.isNotNull()
-    return long.groupBy("asset", "source").agg(*_pair_measures(x, y, valid))
+    valid = F.coalesce(F.col("_series"), F.lit(False)) & F.col("_kept") & x.isNotNull() & y.isNotNull()
+    card = long.groupBy("asset", "source").agg(
+        *_pair_measures(x, y, valid),
+        F.max(F.coalesce(F.col("_series"), F.lit(False))).alias("_has_series"),
+        F.max(F.coalesce(F.col("_extra"), F.lit(False))).alias("_has_extra"),
+    )
+    keep = F.col("_has_series")
+    if restricted_sources:
+        keep = keep & (~F.col("source").isin(*restricted_sources) | F.col("_has_extra"))
+    return card.where(keep).drop("_has_series", "_has_extra")
 
 
 def rank_sources(scorecard: DataFrame) -> DataFrame:

@@ -34,6 +34,9 @@ CANDLE_COLUMNS = [
     "taker_buy_quote_volume",
 ]
 
+# Post columns that asset membership needs.
+MEMBER_COLUMNS = ["post_id", "subreddit", "title", "body", "created_at"]
+
 SCORED_POST_COLUMNS = [
     "asset",
     "post_id",
@@ -84,8 +87,8 @@ class Landed:
         return h.select("asset", F.col("open_time").alias("hour"), *CANDLE_COLUMNS, "ignore")
 
     # -- posts --------------------------------------------------------------
-    def latest_posts(self) -> DataFrame:
-        return posts.latest_posts(self.table("raw_posts"))
+    def latest_posts(self, columns: list[str] | None = None) -> DataFrame:
+        return posts.latest_posts(self.table("raw_posts"), columns)
 
     def ingested_posts(self) -> DataFrame:
         return posts.ingest_posts(self.table("raw_posts"))
@@ -95,17 +98,26 @@ class Landed:
 
     def members(self) -> DataFrame:
         """Distinct (asset, post) memberships with the post's time and forum."""
-        return search.asset_posts(self.latest_posts(), self.catalog())
+        return search.asset_posts(self.latest_posts(MEMBER_COLUMNS), self.catalog())
 
     def scored_posts(self) -> DataFrame:
         """The post-level table: each asset's posts under their first search, with scores.
 
+        Built once per ``Landed`` and reused, so plans that need it twice share one subtree.
+        """
+        if "_scored" not in self._cache:
+            self._cache["_scored"] = self._scored_posts()
+        return self._cache["_scored"]
+
+    def _scored_posts(self) -> DataFrame:
+        """Builds :meth:`scored_posts`.
+
         Membership is decided on the latest landing of each post; the scores
         join by post id.  Both sides come out of a grouping by post id, so the
         join needs no further exchange of either side.
         """
         carry = ["title", "body", "num_comments", "created_at"]
-        members = search.first_search(search.match_posts(self.latest_posts(), self.catalog()), carry)
+        members = search.first_search(search.match_posts(self.latest_posts(MEMBER_COLUMNS + ["num_comments"]), self.catalog()), carry)
         s = self.scores().select("post_id", F.col("label").alias("sentiment"), "confidence", "sentiment_score")
         joined = members.join(s, "post_id", "left")
         return joined.select(
@@ -152,9 +164,10 @@ def persona_scorecard(
     min_mentions: int = 1,
 ) -> DataFrame:
     """Predictiveness of the baseline and every persona, persona sources only for assets with persona posts."""
-    returns = backtest.forward_return(combined, horizon)
-    hp = hourly.hourly_personas(persona_posts, keys)
-    merged = hourly.merge_returns_personas(returns, hp, keys)
+    returns = backtest.forward_return(combined, horizon).withColumn("_series", F.lit(True))
+    hp = hourly.hourly_personas(persona_posts, keys).drop("mentions").withColumn("_persona", F.lit(True))
+    # A full outer join keeps hours with persona rows but no candle, so the
+    # scorecard knows which assets have persona posts without a second pass.
+    merged = returns.join(hp, ["asset", "hour"], "full")
     sources = {BASELINE_SOURCE: "average_sentiment", **{p: f"{p}_avg_score" for p in keys}}
-    assets = persona_posts.select("asset").distinct()
-    return backtest.predictiveness(merged, sources, min_mentions, keys, assets)
+    return backtest.predictiveness(merged, sources, min_mentions, keys, presence=("_series", "_persona"))

@@ -40,11 +40,10 @@ def split_valid_posts(raw_posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
-def _landing_aggregate(posts: DataFrame, landings: F.Column) -> DataFrame:
-    latest = F.max_by(
-        F.struct(*[c for c in POST_COLUMNS if c != "post_id"]),
-        F.struct("fetched_at", "num_comments", "title", "body"),
-    )
+def _landing_aggregate(posts: DataFrame, landings: F.Column, columns: list[str] | None = None) -> DataFrame:
+    keep = [c for c in (columns or POST_COLUMNS) if c != "post_id"]
+    order = [c for c in ("fetched_at", "num_comments", "title", "body") if c in posts.columns]
+    latest = F.max_by(F.struct(*keep), F.struct(*order))
     return posts.groupBy("post_id").agg(
         latest.alias("p"),
         F.min("first_fetched_at").alias("first_fetched_at"),
@@ -75,6 +74,15 @@ def upsert_posts(table: DataFrame, batch: DataFrame) -> DataFrame:
     return _landing_aggregate(both, F.sum("landings"))
 
 
-def latest_posts(raw_posts: DataFrame) -> DataFrame:
-    """Per post id, the values of its latest landing (post schema plus ``fetched_at``)."""
-    return ingest_posts(raw_posts).select(*POST_COLUMNS, "fetched_at")
+def latest_posts(raw_posts: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Per post id, the values of its latest landing (post schema plus ``fetched_at``).
+
+    ``columns`` limits the carried post columns, so the scan reads only those
+    (the latest-landing struct is opaque to column pruning).
+    """
+    cols = ["post_id", *[c for c in (columns or POST_COLUMNS) if c != "post_id"]]
+    posts = normalize_posts(raw_posts).select(*cols, "fetched_at")
+    return posts.groupBy("post_id").agg(
+        F.max_by(F.struct(*cols[1:]), F.struct("fetched_at", *[c for c in ("num_comments", "title", "body") if c in cols])).alias("p"),
+        F.max("fetched_at").alias("fetched_at"),
+    ).select("post_id", "p.*", "fetched_at")
