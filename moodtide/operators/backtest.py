@@ -187,3 +187,36 @@ def walk_forward_predictiveness(returns: DataFrame, min_mentions: int = 1, colum
         F.first("hit_rate").alias("hit_rate"),
         F.first("sample_size").alias("sample_size"),
     )
+
+
+def source_correlation(hourly_sentiment: DataFrame, hourly_p: DataFrame, keys: list[str]) -> DataFrame:
+    """Per (asset, persona): how closely the persona's hourly mean follows the baseline hourly mean.
+
+    Hours where both are present form the pairs; the measures are those of
+    :func:`predictiveness` with the baseline in place of the return.
+    """
+    joined = hourly_sentiment.select("asset", "hour", nan_to_null("average_sentiment").alias("y")).join(
+        hourly_p.select("asset", "hour", *[f"{p}_avg_score" for p in keys]), ["asset", "hour"]
+    )
+    long = joined.unpivot(["asset", "hour", "y"], [f"{p}_avg_score" for p in keys], "column", "x").withColumn(
+        "persona", F.regexp_replace("column", "_avg_score$", "")
+    )
+    valid = F.col("x").isNotNull() & F.col("y").isNotNull()
+    return long.groupBy("asset", "persona").agg(*_pair_measures(F.col("x"), F.col("y"), valid)).withColumnRenamed(
+        "hit_rate", "sign_agreement"
+    )
+
+
+def forum_predictiveness(scored: DataFrame, returns: DataFrame, min_mentions: int = 1) -> DataFrame:
+    """Baseline predictiveness per (asset, forum): each forum's own hourly mean against the asset's returns.
+
+    Posts are rolled up per (asset, subreddit, hour) before the join, so the
+    join carries one row per forum-hour; hours without that forum's posts
+    have no pair.
+    """
+    per_forum = scored.groupBy("asset", "subreddit", "hour").agg(
+        F.avg("sentiment_score").alias("x"), F.count("post_id").alias("m")
+    )
+    joined = per_forum.join(returns.select("asset", "hour", nan_to_null("forward_return").alias("y")), ["asset", "hour"])
+    valid = (F.col("m") >= min_mentions) & F.col("x").isNotNull() & F.col("y").isNotNull()
+    return joined.groupBy("asset", "subreddit").agg(*_pair_measures(F.col("x"), F.col("y"), valid))

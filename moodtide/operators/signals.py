@@ -146,3 +146,22 @@ def coordinated_timing(members: DataFrame, window_minutes: int = 10, min_posts:
         .agg(F.count(F.lit(1)).alias("post_count"), F.sort_array(F.collect_list("post_id")).alias("post_ids"))
         .where(F.col("post_count") >= min_posts)
     )
+
+
+def returns_after_flags(signals_with_returns: DataFrame) -> DataFrame:
+    """Mean and count of the next-hour return after hours with each flag, and after unflagged hours.
+
+    ``signals_with_returns`` carries both flags and ``forward_return``; one
+    grouping per asset with conditional aggregates covers every kind.
+    """
+    r = nan_to_null("forward_return")
+    div, burst = F.col("sentiment_price_divergence"), F.col("volume_burst")
+    kinds = {"divergence": div, "burst": burst, "none": ~div & ~burst}
+    aggs = []
+    for k, cond in kinds.items():
+        aggs += [F.avg(F.when(cond, r)).alias(f"{k}_mean"), F.count(F.when(cond, r)).alias(f"{k}_n")]
+    wide = signals_with_returns.groupBy("asset").agg(*aggs)
+    rows = F.explode(
+        F.array(*[F.struct(F.lit(k).alias("kind"), F.col(f"{k}_n").alias("hours"), F.col(f"{k}_mean").alias("mean_forward_return")) for k in kinds])
+    )
+    return wide.select("asset", rows.alias("r")).select("asset", "r.*")

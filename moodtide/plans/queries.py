@@ -460,3 +460,26 @@ def payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Landed kline payloads that give no candles, with the verdict that set them aside."""
     l = _landed(spark, root)
     return klines.quarantined_payloads(l.table("kline_payloads"), l.table("coins"))
+
+
+# --- further analyses -------------------------------------------------------------------------
+
+
+def persona_baseline_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Per asset and persona, how closely the persona's hourly mean tracks the baseline classifier."""
+    l = _landed(spark, root)
+    keys = l.persona_keys()
+    return backtest.source_correlation(hourly.hourly_sentiment(l.scored_posts()), hourly.hourly_personas(l.persona_posts(), keys), keys)
+
+
+def forum_predictiveness(spark: SparkSession, root: str) -> DataFrame:
+    """Baseline predictiveness per asset and forum, telling the general forum from the asset's own."""
+    l = _landed(spark, root)
+    returns = backtest.forward_return(_combined(l), 1)
+    return backtest.forum_predictiveness(l.scored_posts(), returns, 1)
+
+
+def signal_forward_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Mean next-hour return after divergence hours, burst hours and unflagged hours, per asset."""
+    sig = signals.hourly_signals(backtest.forward_return(_combined(_landed(spark, root)), 1))
+    return signals.returns_after_flags(sig)

@@ -581,6 +581,35 @@ SELECT 'cluster', asset, {EPOCH} + to_microseconds(epoch_us(created_at) - epoch_
        count(*), list_sort(list(post_id))
 FROM members GROUP BY asset, {EPOCH} + to_microseconds(epoch_us(created_at) - epoch_us(created_at) % 600000000) HAVING count(*) >= 3"""
 
+PERSONA_BASELINE_CORRELATION_SQL = _with(POSTS, CATALOG, MATCHES, SCORES, SCORED, REPLIES, PERSONA_POSTS) + """,
+hs AS (SELECT asset, hour, avg(sentiment_score) AS y FROM scored GROUP BY asset, hour),
+long AS (
+  """ + "\n  UNION ALL ".join(
+    f"SELECT hp.asset, '{p}' AS persona, hp.{p}_avg_score AS x, hs.y FROM hp JOIN hs USING (asset, hour)" for p in PERSONA_KEYS) + """)
+SELECT asset, persona, correlation, hit_rate AS sign_agreement, sample_size FROM (
+  SELECT asset, persona, """ + PAIR_MEASURES + """
+  FROM (SELECT *, (x IS NOT NULL AND y IS NOT NULL) AS v FROM long) GROUP BY asset, persona)"""
+
+FORUM_PREDICTIVENESS_SQL = _with(*_COMB) + """,
+ret AS (
+  SELECT asset, hour, CASE WHEN close IS NULL OR isnan(close) OR close = 0 OR c1 IS NULL OR isnan(c1) THEN NULL ELSE c1 / close - 1 END AS y
+  FROM (SELECT *, lead(close, 1) OVER (PARTITION BY asset ORDER BY hour) AS c1 FROM combined)),
+pf AS (SELECT asset, subreddit, hour, avg(sentiment_score) AS x, count(post_id) AS m FROM scored GROUP BY ALL)
+SELECT asset, subreddit, """ + PAIR_MEASURES + """
+FROM (SELECT pf.*, ret.y, (m >= 1 AND x IS NOT NULL AND y IS NOT NULL) AS v FROM pf JOIN ret USING (asset, hour))
+GROUP BY asset, subreddit"""
+
+SIGNAL_FORWARD_RETURNS_SQL = _with(*_COMB) + SIGNALS + """,
+r AS (SELECT *, CASE WHEN close IS NULL OR isnan(close) OR close = 0 OR c1 IS NULL OR isnan(c1) THEN NULL ELSE c1 / close - 1 END AS fr
+      FROM (SELECT *, lead(close, 1) OVER (PARTITION BY asset ORDER BY hour) AS c1 FROM sig))
+SELECT asset, 'divergence' AS kind, count(fr) FILTER (WHERE sentiment_price_divergence) AS hours,
+       avg(fr) FILTER (WHERE sentiment_price_divergence) AS mean_forward_return FROM r GROUP BY asset
+UNION ALL
+SELECT asset, 'burst', count(fr) FILTER (WHERE volume_burst), avg(fr) FILTER (WHERE volume_burst) FROM r GROUP BY asset
+UNION ALL
+SELECT asset, 'none', count(fr) FILTER (WHERE NOT sentiment_price_divergence AND NOT volume_burst),
+       avg(fr) FILTER (WHERE NOT sentiment_price_divergence AND NOT volume_burst) FROM r GROUP BY asset"""
+
 REFERENCE_SQL = {
     "hourly_sentiment": HOURLY_SENTIMENT_SQL,
     "scored_posts": SCORED_POSTS_SQL,
@@ -634,6 +663,9 @@ REFERENCE_SQL = {
     "landing_latency": LANDING_LATENCY_SQL,
     "top_discussed_posts": TOP_DISCUSSED_POSTS_SQL,
     "live_signal_report": LIVE_SIGNAL_REPORT_SQL,
+    "persona_baseline_correlation": PERSONA_BASELINE_CORRELATION_SQL,
+    "forum_predictiveness": FORUM_PREDICTIVENESS_SQL,
+    "signal_forward_returns": SIGNAL_FORWARD_RETURNS_SQL,
 }
 
 
