@@ -46,10 +46,11 @@ def top_discussed_posts(members: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def approx_daily_posts(members: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_daily_posts(members: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct posts per (asset, UTC day) with a HyperLogLog++ sketch.
 
-    ``rsd`` 0.02 keeps the error within 5% at 95% confidence; the sketch
+    ``rsd`` 0.01 keeps the error well within 5% at 95% confidence, small
+    groups included (fewer register collisions); the sketch
     merges partially, so no group is ever materialised.
     """
     return members.groupBy("asset", utc_date("created_at").alias("day")).agg(
