@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from moodtide.functions.columns import utc_date
+from moodtide.operators.ranks import lower_median
 
 LATE_AFTER_SECONDS = 3 * 24 * 3600
 
@@ -14,10 +15,10 @@ LATE_AFTER_SECONDS = 3 * 24 * 3600
 def landing_latency(first_landed_members: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per (asset, subreddit): posts, lower-median and max landing lag, posts landing late.
 
-    The exact lower median is found without collecting a group: counts come
-    from a partial aggregate, and a row number over the lag order picks the
-    ``floor((n - 1) / 2) + 1``-th value (a spillable sort, not an in-memory
-    list).  The count side is small, so adaptive execution broadcasts it.
+    Counts come from a partial aggregate.  The exact lower median uses a
+    distributed rank (:func:`moodtide.operators.ranks.lower_median`), so the
+    general forum, which holds most posts of every asset, is never sorted in
+    one task.
     """
     lag = (F.unix_micros("fetched_at") - F.unix_micros("created_at")) / F.lit(1_000_000.0)
     df = first_landed_members.select("asset", "subreddit", "post_id", lag.alias("lag"))
@@ -27,11 +28,7 @@ def landing_latency(first_landed_members: DataFrame, late_after_seconds: int = L
         F.count_if(F.col("lag") > late_after_seconds).alias("late_posts"),
         F.max("lag").alias("max_lag_seconds"),
     )
-    w = Window.partitionBy(*g).orderBy("lag", "post_id")
-    ranked = df.withColumn("rn", F.row_number().over(w))
-    medians = ranked.join(stats.select(*g, "posts"), g).where(
-        F.col("rn") == F.floor((F.col("posts") - 1) / 2) + 1
-    ).select(*g, F.col("lag").alias("median_lag_seconds"))
+    medians = lower_median(df, g, "lag", "post_id").withColumnRenamed("median", "median_lag_seconds")
     return stats.join(medians, g, "left").select("asset", "subreddit", "posts", "median_lag_seconds", "late_posts", "max_lag_seconds")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from moodtide.functions.columns import search_term_pattern, search_text, utc_date
+from moodtide.operators.ranks import ranked_within_groups
 from moodtide.sources.catalog import broadcast_if_small
 
 
@@ -69,16 +70,23 @@ def search_posts(
 
     ``rank`` 1 is the newest; ties go to the smaller post id.  ``row_limit``
     None keeps every match; ``window_days`` None drops the time filter.  With a
-    limit, Spark runs the top-k per group before the shuffle.
+    limit, Spark runs the top-k per group before the shuffle; without one the
+    ranks come from a distributed rank, so a dominant (forum, term) pair is
+    never sorted in one task.
     """
     m = match_posts(posts, catalog)
     if window_days is not None and as_of is not None:
         end = F.lit(as_of).cast("timestamp")
         m = m.where((F.col("created_at") >= end - F.expr(f"INTERVAL {int(window_days)} DAYS")) & (F.col("created_at") <= end))
-    w = Window.partitionBy("asset", "subreddit", "search_term").orderBy(F.col("created_at").desc(), F.col("post_id"))
-    ranked = m.withColumn("rank", F.row_number().over(w))
-    if row_limit is not None:
-        ranked = ranked.where(F.col("rank") <= row_limit)
+    if row_limit is None:
+        # No limit: a (forum, term) pair may hold most posts, so rank without a window.
+        keyed = m.withColumn("_newest_first", -F.unix_micros("created_at"))
+        ranked = ranked_within_groups(keyed, ["asset", "subreddit", "search_term"], ["_newest_first", "post_id"]).withColumn(
+            "rank", F.col("_rank")
+        )
+    else:
+        w = Window.partitionBy("asset", "subreddit", "search_term").orderBy(F.col("created_at").desc(), F.col("post_id"))
+        ranked = m.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= row_limit)
     return ranked.select("asset", "subreddit", "search_term", "post_id", "created_at", F.col("rank").cast("int"))
 
 

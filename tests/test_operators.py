@@ -262,3 +262,14 @@ def test_combined_keeps_candle_count_and_asset_isolation(spark):
     out = combined_table(candles, scored)
     assert out.count() == 6
     assert out.where("asset = 'y'").agg(F.sum("mentions")).first()[0] == 0
+
+
+def test_search_posts_without_limit_ranks_every_match(spark):
+    rows = [(f"p{i}", "CoinCommons", "btc news", None, T0 + timedelta(minutes=i % 5), i) for i in range(40)]
+    p = _posts(spark, rows)
+    cat = catalog_src.asset_catalog(coins(spark))
+    limited = {r.post_id: r.rank for r in search.search_posts(p, cat, None, 10, None).collect()}
+    full = {r.post_id: r.rank for r in search.search_posts(p, cat, None, None, None).collect()}
+    assert len(limited) == 10 and len(full) == 40
+    assert sorted(full.values()) == list(range(1, 41))
+    assert all(full[k] == v for k, v in limited.items())
