@@ -41,6 +41,7 @@ def test_decode_candle_hour_from_close_time(spark):
 
 
 def test_payload_validation_verdicts(spark):
+    # Made-up payloads for the test, including a deliberately truncated body.
     ok = '[[1700000000000,"1","1","1","1","1",1700003599999,"1",1,"1","1","0"]]'
     rows = [
         (1, "BTCUSDT", "1h", 100, T0, 429, '{"code":-1003}'),
@@ -92,6 +93,7 @@ def _posts(spark, rows):
 
 
 def test_union_dedup_first_search_wins(spark):
+    # Made-up forum posts for the test.
     rows = [
         ("p1", "CoinCommons", "btc and sol szn", None, T0, 1),
         ("p2", "solana", "a solution", "nothing", T0, 2),
@@ -213,6 +215,7 @@ def test_compact_history_newest_snapshot_wins(spark):
 def test_persona_reply_validation_and_divergence(spark):
     keys = ["bull", "bear", "quant"]
     t = T0
+    # Made-up model replies for the test, including truncated and malformed JSON.
     rows = [
         ("p1", "bull", "succeeded", '{"sentiment": "positive", "reasoning": "up"}', t),
         ("p1", "bear", "errored", None, t),
@@ -273,3 +276,41 @@ def test_search_posts_without_limit_ranks_every_match(spark):
     assert len(limited) == 10 and len(full) == 40
     assert sorted(full.values()) == list(range(1, 41))
     assert all(full[k] == v for k, v in limited.items())
+
+
+def test_returns_span_candle_gaps_and_flat_windows_give_no_burst(spark):
+    # Hours 0, 1 and 5: the one-row-ahead return from hour 1 spans the gap.
+    hs = [T0, T0 + timedelta(hours=1), T0 + timedelta(hours=5)]
+    df = spark.createDataFrame([("x", h, c, 0.0, 1) for h, c in zip(hs, [100.0, 110.0, 121.0])],
+                               "asset string, hour timestamp, close double, average_sentiment double, mentions bigint")
+    r = [row.forward_return for row in backtest.forward_return(df, 1).orderBy("hour").collect()]
+    assert math.isclose(r[1], 0.1) and r[2] is None
+    flat = signals.volume_bursts(_series(spark, [1.0] * 30, mentions=[3] * 30)).collect()
+    assert all(row.mentions_zscore is None and row.volume_burst is False for row in flat)
+
+
+def test_timing_bins_are_epoch_aligned(spark):
+    members = spark.createDataFrame(
+        [("x", p, T0 + timedelta(minutes=m)) for p, m in (("a", 8), ("b", 9), ("c", 10))],
+        "asset string, post_id string, created_at timestamp",
+    )
+    # 12:08 and 12:09 fall in the 12:00 bin, 12:10 in the next: no bin reaches three posts.
+    assert signals.coordinated_timing(members).count() == 0
+
+
+def test_hour_whose_posts_all_failed_counts_mentions_and_fills_zero(spark):
+    scored = spark.createDataFrame(
+        [("x", "a", T0, T0, None, None), ("x", "b", T0, T0, None, None)],
+        "asset string, post_id string, created_at timestamp, hour timestamp, sentiment_score int, confidence double",
+    )
+    h = hourly.hourly_sentiment(scored).first()
+    assert h.mentions == 2 and h.average_sentiment is None and h.average_confidence is None
+    candles = spark.createDataFrame([("x", T0, 1.0)], "asset string, hour timestamp, close double")
+    m = hourly.merge_market_sentiment(candles, hourly.hourly_sentiment(scored)).first()
+    assert (m.mentions, m.average_sentiment, m.average_confidence) == (2, 0.0, 0.0)
+
+
+def test_fewer_than_two_pairs_give_null_measures(spark):
+    ret = backtest.forward_return(_series(spark, [1.0, 2.0], [0.5, 0.5]), 1)
+    card = backtest.predictiveness(ret, {"finbert_baseline": "average_sentiment"}).first()
+    assert (card.correlation, card.hit_rate, card.sample_size) == (None, None, 1)

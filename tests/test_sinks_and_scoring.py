@@ -126,6 +126,7 @@ def test_score_sentiment_query_matches_its_rule(spark, data_dir):
 
 
 def test_score_personas_failure_nulls_one_persona(spark):
+    # Made-up persona prompts for the test.
     panel = [("bull", "always up"), ("bear", "always down"), ("quant", "numbers")]
     # Made-up text; the stand-in client times out on some (length, persona) pairs.
     n = 53 * 3 - 1
