@@ -76,8 +76,12 @@ def search_posts(
     """
     m = match_posts(posts, catalog)
     if window_days is not None and as_of is not None:
-        end = F.lit(as_of).cast("timestamp")
-        m = m.where((F.col("created_at") >= end - F.expr(f"INTERVAL {int(window_days)} DAYS")) & (F.col("created_at") <= end))
+        # The window is an exact duration (days of 24 hours), not calendar days
+        # in the session zone, so a daylight-saving change does not move it.
+        end_us = F.unix_micros(F.lit(as_of).cast("timestamp"))
+        start_us = end_us - F.lit(int(window_days) * 86_400_000_000)
+        created_us = F.unix_micros("created_at")
+        m = m.where((created_us >= start_us) & (created_us <= end_us))
     if row_limit is None:
         # No limit: a (forum, term) pair may hold most posts, so rank without a window.
         keyed = m.withColumn("_newest_first", -F.unix_micros("created_at"))

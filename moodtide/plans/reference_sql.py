@@ -4,7 +4,9 @@ Each constant is a complete query over the landed tables registered as views
 under their own names.  They are independent statements of the job
 definitions, used by the test suite to check the Spark plans value by value.
 Instants are computed on epoch microseconds so the statements do not depend
-on the engine's time-zone setting.
+on the engine's time-zone setting.  NaN is recognised by its text form: DuckDB
+folds ``isnan`` on a stored column from the Parquet min/max statistics, which
+leave NaN out.
 """
 
 from __future__ import annotations
@@ -45,7 +47,7 @@ SCORES = """
 scores AS (
   SELECT post_id, model, scored_at, label,
          CASE lower(label) WHEN 'positive' THEN 1 WHEN 'negative' THEN -1 WHEN 'neutral' THEN 0 END AS sentiment_score,
-         CASE WHEN isnan(confidence) THEN NULL ELSE confidence END AS confidence,
+         CASE WHEN lower(CAST(confidence AS VARCHAR)) = 'nan' THEN NULL ELSE confidence END AS confidence,
          rescored
   FROM (
     SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY scored_at DESC, model DESC, label DESC NULLS LAST, confidence DESC NULLS LAST) AS rn,
@@ -201,15 +203,15 @@ WITH parsed AS (
   SELECT snapshot_key, regexp_extract(snapshot_key, '^sentiment/([^/]+)/', 1) AS asset,
          strptime(regexp_extract(snapshot_key, '_([0-9]{8}T[0-9]{6}Z)\\.csv$', 1), '%Y%m%dT%H%M%SZ') AS written_at,
          CAST(hour AS TIMESTAMPTZ) AS hour,
-         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-         CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
-         CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
-         CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
-         CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume,
+         CASE WHEN lower(CAST(open AS VARCHAR)) = 'nan' THEN NULL ELSE open END AS open,
+         CASE WHEN lower(CAST(high AS VARCHAR)) = 'nan' THEN NULL ELSE high END AS high,
+         CASE WHEN lower(CAST(low AS VARCHAR)) = 'nan' THEN NULL ELSE low END AS low,
+         CASE WHEN lower(CAST(close AS VARCHAR)) = 'nan' THEN NULL ELSE close END AS close,
+         CASE WHEN lower(CAST(volume AS VARCHAR)) = 'nan' THEN NULL ELSE volume END AS volume,
          number_of_trades,
-         CASE WHEN isnan(average_sentiment) THEN NULL ELSE average_sentiment END AS average_sentiment,
-         CAST(CASE WHEN isnan(mentions) THEN NULL ELSE mentions END AS BIGINT) AS mentions,
-         CASE WHEN isnan(average_confidence) THEN NULL ELSE average_confidence END AS average_confidence
+         CASE WHEN lower(CAST(average_sentiment AS VARCHAR)) = 'nan' THEN NULL ELSE average_sentiment END AS average_sentiment,
+         CAST(CASE WHEN lower(CAST(mentions AS VARCHAR)) = 'nan' THEN NULL ELSE mentions END AS BIGINT) AS mentions,
+         CASE WHEN lower(CAST(average_confidence AS VARCHAR)) = 'nan' THEN NULL ELSE average_confidence END AS average_confidence
   FROM sentiment_snapshots)
 SELECT asset, hour, open, high, low, close, volume, number_of_trades, average_sentiment, mentions, average_confidence, snapshot_key
 FROM (SELECT *, row_number() OVER (PARTITION BY asset, hour ORDER BY written_at DESC, snapshot_key DESC) AS rn FROM parsed)
@@ -228,7 +230,7 @@ FROM raw_posts"""
 
 POST_INGEST_SQL = _with(POSTS) + """,
 landings AS (SELECT id AS post_id, min(fetched_at) AS first_fetched_at, count(*) AS landings FROM raw_posts
-             WHERE id IS NOT NULL AND created_utc IS NOT NULL AND NOT isnan(created_utc) AND fetched_at IS NOT NULL GROUP BY id)
+             WHERE id IS NOT NULL AND created_utc IS NOT NULL AND lower(CAST(created_utc AS VARCHAR)) <> 'nan' AND fetched_at IS NOT NULL GROUP BY id)
 SELECT p.post_id, p.subreddit, p.title, p.body, p.num_comments, p.created_at, p.reddit_url, p.external_url,
        l.first_fetched_at, p.fetched_at, l.landings
 FROM posts p JOIN landings l USING (post_id)"""
@@ -241,7 +243,7 @@ FROM classifier_outputs"""
 CLASSIFIER_LABEL_AUDIT_SQL = """
 SELECT model, label, count(*) AS rows,
        CAST(CASE lower(label) WHEN 'positive' THEN 1 WHEN 'negative' THEN -1 WHEN 'neutral' THEN 0 END AS INTEGER) AS mapped_score,
-       count(error) AS with_error, count_if(coalesce(isnan(confidence), false)) AS nan_confidence
+       count(error) AS with_error, count_if(coalesce(lower(CAST(confidence AS VARCHAR)) = 'nan', false)) AS nan_confidence
 FROM (SELECT DISTINCT ON (model, post_id, scored_at) * FROM classifier_outputs)
 GROUP BY model, label"""
 
@@ -258,8 +260,8 @@ m AS (
   SELECT c.asset, c.subreddit, c.search_term, p.post_id, p.created_at
   FROM posts p JOIN cat c ON p.subreddit = c.subreddit
   WHERE contains({NORM_TEXT}, {NORM_TERM})
-    AND p.created_at >= TIMESTAMPTZ '2024-12-31 00:00:00+00' - INTERVAL 30 DAY
-    AND p.created_at <= TIMESTAMPTZ '2024-12-31 00:00:00+00')
+    AND epoch_us(p.created_at) >= epoch_us(TIMESTAMPTZ '2024-12-31 00:00:00+00') - 30 * 86400000000
+    AND epoch_us(p.created_at) <= epoch_us(TIMESTAMPTZ '2024-12-31 00:00:00+00'))
 SELECT * FROM (
   SELECT asset, subreddit, search_term, post_id, created_at,
          CAST(row_number() OVER (PARTITION BY asset, subreddit, search_term ORDER BY created_at DESC, post_id) AS INTEGER) AS rank
@@ -296,15 +298,15 @@ parsed AS (
   SELECT snapshot_key, regexp_extract(snapshot_key, '^sentiment/([^/]+)/', 1) AS asset,
          CAST(strptime(regexp_extract(snapshot_key, '_([0-9]{8}T[0-9]{6}Z)\\.csv$', 1), '%Y%m%dT%H%M%SZ') AS TIMESTAMP) AT TIME ZONE 'UTC' AS written_at,
          CAST(hour AS TIMESTAMPTZ) AS hour,
-         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-         CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
-         CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
-         CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
-         CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume,
+         CASE WHEN lower(CAST(open AS VARCHAR)) = 'nan' THEN NULL ELSE open END AS open,
+         CASE WHEN lower(CAST(high AS VARCHAR)) = 'nan' THEN NULL ELSE high END AS high,
+         CASE WHEN lower(CAST(low AS VARCHAR)) = 'nan' THEN NULL ELSE low END AS low,
+         CASE WHEN lower(CAST(close AS VARCHAR)) = 'nan' THEN NULL ELSE close END AS close,
+         CASE WHEN lower(CAST(volume AS VARCHAR)) = 'nan' THEN NULL ELSE volume END AS volume,
          number_of_trades,
-         CASE WHEN isnan(average_sentiment) THEN NULL ELSE average_sentiment END AS average_sentiment,
-         CAST(CASE WHEN isnan(mentions) THEN NULL ELSE mentions END AS BIGINT) AS mentions,
-         CASE WHEN isnan(average_confidence) THEN NULL ELSE average_confidence END AS average_confidence
+         CASE WHEN lower(CAST(average_sentiment AS VARCHAR)) = 'nan' THEN NULL ELSE average_sentiment END AS average_sentiment,
+         CAST(CASE WHEN lower(CAST(mentions AS VARCHAR)) = 'nan' THEN NULL ELSE mentions END AS BIGINT) AS mentions,
+         CASE WHEN lower(CAST(average_confidence AS VARCHAR)) = 'nan' THEN NULL ELSE average_confidence END AS average_confidence
   FROM sentiment_snapshots),
 hist AS (
   SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY asset, hour ORDER BY written_at DESC, snapshot_key DESC) AS rn FROM parsed)

@@ -107,7 +107,9 @@ def write_snapshot(combined: DataFrame, root: str, written_at: datetime, tz: str
     Earlier snapshots are never overwritten: a key that already exists is an
     error.  Rows of an asset are written by one task (an asset's combined
     table holds one row per hour) and the part file is then moved to its key.
-    Returns (asset, snapshot_key, row_count).
+    ``combined`` should be a written table (as the runs pass it): it is read
+    once for the files and once for the row counts.  Returns (asset,
+    snapshot_key, row_count).
     """
     spark = combined.sparkSession
     root = root.rstrip("/")
@@ -119,10 +121,9 @@ def write_snapshot(combined: DataFrame, root: str, written_at: datetime, tz: str
     Path = jvm.org.apache.hadoop.fs.Path
     rows = []
     try:
-        counts = {
-            r["asset"]: r["n"]
-            for r in spark.read.options(**csv_read_options()).csv(staging).groupBy("asset").agg(F.count(F.lit(1)).alias("n")).collect()
-        }
+        # Row counts per asset (one small aggregate over the input, which callers
+        # pass as a written table, so this is a cheap scan rather than a recompute).
+        counts = {r["asset"]: r["n"] for r in data.groupBy("asset").agg(F.count(F.lit(1)).alias("n")).collect()}
         moves = []
         for status in fs.listStatus(Path(staging)):
             name = status.getPath().getName()

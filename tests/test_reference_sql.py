@@ -37,3 +37,13 @@ def test_upsert_and_streams_equal_batch(spark, landed):
     assert not diff(spark_rows(jobs.hourly_sentiment_stream(spark, root)), batch)
     combined = q.hourly_sentiment_run(spark, root).select("asset", "hour", "close", "average_sentiment", "mentions", "average_confidence")
     assert not diff(spark_rows(jobs.hourly_history_upsert(spark, root)), spark_rows(combined))
+
+
+@pytest.mark.parametrize("name", ["compact_history", "history_backtest", "history_signal_report", "snapshot_revisions", "classifier_label_audit"])
+def test_history_jobs_match_at_larger_scale(spark, data_dir, name):
+    # The larger tables hold NaN closes inside stored snapshots.
+    root = os.path.join(data_dir, "sf0.1")
+    con = duckdb_over(root)
+    df = job(name)(spark, root)
+    problems = diff(spark_rows(df, df.columns), duck_rows(con, REFERENCE_SQL[name], df.columns))
+    assert not problems, problems
