@@ -1,12 +1,15 @@
 """Incremental maintenance of the hourly tables from batches of landed rows.
 
-State is kept as versioned entity tables (latest posts, latest classifier
-scores, latest persona replies, the candle history) plus the derived hourly
-tables.  A batch updates the entity tables, works out which hours it touched
-and recomputes only those hours, which it then swaps into the derived tables.
-Because every derived row is a function of the entity tables alone, the
-state after any batch split or arrival order equals the batch job over all
-rows.
+State is kept as entity tables (latest posts, latest classifier scores,
+latest persona replies, the candle history) plus the derived hourly tables.
+Entity tables are partitioned (posts by UTC day of creation, candles by UTC
+day of opening, scores and replies by a hash bucket of the post id) and a
+batch rewrites only the partitions it touches.  The batch then works out
+which hours it touched, recomputes only those hours from the entity tables
+and swaps them into the derived tables, which are small (one row per asset
+and hour) and kept as versions.  Because every derived row is a function of
+the entity tables alone, the state after any batch split or arrival order
+equals the batch job over all rows.
 """
 
 from __future__ import annotations
@@ -16,12 +19,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide.functions.columns import DEFAULT_TZ, floor_to_hour, nan_to_null, label_to_score
+from moodtide.functions.columns import DEFAULT_TZ, floor_to_hour, label_to_score, nan_to_null, utc_date
 from moodtide.operators import hourly, search, signals
 from moodtide.plans.pipeline import CANDLE_COLUMNS
 from moodtide.sources import catalog as catalog_src
 from moodtide.sources import klines, posts, replies
-from moodtide.streaming.state import VersionedTable
+from moodtide.streaming.state import PartitionedTable, VersionedTable
+
+# Hash buckets of the post id for the score and reply tables.
+POST_BUCKETS = 64
+
+
+def _post_bucket(df: DataFrame) -> F.Column:
+    return F.pmod(F.xxhash64(df["post_id"]), F.lit(POST_BUCKETS)).cast("int")
 
 SCORE_STATE_COLUMNS = ["post_id", "model", "label", "confidence", "scored_at", "first_scored_at"]
 REPLY_STATE_COLUMNS = ["post_id", "persona_key", "status", "reply", "replied_at"]
@@ -76,11 +86,12 @@ class HourlyState:
         self.catalog = catalog_src.asset_catalog(coins)
         self.keys = replies.persona_keys(personas) if personas is not None else []
         empty_posts = posts.ingest_posts(spark.createDataFrame([], _raw_posts_schema()))
-        self.posts = VersionedTable(spark, f"{self.path}/posts", empty_posts.schema)
-        self.scores = VersionedTable(spark, f"{self.path}/scores", _score_state_schema())
-        self.replies = VersionedTable(spark, f"{self.path}/replies", _reply_state_schema())
+        staging = f"{self.path}/_staging"
+        self.posts = PartitionedTable(spark, f"{self.path}/posts", f"{staging}/posts", empty_posts.schema, "day", lambda d: utc_date(d["created_at"]))
+        self.scores = PartitionedTable(spark, f"{self.path}/scores", f"{staging}/scores", _score_state_schema(), "bucket", _post_bucket)
+        self.replies = PartitionedTable(spark, f"{self.path}/replies", f"{staging}/replies", _reply_state_schema(), "bucket", _post_bucket)
         empty_candles = klines.candle_ingest(spark.createDataFrame([], _payload_schema()), coins, tz)
-        self.candles = VersionedTable(spark, f"{self.path}/candles", empty_candles.schema, ["asset"])
+        self.candles = PartitionedTable(spark, f"{self.path}/candles", f"{staging}/candles", empty_candles.schema, "day", lambda d: utc_date(d["open_time"]))
         self.hourly = VersionedTable(spark, f"{self.path}/hourly_sentiment", _hourly_schema(spark))
         self.combined = VersionedTable(spark, f"{self.path}/combined", _combined_schema(spark, empty_candles), ["asset"])
         self.personas_hourly = None
@@ -97,59 +108,73 @@ class HourlyState:
 
     # -- one batch ----------------------------------------------------------
     def apply(self, batch: Batch, version: int, derive: tuple[str, ...] = ("hourly", "combined")) -> None:
-        """Apply ``batch`` as state ``version`` and recompute the touched parts of ``derive``."""
-        before = version
-        posts_state = self.posts.read(before)
-        scores_state = self.scores.read(before)
-        replies_state = self.replies.read(before)
-        candles_state = self.candles.read(before)
-        touched_post_ids = []
-
+        """Apply ``batch`` as batch ``version`` and recompute the touched parts of ``derive``."""
+        touched_ids = []
+        touched_hours = []
+        post_days = None
         if batch.raw_posts is not None:
             valid, _ = posts.split_valid_posts(batch.raw_posts)
             batch_posts = posts.ingest_posts(valid)
-            posts_state = self.posts.commit(posts.upsert_posts(posts_state, batch_posts), version)
-            touched_post_ids.append(batch_posts.select("post_id"))
+            post_days = self.posts.touched(batch_posts)
+            self.posts.commit(version, posts.upsert_posts(self.posts.read(post_days), batch_posts))
+            touched_hours.append(batch_posts.select(floor_to_hour("created_at", self.tz).alias("hour")))
         if batch.classifier_outputs is not None:
-            scores_state = self.scores.commit(reduce_scores(scores_state.unionByName(reduce_scores(batch.classifier_outputs))), version)
-            touched_post_ids.append(batch.classifier_outputs.select("post_id"))
+            batch_scores = reduce_scores(batch.classifier_outputs)
+            buckets = self.scores.touched(batch_scores)
+            self.scores.commit(version, reduce_scores(self.scores.read(buckets).unionByName(batch_scores)))
+            touched_ids.append(batch_scores.select("post_id"))
         if batch.persona_replies is not None:
-            replies_state = self.replies.commit(reduce_replies(replies_state.unionByName(reduce_replies(batch.persona_replies))), version)
-            touched_post_ids.append(batch.persona_replies.select("post_id"))
+            batch_replies = reduce_replies(batch.persona_replies)
+            buckets = self.replies.touched(batch_replies)
+            self.replies.commit(version, reduce_replies(self.replies.read(buckets).unionByName(batch_replies)))
+            touched_ids.append(batch_replies.select("post_id"))
         touched_candles = None
         if batch.payloads is not None:
             decoded = klines.candle_ingest(batch.payloads, self.coins, self.tz)
-            candles_state = self.candles.commit(klines.merge_candles(candles_state, decoded), version)
+            days = self.candles.touched(decoded)
+            self.candles.commit(version, klines.merge_candles(self.candles.read(days), decoded))
             touched_candles = decoded.where(F.col("interval") == "1h").select("asset", F.col("open_time").alias("hour")).distinct()
 
-        hp = self._posts_with_hour(posts_state)
-        touched_hours = None
-        if touched_post_ids:
-            ids = touched_post_ids[0]
-            for more in touched_post_ids[1:]:
+        if touched_ids:
+            ids = touched_ids[0]
+            for more in touched_ids[1:]:
                 ids = ids.unionByName(more)
-            touched_hours = hp.join(ids.distinct(), "post_id", "left_semi").select("hour").distinct()
-
-        if touched_hours is not None and "hourly" in derive:
-            self._update_hourly(hp, scores_state, touched_hours, version)
-        if "personas" in derive and self.personas_hourly is not None and touched_hours is not None:
-            self._update_personas(hp, replies_state, touched_hours, version)
-        if "clusters" in derive and batch.raw_posts is not None:
-            self._update_clusters(posts_state, batch.raw_posts, version)
-        if "combined" in derive and (touched_hours is not None or touched_candles is not None):
-            self._update_combined(candles_state, touched_hours, touched_candles, version)
+            # Hours of already landed posts whose scores or replies changed.
+            known = self.posts.read().select("post_id", "created_at").join(ids.distinct(), "post_id", "left_semi")
+            touched_hours.append(known.select(floor_to_hour("created_at", self.tz).alias("hour")))
+        hours = None
+        if touched_hours:
+            hours = touched_hours[0]
+            for more in touched_hours[1:]:
+                hours = hours.unionByName(more)
+            hours = hours.distinct()
+
+        needs_posts = hours is not None and ("hourly" in derive or "personas" in derive)
+        hp = self._posts_in_hours(hours) if needs_posts else None
+        if hours is not None and "hourly" in derive:
+            self._update_hourly(hp, self.scores.read(), hours, version)
+        if hours is not None and "personas" in derive and self.personas_hourly is not None:
+            self._update_personas(hp, self.replies.read(), hours, version)
+        if "clusters" in derive and post_days is not None:
+            self._update_clusters(post_days, version)
+        if "combined" in derive and (hours is not None or touched_candles is not None):
+            self._update_combined(self.candles.read(), hours, touched_candles, version)
+
+    def _posts_in_hours(self, hours: DataFrame) -> DataFrame:
+        """Posts whose hour is in ``hours``, read from the day partitions those hours cover."""
+        hour_end = F.timestamp_micros(F.unix_micros("hour") + F.lit(3_600_000_000 - 1))
+        days = [r[0] for r in hours.select(F.explode(F.array(utc_date("hour"), utc_date(hour_end))).alias("d")).distinct().collect()]
+        return self._posts_with_hour(self.posts.read(days)).join(hours, "hour", "left_semi")
 
     def _update_hourly(self, hp: DataFrame, scores_state: DataFrame, touched_hours: DataFrame, version: int) -> None:
-        in_touched = hp.join(touched_hours, "hour", "left_semi")
-        members = self._members(in_touched, ["hour"])
+        members = self._members(hp, ["hour"])
         scored = members.join(score_view(scores_state), "post_id", "left")
         fresh = hourly.hourly_sentiment(scored).select(*HOURLY_COLUMNS)
         kept = self.hourly.read(version).join(touched_hours, "hour", "left_anti")
         self.hourly.commit(kept.unionByName(fresh), version)
 
     def _update_personas(self, hp: DataFrame, replies_state: DataFrame, touched_hours: DataFrame, version: int) -> None:
-        in_touched = hp.join(touched_hours, "hour", "left_semi")
-        members = self._members(in_touched, ["hour"])
+        members = self._members(hp, ["hour"])
         wide = replies.persona_reply_ingest(replies_state, self.keys)
         pp = members.join(wide, "post_id")
         fresh = hourly.hourly_personas(pp, self.keys)
@@ -157,18 +182,16 @@ class HourlyState:
         kept = self.personas_hourly.read(version).join(touched_hours, "hour", "left_anti")
         self.personas_hourly.commit(kept.unionByName(fresh.select(*cols)), version)
 
-    def _update_clusters(self, posts_state: DataFrame, raw_batch: DataFrame, version: int, window_minutes: int = 10, min_posts: int = 3) -> None:
-        w_us = window_minutes * 60_000_000
-
-        def binned(df: DataFrame, ts: str) -> F.Column:
-            return F.timestamp_micros(F.unix_micros(ts) - F.pmod(F.unix_micros(ts), F.lit(w_us)))
-
-        batch_posts = posts.normalize_posts(raw_batch)
-        touched_bins = batch_posts.select(binned(batch_posts, "created_at").alias("bin_start")).distinct()
-        ps = posts_state.withColumn("bin_start", binned(posts_state, "created_at")).join(touched_bins, "bin_start", "left_semi")
-        members = self._members(ps.drop("bin_start"), ["created_at"])
+    def _update_clusters(self, days: list | None, version: int, window_minutes: int = 10, min_posts: int = 3) -> None:
+        """Recompute the timing bins of the UTC days the batch's posts fall on (a bin never spans two days)."""
+        day_posts = self.posts.read(days)
+        members = self._members(day_posts.select(*posts.POST_COLUMNS), ["created_at"])
         fresh = signals.coordinated_timing(members, window_minutes, min_posts)
-        kept = self.clusters.read(version).join(touched_bins, "bin_start", "left_anti")
+        kept = self.clusters.read(version)
+        if days is not None:
+            kept = kept.where(~utc_date("bin_start").isin(days))
+        else:
+            kept = kept.limit(0)
         self.clusters.commit(kept.unionByName(fresh.select(*self.clusters.schema.names)), version)
 
     def _update_combined(self, candles_state: DataFrame, touched_hours, touched_candles, version: int) -> None:

@@ -55,3 +55,68 @@ class VersionedTable:
             w = w.partitionBy(*self.partition_by)
         w.parquet(f"{self.path}/v={version:010d}")
         return self.read(before=version + 1)
+
+
+# A batch that touches more partition values than this rewrites the whole table.
+MAX_TOUCHED_PARTITIONS = 100_000
+
+
+class PartitionedTable:
+    """A keyed Parquet table partitioned by one column; a batch rewrites only the partitions it touches.
+
+    Rows are never removed, only replaced, so Spark's dynamic partition
+    overwrite (which replaces exactly the partitions present in the new data)
+    is enough.  A commit first writes the new rows of the touched partitions
+    to a staging folder for the batch, then overwrites those partitions from
+    it.  A replayed batch finds its complete staging folder and only repeats
+    the overwrite, so it is never merged twice.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, staging_root: str, schema: StructType | str, part: str, part_of):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.staging_root = staging_root.rstrip("/")
+        if isinstance(schema, str):
+            schema = spark.createDataFrame([], schema).schema
+        self.schema = schema
+        self.part = part
+        self.part_of = part_of
+
+    def _exists(self, path: str) -> bool:
+        from moodtide.sources.paths import path_exists
+
+        return path_exists(self.spark, path)
+
+    def _with_part(self, df: DataFrame) -> DataFrame:
+        return df.select(*self.schema.names).withColumn(self.part, self.part_of(df))
+
+    def read(self, values: list | None = None) -> DataFrame:
+        """The table (only partitions ``values`` when given); empty when nothing is committed yet."""
+        if not self._exists(f"{self.path}"):
+            return self.spark.createDataFrame([], self.schema)
+        full = self._with_part(self.spark.createDataFrame([], self.schema)).schema
+        df = self.spark.read.schema(full).parquet(self.path)
+        if values is not None:
+            from pyspark.sql import functions as F
+
+            df = df.where(F.col(self.part).isin(values))
+        return df.select(*self.schema.names)
+
+    def touched(self, rows: DataFrame) -> list | None:
+        """Partition values of ``rows`` (None, meaning all, beyond the bound)."""
+        vals = [r[0] for r in rows.select(self.part_of(rows).alias("_p")).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
+        return None if len(vals) > MAX_TOUCHED_PARTITIONS else vals
+
+    def commit(self, batch_id: int, rows: DataFrame) -> None:
+        """Replace the partitions present in ``rows`` (all rows of those partitions) as batch ``batch_id``."""
+        staging = f"{self.staging_root}/batch={batch_id:010d}"
+        if not self._exists(f"{staging}/_SUCCESS"):
+            self._with_part(rows).write.mode("overwrite").partitionBy(self.part).parquet(staging)
+        full = self._with_part(self.spark.createDataFrame([], self.schema)).schema
+        staged = self.spark.read.schema(full).parquet(staging)
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.part)
+            .parquet(self.path)
+        )

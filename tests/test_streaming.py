@@ -60,3 +60,29 @@ def test_timing_and_persona_streams_equal_batch(spark, data_dir):
     assert not diff(spark_rows(cs), spark_rows(q.candle_ingest(spark, src).select(*cs.columns)))
     mb = jobs.mention_burst_stream(spark, src)
     assert not diff(spark_rows(mb), spark_rows(q.volume_bursts(spark, src)))
+
+
+def test_a_batch_rewrites_only_the_partitions_it_touches(spark, data_dir, scratch_dir):
+    src = os.path.join(data_dir, "sf0.001")
+    state = HourlyState(spark, f"{scratch_dir}/parts", read_table(spark, src, "coins"))
+    raw = read_table(spark, src, "raw_posts")
+    state.apply(Batch(raw_posts=raw), 0, ())
+
+    def files():
+        out = {}
+        for d in os.listdir(f"{scratch_dir}/parts/posts"):
+            if d.startswith("day="):
+                out[d] = sorted(os.listdir(f"{scratch_dir}/parts/posts/{d}"))
+        return out
+
+    before = files()
+    one_day = raw.withColumn("d", F.to_date(F.timestamp_seconds("created_utc"))).orderBy("d").first()["d"]
+    later = raw.where(F.to_date(F.timestamp_seconds("created_utc")) == F.lit(one_day)).withColumn(
+        "fetched_at", F.col("fetched_at") + F.expr("INTERVAL 1 DAY")
+    )
+    state.apply(Batch(raw_posts=later), 1, ())
+    after = files()
+    changed = {d for d in after if after[d] != before.get(d)}
+    assert changed == {f"day={one_day}"}
+    landings = state.posts.read().where(F.to_date("created_at") == F.lit(one_day)).agg(F.sum("landings")).first()[0]
+    assert landings == 2 * raw.where(F.to_date(F.timestamp_seconds("created_utc")) == F.lit(one_day)).count()
