@@ -55,3 +55,19 @@ def persona_agreement(wide: DataFrame, keys: list[str]) -> DataFrame:
         "agreement_rate",
         F.try_divide(F.col("agreements").cast("double"), F.when(F.col("both_scored") != 0, F.col("both_scored"))),
     )
+
+
+def persona_panel_drift(latest: DataFrame) -> DataFrame:
+    """Per persona and UTC month of the reply: valid replies and the share of each label.
+
+    ``latest`` holds one parsed reply per (post, persona) with ``sentiment``
+    and ``replied_at``; invalid replies (null sentiment) are left out.
+    """
+    from moodtide.functions.columns import utc_month
+
+    valid = latest.where(F.col("sentiment").isNotNull())
+    n = F.count(F.lit(1))
+    return valid.groupBy("persona_key", utc_month("replied_at").alias("month")).agg(
+        n.alias("replies"),
+        *[(F.count_if(F.col("sentiment") == lab) / n).alias(f"{lab}_share") for lab in ("positive", "negative", "neutral")],
+    )

@@ -165,3 +165,23 @@ def returns_after_flags(signals_with_returns: DataFrame) -> DataFrame:
         F.array(*[F.struct(F.lit(k).alias("kind"), F.col(f"{k}_n").alias("hours"), F.col(f"{k}_mean").alias("mean_forward_return")) for k in kinds])
     )
     return wide.select("asset", rows.alias("r")).select("asset", "r.*")
+
+
+def burst_cluster_overlap(bursts: DataFrame, clusters: DataFrame, tz: str = "America/New_York") -> DataFrame:
+    """Per asset: burst hours, burst hours holding a coordinated-timing bin, and bins inside burst hours.
+
+    Each bin is placed in its hour (floored in ``tz``, like the hourly table)
+    and joined to the burst flags by (asset, hour); both sides are small
+    (one row per hour and one per qualifying bin).
+    """
+    from moodtide.functions.columns import floor_to_hour
+
+    per_hour = clusters.groupBy("asset", floor_to_hour("bin_start", tz).alias("hour")).agg(F.count(F.lit(1)).alias("bins"))
+    joined = bursts.select("asset", "hour", "volume_burst").join(per_hour, ["asset", "hour"], "left")
+    bins = F.coalesce(F.col("bins"), F.lit(0))
+    return joined.groupBy("asset").agg(
+        F.count_if("volume_burst").alias("burst_hours"),
+        F.count_if(F.col("volume_burst") & (bins > 0)).alias("burst_hours_with_bins"),
+        F.sum(bins).cast("long").alias("bins"),
+        F.sum(F.when(F.col("volume_burst"), bins).otherwise(F.lit(0))).cast("long").alias("bins_in_burst_hours"),
+    )

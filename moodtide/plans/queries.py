@@ -483,3 +483,15 @@ def signal_forward_returns(spark: SparkSession, root: str) -> DataFrame:
     """Mean next-hour return after divergence hours, burst hours and unflagged hours, per asset."""
     sig = signals.hourly_signals(backtest.forward_return(_combined(_landed(spark, root)), 1))
     return signals.returns_after_flags(sig)
+
+
+def persona_panel_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per persona and month, the share of each label among valid replies, to catch a panel shift."""
+    return personas.persona_panel_drift(replies.latest_replies(_landed(spark, root).table("persona_replies")))
+
+
+def burst_cluster_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Per asset, how many burst hours hold coordinated-timing bins (organic versus coordinated bursts)."""
+    l = _landed(spark, root)
+    bursts = signals.volume_bursts(_combined(l))
+    return signals.burst_cluster_overlap(bursts, signals.coordinated_timing(l.members()), l.tz)

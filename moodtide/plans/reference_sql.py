@@ -612,6 +612,26 @@ UNION ALL
 SELECT asset, 'none', count(fr) FILTER (WHERE NOT sentiment_price_divergence AND NOT volume_burst),
        avg(fr) FILTER (WHERE NOT sentiment_price_divergence AND NOT volume_burst) FROM r GROUP BY asset"""
 
+PERSONA_PANEL_DRIFT_SQL = _with(REPLIES.replace("SELECT post_id, persona_key, status, reply FROM (", "SELECT post_id, persona_key, status, reply, replied_at FROM (")) + """,
+v AS (SELECT l.persona_key, l.replied_at, r.sentiment FROM latest_replies l JOIN valid_replies r USING (post_id, persona_key) WHERE r.sentiment IS NOT NULL)
+SELECT persona_key, date_trunc('month', CAST(DATE '1970-01-01' + CAST(floor(epoch_us(replied_at) / 86400000000) AS INTEGER) AS DATE)) AS month,
+       count(*) AS replies,
+       count_if(sentiment = 'positive') / count(*) AS positive_share,
+       count_if(sentiment = 'negative') / count(*) AS negative_share,
+       count_if(sentiment = 'neutral') / count(*) AS neutral_share
+FROM v GROUP BY ALL"""
+
+BURST_CLUSTER_OVERLAP_SQL = _with(*_COMB) + SIGNALS + f""",
+bins AS (
+  SELECT asset, {ny_floor(EPOCH + " + to_microseconds(epoch_us(created_at) - epoch_us(created_at) % 600000000)")} AS hour, count(*) AS bins
+  FROM (SELECT asset, {EPOCH} + to_microseconds(epoch_us(created_at) - epoch_us(created_at) % 600000000) AS b, created_at FROM members) m
+  GROUP BY asset, b, hour HAVING count(*) >= 3),
+per_hour AS (SELECT asset, hour, count(*) AS bins FROM bins GROUP BY asset, hour),
+j AS (SELECT s.asset, s.volume_burst, coalesce(p.bins, 0) AS bins FROM sig s LEFT JOIN per_hour p USING (asset, hour))
+SELECT asset, count_if(volume_burst) AS burst_hours, count_if(volume_burst AND bins > 0) AS burst_hours_with_bins,
+       CAST(sum(bins) AS BIGINT) AS bins, CAST(sum(CASE WHEN volume_burst THEN bins ELSE 0 END) AS BIGINT) AS bins_in_burst_hours
+FROM j GROUP BY asset"""
+
 REFERENCE_SQL = {
     "hourly_sentiment": HOURLY_SENTIMENT_SQL,
     "scored_posts": SCORED_POSTS_SQL,
@@ -668,6 +688,8 @@ REFERENCE_SQL = {
     "persona_baseline_correlation": PERSONA_BASELINE_CORRELATION_SQL,
     "forum_predictiveness": FORUM_PREDICTIVENESS_SQL,
     "signal_forward_returns": SIGNAL_FORWARD_RETURNS_SQL,
+    "persona_panel_drift": PERSONA_PANEL_DRIFT_SQL,
+    "burst_cluster_overlap": BURST_CLUSTER_OVERLAP_SQL,
 }
 
 

@@ -56,11 +56,14 @@ def parse_reply(status: F.Column, reply: F.Column) -> F.Column:
 def latest_replies(replies: DataFrame) -> DataFrame:
     """The reply of latest ``replied_at`` per (post_id, persona_key), parsed."""
     agg = replies.groupBy("post_id", "persona_key").agg(
-        F.max_by(F.struct("status", "reply"), F.struct("replied_at", "status", "reply")).alias("r"),
+        F.max_by(F.struct("status", "reply", "replied_at"), F.struct("replied_at", "status", "reply")).alias("r"),
     )
-    return agg.select("post_id", "persona_key", parse_reply(F.col("r.status"), F.col("r.reply")).alias("parsed")).select(
+    return agg.select(
+        "post_id", "persona_key", F.col("r.replied_at").alias("replied_at"), parse_reply(F.col("r.status"), F.col("r.reply")).alias("parsed")
+    ).select(
         "post_id",
         "persona_key",
+        "replied_at",
         F.col("parsed.sentiment").alias("sentiment"),
         F.col("parsed.score").alias("score"),
         F.col("parsed.reasoning").alias("reasoning"),
