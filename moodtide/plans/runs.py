@@ -77,6 +77,17 @@ def history_backtest(parsed_snapshots: DataFrame) -> DataFrame:
     return card.join(cov, "asset")
 
 
+def history_backtest_from_root(spark: SparkSession, history_root: str) -> DataFrame:
+    """:func:`history_backtest` over every snapshot file below ``history_root``.
+
+    Files of any layout are aligned by header name; a missing root gives an
+    empty scorecard with the same columns.
+    """
+    from moodtide.sources.snapshots import read_snapshot_files
+
+    return history_backtest(history.parse_snapshot_rows(read_snapshot_files(spark, history_root)))
+
+
 def history_signal_report(parsed_snapshots: DataFrame) -> DataFrame:
     """Both hourly flags over the compacted history; flagged hours with per-asset totals."""
     hist = history.compact_history(parsed_snapshots).withColumns(
@@ -132,6 +143,7 @@ __all__ = [
     "default_run",
     "persona_run",
     "history_backtest",
+    "history_backtest_from_root",
     "history_signal_report",
     "live_signal_report",
     "materialize",

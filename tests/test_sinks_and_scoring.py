@@ -136,3 +136,19 @@ def test_score_personas_failure_nulls_one_persona(spark):
     failed = [k for k, _ in panel if getattr(a, f"{k}_score") is None]
     assert len(failed) == 1 and a.persona_divergence is None
     assert all(getattr(got["b"], f"{k}_score") is not None for k, _ in panel) and got["b"].persona_divergence is not None
+
+
+def test_history_backtest_over_written_snapshots(spark, data_dir, scratch_dir):
+    from moodtide.plans import runs
+    from moodtide.plans.pipeline import Landed
+
+    empty = runs.history_backtest_from_root(spark, f"{scratch_dir}/no-history")
+    assert empty.count() == 0
+    assert empty.columns == ["asset", "source", "correlation", "hit_rate", "sample_size", "rank", "total_hours", "hours_with_mentions"]
+    res = runs.default_run(Landed(spark, os.path.join(data_dir, "sf0.001")), f"{scratch_dir}/run", datetime(2024, 6, 1, tzinfo=timezone.utc))
+    card = runs.history_backtest_from_root(spark, f"{scratch_dir}/run/history")
+    assets = {r.asset for r in res.combined.select("asset").distinct().collect()}
+    got = {r.asset: r for r in card.collect()}
+    assert set(got) == assets
+    per_asset = {r.asset: r["count"] for r in res.combined.groupBy("asset").count().collect()}
+    assert all(got[a].total_hours == per_asset[a] and got[a].rank == 1 for a in assets)
