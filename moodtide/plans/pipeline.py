@@ -82,9 +82,14 @@ class Landed:
         return klines.candle_ingest(self.table("kline_payloads"), self.table("coins"), self.tz)
 
     def hourly_candles(self) -> DataFrame:
-        """1h candles, one per (asset, open_time), keyed by ``hour`` = ``open_time``."""
+        """1h candles, one per (asset, open_time), keyed by ``hour``.
+
+        ``hour`` is ``open_time`` floored to the hour of the run's zone, the
+        same floor the posts get; exchange candles open on whole UTC hours, so
+        in whole-hour zones it equals ``open_time``.
+        """
         h = self.candle_history().where(F.col("interval") == "1h")
-        return h.select("asset", F.col("open_time").alias("hour"), *CANDLE_COLUMNS, "ignore")
+        return h.select("asset", "hour", *CANDLE_COLUMNS, "ignore")
 
     # -- posts --------------------------------------------------------------
     def latest_posts(self, columns: list[str] | None = None) -> DataFrame:

@@ -133,7 +133,7 @@ class HourlyState:
             decoded = klines.candle_ingest(batch.payloads, self.coins, self.tz)
             days = self.candles.touched(decoded)
             self.candles.commit(version, klines.merge_candles(self.candles.read(days), decoded))
-            touched_candles = decoded.where(F.col("interval") == "1h").select("asset", F.col("open_time").alias("hour")).distinct()
+            touched_candles = decoded.where(F.col("interval") == "1h").select("asset", "hour").distinct()
 
         if touched_ids:
             ids = touched_ids[0]
@@ -195,7 +195,7 @@ class HourlyState:
         self.clusters.commit(kept.unionByName(fresh.select(*self.clusters.schema.names)), version)
 
     def _update_combined(self, candles_state: DataFrame, touched_hours, touched_candles, version: int) -> None:
-        c = candles_state.where(F.col("interval") == "1h").select("asset", F.col("open_time").alias("hour"), *CANDLE_COLUMNS)
+        c = candles_state.where(F.col("interval") == "1h").select("asset", "hour", *CANDLE_COLUMNS)
         flags = c.select("asset", "hour")
         if touched_hours is not None:
             flags = flags.join(touched_hours.withColumn("_h", F.lit(True)), "hour", "left")

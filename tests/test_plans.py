@@ -110,3 +110,15 @@ def test_distributed_rank_matches_a_sort(spark):
     med = {r.g: r.median for r in lower_median(df.where(F.col("v").isNotNull()), ["g"], "v", "id").collect()}
     hot = sorted(float(i % 37) for i in range(900))
     assert med == {"hot": hot[(900 - 1) // 2], "a": 1.0, "b": 2.0}
+
+
+def test_half_hour_zone_keeps_posts_and_candles_aligned(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from moodtide.plans.pipeline import combined_table
+
+    l = Landed(spark, os.path.join(data_dir, "sf0.01"), tz="Asia/Kolkata")
+    c = combined_table(l.hourly_candles(), l.scored_posts())
+    minutes = {r[0] for r in c.select(F.minute("hour")).distinct().collect()}
+    assert minutes == {30}
+    assert c.agg(F.sum("mentions")).first()[0] > 0
