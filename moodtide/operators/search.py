@@ -59,22 +59,15 @@ def first_search(matches: DataFrame, carry: list[str]) -> DataFrame:
     )
 
 
-def search_posts(
-    posts: DataFrame,
-    catalog: DataFrame,
-    as_of=None,
-    row_limit: int | None = 100,
-    window_days: int | None = 30,
-) -> DataFrame:
-    """Newest matching posts per (asset, subreddit, term) within ``window_days`` before ``as_of``.
+def limit_matches(matches: DataFrame, as_of=None, row_limit: int | None = None, window_days: int | None = 30) -> DataFrame:
+    """Matches created within ``window_days`` before ``as_of``, newest ``row_limit`` per (asset, forum, term).
 
-    ``rank`` 1 is the newest; ties go to the smaller post id.  ``row_limit``
-    None keeps every match; ``window_days`` None drops the time filter.  With a
-    limit, Spark runs the top-k per group before the shuffle; without one the
-    ranks come from a distributed rank, so a dominant (forum, term) pair is
-    never sorted in one task.
+    Adds ``rank`` (1 = newest, ties to the smaller post id).  With a limit,
+    Spark runs the top-k per group before the shuffle; without one the ranks
+    come from a distributed rank, so a dominant (forum, term) pair is never
+    sorted in one task.
     """
-    m = match_posts(posts, catalog)
+    m = matches
     if window_days is not None and as_of is not None:
         # The window is an exact duration (days of 24 hours), not calendar days
         # in the session zone, so a daylight-saving change does not move it.
@@ -83,14 +76,29 @@ def search_posts(
         created_us = F.unix_micros("created_at")
         m = m.where((created_us >= start_us) & (created_us <= end_us))
     if row_limit is None:
-        # No limit: a (forum, term) pair may hold most posts, so rank without a window.
         keyed = m.withColumn("_newest_first", -F.unix_micros("created_at"))
-        ranked = ranked_within_groups(keyed, ["asset", "subreddit", "search_term"], ["_newest_first", "post_id"]).withColumn(
-            "rank", F.col("_rank")
+        return (
+            ranked_within_groups(keyed, ["asset", "subreddit", "search_term"], ["_newest_first", "post_id"])
+            .withColumnRenamed("_rank", "rank")
+            .drop("_newest_first", "_n")
         )
-    else:
-        w = Window.partitionBy("asset", "subreddit", "search_term").orderBy(F.col("created_at").desc(), F.col("post_id"))
-        ranked = m.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= row_limit)
+    w = Window.partitionBy("asset", "subreddit", "search_term").orderBy(F.col("created_at").desc(), F.col("post_id"))
+    return m.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= row_limit)
+
+
+def search_posts(
+    posts: DataFrame,
+    catalog: DataFrame,
+    as_of=None,
+    row_limit: int | None = 100,
+    window_days: int | None = 30,
+) -> DataFrame:
+    """Newest matching posts per (asset, subreddit, term) within ``window_days`` before ``as_of``.
+
+    ``rank`` 1 is the newest; ties go to the smaller post id.  ``row_limit``
+    None keeps every match; ``window_days`` None drops the time filter.
+    """
+    ranked = limit_matches(match_posts(posts, catalog), as_of, row_limit, window_days)
     return ranked.select("asset", "subreddit", "search_term", "post_id", "created_at", F.col("rank").cast("int"))
 
 

@@ -56,11 +56,27 @@ SCORED_POST_COLUMNS = [
 
 @dataclass
 class Landed:
-    """The landed tables under ``root``, read lazily with their declared schemas."""
+    """The landed tables under ``root``, read lazily with their declared schemas.
+
+    The run options narrow what a run sees, as a live fetch would; by default
+    every landed post and candle counts:
+
+    - ``assets``: only these assets (an unknown name is an error);
+    - ``subreddit``: search this one forum instead of each asset's list;
+    - ``post_limit``: keep the newest N posts per (asset, forum, term);
+    - ``as_of`` with ``window_days``: keep posts created in that window;
+    - ``market_limit``: keep the newest N hourly candles per asset.
+    """
 
     spark: SparkSession
     root: str
     tz: str = DEFAULT_TZ
+    assets: list[str] | None = None
+    subreddit: str | None = None
+    post_limit: int | None = None
+    as_of: object = None
+    window_days: int | None = 30
+    market_limit: int | None = None
     _cache: dict = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
@@ -69,8 +85,14 @@ class Landed:
         return self._cache[name]
 
     # -- dimensions ---------------------------------------------------------
+    def coins(self) -> DataFrame:
+        """The asset catalog table, limited to ``assets`` when given."""
+        if "_coins" not in self._cache:
+            self._cache["_coins"] = catalog_src.select_assets(self.table("coins"), self.assets)
+        return self._cache["_coins"]
+
     def catalog(self, subreddit: str | None = None) -> DataFrame:
-        return catalog_src.asset_catalog(self.table("coins"), subreddit)
+        return catalog_src.asset_catalog(self.coins(), subreddit or self.subreddit)
 
     def persona_keys(self) -> list[str]:
         if "_persona_keys" not in self._cache:
@@ -79,7 +101,7 @@ class Landed:
 
     # -- candles ------------------------------------------------------------
     def candle_history(self) -> DataFrame:
-        return klines.candle_ingest(self.table("kline_payloads"), self.table("coins"), self.tz)
+        return klines.candle_ingest(self.table("kline_payloads"), self.coins(), self.tz)
 
     def hourly_candles(self) -> DataFrame:
         """1h candles, one per (asset, open_time), keyed by ``hour``.
@@ -89,6 +111,9 @@ class Landed:
         in whole-hour zones it equals ``open_time``.
         """
         h = self.candle_history().where(F.col("interval") == "1h")
+        if self.market_limit is not None:
+            newest = klines.latest_candles(h, "1h", self.market_limit).select("asset", "open_time")
+            h = h.join(newest, ["asset", "open_time"], "left_semi")
         return h.select("asset", "hour", *CANDLE_COLUMNS, "ignore")
 
     # -- posts --------------------------------------------------------------
@@ -103,6 +128,8 @@ class Landed:
 
     def members(self) -> DataFrame:
         """Distinct (asset, post) memberships with the post's time and forum."""
+        if self.as_of is not None or self.post_limit is not None:
+            return self.scored_posts().select("asset", "post_id", "subreddit", "created_at")
         return search.asset_posts(self.latest_posts(MEMBER_COLUMNS), self.catalog())
 
     def scored_posts(self) -> DataFrame:
@@ -122,7 +149,10 @@ class Landed:
         join needs no further exchange of either side.
         """
         carry = ["title", "body", "num_comments", "created_at"]
-        members = search.first_search(search.match_posts(self.latest_posts(MEMBER_COLUMNS + ["num_comments"]), self.catalog()), carry)
+        matches = search.match_posts(self.latest_posts(MEMBER_COLUMNS + ["num_comments"]), self.catalog())
+        if self.as_of is not None or self.post_limit is not None:
+            matches = search.limit_matches(matches, self.as_of, self.post_limit, self.window_days)
+        members = search.first_search(matches, carry)
         s = self.scores().select("post_id", F.col("label").alias("sentiment"), "confidence", "sentiment_score")
         joined = members.join(s, "post_id", "left")
         return joined.select(

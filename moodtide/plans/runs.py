@@ -43,7 +43,12 @@ class RunResult:
 
 
 def default_run(landed: Landed, out_dir: str, written_at: datetime | None = None, snapshot: bool = True, export: bool = True) -> RunResult:
-    """Landed candles and posts in; post-level and combined tables, a snapshot and CSV exports out."""
+    """Landed candles and posts in; post-level and combined tables, a snapshot and CSV exports out.
+
+    The run options of ``landed`` (assets, forum override, posts per search,
+    as-of window, newest candles) narrow the inputs; with no posts for an
+    asset its candles keep zero measures.
+    """
     written_at = written_at or datetime.now(timezone.utc)
     scored = materialize(landed.scored_posts(), f"{out_dir}/scored_posts", ["asset"])
     full = combined_table(landed.hourly_candles(), scored).select(*COMBINED_COLUMNS, "ignore")

@@ -53,3 +53,15 @@ def asset_catalog(coins: DataFrame, subreddit: str | None = None) -> DataFrame:
         "search_term",
         (F.col("term_idx") + 1).cast("int").alias("term_pos"),
     )
+
+
+def select_assets(coins: DataFrame, assets: list[str] | None) -> DataFrame:
+    """The catalog rows of ``assets`` (all rows when None); an unknown asset is an error."""
+    if assets is None:
+        return coins
+    wanted = list(dict.fromkeys(assets))
+    found = {r["asset"] for r in coins.where(F.col("asset").isin(wanted)).select("asset").distinct().collect()}
+    missing = [a for a in wanted if a not in found]
+    if missing:
+        raise KeyError(f"unknown assets: {missing}")
+    return coins.where(F.col("asset").isin(wanted))

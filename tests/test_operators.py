@@ -314,3 +314,20 @@ def test_fewer_than_two_pairs_give_null_measures(spark):
     ret = backtest.forward_return(_series(spark, [1.0, 2.0], [0.5, 0.5]), 1)
     card = backtest.predictiveness(ret, {"finbert_baseline": "average_sentiment"}).first()
     assert (card.correlation, card.hit_rate, card.sample_size) == (None, None, 1)
+
+
+def test_run_options_narrow_inputs(spark):
+    import os as _os
+
+    from moodtide.plans.pipeline import Landed
+
+    root = _os.path.join(_os.environ["TEST_DATA_DIR"], "sf0.01")
+    full = Landed(spark, root)
+    narrow = Landed(spark, root, assets=["zephyrium"], post_limit=5, as_of=datetime(2024, 12, 31, tzinfo=timezone.utc), market_limit=100)
+    c = narrow.hourly_candles()
+    assert {r.asset for r in c.select("asset").distinct().collect()} == {"zephyrium"} and c.count() == 100
+    sp = narrow.scored_posts()
+    assert sp.count() <= 5 * 2 * 5 and sp.where("created_at < timestamp'2024-12-01'").count() == 0
+    assert full.scored_posts().where("asset = 'zephyrium'").count() >= sp.count()
+    with pytest.raises(KeyError):
+        Landed(spark, root, assets=["nosuchcoin"]).coins()
