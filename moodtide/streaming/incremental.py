@@ -2,8 +2,8 @@
 
 State is kept as entity tables (latest posts, latest classifier scores,
 latest persona replies, the candle history) plus the derived hourly tables.
-Entity tables are partitioned (posts by UTC day of creation, candles by UTC
-day of opening, scores and replies by a hash bucket of the post id) and a
+Entity tables are partitioned (posts by UTC day of creation, the candle
+history by asset, scores and replies by a hash bucket of the post id) and a
 batch rewrites only the partitions it touches.  The batch then works out
 which hours it touched, recomputes only those hours from the entity tables
 and swaps them into the derived tables, which are small (one row per asset
@@ -87,11 +87,11 @@ class HourlyState:
         self.keys = replies.persona_keys(personas) if personas is not None else []
         empty_posts = posts.ingest_posts(spark.createDataFrame([], _raw_posts_schema()))
         staging = f"{self.path}/_staging"
-        self.posts = PartitionedTable(spark, f"{self.path}/posts", f"{staging}/posts", empty_posts.schema, "day", lambda d: utc_date(d["created_at"]))
-        self.scores = PartitionedTable(spark, f"{self.path}/scores", f"{staging}/scores", _score_state_schema(), "bucket", _post_bucket)
-        self.replies = PartitionedTable(spark, f"{self.path}/replies", f"{staging}/replies", _reply_state_schema(), "bucket", _post_bucket)
+        self.posts = PartitionedTable(spark, f"{self.path}/posts", f"{staging}/posts", empty_posts.schema, "day", lambda d: utc_date(d["created_at"]), ["post_id"])
+        self.scores = PartitionedTable(spark, f"{self.path}/scores", f"{staging}/scores", _score_state_schema(), "bucket", _post_bucket, ["post_id"])
+        self.replies = PartitionedTable(spark, f"{self.path}/replies", f"{staging}/replies", _reply_state_schema(), "bucket", _post_bucket, ["post_id", "persona_key"])
         empty_candles = klines.candle_ingest(spark.createDataFrame([], _payload_schema()), coins, tz)
-        self.candles = PartitionedTable(spark, f"{self.path}/candles", f"{staging}/candles", empty_candles.schema, "day", lambda d: utc_date(d["open_time"]))
+        self.candles = PartitionedTable(spark, f"{self.path}/candles", f"{staging}/candles", empty_candles.schema, "asset_part", lambda d: d["asset"], ["asset", "interval", "open_time"])
         self.hourly = VersionedTable(spark, f"{self.path}/hourly_sentiment", _hourly_schema(spark))
         self.combined = VersionedTable(spark, f"{self.path}/combined", _combined_schema(spark, empty_candles), ["asset"])
         self.personas_hourly = None
@@ -108,34 +108,52 @@ class HourlyState:
 
     # -- one batch ----------------------------------------------------------
     def apply(self, batch: Batch, version: int, derive: tuple[str, ...] = ("hourly", "combined")) -> None:
-        """Apply ``batch`` as batch ``version`` and recompute the touched parts of ``derive``."""
+        """Apply ``batch`` as batch ``version`` and recompute the touched parts of ``derive``.
+
+        Batch 0 must be the first batch applied to this state.
+        """
+        held: list[DataFrame] = []
+
+        def hold(df: DataFrame) -> DataFrame:
+            # The batch aggregates feed several steps; keep them for this batch only.
+            held.append(df.persist())
+            return df
+
+        try:
+            self._apply(batch, version, derive, hold)
+        finally:
+            for df in held:
+                df.unpersist()
+
+    def _apply(self, batch: Batch, version: int, derive: tuple[str, ...], hold) -> None:
         touched_ids = []
         touched_hours = []
         post_days = None
         if batch.raw_posts is not None:
             valid, _ = posts.split_valid_posts(batch.raw_posts)
-            batch_posts = posts.ingest_posts(valid)
+            batch_posts = hold(posts.ingest_posts(valid))
             post_days = self.posts.touched(batch_posts)
             self.posts.commit(version, posts.upsert_posts(self.posts.read(post_days), batch_posts))
             touched_hours.append(batch_posts.select(floor_to_hour("created_at", self.tz).alias("hour")))
         if batch.classifier_outputs is not None:
-            batch_scores = reduce_scores(batch.classifier_outputs)
+            batch_scores = hold(reduce_scores(batch.classifier_outputs))
             buckets = self.scores.touched(batch_scores)
             self.scores.commit(version, reduce_scores(self.scores.read(buckets).unionByName(batch_scores)))
             touched_ids.append(batch_scores.select("post_id"))
         if batch.persona_replies is not None:
-            batch_replies = reduce_replies(batch.persona_replies)
+            batch_replies = hold(reduce_replies(batch.persona_replies))
             buckets = self.replies.touched(batch_replies)
             self.replies.commit(version, reduce_replies(self.replies.read(buckets).unionByName(batch_replies)))
             touched_ids.append(batch_replies.select("post_id"))
         touched_candles = None
         if batch.payloads is not None:
-            decoded = klines.candle_ingest(batch.payloads, self.coins, self.tz)
+            decoded = hold(klines.candle_ingest(batch.payloads, self.coins, self.tz))
             days = self.candles.touched(decoded)
             self.candles.commit(version, klines.merge_candles(self.candles.read(days), decoded))
             touched_candles = decoded.where(F.col("interval") == "1h").select("asset", "hour").distinct()
 
-        if touched_ids:
+        if touched_ids and version > 0:
+            # (Before batch 0 nothing had landed, so its own posts cover every hour it touches.)
             ids = touched_ids[0]
             for more in touched_ids[1:]:
                 ids = ids.unionByName(more)
@@ -147,7 +165,7 @@ class HourlyState:
             hours = touched_hours[0]
             for more in touched_hours[1:]:
                 hours = hours.unionByName(more)
-            hours = hours.distinct()
+            hours = hold(hours.distinct())
 
         needs_posts = hours is not None and ("hourly" in derive or "personas" in derive)
         hp = self._posts_in_hours(hours) if needs_posts else None

@@ -72,7 +72,8 @@ class PartitionedTable:
     the overwrite, so it is never merged twice.
     """
 
-    def __init__(self, spark: SparkSession, path: str, staging_root: str, schema: StructType | str, part: str, part_of):
+    def __init__(self, spark: SparkSession, path: str, staging_root: str, schema: StructType | str, part: str, part_of, keys: list[str]):
+        self.keys = keys
         self.spark = spark
         self.path = path.rstrip("/")
         self.staging_root = staging_root.rstrip("/")
@@ -108,10 +109,24 @@ class PartitionedTable:
         return None if len(vals) > MAX_TOUCHED_PARTITIONS else vals
 
     def commit(self, batch_id: int, rows: DataFrame) -> None:
-        """Replace the partitions present in ``rows`` (all rows of those partitions) as batch ``batch_id``."""
+        """Replace the partitions present in ``rows`` (all rows of those partitions) as batch ``batch_id``.
+
+        Batch 0 starts from an empty table by definition, so it writes the
+        table directly with a full overwrite; a replay of it recomputes the
+        same rows from the batch alone.
+        """
+        def laid_out(df: DataFrame) -> DataFrame:
+            # A range on (partition, key) gives each task a contiguous run of
+            # partitions, so a task writes few files, and still spreads one
+            # very large partition over several tasks.
+            return self._with_part(df).repartitionByRange(self.part, *self.keys)
+
+        if batch_id == 0:
+            laid_out(rows).write.mode("overwrite").partitionBy(self.part).parquet(self.path)
+            return
         staging = f"{self.staging_root}/batch={batch_id:010d}"
         if not self._exists(f"{staging}/_SUCCESS"):
-            self._with_part(rows).write.mode("overwrite").partitionBy(self.part).parquet(staging)
+            laid_out(rows).write.mode("overwrite").partitionBy(self.part).parquet(staging)
         full = self._with_part(self.spark.createDataFrame([], self.schema)).schema
         staged = self.spark.read.schema(full).parquet(staging)
         (
