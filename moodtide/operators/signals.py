@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from moodtide.functions.columns import nan_to_null, safe_ratio_minus_one, sign
 from moodtide.operators.backtest import series_window

@@ -137,10 +137,6 @@ def live_signal_report(combined: DataFrame, members: DataFrame) -> DataFrame:
     return hours.unionByName(bins)
 
 
-def open_landed(spark: SparkSession, root: str) -> Landed:
-    return Landed(spark, root)
-
-
 __all__ = [
     "COMBINED_COLUMNS",
     "SCORED_POST_COLUMNS",
