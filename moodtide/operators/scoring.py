@@ -37,7 +37,15 @@ _SCORERS: dict[object, object] = {}
 
 
 def _cached(factory: Callable[[], object]) -> object:
-    key = getattr(factory, "cache_key", None) or factory
+    """The scorer of ``factory`` for this worker, built on first use.
+
+    A module-level factory function is the same object in every task of a
+    worker, so its model loads once per worker; a factory may instead carry
+    a ``cache_key`` (None builds a scorer per task).
+    """
+    key = getattr(factory, "cache_key", factory)
+    if key is None:
+        return factory()
     if key not in _SCORERS:
         _SCORERS[key] = factory()
     return _SCORERS[key]

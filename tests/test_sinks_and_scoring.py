@@ -152,3 +152,78 @@ def test_history_backtest_over_written_snapshots(spark, data_dir, scratch_dir):
     assert set(got) == assets
     per_asset = {r.asset: r["count"] for r in res.combined.groupBy("asset").count().collect()}
     assert all(got[a].total_hours == per_asset[a] and got[a].rank == 1 for a in assets)
+
+
+class _CountingFactory:
+    """Builds a keyword classifier that adds each text it scores to an accumulator."""
+
+    def __init__(self, calls):
+        # No cache key: each task builds its own scorer, so every task's
+        # accumulator updates are reported.
+        self.calls = calls
+        self.cache_key = None
+
+    def __call__(self):
+        calls = self.calls
+
+        class Counted(scoring.KeywordClassifier):
+            def __call__(self, texts):
+                calls.add(len(texts))
+                return super().__call__(texts)
+
+        return Counted()
+
+
+def test_one_classifier_call_per_post(spark, data_dir):
+    from moodtide.sources import posts as posts_src
+    from moodtide.sources.tables import read_table
+
+    calls = spark.sparkContext.accumulator(0)
+    latest = posts_src.latest_posts(read_table(spark, os.path.join(data_dir, "sf0.001"), "raw_posts")).select("post_id", "title", "body")
+    scored = scoring.score_sentiment(latest, _CountingFactory(calls))
+    n = len(scored.collect())
+    assert calls.value == n == latest.count()
+
+
+class _PeakClient:
+    """A made-up persona client that records the most calls it saw in flight at once."""
+
+    def __init__(self, peak):
+        import threading
+
+        self.peak = peak
+        self.lock = threading.Lock()
+        self.now = 0
+        self.best = 0
+
+    def __call__(self, persona_index, system_prompt, prompt):
+        import json
+        import time
+
+        with self.lock:
+            self.now += 1
+            if self.now > self.best:
+                self.peak.add(self.now - self.best)
+                self.best = self.now
+        time.sleep(0.002)
+        with self.lock:
+            self.now -= 1
+        return json.dumps({"sentiment": "neutral", "reasoning": "made up"})
+
+
+class _PeakFactory:
+    def __init__(self, peak):
+        self.peak = peak
+        self.cache_key = None
+
+    def __call__(self):
+        return _PeakClient(self.peak)
+
+
+def test_persona_calls_respect_the_concurrency_bound(spark):
+    peak = spark.sparkContext.accumulator(0)
+    # Made-up posts; one task, so the recorded peak is that task's own.
+    posts = spark.createDataFrame([(f"p{i}", f"title {i}", None) for i in range(60)], "post_id string, title string, body string").coalesce(1)
+    out = scoring.score_personas(posts, [("a", "x"), ("b", "y")], _PeakFactory(peak), concurrency=3)
+    assert len(out.where("a_score = 0 and b_score = 0").collect()) == 60
+    assert 1 <= peak.value <= 3
