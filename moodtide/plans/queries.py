@@ -495,3 +495,16 @@ def burst_cluster_overlap(spark: SparkSession, root: str) -> DataFrame:
     l = _landed(spark, root)
     bursts = signals.volume_bursts(_combined(l))
     return signals.burst_cluster_overlap(bursts, signals.coordinated_timing(l.members()), l.tz)
+
+
+def sentiment_pipeline(spark: SparkSession, root: str) -> DataFrame:
+    """The run's combined table without the optional snapshot and export (post-level table still written once)."""
+    res = runs.default_run(_landed(spark, root), new_run_dir(spark, "pipeline"), snapshot=False, export=False)
+    return res.combined
+
+
+def signal_report(spark: SparkSession, root: str) -> DataFrame:
+    """A run's flagged hours and timing bins, each row carrying its asset's flag totals."""
+    l = _landed(spark, root)
+    res = runs.default_run(l, new_run_dir(spark, "signal-report"), snapshot=False, export=False)
+    return runs.signal_report(res.combined, res.scored_posts.select("asset", "post_id", "created_at"))

@@ -632,6 +632,17 @@ SELECT asset, count_if(volume_burst) AS burst_hours, count_if(volume_burst AND b
        CAST(sum(bins) AS BIGINT) AS bins, CAST(sum(CASE WHEN volume_burst THEN bins ELSE 0 END) AS BIGINT) AS bins_in_burst_hours
 FROM j GROUP BY asset"""
 
+SIGNAL_REPORT_SQL = _with(*_COMB) + SIGNALS + f""",
+live AS (
+  SELECT 'hour' AS kind, asset, hour, sentiment_price_divergence, volume_burst, CAST(NULL AS BIGINT) AS post_count, CAST(NULL AS VARCHAR[]) AS post_ids
+  FROM sig WHERE sentiment_price_divergence OR volume_burst
+  UNION ALL
+  SELECT 'cluster', asset, {EPOCH} + to_microseconds(epoch_us(created_at) - epoch_us(created_at) % 600000000), NULL, NULL,
+         count(*), list_sort(list(post_id))
+  FROM members GROUP BY asset, {EPOCH} + to_microseconds(epoch_us(created_at) - epoch_us(created_at) % 600000000) HAVING count(*) >= 3),
+totals AS (SELECT asset, count_if(sentiment_price_divergence) AS divergence_hours, count_if(volume_burst) AS burst_hours FROM sig GROUP BY asset)
+SELECT live.*, totals.divergence_hours, totals.burst_hours FROM live LEFT JOIN totals USING (asset)"""
+
 REFERENCE_SQL = {
     "hourly_sentiment": HOURLY_SENTIMENT_SQL,
     "scored_posts": SCORED_POSTS_SQL,
@@ -689,6 +700,8 @@ REFERENCE_SQL = {
     "forum_predictiveness": FORUM_PREDICTIVENESS_SQL,
     "signal_forward_returns": SIGNAL_FORWARD_RETURNS_SQL,
     "persona_panel_drift": PERSONA_PANEL_DRIFT_SQL,
+    "sentiment_pipeline": HOURLY_SENTIMENT_RUN_SQL,
+    "signal_report": SIGNAL_REPORT_SQL,
     "burst_cluster_overlap": BURST_CLUSTER_OVERLAP_SQL,
 }
 

@@ -137,6 +137,13 @@ def live_signal_report(combined: DataFrame, members: DataFrame) -> DataFrame:
     return hours.unionByName(bins)
 
 
+def signal_report(combined: DataFrame, members: DataFrame) -> DataFrame:
+    """:func:`live_signal_report` rows with the asset's divergence and burst hour totals on each row."""
+    sig = signals.hourly_signals(combined)
+    totals = signals.signal_counts(sig).select("asset", "divergence_hours", "burst_hours")
+    return live_signal_report(combined, members).join(totals, "asset", "left")
+
+
 __all__ = [
     "COMBINED_COLUMNS",
     "SCORED_POST_COLUMNS",
@@ -147,5 +154,6 @@ __all__ = [
     "history_backtest_from_root",
     "history_signal_report",
     "live_signal_report",
+    "signal_report",
     "materialize",
 ]
