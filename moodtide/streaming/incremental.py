@@ -24,7 +24,7 @@ from moodtide.operators import hourly, search, signals
 from moodtide.plans.pipeline import CANDLE_COLUMNS
 from moodtide.sources import catalog as catalog_src
 from moodtide.sources import klines, posts, replies
-from moodtide.streaming.state import PartitionedTable, VersionedTable
+from moodtide.streaming.state import MAX_TOUCHED_PARTITIONS, PartitionedTable, VersionedTable
 
 # Hash buckets of the post id for the score and reply tables.
 POST_BUCKETS = 64
@@ -181,8 +181,10 @@ class HourlyState:
     def _posts_in_hours(self, hours: DataFrame) -> DataFrame:
         """Posts whose hour is in ``hours``, read from the day partitions those hours cover."""
         hour_end = F.timestamp_micros(F.unix_micros("hour") + F.lit(3_600_000_000 - 1))
-        days = [r[0] for r in hours.select(F.explode(F.array(utc_date("hour"), utc_date(hour_end))).alias("d")).distinct().collect()]
-        return self._posts_with_hour(self.posts.read(days)).join(hours, "hour", "left_semi")
+        covered = hours.select(F.explode(F.array(utc_date("hour"), utc_date(hour_end))).alias("d")).distinct()
+        days = [r[0] for r in covered.limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
+        chosen = None if len(days) > MAX_TOUCHED_PARTITIONS else days
+        return self._posts_with_hour(self.posts.read(chosen)).join(hours, "hour", "left_semi")
 
     def _update_hourly(self, hp: DataFrame, scores_state: DataFrame, touched_hours: DataFrame, version: int) -> None:
         members = self._members(hp, ["hour"])
