@@ -643,6 +643,40 @@ live AS (
 totals AS (SELECT asset, count_if(sentiment_price_divergence) AS divergence_hours, count_if(volume_burst) AS burst_hours FROM sig GROUP BY asset)
 SELECT live.*, totals.divergence_hours, totals.burst_hours FROM live LEFT JOIN totals USING (asset)"""
 
+POST_STREAM_INGEST_SQL = _with(POSTS) + """,
+landings AS (SELECT id AS post_id, min(fetched_at) AS first_fetched_at, count(*) AS landings FROM raw_posts
+             WHERE id IS NOT NULL AND created_utc IS NOT NULL AND lower(CAST(created_utc AS VARCHAR)) <> 'nan' AND fetched_at IS NOT NULL GROUP BY id)
+SELECT p.post_id, p.subreddit, p.title, p.body, p.num_comments, p.created_at, l.first_fetched_at, p.fetched_at, l.landings
+FROM posts p JOIN landings l USING (post_id)"""
+
+HOURLY_HISTORY_UPSERT_SQL = _with(*_COMB) + """
+SELECT asset, hour, close, average_sentiment, mentions, average_confidence FROM combined"""
+
+PAYLOAD_QUARANTINE_SQL = "SELECT * FROM (" + PAYLOAD_VALIDATION_SQL + ") WHERE verdict <> 'ok'"
+
+CLASSIFIER_FAILURE_REPORT_SQL = """
+SELECT model, count(*) AS rows, count(error) AS with_error, count_if(label IS NULL) AS null_label,
+       count_if(label IS NOT NULL AND lower(label) NOT IN ('positive', 'negative', 'neutral')) AS unknown_label
+FROM (SELECT DISTINCT ON (model, post_id, scored_at) * FROM classifier_outputs)
+GROUP BY model"""
+
+# The stand-in keyword classifier: tokens of the lower-cased first 512 characters.
+SCORE_SENTIMENT_SQL = _with(POSTS) + """,
+t AS (
+  SELECT post_id, coalesce(title, '') || ' ' || coalesce(body, '') AS text,
+         regexp_split_to_array(lower(left(coalesce(title, '') || ' ' || coalesce(body, ''), 512)), '[^a-z]+') AS toks
+  FROM posts),
+c AS (
+  SELECT post_id, text,
+         len(list_filter(toks, lambda x: x IN ('and', 'with', 'for'))) AS a,
+         len(list_filter(toks, lambda x: x IN ('of', 'on', 'by'))) AS b
+  FROM t)
+SELECT post_id, text,
+       CASE WHEN a > b THEN 'positive' WHEN a < b THEN 'negative' ELSE 'neutral' END AS sentiment,
+       CAST(CASE WHEN a > b THEN 1 WHEN a < b THEN -1 ELSE 0 END AS INTEGER) AS sentiment_score,
+       (greatest(a, b) + 1) / (a + b + 2) AS confidence
+FROM c"""
+
 REFERENCE_SQL = {
     "hourly_sentiment": HOURLY_SENTIMENT_SQL,
     "scored_posts": SCORED_POSTS_SQL,
@@ -703,6 +737,16 @@ REFERENCE_SQL = {
     "sentiment_pipeline": HOURLY_SENTIMENT_RUN_SQL,
     "signal_report": SIGNAL_REPORT_SQL,
     "burst_cluster_overlap": BURST_CLUSTER_OVERLAP_SQL,
+    "hourly_sentiment_stream": HOURLY_SENTIMENT_SQL,
+    "hourly_personas_stream": HOURLY_PERSONAS_SQL,
+    "coordinated_timing_stream": COORDINATED_TIMING_SQL,
+    "mention_burst_stream": VOLUME_BURSTS_SQL,
+    "candle_stream_ingest": CANDLE_INGEST_SQL,
+    "post_stream_ingest": POST_STREAM_INGEST_SQL,
+    "hourly_history_upsert": HOURLY_HISTORY_UPSERT_SQL,
+    "payload_quarantine": PAYLOAD_QUARANTINE_SQL,
+    "classifier_failure_report": CLASSIFIER_FAILURE_REPORT_SQL,
+    "score_sentiment": SCORE_SENTIMENT_SQL,
 }
 
 

@@ -11,7 +11,9 @@ from moodtide.streaming import jobs
 
 def job(name):
     """The job of that name in the query catalog."""
-    return getattr(q, name)
+    from moodtide.streaming import jobs as stream_jobs
+
+    return getattr(q, name, None) or getattr(stream_jobs, name)
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
