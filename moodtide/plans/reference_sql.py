@@ -677,6 +677,29 @@ SELECT post_id, text,
        (greatest(a, b) + 1) / (a + b + 2) AS confidence
 FROM c"""
 
+# The stand-in persona client: the keyword balance of the first 2,000
+# characters plus a bias of (panel position - 1) % 3 - 1; it times out when
+# (text length + panel index) is a multiple of 53.
+SCORE_PERSONAS_SQL = _with(POSTS) + """,
+t AS (
+  SELECT post_id, left(coalesce(title, '') || ' ' || coalesce(body, ''), 2000) AS text FROM posts),
+c AS (
+  SELECT post_id, length(text) AS n,
+         len(list_filter(regexp_split_to_array(lower(text), '[^a-z]+'), lambda x: x IN ('and', 'with', 'for'))) AS a,
+         len(list_filter(regexp_split_to_array(lower(text), '[^a-z]+'), lambda x: x IN ('of', 'on', 'by'))) AS b
+  FROM t),
+p AS (
+  SELECT c.*, """ + ", ".join(
+    f"CASE WHEN (n + {i}) % 53 = 0 THEN NULL ELSE a - b + {i % 3 - 1} END AS {k}_bal" for i, k in enumerate(PERSONA_KEYS)) + """
+  FROM c)
+SELECT post_id, """ + ", ".join(
+    f"CASE WHEN {k}_bal > 0 THEN 'positive' WHEN {k}_bal < 0 THEN 'negative' WHEN {k}_bal = 0 THEN 'neutral' END AS {k}_sentiment, "
+    f"CAST(sign({k}_bal) AS INTEGER) AS {k}_score, "
+    f"CASE WHEN {k}_bal IS NOT NULL THEN 'token balance ' || a || '-' || b END AS {k}_reasoning" for k in PERSONA_KEYS) + """,
+       CAST(CASE WHEN """ + " AND ".join(f"{k}_bal IS NOT NULL" for k in PERSONA_KEYS) + """
+            THEN greatest(""" + ", ".join(f"sign({k}_bal)" for k in PERSONA_KEYS) + """) - least(""" + ", ".join(f"sign({k}_bal)" for k in PERSONA_KEYS) + """) END AS INTEGER) AS persona_divergence
+FROM p"""
+
 REFERENCE_SQL = {
     "hourly_sentiment": HOURLY_SENTIMENT_SQL,
     "scored_posts": SCORED_POSTS_SQL,
@@ -747,6 +770,7 @@ REFERENCE_SQL = {
     "payload_quarantine": PAYLOAD_QUARANTINE_SQL,
     "classifier_failure_report": CLASSIFIER_FAILURE_REPORT_SQL,
     "score_sentiment": SCORE_SENTIMENT_SQL,
+    "score_personas": SCORE_PERSONAS_SQL,
 }
 
 
