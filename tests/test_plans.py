@@ -122,3 +122,45 @@ def test_half_hour_zone_keeps_posts_and_candles_aligned(spark, data_dir):
     minutes = {r[0] for r in c.select(F.minute("hour")).distinct().collect()}
     assert minutes == {30}
     assert c.agg(F.sum("mentions")).first()[0] > 0
+
+
+# Jobs that write a run folder when called; their plans are checked through the runs' tests.
+WRITING_JOBS = {
+    "candle_ingest",
+    "post_ingest",
+    "classifier_output_ingest",
+    "persona_reply_ingest",
+    "scored_posts",
+    "hourly_sentiment_run",
+    "persona_backtest_run",
+    "live_signal_report",
+    "write_snapshot",
+    "export_csv",
+    "persona_posts_export",
+    "sentiment_pipeline",
+    "signal_report",
+}
+SCORING_JOBS = {"score_sentiment", "score_personas"}
+
+
+def _catalog_jobs():
+    import inspect
+
+    from pyspark.sql import SparkSession
+
+    out = []
+    for name, fn in inspect.getmembers(q, inspect.isfunction):
+        if fn.__module__ != q.__name__ or name.startswith("_") or name in WRITING_JOBS:
+            continue
+        params = list(inspect.signature(fn).parameters.values())
+        if len(params) == 2 and params[0].annotation in (SparkSession, "SparkSession"):
+            out.append(name)
+    return sorted(out)
+
+
+@pytest.mark.parametrize("name", _catalog_jobs())
+def test_no_cross_join_and_python_only_for_scoring(spark, data_dir, name):
+    plan = _plan(getattr(q, name)(spark, os.path.join(data_dir, "sf0.001")))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    uses_python = "ArrowEvalPython" in plan or "BatchEvalPython" in plan
+    assert uses_python == (name in SCORING_JOBS)
