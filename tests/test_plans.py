@@ -40,7 +40,11 @@ def test_both_hourly_flags_share_one_window_exchange(no_aqe, data_dir):
 
 def test_payload_bodies_are_parsed_once(no_aqe, data_dir):
     l = Landed(no_aqe, os.path.join(data_dir, "sf0.01"))
-    assert _plan(l.hourly_candles()).count("from_json") == 1
+    plan = _plan(l.hourly_candles())
+    assert plan.count("from_json") == 1
+    # The interval filter reaches the payload scan.
+    scan = [line for line in plan.split("\n") if "FileScan parquet" in line and "kline_payloads" in line][0]
+    assert "EqualTo(interval,1h)" in scan
     assert _plan(klines.payload_validation(l.table("kline_payloads"), l.table("coins"))).count("from_json") == 1
 
 
