@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from moodtide.llm.components import components
 from moodtide.llm.shingles import mix, shingles, word_hashes
-from moodtide.llm.tables import saved
+from moodtide.llm.tables import saved, small
 
 #: Sets below this size have a cell per shingle; above, size bands grow by ``GROWTH``.
 SMALL, GROWTH = 256, 4
@@ -194,7 +194,6 @@ def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, num: int, den
     pairs = saved(pairs, "candidate-pairs")
     wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct().join(nodes, "set_id")
     wanted = saved(wanted.select("set_id", F.col("node").alias("doc_id")), "candidate-sets")
-    small = wanted.count() <= 1_000_000
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,7 +202,7 @@ def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, num: int, den
                 ids = [_digest(s) for s in sets[a : a + 1000]]
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([s.tobytes() for s in sets[a : a + 1000]])], ["set_id", "shingles"])
 
-    texts = docs.join(F.broadcast(wanted) if small else wanted, "doc_id").select("text")
+    texts = docs.join(small(wanted), "doc_id").select("text")
     sets = saved(texts.mapInArrow(hashed, "set_id long, shingles binary").dropDuplicates(["set_id"]), "shingle-lists")
     side = lambda x: sets.select(F.col("set_id").alias(x), F.col("shingles").alias(f"s_{x}"))
 
@@ -224,5 +223,4 @@ def one_of_each(docs: DataFrame, num: int = 75, den: int = 100) -> DataFrame:
     """``docs`` with one document of each group of linked ones: that with the smallest id, columns unchanged."""
     groups = link_documents(docs, num, den).where("doc_id != component_id").select("doc_id").distinct()
     dropped = saved(groups, "near-copies")
-    small = dropped.count() <= 1_000_000
-    return docs.join(F.broadcast(dropped) if small else dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(small(dropped), "doc_id", "left_anti").select(docs.columns)

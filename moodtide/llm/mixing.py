@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodtide.llm.tables import WORD, saved
+from moodtide.llm.tables import WORD, saved, small
 
 #: Documents whose copies are rounded together in one step of the reduction tree.
 BLOCK = 64
@@ -146,3 +146,13 @@ def mix_sources(
         (copies * F.col("row.size")).alias("taken"),
         copies.alias("copies"),
     )
+
+
+def take_copies(docs: DataFrame, **options) -> DataFrame:
+    """The mixed corpus: each document as often as :func:`mix_sources` takes it, with a column ``copy`` from 1.
+
+    Rows with the same ``doc_id`` are taken alike, as often as the one drawn most.
+    """
+    drawn = mix_sources(docs, **options).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("copies"))
+    rows = docs.join(small(saved(drawn, "mix-copies")), F.col("doc_id").eqNullSafe(F.col("_id")))
+    return rows.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))

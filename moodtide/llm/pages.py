@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodtide.llm.tables import saved
+from moodtide.llm.tables import saved, small
 
 #: Comments, elements whose content is no markup, declarations, and tags with their attributes.
 MARKUP = re.compile(
@@ -268,7 +268,7 @@ def extract_pages(pages: DataFrame, min_pages: int = 3) -> DataFrame:
             got = [(h, slot, t) for h, x, s in zip(f.host, f.html, f["shape"]) for slot, t in slot_texts(x, s).items()]
             yield pd.DataFrame(got, columns=["host", "slot", "text"])
 
-    texts = _with_small(rows.select("host", "html"), trees).mapInPandas(hashes, "host string, slot string, text string")
+    texts = rows.select("host", "html").join(small(trees), "host").mapInPandas(hashes, "host string, slot string, text string")
     digest = F.xxhash64("text")
     slots = texts.groupBy("host", "slot").agg(F.min(digest).alias("low"), F.max(digest).alias("high"), F.count("*").alias("n"))
     varied = Window.partitionBy("host")
@@ -287,14 +287,9 @@ def extract_pages(pages: DataFrame, min_pages: int = 3) -> DataFrame:
             yield pd.DataFrame({"page_id": f.page_id, "url": f.url, "text": text})
 
     return (
-        _with_small(rows, wrappers)
+        rows.join(small(wrappers), "host")
         .drop("host")
         .mapInPandas(extracted, "page_id long, url string, text string")
         .withColumn("n_chars", F.length("text").cast("long"))
     )
 
-
-def _with_small(rows: DataFrame, by_host: DataFrame, most_bytes: int = 32 << 20) -> DataFrame:
-    """Join what is known of each host: by broadcast up to a checked size, else by shuffling."""
-    size = by_host.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return rows.join(F.broadcast(by_host) if size <= most_bytes else by_host, "host")

@@ -22,6 +22,12 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small(df: DataFrame, most_bytes: int = 32 << 20) -> DataFrame:
+    """Mark a stored table for broadcasting if its rows, written as JSON, stay below ``most_bytes``; else leave it."""
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= most_bytes else df
+
+
 def fold_of(key: str, folds: int) -> Column:
     """A row's fold: CRC-32 of its key as text, modulo the number of folds."""
     return F.crc32(F.col(key).cast("string")) % folds
