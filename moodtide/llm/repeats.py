@@ -94,17 +94,21 @@ def repeated_spans(before: list[bytes], after: list[bytes], length: int) -> list
     shared_left = _common([turned[i] for i in left])
     place = np.empty(len(left), dtype=np.int64)
     place[left] = np.arange(len(left))
-    table = [shared_left]
-    while 2 ** len(table) <= len(left):
-        half = 2 ** (len(table) - 1)
-        table.append(np.minimum(table[-1][:-half], table[-1][half:]))
+    # Row k of the table has the least of 2^k neighbours from each place on.
+    table = np.tile(shared_left, (len(left).bit_length(), 1))
+    for k in range(1, len(table)):
+        half = 1 << (k - 1)
+        table[k, :-half] = np.minimum(table[k - 1, :-half], table[k - 1, half:])
+    furthest = int(shared_left.max())
     found = []
     order = np.array(right)
     for ahead, a, b in prefix_intervals(_common([after[i] for i in right])):
+        if ahead + furthest < length:
+            continue
         rank = np.sort(place[order[a : b + 1]])
         low, gap = rank[:-1] + 1, np.diff(rank)
         level = np.frexp(gap)[1] - 1
-        behind = np.array([min(table[k][i], table[k][i + g - (1 << k)]) for k, i, g in zip(level, low, gap, strict=True)])
+        behind = np.minimum(table[level, low], table[level, low + gap - (1 << level)])
         best = np.maximum(np.append(behind, 0), np.append(0, behind))
         hit = np.flatnonzero(best + ahead >= length)
         found += [(left[r], int(x), ahead) for r, x in zip(rank[hit], best[hit], strict=True)]
