@@ -129,10 +129,8 @@ def score_sentiment(posts: DataFrame, factory: Callable[[], object] = keyword_cl
 
 # --- persona panel -----------------------------------------------------------
 
-PERSONA_INSTRUCTIONS = (
-    "Read the following forum post about a crypto asset and classify its sentiment from your "
-    "perspective as positive, negative, or neutral. Give a one-sentence reason.\n\nPost:\n{text}"
-)
+#: What a reply must look like to be parsed; callers put their own task in front of it.
+REPLY_FORMAT = 'Answer with JSON: {"sentiment": "positive" | "negative" | "neutral", "reasoning": "..."}.'
 
 
 class KeywordPersonaClient:
@@ -143,8 +141,7 @@ class KeywordPersonaClient:
     as a real client does on timeouts, to exercise failure isolation.
     """
 
-    def __call__(self, persona_index: int, system_prompt: str, prompt: str) -> str:
-        text = prompt.split("Post:\n", 1)[-1]
+    def __call__(self, persona_index: int, system_prompt: str, text: str) -> str:
         if (len(text) + persona_index) % 53 == 0:
             raise TimeoutError("stand-in client timeout")
         a, b = keyword_counts(text)
@@ -158,11 +155,12 @@ def keyword_persona_client() -> KeywordPersonaClient:
     return KeywordPersonaClient()
 
 
-def persona_udf(panel: list[tuple[str, str]], factory: Callable[[], object], concurrency: int = 5):
+def persona_udf(panel: list[tuple[str, str]], factory: Callable[[], object], concurrency: int = 5, instructions: str = REPLY_FORMAT):
     """Iterator pandas UDF: text -> one struct(status, reply) per persona.
 
     Calls for a batch run in a thread pool of ``concurrency`` per task, so the
-    cluster-wide limit is ``running tasks x concurrency``.
+    cluster-wide limit is ``running tasks x concurrency``.  The client gets the
+    persona's position, its prompt followed by ``instructions``, and the text.
     """
     fields = ", ".join(f"`{k}` struct<status: string, reply: string>" for k, _ in panel)
 
@@ -173,7 +171,7 @@ def persona_udf(panel: list[tuple[str, str]], factory: Callable[[], object], con
         def call(args):
             idx, prompt_sys, text = args
             try:
-                return {"status": "succeeded", "reply": client(idx, prompt_sys, PERSONA_INSTRUCTIONS.format(text=text))}
+                return {"status": "succeeded", "reply": client(idx, f"{prompt_sys}\n\n{instructions}", text)}
             except Exception:
                 return {"status": "errored", "reply": None}
 
@@ -194,15 +192,17 @@ def score_personas(
     factory: Callable[[], object] = keyword_persona_client,
     concurrency: int = 5,
     max_chars: int = PERSONA_CHARS,
+    instructions: str = REPLY_FORMAT,
 ) -> DataFrame:
     """Adds ``{p}_sentiment``, ``{p}_score``, ``{p}_reasoning`` per persona and ``persona_divergence``.
 
-    ``panel`` is the ordered list of (persona_key, system_prompt).  Replies go
+    ``panel`` is the ordered list of (persona_key, system_prompt) and
+    ``instructions`` the task given to every persona.  Replies go
     through the same validation as landed replies, so a failed or invalid
     reply nulls only that persona's three columns.
     """
     text = first_chars(compose_text("title", "body"), max_chars)
-    asked = posts.withColumn("_replies", persona_udf(panel, factory, concurrency)(text))
+    asked = posts.withColumn("_replies", persona_udf(panel, factory, concurrency, instructions)(text))
     cols = []
     for key, _ in panel:
         parsed = parse_reply(F.col(f"_replies.`{key}`.status"), F.col(f"_replies.`{key}`.reply"))

@@ -78,7 +78,7 @@ def limit_matches(matches: DataFrame, as_of=None, row_limit: int | None = None,
     if row_limit is None:
         keyed = m.withColumn("_newest_first", -F.unix_micros("created_at"))
         return (
-            ranked_within_groups(keyed, ["asset", "subreddit", "search_term"], ["_newest_first", "post_id"])
+            ranked_within_groups(keyed, ["asset", "subreddit", "search_term"], ["_newest_first", "post_id"], F.floor(F.col("_newest_first") / 86_400_000_000))
             .withColumnRenamed("_rank", "rank")
             .drop("_newest_first", "_n")
         )

@@ -47,14 +47,15 @@ _ARRAY_OF_ROWS = "array<array<string>>"
 
 
 def _parsed(payloads: DataFrame) -> DataFrame:
-    """Adds ``rows`` (the parsed body, null unless every element has 12 fields).
+    """Adds ``rows`` (the parsed body, null unless every element has 12 fields and whole numbers as times).
 
     The body is parsed in a projection of its own; the optimizer does not
     merge it into the projection below, which refers to it several times, so
     a large body is parsed once.
     """
     parsed = payloads.withColumn("_json", F.from_json(F.col("body"), _ARRAY_OF_ROWS))
-    well_formed = F.forall("_json", lambda r: F.coalesce(F.size(r) == 12, F.lit(False)))
+    is_time = lambda x: x.try_cast("long").isNotNull()
+    well_formed = F.forall("_json", lambda r: F.coalesce((F.size(r) == 12) & is_time(r[0]) & is_time(r[6]), F.lit(False)))
     return parsed.withColumn(
         "rows",
         F.when((F.col("status_code") == 200) & F.col("_json").isNotNull() & well_formed, F.col("_json")),
@@ -85,7 +86,7 @@ def payload_validation(payloads: DataFrame, coins: DataFrame) -> DataFrame:
         .when(F.col("asset").isNull(), F.lit("unknown_symbol"))
         .otherwise(F.lit("ok"))
     )
-    last_close_ms = F.element_at(F.element_at("rows", -1), 7).cast("long")
+    last_close_ms = F.element_at(F.element_at("rows", -1), 7).try_cast("long")
     return p.withColumn("verdict", verdict).select(
         "payload_id",
         "symbol",
@@ -119,12 +120,12 @@ def decode_klines(payloads: DataFrame, coins: DataFrame, tz: str = DEFAULT_TZ) -
         "asset",
         "interval",
         "fetched_at",
-        F.timestamp_millis(F.try_element_at(k, F.lit(1)).cast("long")).alias("open_time"),
+        F.timestamp_millis(F.try_element_at(k, F.lit(1)).try_cast("long")).alias("open_time"),
         *[
             F.try_element_at(k, F.lit(KLINE_FIELDS.index(name) + 1)).try_cast("double").alias(name)
             for name in ["open", "high", "low", "close", "volume"]
         ],
-        F.timestamp_millis(F.try_element_at(k, F.lit(7)).cast("long")).alias("close_time"),
+        F.timestamp_millis(F.try_element_at(k, F.lit(7)).try_cast("long")).alias("close_time"),
         F.try_element_at(k, F.lit(8)).try_cast("double").alias("quote_asset_volume"),
         F.try_element_at(k, F.lit(9)).try_cast("long").alias("number_of_trades"),
         F.try_element_at(k, F.lit(10)).try_cast("double").alias("taker_buy_base_volume"),

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
 from datetime import datetime, timezone
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -181,44 +185,45 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
     )
 
 
-_MAX_COLUMNS = 32
+def _snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of every snapshot file below ``root`` by column name, and one row with ``problem`` per file without hours."""
+    fields = ["snapshot_key", *SNAPSHOT_COLUMNS, "problem"]
+    schema = StructType([StructField(c, StringType()) for c in fields])
+    root = root.rstrip("/")
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], schema)
+
+    def parsed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            for key, text in zip(f.key, f.value, strict=True):
+                rows = csv.DictReader(io.StringIO(text.removeprefix("\ufeff"), newline=""), skipinitialspace=False)
+                if "hour" not in (rows.fieldnames or ()):
+                    found = pd.DataFrame([{"snapshot_key": key, "problem": "no column named hour"}])
+                else:
+                    found = pd.DataFrame(list(rows)).assign(snapshot_key=key)
+                found = found.reindex(columns=fields).astype(object)
+                yield found.where(found.notna() & ~found.isin(["", _NULL_MARK]), None)
+
+    files = (
+        spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(root, wholetext=True)
+    )
+    key = F.regexp_extract("_metadata.file_path", r"(sentiment/[^/]+/dt=[^/]*/[^/]+\.csv)$", 1)
+    return files.select(key.alias("key"), "value").mapInPandas(parsed, schema)
 
 
 def read_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
     """Every stored snapshot row below ``root``, columns aligned by header name.
 
-    Files of different layouts (older files carry fewer columns) are read in
-    one pass as positional text; each file's header row names its positions,
-    and a join on the file path (one row per file) maps positions to names.
-    A missing root gives an empty table of the same columns.  The result has
-    the row shape of the landed snapshot table (``snapshot_key`` plus text
-    and number columns), ready for
-    :func:`moodtide.operators.history.parse_snapshot_rows`.
+    Each file's first row names its columns, in any order and number; columns
+    it lacks are null.  A snapshot holds some hundred hours, so a file is read
+    as one value.  A missing root gives an empty table of the same columns.
+    The result has the row shape of the landed snapshot table, ready for
+    :func:`moodtide.operators.history.parse_snapshot_rows`.  Files without an
+    ``hour`` column are listed by :func:`unreadable_snapshots`.
     """
-    out_schema = StructType(
-        [StructField("snapshot_key", StringType())] + [StructField(c, StringType()) for c in SNAPSHOT_COLUMNS]
-    )
-    root = root.rstrip("/")
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], out_schema)
-    positional = StructType([StructField(f"c{i}", StringType()) for i in range(_MAX_COLUMNS)])
-    raw = (
-        spark.read.options(**{**csv_read_options(), "header": "false", "mode": "PERMISSIVE"})
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-        .schema(positional)
-        .csv(root)
-        .withColumn("_file", F.col("_metadata.file_path"))
-    )
-    cols = [F.col(f"c{i}") for i in range(_MAX_COLUMNS)]
-    is_header = F.col("c0").isin(*SNAPSHOT_COLUMNS)
-    headers = raw.where(is_header).groupBy("_file").agg(F.first(F.array(*cols)).alias("_header"))
-    data = raw.where(~is_header).join(headers, "_file")
-    named = []
-    for name in SNAPSHOT_COLUMNS:
-        expr = F.lit(None).cast("string")
-        for i in reversed(range(_MAX_COLUMNS)):
-            expr = F.when(F.col("_header")[i] == F.lit(name), cols[i]).otherwise(expr)
-        named.append(expr.alias(name))
-    key = F.regexp_extract(F.col("_file"), r"(sentiment/[^/]+/dt=[^/]*/[^/]+\.csv)$", 1)
-    return data.select(key.alias("snapshot_key"), *named)
+    return _snapshot_rows(spark, root).where("problem is null").drop("problem")
+
+
+def unreadable_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """``snapshot_key`` and ``problem`` of every stored file that gives no rows."""
+    return _snapshot_rows(spark, root).where("problem is not null").select("snapshot_key", "problem")

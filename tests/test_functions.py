@@ -30,9 +30,9 @@ def test_hour_label_twelve_hour_clock(spark):
 
 
 def test_compose_text_keeps_trailing_space(spark):
-    df = spark.createDataFrame([("To the moon", None), ("a", ""), (None, " b ")], "title string, body string")
+    df = spark.createDataFrame([("Wallets grow", None), ("a", ""), (None, " b ")], "title string, body string")
     got = [r[0] for r in df.select(C.compose_text()).collect()]
-    assert got == ["To the moon ", "a ", "  b "]
+    assert got == ["Wallets grow ", "a ", "  b "]
 
 
 def test_label_to_score_ignores_case_only(spark):

@@ -32,12 +32,12 @@ def payloads(spark, rows):
 
 
 def test_decode_candle_hour_from_close_time(spark):
-    body = '[[1700000000000,"100.0","110.0","90.0","105.0","10.0",1700003600000,"1050.0",5,"6.0","630.0","0"]]'
+    body = '[[1718454600000,"7.25","8.5","7.0","8.0","31.0",1718458199999,"245.5",12,"9.0","71.0","0"]]'
     df = klines.decode_klines(payloads(spark, [(1, "BTCUSDT", "1h", 100, T0, 200, body)]), coins(spark))
     r = df.first()
-    assert (r.open, r.close, r.number_of_trades, r.ignore) == (100.0, 105.0, 5, "0")
-    # close_time 23:13:20 UTC floors to 18:00 New York, i.e. 23:00 UTC.
-    assert r.hour.replace(tzinfo=timezone.utc) == datetime(2023, 11, 14, 23, 0, tzinfo=timezone.utc)
+    assert (r.open, r.close, r.number_of_trades, r.ignore) == (7.25, 8.0, 12, "0")
+    # close_time 13:29:59.999 UTC floors to 09:00 New York, i.e. 13:00 UTC.
+    assert r.hour.replace(tzinfo=timezone.utc) == datetime(2024, 6, 15, 13, 0, tzinfo=timezone.utc)
 
 
 def test_payload_validation_verdicts(spark):
@@ -136,25 +136,27 @@ def _series(spark, closes, sentiments=None, mentions=None):
 
 
 def test_forward_return_horizons_and_bad_bases(spark):
-    df = _series(spark, [100.0, 105.0, 103.0, 110.0])
+    df = _series(spark, [80.0, 100.0, 90.0, 99.0])
     r1 = [r.forward_return for r in backtest.forward_return(df, 1).orderBy("hour").collect()]
-    assert [round(x, 6) if x is not None else None for x in r1] == [0.05, -0.019048, 0.067961, None]
+    assert [round(x, 6) if x is not None else None for x in r1] == [0.25, -0.1, 0.1, None]
     r2 = [r.forward_return for r in backtest.forward_return(df, 2).orderBy("hour").collect()]
-    assert [round(x, 6) if x is not None else None for x in r2] == [0.03, 0.047619, None, None]
+    assert [round(x, 6) if x is not None else None for x in r2] == [0.125, -0.01, None, None]
     bad = _series(spark, [0.0, 1.0, float("nan"), 2.0, None, 3.0])
     got = [r.forward_return for r in backtest.forward_return(bad, 1).orderBy("hour").collect()]
     assert got == [None, None, None, None, None, None]
 
 
 def test_predictiveness_perfect_inverse_constant(spark):
-    closes = [100.0, 105.0, 103.0, 110.0, 108.0]
+    # Returns 1/4, -1/10, 1/10 and -1/3: their mean is -1/48, and their signs' mean is 0.
+    closes = [80.0, 100.0, 90.0, 99.0, 66.0]
+    expected = (1 / 4 + 1 / 10 + 1 / 10 + 1 / 3) / math.sqrt(4 * (1 / 16 + 1 / 100 + 1 / 100 + 1 / 9 - 4 / 48**2))
     base = _series(spark, closes, mentions=[1, 1, 1, 1, 0])
     ret = backtest.forward_return(base, 1)
     ret = ret.withColumn("up", F.when(F.col("forward_return") > 0, 1.0).when(F.col("forward_return") < 0, -1.0))
     ret = ret.withColumn("down", -F.col("up")).withColumn("flat", F.lit(0.0))
     card = {r.source: r for r in backtest.predictiveness(ret, {"up": "up", "down": "down", "flat": "flat", "finbert_baseline": "average_sentiment"}).collect()}
-    assert math.isclose(card["up"].correlation, 0.986838, rel_tol=1e-5) and card["up"].hit_rate == 1.0 and card["up"].sample_size == 4
-    assert math.isclose(card["down"].correlation, -0.986838, rel_tol=1e-5) and card["down"].hit_rate == 0.0
+    assert math.isclose(card["up"].correlation, expected, rel_tol=1e-9) and card["up"].hit_rate == 1.0 and card["up"].sample_size == 4
+    assert math.isclose(card["down"].correlation, -expected, rel_tol=1e-9) and card["down"].hit_rate == 0.0
     assert card["flat"].correlation is None and card["flat"].hit_rate is None and card["flat"].sample_size == 4
     ranked = backtest.rank_sources(backtest.predictiveness(ret, {"up": "up", "down": "down", "flat": "flat"})).orderBy("rank").collect()
     assert [r.source for r in ranked] == ["up", "down", "flat"]
@@ -167,12 +169,12 @@ def test_predictiveness_keeps_sources_without_pairs(spark):
 
 
 def test_price_divergence_flags(spark):
-    closes = [100.0] * 5 + [95.0, 90.0, 85.0]
+    closes = [50.0] * 6 + [44.0, 40.0]
     for sent, expected in ((0.6, True), (0.05, False)):
         df = signals.price_divergence(_series(spark, closes, [0.0] * 7 + [sent]))
         rows = df.orderBy("hour").collect()
         assert [r.price_trend is None for r in rows[:6]] == [True] * 6
-        assert math.isclose(rows[6].price_trend, -0.10) and math.isclose(rows[7].price_trend, -0.15)
+        assert math.isclose(rows[6].price_trend, -0.12) and math.isclose(rows[7].price_trend, -0.2)
         assert rows[7].sentiment_price_divergence is expected
         assert all(r.sentiment_price_divergence is False for r in rows[:7])
 

@@ -104,14 +104,14 @@ def test_distributed_rank_matches_a_sort(spark):
     rows = [("hot", f"p{i:04d}", float(i % 37)) for i in range(900)] + [("a", "x", 5.0), ("a", "y", 1.0), ("b", "z", 2.0)]
     rows.append(("a", "w", None))
     df = spark.createDataFrame(rows, "g string, id string, v double")
-    got = {(r.g, r.id): r._rank for r in ranked_within_groups(df, ["g"], ["v", "id"], partitions=7).collect()}
+    got = {(r.g, r.id): r._rank for r in ranked_within_groups(df, ["g"], ["v", "id"], F.floor(F.col("v") / 5)).collect()}
     expected = {}
     for g in {r[0] for r in rows}:
         members = sorted([r for r in rows if r[0] == g], key=lambda r: (r[2] is not None, r[2] if r[2] is not None else 0, r[1]))
         for i, r in enumerate(members):
             expected[(g, r[1])] = i + 1
     assert got == expected
-    med = {r.g: r.median for r in lower_median(df.where(F.col("v").isNotNull()), ["g"], "v", "id").collect()}
+    med = {r.g: r.median for r in lower_median(df.where(F.col("v").isNotNull()), ["g"], "v", "id", width=5).collect()}
     hot = sorted(float(i % 37) for i in range(900))
     assert med == {"hot": hot[(900 - 1) // 2], "a": 1.0, "b": 2.0}
 

@@ -227,3 +227,42 @@ def test_persona_calls_respect_the_concurrency_bound(spark):
     out = scoring.score_personas(posts, [("a", "x"), ("b", "y")], _PeakFactory(peak), concurrency=3)
     assert len(out.where("a_score = 0 and b_score = 0").collect()) == 60
     assert 1 <= peak.value <= 3
+
+
+def test_snapshot_files_of_any_column_order_and_count(spark, scratch_dir):
+    # Made-up files: an unknown first column, the hour in position 42, and a file without hours.
+    folder = f"{scratch_dir}/h/sentiment/zephyrium/dt=2024-03-01"
+    os.makedirs(folder)
+    wide = [f"x{i}" for i in range(41)] + ["hour", "close"]
+    files = {
+        "a.csv": "asset,close,hour\nzephyrium,2.5,2024-03-01 00:00:00-05:00\n",
+        "b.csv": ",".join(wide) + "\n" + ",".join(["1"] * 41 + ["2024-03-01 01:00:00-05:00", "3.5"]) + "\n",
+        "c.csv": "close,mentions\n1.0,2\n",
+    }
+    for name, text in files.items():
+        with open(f"{folder}/{name}", "w") as f:
+            f.write(text)
+    rows = snapshots.read_snapshot_files(spark, f"{scratch_dir}/h").select("hour", "close", "mentions").orderBy("hour").collect()
+    assert [tuple(r) for r in rows] == [("2024-03-01 00:00:00-05:00", "2.5", None), ("2024-03-01 01:00:00-05:00", "3.5", None)]
+    bad = snapshots.unreadable_snapshots(spark, f"{scratch_dir}/h").collect()
+    assert [r.snapshot_key for r in bad] == ["sentiment/zephyrium/dt=2024-03-01/c.csv"]
+
+
+def test_unlimited_search_ranks_equal_a_window_rank(spark, data_dir):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from moodtide.operators.search import limit_matches
+
+    posts = spark.read.parquet(f"{data_dir}/sf0.01/raw_posts.parquet").dropDuplicates(["id"])
+    m = posts.select(
+        F.lit("x").alias("asset"), "subreddit", F.lit("t").alias("search_term"), F.col("id").alias("post_id"),
+        F.timestamp_micros((F.col("created_utc") * 1000000).cast("long")).alias("created_at"),
+    )
+    w = Window.partitionBy("subreddit").orderBy(F.desc("created_at"), "post_id")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ranked = limit_matches(m, window_days=None, row_limit=None).withColumn("plain", F.row_number().over(w))
+        assert ranked.where("rank != plain").count() == 0 and ranked.count() == m.count()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
