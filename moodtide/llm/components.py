@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from moodtide.llm.tables import saved
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, rounds: int | None = None) -> DataFrame:
     """``id`` and ``root``, the smallest id that links reach, from rows of ``a`` and ``b``.
 
     Each round ties every node's neighbours to the smallest of them (first the
     larger, then the smaller neighbours) until all links lead to roots; a path
-    of n links needs about log n rounds. Ids without links are absent.
+    of n links needs about log n rounds. Ids without links are absent. Stopping
+    after some ``rounds`` gives roots that may split a component, never join two.
     """
     edges = saved(
         links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links"
     )
-    before = None
+    before, done = None, 0
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
@@ -30,8 +31,9 @@ def components(links: DataFrame) -> DataFrame:
         )
         edges = saved(smaller.where("a != b").distinct(), "links")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("root")).unionByName(
-                edges.select(F.col("b").alias("id"), F.col("b").alias("root")).distinct()
+        done += 1
+        if state == before or not state[0] or done == rounds:
+            return edges.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("root")).unionByName(
+                edges.select(F.col("b").alias("id")).distinct().join(edges.select(F.col("a").alias("id")), "id", "left_anti").withColumn("root", F.col("id"))
             )
         before = state

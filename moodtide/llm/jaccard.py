@@ -165,7 +165,7 @@ def link_documents(docs: DataFrame, num: int = 75, den: int = 100, sample: int =
     tried, width = 1, 16
     while True:
         # A link can hide only between members of a key that are not connected yet.
-        groups = components(links).select(F.col("id").alias("set_id"), "root")
+        groups = components(links, rounds=2).select(F.col("id").alias("set_id"), "root")
         rooted = shared.where(F.col("rank") >= tried).join(groups, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
         still_open = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
         shared = saved(rooted.join(still_open, "key").select("key", "set_id", "rank", "root"), "open-keys")
