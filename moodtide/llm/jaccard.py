@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.llm.components import components
+from moodtide.llm.components import components, contract, roots
 from moodtide.llm.shingles import mix, shingles, word_hashes
 from moodtide.llm.tables import saved, small
 
@@ -18,6 +18,9 @@ from moodtide.llm.tables import saved, small
 SMALL, GROWTH = 256, 4
 #: 64-bit words of the bit sketch that candidates are compared by.
 SKETCH = 8
+#: Sets of a key that all others are compared with in the second round; later rounds take so many times more.
+HEADS = 64
+_PAIR = ("a", "b", "doc_a", "doc_b")
 #: Bits of a shingle that tell whether it is frequent.
 _BUCKETS = 24
 
@@ -123,7 +126,7 @@ def link_documents(docs: DataFrame, num: int = 75, den: int = 100, sample: int =
         ),
         "distinct-sets",
     )
-    facts = lambda side: nodes.select(F.col("set_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
+    facts = lambda side: nodes.select(F.col("set_id").alias(side), F.col("node").alias(f"doc_{side}"), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = np.unpackbits(frequent.value).view(bool)
@@ -160,12 +163,13 @@ def link_documents(docs: DataFrame, num: int = 75, den: int = 100, sample: int =
         "shared-keys",
     )
     stars = shared.select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
-    stars = stars.join(facts("a"), "a").join(facts("b"), "b").where(_may_link(num, den)).select("a", "b")
-    links = _verified(docs, nodes, stars, num, den)
-    tried, width = 1, 16
+    stars = stars.join(facts("a"), "a").join(facts("b"), "b").where(_may_link(num, den)).select(*_PAIR)
+    links = _verified(docs, stars, num, den)
+    tried, width = 1, HEADS
     while True:
         # A link can hide only between members of a key that are not connected yet.
-        groups = components(links, rounds=2).select(F.col("id").alias("set_id"), "root")
+        links = contract(links, rounds=1)
+        groups = roots(links).withColumnRenamed("id", "set_id")
         rooted = shared.where(F.col("rank") >= tried).join(groups, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
         still_open = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
         shared = saved(rooted.join(still_open, "key").select("key", "set_id", "rank", "root"), "open-keys")
@@ -174,8 +178,8 @@ def link_documents(docs: DataFrame, num: int = 75, den: int = 100, sample: int =
         members = shared.withColumnRenamed("set_id", "b").join(facts("b"), "b")
         heads = shared.where(F.col("rank") < tried + width).select("key", F.col("set_id").alias("a"), F.col("rank").alias("at"), F.col("root").alias("of"))
         pairs = members.join(heads.join(facts("a"), "a"), "key").where(F.expr("rank > at and root != of") & _may_link(num, den))
-        links = links.unionByName(_verified(docs, nodes, pairs.select("a", "b").distinct(), num, den))
-        tried, width = tried + width, 16 * width
+        links = links.unionByName(_verified(docs, pairs.select(*_PAIR).distinct(), num, den))
+        tried, width = tried + width, HEADS * width
         shared = shared.drop("root")
     by_node = (
         links.join(nodes.select(F.col("set_id").alias("a"), F.col("node").alias("x")), "a")
@@ -183,17 +187,16 @@ def link_documents(docs: DataFrame, num: int = 75, den: int = 100, sample: int =
         .select(F.col("x").alias("a"), F.col("y").alias("b"))
     )
     copies = known.where("n_shingles > 0").join(nodes, "set_id").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    roots = components(by_node.unionByName(copies.where("a != b")))
-    return known.join(roots, known.doc_id == roots.id, "left").select(
+    found = components(saved(by_node.unionByName(copies.where("a != b")).distinct(), "document-links"))
+    return known.join(found, known.doc_id == found.id, "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")
     )
 
 
-def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, num: int, den: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of sets whose exact similarity reaches ``num / den``."""
+def _verified(docs: DataFrame, pairs: DataFrame, num: int, den: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of sets, held by ``doc_a`` and ``doc_b``, whose exact similarity reaches ``num / den``."""
     pairs = saved(pairs, "candidate-pairs")
-    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct().join(nodes, "set_id")
-    wanted = saved(wanted.select("set_id", F.col("node").alias("doc_id")), "candidate-sets")
+    wanted = saved(pairs.select(F.col("doc_a").alias("doc_id")).union(pairs.select("doc_b")).distinct(), "candidate-documents")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,7 +219,7 @@ def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, num: int, den
                 keep.append(common * den >= num * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return saved(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compared, "a long, b long"), "links-found")
+    return saved(pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").mapInArrow(compared, "a long, b long"), "links-found")
 
 
 def one_of_each(docs: DataFrame, num: int = 75, den: int = 100) -> DataFrame:
