@@ -193,7 +193,7 @@ def history_signal_report(spark: SparkSession, root: str) -> DataFrame:
 
 def compose_text(spark: SparkSession, root: str) -> DataFrame:
     """The scored text of each post and its classifier and persona prefixes."""
-    p = _landed(spark, root).latest_posts()
+    p = _landed(spark, root).latest_posts(["post_id", "title", "body"])
     t = C.compose_text("title", "body")
     return p.select("post_id", t.alias("text"), C.first_chars(t, 512).alias("text_512"), C.first_chars(t, 2000).alias("text_2000"))
 
@@ -201,7 +201,7 @@ def compose_text(spark: SparkSession, root: str) -> DataFrame:
 def hour_bucket(spark: SparkSession, root: str) -> DataFrame:
     """Each post's creation time floored to the New York hour, with its 12-hour label."""
     l = _landed(spark, root)
-    p = l.latest_posts()
+    p = l.latest_posts(["post_id", "created_at"])
     h = C.floor_to_hour("created_at", l.tz)
     return p.select("post_id", "created_at", h.alias("hour"), C.hour_label(h, l.tz).alias("hour_label"))
 
