@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from moodtide.functions import columns as C
 from moodtide.operators import backtest, history, hourly, personas, post_stats, scoring, search, signals
 from moodtide.plans import runs
-from moodtide.plans.pipeline import Landed, combined_table
+from moodtide.plans.pipeline import MEMBER_COLUMNS, Landed, combined_table
 from moodtide.sources import classifier, klines, posts, replies
 from moodtide.sources.catalog import asset_catalog as _asset_catalog
 from moodtide.sources.paths import new_run_dir
@@ -221,13 +221,13 @@ def union_dedup_posts(spark: SparkSession, root: str) -> DataFrame:
 def cross_asset_posts(spark: SparkSession, root: str) -> DataFrame:
     """Posts counting toward more than one asset."""
     l = _landed(spark, root)
-    return search.cross_asset_posts(l.latest_posts(), l.catalog())
+    return search.cross_asset_posts(l.latest_posts(MEMBER_COLUMNS), l.catalog())
 
 
 def term_mention_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct posts per (asset, term, UTC day)."""
     l = _landed(spark, root)
-    return search.term_mention_counts(l.latest_posts(), l.catalog())
+    return search.term_mention_counts(l.latest_posts(MEMBER_COLUMNS), l.catalog())
 
 
 def scored_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -238,7 +238,7 @@ def scored_posts(spark: SparkSession, root: str) -> DataFrame:
 
 def score_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Every post scored by the stand-in keyword classifier through the batch-inference path."""
-    p = _landed(spark, root).latest_posts()
+    p = _landed(spark, root).latest_posts(["post_id", "title", "body"])
     scored = scoring.score_sentiment(p.select("post_id", "title", "body"))
     return scored.select("post_id", "text", "sentiment", "sentiment_score", "confidence")
 
@@ -250,7 +250,7 @@ def score_personas(spark: SparkSession, root: str) -> DataFrame:
     if len(panel_rows) > 1000:
         raise ValueError("persona panel too large")
     panel = [(r["persona_key"], r["system_prompt"]) for r in panel_rows]
-    p = l.latest_posts().select("post_id", "title", "body")
+    p = l.latest_posts(["post_id", "title", "body"]).select("post_id", "title", "body")
     return scoring.score_personas(p, panel, concurrency=5).drop("title", "body")
 
 
