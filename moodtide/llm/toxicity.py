@@ -1,119 +1,131 @@
-"""Toxicity by the nearest labelled examples, found exactly in a block-max inverted index."""
+"""Toxicity by the nearest labelled examples, found exactly in an index of all their words."""
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.llm.tables import fold_of, labelled_sample, saved
+from moodtide.llm.shingles import mix
+from moodtide.llm.tables import fold_of, labelled_sample
 
-#: Mentions of telling stems are told apart up to this one.
-MENTIONS = 8
+#: Words count by their beginnings of these lengths, so that inflected forms are alike; shorter words count whole.
+BEGINNINGS = (4, 6, 8)
+#: Texts searched at once.
+BATCH = 128
 
 
-def telling_stems(sample: DataFrame, least_rows: int = 5) -> list[str]:
-    """Word beginnings that mark label 1 in a labelled sample of ``text`` and ``label``.
+@lru_cache(maxsize=1)
+def _letters() -> np.ndarray:
+    return np.array([chr(i).isalpha() for i in range(0x110000)])
 
-    Beginnings of 4 to 8 letters are tried, so that inflected forms count
-    together. A stem counts once per distinct text. Its strength is how far, in
-    standard deviations, it occurs more often with label 1 than chance would
-    have it. Stems at least half as strong as the strongest are kept; of
-    stems that begin alike, the strongest.
-    """
-    texts = sample.groupBy(F.xxhash64("text")).agg(F.first("text").alias("text"), F.max("label").alias("label"))
-    texts = saved(texts.select("text", "label"), "toxic-sample")
-    rate = texts.agg(F.avg("label")).first()[0]
-    if not rate or rate == 1:
-        return []
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}"), F.lit(0)))
-    cut = F.flatten(F.transform(words, lambda w: F.transform(F.sequence(F.lit(4), F.least(F.length(w), F.lit(8))), lambda n: F.left(w, n))))
-    strength = (F.sum("label") - F.count("*") * rate) / F.sqrt(F.count("*") * rate * (1 - rate))
-    stems = texts.select("label", F.explode(F.array_distinct(cut)).alias("stem")).groupBy("stem")
-    strong = stems.agg(strength.alias("z"), F.count("*").alias("n")).where((F.col("n") >= least_rows) & (F.col("z") > 3))
-    kept: list[str] = []
-    top = strong.orderBy(F.desc("z"), F.length("stem"), "stem").limit(512).collect()
-    for r in top:
-        if 2 * r.z >= top[0].z and not any(r.stem.startswith(k) or k.startswith(r.stem) for k in kept):
-            kept.append(r.stem)
-    return kept
-
-
-def mentions(text: Column, stems: Sequence[str]) -> Column:
-    """The stem of every word of a whole text that begins with one, in order and lower case."""
-    if not stems:
-        return F.array().cast("array<string>")
-    pattern = rf"(?<!\p{{L}})(?:{'|'.join(sorted(stems))})"
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(pattern), F.lit(0))
-
-
-def terms(found: Sequence[str]) -> Counter:
-    """A text's terms: its telling stems, and one term for each further mention."""
-    return Counter(found) + Counter(f"#{i}" for i in range(1, min(len(found), MENTIONS) + 1))
-
-
-class BlockMaxIndex:
-    """Labelled examples by term, with each term's greatest weight per block of examples.
-
-    A search takes blocks in the order of the score they could reach at best
-    and stops when the next one can't better the results: exact cosines, few
-    blocks. ``examples`` are (id, mentions, label).
+
+def terms(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per text, the hashes of its terms in rising order and how often each occurs."""
+    for text in texts:
+        padded = f" {(text or '').lower()}{' ' * BEGINNINGS[-1]}"
+        codes = np.frombuffer(padded.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        edges = np.flatnonzero(np.diff(_letters()[codes])) + 1
+        starts, sizes = edges[::2], edges[1::2] - edges[::2]
+        total, found = np.zeros(len(starts), np.uint64), []
+        for i in range(BEGINNINGS[-1]):
+            total = total * np.uint64(0x9E3779B97F4A7C15) + np.where(i < sizes, codes[np.minimum(starts + i, len(codes) - 1)], 0).astype(np.uint64)
+            if i + 1 in BEGINNINGS:
+                found.append(mix(total if i + 1 == BEGINNINGS[0] else total[sizes > i]))
+        yield np.unique(np.concatenate(found), return_counts=True)
+
+
+class ExampleIndex:
+    """Labelled examples by all their terms, for exact searches by cosine.
+
+    A term weighs its TF-IDF times how far, in standard deviations, it occurs
+    more often with label 1 than chance would have it. Terms that don't tell
+    weigh little, but none is left out. Terms that many examples hold lie in a
+    matrix, the others in lists of the examples that hold them.
+    ``found`` are the examples' terms over ``known``, ``held`` says in how many
+    of ``total`` documents each known term occurs.
     """
 
-    def __init__(self, examples: Sequence[tuple[int, Sequence[str], int]], idf: dict[str, float], block: int = 64, k: int = 15):
-        self.idf, self.k, self.block = idf, k, block
-        rows = sorted((x for x in examples if len(x[1])), key=lambda x: (sorted(x[1]), x[0]))
-        self.ids = np.array([r[0] for r in rows], dtype=np.int64)
-        self.labels = np.array([r[2] for r in rows], dtype=float)
-        self.blocks = -(-len(rows) // block)
-        self.weights: dict[str, np.ndarray] = {}
-        for at, (_, found, _) in enumerate(rows):
-            for term, w in self.vector(found).items():
-                self.weights.setdefault(term, np.zeros(self.blocks * block))[at] = w
-        self.greatest = {t: w.reshape(-1, block).max(axis=1) for t, w in self.weights.items()}
-        without = [x[2] for x in examples if not len(x[1])]
-        self.rate_without = (sum(without) + 0.5) / (len(without) + 1) if without else 0.0
-        votes = np.array([self._vote(found, own)[0] for own, _, found in ((r[0], r[2], r[1]) for r in rows)])
-        self.known, self.chance = _isotonic(votes, self.labels)
-
-    def vector(self, found: Sequence[str]) -> dict[str, float]:
-        """Unit TF-IDF weights of a text's terms."""
-        raw = {t: (1 + np.log(n)) * self.idf.get(t, 1.0) for t, n in terms(found).items()}
-        norm = np.sqrt(sum(w * w for w in raw.values()))
-        return {t: w / norm for t, w in raw.items()}
-
-    def search(self, found: Sequence[str], leave_out: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the ``k`` nearest examples, ties to the smaller id."""
-        query = {t: w for t, w in self.vector(found).items() if t in self.weights}
-        best = sum((w * self.greatest[t] for t, w in query.items()), np.zeros(self.blocks))
-        at, score = np.zeros(0, dtype=np.int64), np.zeros(0)
-        for b in np.argsort(-best, kind="stable"):
-            if best[b] <= 0 or len(score) == self.k and best[b] < score[-1] - 1e-12:
-                break
-            part = slice(b * self.block, (b + 1) * self.block)
-            got = sum(w * self.weights[t][part] for t, w in query.items())
-            hit = np.flatnonzero(got > 0)
-            hit = hit[self.ids[hit + part.start] != leave_out] if leave_out is not None else hit
-            at, score = np.concatenate([at, hit + part.start]), np.concatenate([score, got[hit]])
-            order = np.lexsort((self.ids[at], -np.round(score, 12)))[: self.k]
-            at, score = at[order], score[order]
-        return at, score
-
-    def _vote(self, found: Sequence[str], leave_out: int | None = None) -> tuple[float, np.ndarray]:
-        at, score = self.search(found, leave_out)
-        weight = 1 / (1.02 - np.minimum(score, 1))
-        return (float(weight @ self.labels[at] / weight.sum()) if len(at) else 0.0), at
-
-    def score(self, found: Sequence[str]) -> tuple[float, list[int]]:
-        """The chance of label 1 and the ids of the three nearest examples."""
-        if not len(found) or not len(self.ids):
-            return self.rate_without, []
-        vote, at = self._vote(found)
-        return float(np.interp(vote, self.known, self.chance)), self.ids[at[:3]].tolist()
+    def __init__(self, ids: Sequence[int], labels: Sequence[int], found: Sequence[tuple], known: np.ndarray, held: np.ndarray, total: int, k: int = 15):
+        order = np.argsort(ids, kind="stable")
+        self.ids, self.labels, self.known, self.k = np.asarray(ids, np.int64)[order], np.asarray(labels, float)[order], known, k
+        found = [found[i] for i in order]
+        self.weight = (np.log((1 + total) / (1 + held)) + 1) * self._telling(found)
+        rows = [self.vector(*x) for x in found]
+        at = np.concatenate([np.zeros(0, np.int64), *[r[0] for r in rows]])
+        example = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r[0]) for r in rows])
+        weight = np.concatenate([np.zeros(0, np.float32), *[r[1] for r in rows]])
+        often = np.bincount(at, minlength=len(known))
+        common = np.flatnonzero(often > max(len(rows) / 12, 8))
+        self.column = np.full(len(known), -1, np.int32)
+        self.column[common] = np.arange(len(common))
+        self.matrix = np.zeros((len(common), len(rows)), np.float32)
+        dense = self.column[at] >= 0
+        self.matrix[self.column[at[dense]], example[dense]] = weight[dense]
+        at, example, weight = at[~dense], example[~dense], weight[~dense]
+        by_term = np.argsort(at, kind="stable")
+        self.holders, self.weights = example[by_term], weight[by_term]
+        self.first = np.searchsorted(at[by_term], np.arange(len(known) + 1))
+        votes = np.array([v for v, _ in self._votes(rows, range(len(rows)))])
+        self.calibrated = _isotonic(votes, self.labels)
+
+    def _telling(self, found: Sequence[tuple]) -> np.ndarray:
+        rate = self.labels.mean() if len(self.labels) else 0.0
+        n, ones = np.zeros(len(self.known)), np.zeros(len(self.known))
+        texts: set[bytes] = set()
+        for (x, counts), label in zip(found, self.labels, strict=True):
+            key = x.tobytes() + counts.tobytes()
+            if key not in texts:
+                texts.add(key)
+                at = np.searchsorted(self.known, x)
+                n[at] += 1
+                ones[at] += label
+        return np.maximum((ones - n * rate) / np.sqrt(n * rate * (1 - rate) + 1), 0) + 0.01
+
+    def vector(self, x: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places and unit weights of a text's known terms."""
+        if not len(self.known):
+            return np.zeros(0, np.int64), np.zeros(0, np.float32)
+        at = np.minimum(np.searchsorted(self.known, x), len(self.known) - 1)
+        hit = self.known[at] == x
+        at, w = at[hit], (1 + np.log(counts[hit])) * self.weight[at[hit]]
+        return at, (w / max(np.sqrt(w @ w), 1e-300)).astype(np.float32)
+
+    def _search(self, rows: Sequence[tuple]) -> Iterator[np.ndarray]:
+        """The cosines of texts with all examples."""
+        for low in range(0, len(rows), BATCH):
+            part = rows[low : low + BATCH]
+            queries = np.zeros((len(part), len(self.matrix)), np.float32)
+            for q, (at, w) in zip(queries, part, strict=True):
+                column = self.column[at]
+                q[column[column >= 0]] = w[column >= 0]
+            for scores, (at, w) in zip(queries @ self.matrix, part, strict=True):
+                rare = self.column[at] < 0
+                start, n = self.first[at[rare]], self.first[at[rare] + 1] - self.first[at[rare]]
+                place = np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)
+                yield scores + np.bincount(self.holders[place], np.repeat(w[rare], n) * self.weights[place], len(self.ids))
+
+    def _votes(self, rows: Sequence[tuple], own: Sequence[int] | None = None) -> Iterator[tuple[float, np.ndarray]]:
+        for i, scores in enumerate(self._search(rows)):
+            if own is not None:
+                scores[own[i]] = 0
+            scores = np.round(scores, 5)
+            least = np.partition(scores, -self.k)[-self.k] if len(scores) > self.k else 0
+            at = np.flatnonzero((scores >= least) & (scores > 0))
+            at = at[np.argsort(-scores[at], kind="stable")][: self.k]
+            weight = 1 / (1.02 - np.minimum(scores[at], 1))
+            yield (float(weight @ self.labels[at] / weight.sum()) if len(at) else -1.0), at
+
+    def scores(self, texts: Iterable[str | None]) -> Iterator[tuple[float, list[int]]]:
+        """Per text, the chance of label 1 and the ids of the three nearest examples."""
+        for part in batched(texts, BATCH):
+            for vote, at in self._votes([self.vector(*x) for x in terms(part)]):
+                yield float(np.interp(vote, *self.calibrated)), self.ids[at[:3]].tolist()
 
 
 def _isotonic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,42 +143,45 @@ def _isotonic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.array([p[0] for p in points]), np.array([p[1] for p in points])
 
 
+def held_by(docs: DataFrame, known: np.ndarray) -> tuple[np.ndarray, int]:
+    """In how many documents each known term occurs, and the number of documents."""
+
+    def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = np.zeros(len(known) + 1, np.int64)
+        for f in frames:
+            held[-1] += len(f)
+            for x, _ in terms(f.text):
+                at = np.searchsorted(known, x)
+                at, x = at[at < len(known)], x[at < len(known)]
+                held[at[known[at] == x]] += 1
+        yield pd.DataFrame({"held": [held.tobytes()]})
+
+    parts = docs.select("text").mapInPandas(counted, "held binary").rdd.map(lambda r: np.frombuffer(r.held, np.int64))
+    held = parts.treeAggregate(np.zeros(len(known) + 1, np.int64), np.add, np.add)
+    return held[:-1], int(held[-1])
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2, least: float = 0.3, max_rows: int = 12_000) -> DataFrame:
     """Score every whole text for toxicity from at most about ``max_rows`` labelled examples.
 
     Returns ``doc_id``, ``held_out`` (the document's fold gave no example),
     ``score`` (chance of label 1), ``predicted`` (score of ``least`` or more)
     and ``evidence`` (ids of the nearest examples). Document frequencies come
-    from all documents. Texts without any telling stem, empty and null ones
-    included, get the rate of such examples.
+    from all documents. Every text with a word of any example is searched; the
+    others, empty and null ones included, get the lowest chance.
     """
     spark, fold = docs.sparkSession, fold_of("doc_id", folds)
-    sample = labelled_sample(docs, labels, "toxic", fold != held_out, max_rows)
-    stems = telling_stems(sample)
-    found = saved(docs.select("doc_id", mentions(F.col("text"), stems).alias("found")), "toxic-mentions")
-    marked = found.where(F.size("found") > 0)
-    named = F.concat(
-        F.array_distinct("found"),
-        F.transform(F.sequence(F.lit(1), F.least(F.size("found"), F.lit(MENTIONS))), lambda i: F.concat(F.lit("#"), i)),
-    )
-    total = found.count()
-    df = {r.term: r["count"] for r in marked.select(F.explode(named).alias("term")).groupBy("term").count().collect()}
-    idf = {t: float(np.log((1 + total) / (1 + n)) + 1) for t, n in df.items()}
-    examples = sample.select("doc_id", mentions(F.col("text"), stems).alias("found"), "label").collect()
-    index = spark.sparkContext.broadcast(BlockMaxIndex([(r.doc_id, r.found, r.label) for r in examples], idf))
+    examples = labelled_sample(docs, labels, "toxic", fold != held_out, max_rows).toPandas()
+    found = list(terms(examples.text))
+    known = np.unique(np.concatenate([np.zeros(0, np.uint64), *[x for x, _ in found]]))
+    index = spark.sparkContext.broadcast(ExampleIndex(examples.doc_id, examples.label, found, known, *held_by(docs, known)))
 
     def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: dict[tuple, tuple] = {}
         for f in frames:
-            keys = [tuple(sorted(x)) for x in f.found]
-            for key in set(keys) - seen.keys():
-                seen[key] = index.value.score(key)
-            got = [seen[key] for key in keys]
+            got = list(index.value.scores(f.text))
             yield pd.DataFrame({"doc_id": f.doc_id, "score": [g[0] for g in got], "evidence": [g[1] for g in got]})
-            if len(seen) > 100_000:
-                seen.clear()
 
-    return found.mapInPandas(scored, "doc_id long, score double, evidence array<long>").select(
+    return docs.select("doc_id", "text").mapInPandas(scored, "doc_id long, score double, evidence array<long>").select(
         "doc_id",
         F.coalesce(fold == held_out, F.lit(False)).alias("held_out"),
         "score",

@@ -146,3 +146,10 @@ def test_held_out_accuracy(spark, data_dir, name, scores):
     assert got.count() == docs.count() and got.where("score is null or score < 0 or score > 1").count() == 0
     both = got.where("held_out").join(labels, "doc_id").groupBy().agg(F.avg((F.col("predicted") == F.col(name)).cast("double")))
     assert both.first()[0] > 0.95
+
+
+def test_toxic_documents_are_found_in_every_language(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    toxic = toxicity.toxicity_scores(docs, labels).where("held_out").join(labels.where("toxic = 1"), "doc_id").join(docs.select("doc_id", "lang"), "doc_id")
+    recall = {r.lang: r.recall for r in toxic.groupBy("lang").agg(F.avg("predicted").alias("recall")).collect()}
+    assert len(recall) == 4 and min(recall.values()) > 0.6, recall
