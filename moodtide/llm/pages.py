@@ -199,7 +199,69 @@ def slot_texts(page: str, host_shape: str) -> dict[str, str]:
 
 
 def _is_aside(node: Node, in_article: bool) -> bool:
-    return node.tag in ASIDE_TAGS or (node.tag == "header" and not in_article) or bool(node.names and ASIDE_NAMES.search(node.names))
+    # Inside an article a header holds its title.
+    names = node.names.lower().replace("header", "") if in_article else node.names
+    return node.tag in ASIDE_TAGS or (node.tag == "header" and not in_article) or bool(names and ASIDE_NAMES.search(names))
+
+
+def _is_article(node: Node) -> bool:
+    return node.tag in ("article", "main") or "articlebody" in node.names.lower()
+
+
+def _frame(root: Node, texts: list[tuple[Node, str]]) -> set[int]:
+    """Identities of the elements that are never set aside: the page's frame and what contains its article.
+
+    The article is the marked element with the most text; one inside it takes
+    its place if it holds more than half of that text. A page's frame are
+    its body and whatever holds all of its text, like a form around everything.
+    """
+    sizes: Counter = Counter()
+    for node, text in texts:
+        size, up = len(text.strip()), node
+        while size and up:
+            sizes[id(up)] += size
+            up = up.parent
+    frame, marked, todo = {id(root)}, [], [root]
+    while todo:
+        node = todo.pop()
+        todo += node.children
+        if node.tag in ("html", "body", "main", "article") or node.tag not in ASIDE_TAGS - {"form"} and sizes[id(node)] == sizes[id(root)]:
+            frame.add(id(node))
+        if _is_article(node):
+            marked.append(node)
+    best, inside = None, marked
+    while inside:
+        top = max(inside, key=lambda n: sizes[id(n)])
+        if best and 2 * sizes[id(top)] <= sizes[id(best)]:
+            break
+        best, inside = top, [n for n in inside if n is not top and _within(n, top)]
+    while best:
+        frame.add(id(best))
+        best = best.parent
+    return frame
+
+
+def _within(node: Node, top: Node) -> bool:
+    up = node.parent
+    while up and up is not top:
+        up = up.parent
+    return up is top
+
+
+def _places(root: Node, texts: list[tuple[Node, str]]) -> tuple[dict[int, tuple[bool, bool]], bool]:
+    """For every element, by identity, whether it lies in an article and is set aside; and whether the page marks an article."""
+    frame = _frame(root, texts)
+    state = {id(root): (False, False)}
+    todo, marked = [root], False
+    while todo:
+        node = todo.pop()
+        article, aside = state[id(node)]
+        for child in node.children:
+            inside = article or _is_article(child)
+            state[id(child)] = (inside, aside or id(child) not in frame and _is_aside(child, inside))
+            marked |= inside and not state[id(child)][1]
+            todo.append(child)
+    return state, marked
 
 
 def main_text(page: str, host_shape: str, constant: frozenset[str]) -> str:
@@ -214,16 +276,7 @@ def main_text(page: str, host_shape: str, constant: frozenset[str]) -> str:
     root, texts = parse(page)
     own = shape(root)
     paths, slots = _page_slots(root, own), _slots(_write(own), host_shape or "page")
-    state = {id(root): (False, False)}  # inside an article, set aside
-    todo, marked = [root], False
-    while todo:
-        node = todo.pop()
-        article, aside = state[id(node)]
-        for child in node.children:
-            inside = article or child.tag in ("article", "main") or "articlebody" in child.names.lower()
-            state[id(child)] = (inside, aside or _is_aside(child, inside))
-            marked |= inside and not state[id(child)][1]
-            todo.append(child)
+    state, marked = _places(root, texts)
     linked: Counter = Counter()
     for node, text in texts:
         size = len(text.strip())

@@ -153,3 +153,16 @@ def test_toxic_documents_are_found_in_every_language(spark, data_dir):
     toxic = toxicity.toxicity_scores(docs, labels).where("held_out").join(labels.where("toxic = 1"), "doc_id").join(docs.select("doc_id", "lang"), "doc_id")
     recall = {r.lang: r.recall for r in toxic.groupBy("lang").agg(F.avg("predicted").alias("recall")).collect()}
     assert len(recall) == 4 and min(recall.values()) > 0.6, recall
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='has-sidebar with-menu'><nav>Home</nav><article><p>Story</p></article></body>",
+        "<body><form><nav>Home</nav><main><p>Story</p></main></form></body>",
+        "<body><form><nav>Home</nav><p>Story</p></form></body>",
+        "<body><main><div class='with-sidebar'><article><div class='entry-header'>Story</div></article></div><div class='comments'><article>No</article></div></main></body>",
+    ],
+)
+def test_page_frame_and_titles_are_kept(page):
+    assert pages.main_text(page, "", frozenset()) == "Story"
