@@ -8,6 +8,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -185,19 +186,6 @@ def _tidy(pieces: list[str]) -> str:
     return " ".join(html.unescape("".join(pieces)).split())
 
 
-def slot_texts(page: str, host_shape: str) -> dict[str, str]:
-    """The text that a page has in each slot of its host's tree."""
-    root, texts = parse(page)
-    own = shape(root)
-    paths, slots = _page_slots(root, own), _slots(_write(own), host_shape or "page")
-    found: dict[str, list[str]] = {}
-    for node, text in texts:
-        slot = slots.get(paths[id(node)])
-        if slot is not None:
-            found.setdefault(slot, []).append(text)
-    return {slot: t for slot, pieces in found.items() if (t := _tidy(pieces))}
-
-
 def _is_aside(node: Node, in_article: bool) -> bool:
     # Inside an article a header holds its title.
     names = node.names.lower().replace("header", "") if in_article else node.names
@@ -264,14 +252,31 @@ def _places(root: Node, texts: list[tuple[Node, str]]) -> tuple[dict[int, tuple[
     return state, marked
 
 
+def slot_texts(page: str, host_shape: str) -> tuple[dict[str, str], str]:
+    """The text that a page has in each slot of its host's tree, and all text that may be its article."""
+    root, texts = parse(page)
+    own = shape(root)
+    paths, slots = _page_slots(root, own), _slots(_write(own), host_shape or "page")
+    state, marked = _places(root, texts)
+    found: dict[str, list[str]] = {}
+    story = []
+    for node, text in texts:
+        slot = slots.get(paths[id(node)])
+        if slot is not None:
+            found.setdefault(slot, []).append(text)
+        article, aside = state[id(node)]
+        if not aside and (article or not marked):
+            story.append(text)
+    return {slot: t for slot, pieces in found.items() if (t := _tidy(pieces))}, _tidy(story)
+
+
 def main_text(page: str, host_shape: str, constant: frozenset[str]) -> str:
     """The text of a page's varying slots that lie in its article.
 
     Slots in ``constant`` are the host's template. Menus, forms, notices and
     the like are known by tag and name, for they may vary by page. Where a page
-    marks its article, all slots inside it are content, constant ones too:
-    copies of one article aren't a template. Without such a mark, links that
-    make up most of a slot don't count.
+    marks its article, only slots inside it count. Without such a mark, links
+    that make up most of a slot don't count.
     """
     root, texts = parse(page)
     own = shape(root)
@@ -285,19 +290,24 @@ def main_text(page: str, host_shape: str, constant: frozenset[str]) -> str:
     for node, text in texts:
         article, aside = state[id(node)]
         path = paths[id(node)]
-        template = slots.get(path) in constant or linked[path] > 0
-        if text == "\n" or not aside and (article if marked else not template):
+        content = article if marked else linked[path] <= 0
+        if text == "\n" or not aside and content and slots.get(path) not in constant:
             out.append(text)
     return _tidy(out)
 
 
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+
+
 def extract_pages(pages: DataFrame, min_pages: int = 3) -> DataFrame:
     """The main text of every page, from rows of ``page_id``, ``url`` and ``html``.
 
     Pages of a host are aligned with the host's most common tree by simple tree
     matching. A slot whose text is the same on all of at least ``min_pages``
     different pages is template; the others are content, as
-    :func:`main_text` says. Returns ``page_id``, ``url``, ``text`` and
+    :func:`main_text` says. Pages with the same article count as one, so copies
+    of an article don't make it a template. Returns ``page_id``, ``url``, ``text`` and
     ``n_chars``. Null pages have empty texts; pages with null urls form one
     host; repeated rows stay.
     """
@@ -318,16 +328,15 @@ def extract_pages(pages: DataFrame, min_pages: int = 3) -> DataFrame:
 
     def hashes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            got = [(h, slot, t) for h, x, s in zip(f.host, f.html, f["shape"]) for slot, t in slot_texts(x, s).items()]
-            yield pd.DataFrame(got, columns=["host", "slot", "text"])
+            read = [(h, *slot_texts(x, s)) for h, x, s in zip(f.host, f.html, f["shape"])]
+            got = [(h, slot, _digest(t), _digest(story)) for h, found, story in read for slot, t in found.items()]
+            yield pd.DataFrame(got, columns=["host", "slot", "text", "story"])
 
-    texts = rows.select("host", "html").join(small(trees), "host").mapInPandas(hashes, "host string, slot string, text string")
-    digest = F.xxhash64("text")
-    slots = texts.groupBy("host", "slot").agg(F.min(digest).alias("low"), F.max(digest).alias("high"), F.count("*").alias("n"))
-    varied = Window.partitionBy("host")
+    texts = rows.select("host", "html").join(small(trees), "host").mapInPandas(hashes, "host string, slot string, text long, story long")
+    stories = texts.groupBy("host", "slot", "story").agg(F.min("text").alias("low"), F.max("text").alias("high"))
+    slots = stories.groupBy("host", "slot").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.count("*").alias("n"))
     constant = (
-        slots.withColumn("varies", F.max(F.col("low") != F.col("high")).over(varied))
-        .where((F.col("low") == F.col("high")) & F.col("varies") & (F.col("n") >= min_pages))
+        slots.where((F.col("low") == F.col("high")) & (F.col("n") >= min_pages))
         .groupBy("host")
         .agg(F.sort_array(F.collect_set("slot")).alias("constant"))
     )

@@ -166,3 +166,11 @@ def test_toxic_documents_are_found_in_every_language(spark, data_dir):
 )
 def test_page_frame_and_titles_are_kept(page):
     assert pages.main_text(page, "", frozenset()) == "Story"
+
+
+def test_page_template_inside_article_is_dropped_but_copies_are_kept(spark):
+    # Invented pages: on one host the notice repeats and the story varies, on the other all pages hold one story.
+    page = "<body><nav>Home {0}</nav><main><div>Read our terms</div><section><p>Story {1}</section></main></body>"
+    rows = [(i, "https://a.example/", page.format(i, i)) for i in range(4)] + [(i, "https://b.example/", page.format(i, "one")) for i in range(4, 8)]
+    got = {r.page_id: r.text for r in pages.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: f"Story {i}" for i in range(4)}, **{i: "Read our terms Story one" for i in range(4, 8)}}
