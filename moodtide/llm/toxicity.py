@@ -15,7 +15,7 @@ from moodtide.llm.shingles import mix
 from moodtide.llm.tables import fold_of, labelled_sample
 
 #: Words count by their beginnings of these lengths, so that inflected forms are alike; shorter words count whole.
-BEGINNINGS = (4, 6, 8)
+BEGINNINGS = range(4, 9)
 #: Texts searched at once.
 BATCH = 128
 
