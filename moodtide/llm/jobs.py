@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide.llm import decontaminate, jaccard, mixing, neighbours, pages, pii, quality, repeats, toxicity
+from moodtide.llm import alignment, decontaminate, jaccard, mixing, neighbours, pages, pii, quality, recompress, repeats, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -56,3 +58,15 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return pages.extract_pages(_table(spark, root, "pages"))
+
+
+def repeated_words(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur elsewhere."""
+    return recompress.remove_repeated_words(_table(spark, root, "documents"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two public tokenizers (files in the folder TOKENIZER_DIR names) fit together in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.align_tokenizers(_table(spark, root, "documents"), *files)
