@@ -196,20 +196,26 @@ def remove_repeated_words(docs: DataFrame, window: int = 35, rounds: int = 7) ->
     every = saved(singles.mapInPandas(named, f"interior long, doc_id {key}, first int, last int"), "interiors")
     shared = _repeated(every, ["interior"], "shared-interiors")
     wanted = shared.groupBy("doc_id").agg(F.collect_list(F.struct("interior", "first", "last")).alias("at"))
+    wanted = saved(wanted.select("doc_id", "at.interior", "at.first", "at.last"), "wanted-windows")
 
     def windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            for doc, words, at in zip(f.doc_id, word_names(f.text), f["at"], strict=True):
-                interior, first, last = (np.array([x[c] for x in at]) for c in ("interior", "first", "last"))
-                count = last - first + 1
+            every, ids = word_names(f.text), f.doc_id.to_numpy()
+            sizes = np.array([len(w) for w in every])
+            for at in np.split(np.arange(len(f)), np.flatnonzero(np.diff(np.cumsum(sizes) // _BLOCK)) + 1):
+                words, begins = np.concatenate([every[i] for i in at]), np.cumsum(sizes[at]) - sizes[at]
+                interior, first, last = (np.concatenate(f[c].iloc[at].to_list()) for c in ("interior", "first", "last"))
+                count, doc = last - first + 1, np.repeat(np.arange(len(at)), [len(f["first"].iloc[i]) for i in at])
                 start = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
-                kept = start + window <= len(words)  # false only where a repeated id has a shorter text
-                start, interior = start[kept], np.repeat(interior, count)[kept]
-                name = _passage_names(words, start, start + window).view(np.int64)
-                yield pd.DataFrame({"interior": interior, "passage": name, "doc_id": doc, "start": start})
+                doc, interior = np.repeat(doc, count), np.repeat(interior, count)
+                kept = start + window <= sizes[at][doc]  # false only where a repeated id has a shorter text
+                start, doc, interior = start[kept], doc[kept], interior[kept]
+                place = begins[doc] + start
+                name = _passage_names(words, place, place + window).view(np.int64)
+                yield pd.DataFrame({"interior": interior, "passage": name, "doc_id": ids[at][doc], "start": start})
 
     kind = f"interior long, passage long, doc_id {key}, start int"
-    whole = saved(singles.join(saved(wanted, "wanted-windows"), "doc_id").mapInPandas(windows, kind), "windows")
+    whole = saved(singles.join(wanted, "doc_id").mapInPandas(windows, kind), "windows")
     again = _repeated(whole, ["interior", "passage"], "shared-windows")
     cuts = saved(again.groupBy("doc_id").agg(F.collect_list("start").alias("starts")), "word-cuts")
 
