@@ -220,3 +220,38 @@ def forum_predictiveness(scored: DataFrame, returns: DataFrame, min_mentions: in
     joined = per_forum.join(returns.select("asset", "hour", nan_to_null("forward_return").alias("y")), ["asset", "hour"])
     valid = (F.col("m") >= min_mentions) & F.col("x").isNotNull() & F.col("y").isNotNull()
     return joined.groupBy("asset", "subreddit").agg(*_pair_measures(F.col("x"), F.col("y"), valid))
+
+
+def known_and_hindsight(returns: DataFrame, known: DataFrame) -> DataFrame:
+    """Baseline measures per asset of scores known in time, beside those in hindsight.
+
+    ``returns`` is the combined table with ``forward_return``; ``known`` has
+    ``asset``, ``hour`` and ``score``, the mean of what became known in that hour.
+    """
+    joined = returns.join(known, ["asset", "hour"], "left")
+    y = nan_to_null("forward_return")
+    now, later = F.col("score"), nan_to_null("average_sentiment")
+    in_time = now.isNotNull() & y.isNotNull()
+    in_hindsight = (F.coalesce("mentions", F.lit(0)) >= 1) & later.isNotNull() & y.isNotNull()
+    named = lambda prefix, measures: [m.alias(f"{prefix}_{n}") for m, n in zip(measures, SCORECARD_COLUMNS[2:], strict=True)]
+    return joined.groupBy("asset").agg(
+        *named("known", _pair_measures(now, y, in_time)), *named("hindsight", _pair_measures(later, y, in_hindsight))
+    )
+
+
+def forecast_test(rows: DataFrame, forecast: F.Column, is_test: F.Column) -> DataFrame:
+    """Per asset: hours to learn from, hours to test on, and over the latter the measures of a forecast and of the baseline.
+
+    ``rows`` has ``asset``, ``average_sentiment`` and ``forward_return``, which is
+    null where an hour takes no part.
+    """
+    y = F.col("forward_return")
+    used = y.isNotNull()
+    measures = []
+    for name, x in (("model", forecast), ("baseline", F.col("average_sentiment"))):
+        pair = used & is_test & x.isNotNull()
+        correlation, hit_rate, _ = _pair_measures(x, y, pair)
+        # Equal values may differ from their mean by rounding, so that their deviation isn't exactly 0.
+        differ = [F.min(F.when(pair, v)) != F.max(F.when(pair, v)) for v in (x, y)]
+        measures += [F.when(differ[0] & differ[1], correlation).alias(f"{name}_correlation"), hit_rate.alias(f"{name}_hit_rate")]
+    return rows.groupBy("asset").agg(F.count_if(used & ~is_test).alias("train_hours"), F.count_if(used & is_test).alias("test_hours"), *measures)

@@ -151,3 +151,37 @@ def snapshot_revisions(parsed: DataFrame) -> DataFrame:
         F.col("first.mentions").alias("first_mentions"),
         F.col("last.mentions").alias("last_mentions"),
     )
+
+
+def reconcile_history(stored: DataFrame, rebuilt: DataFrame, tolerance: float = 0.0001) -> DataFrame:
+    """Hours on which a stored history and a rebuilt one disagree: ``missing``, ``extra`` or ``changed``.
+
+    Both have ``asset``, ``hour``, ``close``, ``average_sentiment`` and
+    ``mentions``; missing sentiment and mentions count as 0, NaN as missing.
+    Closes and sentiments may differ by ``tolerance`` times the larger one, since
+    stored files are rounded; a value differs from a missing one.
+    """
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select(
+            "asset",
+            "hour",
+            F.lit(True).alias(f"_{name}"),
+            nan_to_null("close").alias(f"{name}_close"),
+            F.coalesce(nan_to_null("average_sentiment"), F.lit(0.0)).alias(f"{name}_sentiment"),
+            F.coalesce("mentions", F.lit(0)).cast("long").alias(f"{name}_mentions"),
+        )
+
+    def apart(a: str, b: str) -> F.Column:
+        x, y = F.col(a), F.col(b)
+        return F.coalesce(F.abs(x - y) > tolerance * F.greatest(F.abs(x), F.abs(y)), x.isNull() != y.isNull())
+
+    changed = (
+        apart("stored_close", "rebuilt_close")
+        | apart("stored_sentiment", "rebuilt_sentiment")
+        | (F.col("stored_mentions") != F.col("rebuilt_mentions"))
+    )
+    status = F.when(F.col("_stored").isNull(), "missing").when(F.col("_rebuilt").isNull(), "extra").when(changed, "changed")
+    both = side(stored, "stored").join(side(rebuilt, "rebuilt"), ["asset", "hour"], "full").withColumn("status", status)
+    values = [f"{name}_{c}" for c in ("close", "sentiment", "mentions") for name in ("stored", "rebuilt")]
+    return both.where("status is not null").select("asset", "hour", "status", *values)

@@ -10,9 +10,11 @@ from moodtide.functions.columns import utc_date
 SENTIMENT_MEASURES = ["average_sentiment", "mentions", "average_confidence"]
 
 
-def hourly_sentiment(scored: DataFrame) -> DataFrame:
+def hourly_sentiment(scored: DataFrame, *counts: str) -> DataFrame:
     """Per (asset, hour): mean score, post count and mean confidence.
 
+    ``counts`` names boolean columns whose true rows are counted as well.
+
     Means skip nulls and are unweighted, so posts without a score or a
     confidence count in ``mentions`` only.  ``scored`` carries ``asset``,
     ``post_id``, ``hour``, ``sentiment_score`` and ``confidence``.
@@ -21,6 +23,7 @@ def hourly_sentiment(scored: DataFrame) -> DataFrame:
         F.avg("sentiment_score").alias("average_sentiment"),
         F.count("post_id").alias("mentions"),
         F.avg("confidence").alias("average_confidence"),
+        *[F.count_if(c).alias(c) for c in counts],
     )
 
 
@@ -34,19 +37,20 @@ def hourly_personas(persona_posts: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def merge_market_sentiment(candles: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Left-join hourly sentiment onto candles; hours without posts get zeros.
+def merge_market_sentiment(candles: DataFrame, hourly: DataFrame, *counts: str) -> DataFrame:
+    """Left-join hourly sentiment (and further ``counts``) onto candles; hours without posts get zeros.
 
     Candles define the time axis: post hours with no candle drop out and the
     row count equals the candle count.  A null mean (every post of the hour
     failed scoring) is filled with 0 as well.
     """
-    joined = candles.join(hourly.select("asset", "hour", *SENTIMENT_MEASURES), ["asset", "hour"], "left")
+    joined = candles.join(hourly.select("asset", "hour", *SENTIMENT_MEASURES, *counts), ["asset", "hour"], "left")
     return joined.withColumns(
         {
             "average_sentiment": F.coalesce("average_sentiment", F.lit(0.0)),
             "mentions": F.coalesce("mentions", F.lit(0)).cast("long"),
             "average_confidence": F.coalesce("average_confidence", F.lit(0.0)),
+            **{c: F.coalesce(c, F.lit(0)).cast("long") for c in counts},
         }
     )
 

@@ -89,14 +89,9 @@ def _classify(model, texts: list[str]) -> list[tuple[str | None, float | None]]:
         res = model(texts)
         return [(r["label"], float(r["score"])) for r in res]
     except Exception:
-        out = []
-        for t in texts:
-            try:
-                r = model([t])[0]
-                out.append((r["label"], float(r["score"])))
-            except Exception:
-                out.append((None, None))
-        return out
+        if len(texts) == 1:
+            return [(None, None)]
+        return [answer for t in texts for answer in _classify(model, [t])]
 
 
 def classifier_udf(factory: Callable[[], object] = keyword_classifier):

@@ -66,6 +66,9 @@ class Landed:
     - ``post_limit``: keep the newest N posts per (asset, forum, term);
     - ``as_of`` with ``window_days``: keep posts created in that window;
     - ``market_limit``: keep the newest N hourly candles per asset.
+
+    ``added_scores`` are classifier outputs from elsewhere, such as those of
+    earlier runs; they count for posts without a usable landed score.
     """
 
     spark: SparkSession
@@ -77,6 +80,7 @@ class Landed:
     as_of: object = None
     window_days: int | None = 30
     market_limit: int | None = None
+    added_scores: DataFrame | None = None
     _cache: dict = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
@@ -124,7 +128,10 @@ class Landed:
         return posts.ingest_posts(self.table("raw_posts"))
 
     def scores(self) -> DataFrame:
-        return classifier.classifier_output_ingest(self.table("classifier_outputs"))
+        landed = classifier.classifier_output_ingest(self.table("classifier_outputs"))
+        if self.added_scores is None:
+            return landed
+        return classifier.fill_scores(landed, classifier.classifier_output_ingest(self.added_scores))
 
     def members(self) -> DataFrame:
         """Distinct (asset, post) memberships with the post's time and forum."""
@@ -179,6 +186,44 @@ class Landed:
         scored = scored if scored is not None else self.scored_posts()
         return scored.join(self.persona_wide(), "post_id").select(*SCORED_POST_COLUMNS, *self.persona_columns())
 
+    def panel_hours(self) -> DataFrame:
+        """Per (asset, hour): the baseline measures, every persona's mean score and the number of judged posts.
+
+        Persona scores join the scored posts once, so both kinds of measures come
+        from one reading of the posts and one grouping.
+        """
+        keys = self.persona_keys()
+        judged = self.persona_wide().withColumn("_judged", F.lit(True))
+        posts = self.scored_posts().join(judged, "post_id", "left")
+        return posts.groupBy("asset", "hour").agg(
+            F.avg("sentiment_score").alias("average_sentiment"),
+            F.count("post_id").alias("mentions"),
+            F.avg("confidence").alias("average_confidence"),
+            *[F.avg(f"{p}_score").alias(f"{p}_avg_score") for p in keys],
+            F.avg("persona_divergence").alias("persona_divergence_avg"),
+            F.count("_judged").alias("judged_posts"),
+        )
+
+    def panel_returns(self, horizon: int = 1) -> DataFrame:
+        """Hourly candles with forward returns and :meth:`panel_hours`; hours without posts get baseline zeros and persona nulls.
+
+        Hours with posts but no candle stay, with ``is_candle`` null: they tell
+        which assets have judged posts.
+        """
+        candles = backtest.forward_return(self.hourly_candles(), horizon).select("asset", "hour", "close", "forward_return", F.lit(True).alias("is_candle"))
+        merged = candles.join(self.panel_hours(), ["asset", "hour"], "full")
+        return merged.withColumns(
+            {
+                "average_sentiment": F.coalesce("average_sentiment", F.lit(0.0)),
+                "mentions": F.coalesce("mentions", F.lit(0)).cast("long"),
+                "is_judged": F.col("judged_posts") > 0,
+            }
+        )
+
+    def score_sources(self) -> dict[str, str]:
+        """Score column by source name: the baseline, then every persona."""
+        return {BASELINE_SOURCE: "average_sentiment", **{p: f"{p}_avg_score" for p in self.persona_keys()}}
+
     def persona_columns(self) -> list[str]:
         cols = []
         for p in self.persona_keys():
@@ -187,8 +232,12 @@ class Landed:
 
 
 def combined_table(candles: DataFrame, scored: DataFrame) -> DataFrame:
-    """Hourly candles with the hourly sentiment measures of each asset's posts (zeros where none)."""
-    return hourly.merge_market_sentiment(candles, hourly.hourly_sentiment(scored))
+    """Hourly candles with the hourly sentiment measures of each asset's posts (zeros where none).
+
+    Posts that a run scored itself are counted if ``scored`` marks them by ``newly_scored``.
+    """
+    counts = [c for c in scored.columns if c == "newly_scored"]
+    return hourly.merge_market_sentiment(candles, hourly.hourly_sentiment(scored, *counts), *counts)
 
 
 def persona_scorecard(

@@ -9,17 +9,19 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodtide.functions import columns as C
-from moodtide.operators import backtest, history, hourly, personas, post_stats, scoring, search, signals
+from moodtide.operators import backtest, forecast, history, hourly, personas, post_stats, scoring, search, signals, trading, words, worklist
 from moodtide.plans import runs
 from moodtide.plans.pipeline import MEMBER_COLUMNS, Landed, combined_table
+from moodtide.plans.self_scoring import PostScorer, score_table
 from moodtide.sources import classifier, klines, posts, replies
 from moodtide.sources.catalog import asset_catalog as _asset_catalog
 from moodtide.sources.paths import new_run_dir
-from moodtide.sources.snapshots import SNAPSHOT_COLUMNS, export_csv as _export_csv, write_snapshot as _write_snapshot
+from moodtide.sources.snapshots import SNAPSHOT_COLUMNS, export_csv as _export_csv, restore_snapshots, write_snapshot as _write_snapshot
+from moodtide.sources.tables import read_table_or_empty
 
 DEFAULT_AS_OF = datetime(2024, 12, 31, tzinfo=timezone.utc)
 
@@ -59,16 +61,16 @@ CANDLE_INGEST_COLUMNS = [c for c in klines.CANDLE_HISTORY_COLUMNS if c != "ignor
 def candle_ingest(spark: SparkSession, root: str) -> DataFrame:
     """De-duplicated candle history, latest fetch winning; bad payloads quarantined.
 
-    Writes the quarantine and the history (partitioned by asset) to a fresh
-    run folder, merging into any history found there, and returns the history.
+    Writes the quarantine and merges the candles into the lasting history of a
+    fresh run folder, partitioned by asset; returns the history.
     """
     l = _landed(spark, root)
     out = new_run_dir(spark, "candle-ingest")
     payloads = l.table("kline_payloads")
     klines.quarantined_payloads(payloads, l.table("coins")).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    hist = klines.candle_ingest(payloads, l.table("coins"), l.tz)
-    written = runs.materialize(hist, f"{out}/candles", ["asset"])
-    return written.select(*CANDLE_INGEST_COLUMNS)
+    table = klines.candle_table(spark, f"{out}/candles")
+    table.apply("landed", klines.candle_ingest(payloads, l.table("coins"), l.tz))
+    return table.read().select(*CANDLE_INGEST_COLUMNS)
 
 
 def latest_candles(spark: SparkSession, root: str) -> DataFrame:
@@ -96,15 +98,15 @@ def post_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Posts table holding the latest landing of each post, with landing statistics.
 
     Rows without id, creation time or landing time go to a quarantine; the
-    rest is merged into the posts table of a fresh run folder by post id.
+    rest is merged into the lasting posts table of a fresh run folder.
     """
     l = _landed(spark, root)
     out = new_run_dir(spark, "post-ingest")
     valid, rejected = posts.split_valid_posts(l.table("raw_posts"))
     rejected.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    empty = spark.createDataFrame([], posts.ingest_posts(valid).schema)
-    merged = posts.upsert_posts(empty, posts.ingest_posts(valid))
-    return runs.materialize(merged, f"{out}/posts")
+    table = posts.PostTable(spark, f"{out}/posts")
+    table.apply("landed", valid)
+    return table.read()
 
 
 def label_score(spark: SparkSession, root: str) -> DataFrame:
@@ -160,7 +162,7 @@ def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _parsed_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    return history.parse_snapshot_rows(_landed(spark, root).table("sentiment_snapshots"))
+    return history.parse_snapshot_rows(read_table_or_empty(spark, root, "sentiment_snapshots"))
 
 
 def compact_history(spark: SparkSession, root: str) -> DataFrame:
@@ -183,6 +185,19 @@ def history_backtest(spark: SparkSession, root: str) -> DataFrame:
     return runs.history_backtest(_parsed_snapshots(spark, root))
 
 
+def stored_history_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """The landed snapshots restored as files, then reported on per asset from the files alone."""
+    history_root = f"{new_run_dir(spark, 'snapshot-files')}/history"
+    restore_snapshots(read_table_or_empty(spark, root, "sentiment_snapshots"), history_root)
+    return runs.stored_history_report(spark, history_root)
+
+
+def history_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Hours on which the stored history and a fresh rebuild from landed data disagree."""
+    stored = history.compact_history(_parsed_snapshots(spark, root))
+    return history.reconcile_history(stored, _combined(_landed(spark, root)))
+
+
 def history_signal_report(spark: SparkSession, root: str) -> DataFrame:
     """Anomaly flags over the stored history."""
     return runs.history_signal_report(_parsed_snapshots(spark, root))
@@ -243,6 +258,19 @@ def score_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("post_id", "text", "sentiment", "sentiment_score", "confidence")
 
 
+def scoring_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Posts that need a classifier call: never scored, last call failed, or text edited since."""
+    l = _landed(spark, root)
+    return worklist.scoring_worklist(l.table("raw_posts"), l.table("classifier_outputs"), l.catalog())
+
+
+def persona_reply_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per persona, how long replies take after a post's landing and how often retries succeed."""
+    l = _landed(spark, root)
+    found = runs.materialize(replies.reply_latencies(l.table("persona_replies"), l.table("raw_posts")), f"{new_run_dir(spark, 'reply-latency')}/pairs")
+    return replies.persona_reply_latency(found, l.table("personas"))
+
+
 def score_personas(spark: SparkSession, root: str) -> DataFrame:
     """Every post judged by the ten-persona panel (stand-in client, five calls in flight per task)."""
     l = _landed(spark, root)
@@ -316,9 +344,9 @@ def merge_market_sentiment(spark: SparkSession, root: str) -> DataFrame:
 def merge_returns_personas(spark: SparkSession, root: str) -> DataFrame:
     """Combined table with forward returns and hourly persona means (gaps stay null)."""
     l = _landed(spark, root)
-    keys = l.persona_keys()
-    returns = backtest.forward_return(_combined(l), 1).select("asset", "hour", "close", "average_sentiment", "mentions", "forward_return")
-    return hourly.merge_returns_personas(returns, hourly.hourly_personas(l.persona_posts(), keys), keys)
+    personas = [f"{p}_avg_score" for p in l.persona_keys()]
+    columns = ["asset", "hour", "close", "average_sentiment", "mentions", "forward_return", *personas, "persona_divergence_avg"]
+    return l.panel_returns().where("is_candle").select(*columns)
 
 
 def sentiment_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -335,9 +363,7 @@ def forward_return(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _persona_card(l: Landed) -> DataFrame:
-    from moodtide.plans.pipeline import persona_scorecard
-
-    return persona_scorecard(_combined(l), l.persona_posts(), l.persona_keys(), 1, 1)
+    return backtest.predictiveness(l.panel_returns(), l.score_sources(), 1, l.persona_keys(), presence=("is_candle", "is_judged"))
 
 
 def predictiveness(spark: SparkSession, root: str) -> DataFrame:
@@ -365,6 +391,53 @@ def walk_forward_predictiveness(spark: SparkSession, root: str) -> DataFrame:
     return backtest.walk_forward_predictiveness(backtest.forward_return(_combined(_landed(spark, root)), 1))
 
 
+def as_known_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Baseline measures from what had arrived when each hour closed, beside those in hindsight.
+
+    A post counts in the hour in which both its first landing and its first
+    usable score had arrived; what comes later never changes that.
+    """
+    l = _landed(spark, root)
+    first = posts.first_posts(l.table("raw_posts"), ["subreddit", "title", "body"])
+    scored = first.join(classifier.first_scores(l.table("classifier_outputs")), "post_id")
+    scored = scored.withColumn("known_at", F.greatest("fetched_at", "scored_at")).drop("fetched_at", "scored_at")
+    members = search.first_search(search.match_posts(scored, l.catalog()), ["known_at", "sentiment_score"])
+    known = members.groupBy("asset", C.floor_to_hour("known_at", l.tz).alias("hour")).agg(F.avg("sentiment_score").alias("score"))
+    return backtest.known_and_hindsight(backtest.forward_return(_combined(l), 1), known)
+
+
+PANEL_SPLIT = datetime(2024, 10, 1, tzinfo=timezone.utc)
+
+
+def panel_model_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """A linear forecast from all score sources, learned from hours before the split and tested from there on.
+
+    The weights are written to the run folder.
+    """
+    l, out = _landed(spark, root), new_run_dir(spark, "panel-model")
+    sources = list(l.score_sources().values())
+    usable = F.when((F.col("mentions") >= 1) & (C.nan_to_null("forward_return") != -1), F.col("forward_return"))
+    rows = l.panel_returns().where("is_candle").select("asset", "hour", *sources, usable.alias("forward_return"))
+    rows = runs.materialize(rows, f"{out}/hours")
+    is_test = F.col("hour") >= F.lit(PANEL_SPLIT)
+    weights = forecast.fit_ridge(rows.where(~is_test & F.col("forward_return").isNotNull()), sources, "forward_return")
+    spark.createDataFrame(list((weights or {}).items()), "predictor string, weight double").write.parquet(f"{out}/weights")
+    predicted = forecast.forecast(weights) if weights else F.lit(None).cast("double")
+    return backtest.forecast_test(rows, predicted, is_test)
+
+
+def trading_rule_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Profit, drawdown and trades per asset and score source when trading in the direction of the score."""
+    l = _landed(spark, root)
+    sources = l.score_sources()
+    rows = l.panel_returns()
+    judged = F.max("is_judged").over(Window.partitionBy("asset"))
+    rows = rows.withColumn("judged", F.coalesce(judged, F.lit(False))).where("is_candle")
+    scores = rows.select("asset", "hour", "forward_return", "judged", *[F.col(c).alias(s) for s, c in sources.items()])
+    scores = scores.unpivot(["asset", "hour", "forward_return", "judged"], list(sources), "source", "score")
+    return trading.trading_rule(scores.where(F.col("judged") | (F.col("source") == backtest.BASELINE_SOURCE)))
+
+
 # --- signals ----------------------------------------------------------------------------------
 
 
@@ -384,6 +457,15 @@ def flagged_hours(spark: SparkSession, root: str) -> DataFrame:
     return signals.flagged_hours(signals.hourly_signals(_combined(_landed(spark, root))))
 
 
+def burst_words(spark: SparkSession, root: str) -> DataFrame:
+    """The ten words that set the posts of each burst hour apart from the asset's other posts."""
+    l = _landed(spark, root)
+    out = new_run_dir(spark, "burst-words")
+    scored = runs.materialize(l.scored_posts().select("asset", "post_id", "hour", "title", "body", "sentiment_score", "confidence"), f"{out}/posts")
+    bursts = signals.volume_bursts(combined_table(l.hourly_candles(), scored)).where("volume_burst")
+    return words.telling_words(scored, runs.materialize(bursts.select("asset", "hour"), f"{out}/hours"))
+
+
 def signal_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per asset: hours and flagged hours of each kind."""
     return signals.signal_counts(signals.hourly_signals(_combined(_landed(spark, root))))
@@ -408,6 +490,14 @@ def hourly_sentiment_run(spark: SparkSession, root: str) -> DataFrame:
     return res.combined
 
 
+def self_scoring_run(spark: SparkSession, root: str) -> DataFrame:
+    """The default run with scoring inside: posts without a usable score are scored first, then rolled up."""
+    out = new_run_dir(spark, "self-scoring-run")
+    scorer = PostScorer(score_table(spark, f"{out}/scores"))
+    res = runs.default_run(_landed(spark, root), out, snapshot=False, export=False, scorer=scorer)
+    return res.combined.select("asset", "hour", "close", "average_sentiment", "mentions", "newly_scored", "average_confidence")
+
+
 def persona_backtest_run(spark: SparkSession, root: str) -> DataFrame:
     """The persona run: every source ranked by how well it predicts the next hour."""
     res = runs.persona_run(_landed(spark, root), new_run_dir(spark, "persona-run"))

@@ -700,7 +700,124 @@ SELECT post_id, """ + ", ".join(
             THEN greatest(""" + ", ".join(f"sign({k}_bal)" for k in PERSONA_KEYS) + """) - least(""" + ", ".join(f"sign({k}_bal)" for k in PERSONA_KEYS) + """) END AS INTEGER) AS persona_divergence
 FROM p"""
 
+# The keyword classifier scores posts without a usable landed score.
+SELF_SCORING_RUN_SQL = _with(*_COMB[:5], KLINES) + f""",
+own AS ({SCORE_SENTIMENT_SQL.replace(_with(POSTS) + ",", "WITH")}),
+filled AS (
+  SELECT s.asset, s.post_id, s.hour, s.sentiment_score IS NULL AS new,
+         CASE WHEN s.sentiment_score IS NULL THEN o.sentiment_score ELSE s.sentiment_score END AS score,
+         CASE WHEN s.sentiment_score IS NULL THEN o.confidence ELSE s.confidence END AS confidence
+  FROM scored s JOIN own o USING (post_id)),
+h AS (SELECT asset, hour, avg(score) AS score, count(*) AS mentions, count_if(new) AS new, avg(confidence) AS confidence FROM filled GROUP BY asset, hour)
+SELECT c.asset, c.open_time AS hour, c.close, coalesce(h.score, 0.0) AS average_sentiment, coalesce(h.mentions, 0) AS mentions,
+       coalesce(h.new, 0) AS newly_scored, coalesce(h.confidence, 0.0) AS average_confidence
+FROM candles c LEFT JOIN h ON h.asset = c.asset AND h.hour = c.open_time WHERE c.interval = '1h'"""
+
+STORED_HISTORY_BACKTEST_SQL = f"""
+WITH files AS (
+  SELECT split_part(snapshot_key, '/', 2) AS asset, count(DISTINCT snapshot_key) AS files, count(*) AS stored_rows
+  FROM sentiment_snapshots GROUP BY 1),
+card AS ({HISTORY_BACKTEST_SQL}),
+flags AS (SELECT asset, any_value(divergence_hours) AS d, any_value(burst_hours) AS b FROM ({HISTORY_SIGNAL_REPORT_SQL}) GROUP BY asset)
+SELECT asset, files, stored_rows, total_hours, hours_with_mentions, correlation, hit_rate, sample_size,
+       coalesce(d, 0) AS divergence_hours, coalesce(b, 0) AS burst_hours
+FROM files JOIN card USING (asset) LEFT JOIN flags USING (asset)"""
+
+_FIRST_MATCHES = MATCHES.replace("matches", "first_matches").replace("members", "first_members").replace("FROM posts", "FROM first_posts")
+
+AS_KNOWN_BACKTEST_SQL = _with(*_COMB, RETURNS.split("mrp AS")[0].rstrip(",\n"), FIRST_POSTS.replace("\nposts AS", "\nfirst_posts AS"), _FIRST_MATCHES) + f""",
+usable AS (
+  SELECT post_id, scored_at, CASE lower(label) WHEN 'positive' THEN 1 WHEN 'negative' THEN -1 ELSE 0 END AS score
+  FROM classifier_outputs WHERE lower(label) IN ('positive', 'negative', 'neutral')
+  QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY scored_at, model) = 1),
+known AS (SELECT m.asset, greatest(m.fetched_at, u.scored_at) AS at, u.score FROM first_members m JOIN usable u USING (post_id)),
+k AS (
+  SELECT r.asset, r.hour, avg(known.score) AS x, any_value(r.forward_return) AS y
+  FROM ret r JOIN known ON known.asset = r.asset AND known.at >= r.open_time AND known.at < r.open_time + INTERVAL 1 HOUR
+  GROUP BY r.asset, r.hour),
+now AS (SELECT asset, {PAIR_MEASURES} FROM (SELECT *, y IS NOT NULL AS v FROM k) GROUP BY asset),
+later AS (
+  SELECT asset, {PAIR_MEASURES}
+  FROM (SELECT asset, average_sentiment AS x, forward_return AS y, mentions >= 1 AND forward_return IS NOT NULL AS v FROM ret) GROUP BY asset)
+SELECT l.asset, n.correlation AS known_correlation, n.hit_rate AS known_hit_rate, coalesce(n.sample_size, 0) AS known_sample_size,
+       l.correlation AS hindsight_correlation, l.hit_rate AS hindsight_hit_rate, l.sample_size AS hindsight_sample_size
+FROM later l LEFT JOIN now n USING (asset)"""
+
+TRADING_RULE_BACKTEST_SQL = _with(*_ALL) + SCORECARD.replace("forward_return AS y, mentions", "forward_return AS y, mentions, hour").replace(
+    "forward_return, mentions FROM", "forward_return, mentions, hour FROM"
+) + """,
+held AS (
+  SELECT asset, source, hour, CASE WHEN x >= 0.15 THEN 1 WHEN x <= -0.15 THEN -1 ELSE 0 END AS p,
+         CASE WHEN y IS NULL OR y = -1 THEN 0 ELSE y END AS r
+  FROM long),
+run AS (
+  SELECT *, sum(p * r) OVER w AS total, p <> lag(p, 1, 0) OVER w AS traded
+  FROM held WINDOW w AS (PARTITION BY asset, source ORDER BY hour)),
+fall AS (SELECT *, greatest(0, max(total) OVER (PARTITION BY asset, source ORDER BY hour)) - total AS fall FROM run)
+SELECT asset, source, count(*) AS hours, count_if(p <> 0) AS held_hours, count_if(traded) AS trades, sum(p * r) AS total_profit,
+       max(fall) AS max_drawdown, sum(r) AS hold_profit
+FROM fall GROUP BY asset, source"""
+
+BURST_WORDS_SQL = _with(*_COMB) + SIGNALS + """,
+w AS (
+  SELECT asset, post_id, hour,
+         unnest(list_distinct(list_filter(regexp_split_to_array(lower(text), '[^a-z0-9$]+'), lambda x: x <> ''))) AS word
+  FROM scored),
+total AS (SELECT asset, count(*) AS n FROM scored GROUP BY asset),
+used AS (SELECT asset, word, count(*) AS all_posts FROM w GROUP BY asset, word),
+here AS (SELECT w.asset, w.hour, w.word, s.mentions, count(*) AS hour_posts FROM w JOIN sig s USING (asset, hour) WHERE s.volume_burst GROUP BY ALL),
+rated AS (SELECT *, hour_posts * n - all_posts * mentions AS above FROM here JOIN used USING (asset, word) JOIN total USING (asset))
+SELECT asset, hour, CAST(row_number() OVER (PARTITION BY asset, hour ORDER BY above DESC, word) AS INTEGER) AS rank, word, hour_posts, all_posts,
+       hour_posts / mentions - all_posts / n AS lift
+FROM rated WHERE above > 0 QUALIFY rank <= 10"""
+
+SCORING_WORKLIST_SQL = _with(POSTS, CATALOG, MATCHES, SCORES) + """,
+landings AS (SELECT id AS post_id, fetched_at, left(coalesce(title, '') || ' ' || coalesce(selftext, ''), 512) AS t FROM raw_posts),
+past AS (
+  SELECT s.post_id, coalesce(arg_max(l.t, l.fetched_at) FILTER (l.fetched_at <= s.scored_at), arg_min(l.t, l.fetched_at)) AS t
+  FROM scores s JOIN landings l USING (post_id) GROUP BY s.post_id),
+present AS (SELECT post_id, left(coalesce(title, '') || ' ' || coalesce(body, ''), 512) AS t FROM posts WHERE post_id IN (SELECT post_id FROM members)),
+rated AS (
+  SELECT p.post_id, CASE WHEN s.post_id IS NULL THEN 'new' WHEN s.sentiment_score IS NULL THEN 'failed' WHEN p.t <> past.t THEN 'edited' END AS reason,
+         s.scored_at AS last_scored_at, p.t AS text_512
+  FROM present p LEFT JOIN scores s USING (post_id) LEFT JOIN past USING (post_id))
+SELECT * FROM rated WHERE reason IS NOT NULL"""
+
+PERSONA_REPLY_LATENCY_SQL = f"""
+WITH tried AS (
+  SELECT *, NOT lag(ok) OVER (PARTITION BY post_id, persona_key ORDER BY replied_at) AS retry
+  FROM (SELECT DISTINCT post_id, persona_key, replied_at, {_REPLY_OK} AS ok FROM persona_replies)),
+counts AS (SELECT persona_key, count_if(retry) AS retries, count_if(retry AND ok) AS successful FROM tried GROUP BY persona_key),
+landed AS (SELECT id AS post_id, min(fetched_at) AS landed_at FROM raw_posts GROUP BY id),
+answered AS (
+  SELECT persona_key, post_id, (epoch_us(min(replied_at)) - epoch_us(any_value(landed_at))) / 1000000 AS s
+  FROM tried JOIN landed USING (post_id) WHERE ok GROUP BY persona_key, post_id),
+spread AS (SELECT persona_key, count(*) AS n, quantile_disc(s, 0.5) AS median, quantile_disc(s, 0.95) AS p95, max(s) AS most FROM answered GROUP BY persona_key)
+SELECT persona_key, coalesce(n, 0) AS answered_posts, median AS median_seconds, p95 AS p95_seconds, most AS max_seconds, coalesce(retries, 0) AS retries,
+       coalesce(successful, 0) AS successful_retries, CASE WHEN retries > 0 THEN successful / retries END AS retry_success_rate
+FROM personas LEFT JOIN counts USING (persona_key) LEFT JOIN spread USING (persona_key)"""
+
+HISTORY_RECONCILIATION_SQL = _with(*_COMB, SNAP_PARSED.replace("\nparsed AS", "\nsnap AS").replace("FROM parsed", "FROM snap")) + """,
+a AS (SELECT asset, hour, close AS c, coalesce(average_sentiment, 0) AS s, coalesce(mentions, 0) AS m FROM hist),
+b AS (SELECT asset, hour, close AS c, average_sentiment AS s, mentions AS m FROM combined),
+j AS (
+  SELECT asset, hour,
+         CASE WHEN a.m IS NULL THEN 'missing' WHEN b.m IS NULL THEN 'extra'
+              WHEN a.m <> b.m OR (a.c IS NULL) <> (b.c IS NULL) OR coalesce(abs(a.c - b.c) > 0.0001 * greatest(abs(a.c), abs(b.c)), false)
+                   OR abs(a.s - b.s) > 0.0001 * greatest(abs(a.s), abs(b.s)) THEN 'changed' END AS status,
+         a.c AS stored_close, b.c AS rebuilt_close, a.s AS stored_sentiment, b.s AS rebuilt_sentiment, a.m AS stored_mentions, b.m AS rebuilt_mentions
+  FROM a FULL JOIN b USING (asset, hour))
+SELECT * FROM j WHERE status IS NOT NULL"""
+
 REFERENCE_SQL = {
+    "self_scoring_run": SELF_SCORING_RUN_SQL,
+    "stored_history_backtest": STORED_HISTORY_BACKTEST_SQL,
+    "as_known_backtest": AS_KNOWN_BACKTEST_SQL,
+    "trading_rule_backtest": TRADING_RULE_BACKTEST_SQL,
+    "burst_words": BURST_WORDS_SQL,
+    "scoring_worklist": SCORING_WORKLIST_SQL,
+    "persona_reply_latency": PERSONA_REPLY_LATENCY_SQL,
+    "history_reconciliation": HISTORY_RECONCILIATION_SQL,
     "hourly_sentiment": HOURLY_SENTIMENT_SQL,
     "scored_posts": SCORED_POSTS_SQL,
     "union_dedup_posts": UNION_DEDUP_POSTS_SQL,

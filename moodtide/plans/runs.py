@@ -7,7 +7,7 @@ a live model) by a later output.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,9 @@ from pyspark.sql.window import Window
 
 from moodtide.operators import backtest, history, signals
 from moodtide.plans.pipeline import CANDLE_COLUMNS, SCORED_POST_COLUMNS, Landed, combined_table, persona_scorecard
-from moodtide.sources.snapshots import SNAPSHOT_COLUMNS, export_csv, write_snapshot
+from moodtide.plans.self_scoring import PostScorer
+from moodtide.sources.paths import new_run_dir
+from moodtide.sources.snapshots import SNAPSHOT_COLUMNS, export_csv, read_snapshot_files, snapshot_files, write_snapshot
 
 COMBINED_COLUMNS = ["asset", "hour", *CANDLE_COLUMNS, "average_sentiment", "mentions", "average_confidence"]
 
@@ -42,18 +44,32 @@ class RunResult:
     scorecard: DataFrame | None = None
 
 
-def default_run(landed: Landed, out_dir: str, written_at: datetime | None = None, snapshot: bool = True, export: bool = True) -> RunResult:
+def default_run(
+    landed: Landed,
+    out_dir: str,
+    written_at: datetime | None = None,
+    snapshot: bool = True,
+    export: bool = True,
+    scorer: PostScorer | None = None,
+) -> RunResult:
     """Landed candles and posts in; post-level and combined tables, a snapshot and CSV exports out.
 
     The run options of ``landed`` (assets, forum override, posts per search,
     as-of window, newest candles) narrow the inputs; with no posts for an
-    asset its candles keep zero measures.
+    asset its candles keep zero measures.  With a ``scorer`` the run scores the
+    posts that have no usable score, landed or from an earlier run, and counts
+    them per hour in ``newly_scored``.
     """
     written_at = written_at or datetime.now(timezone.utc)
+    columns = COMBINED_COLUMNS
+    if scorer:
+        landed, columns = replace(landed, added_scores=scorer.store.read(), _cache={}), [*COMBINED_COLUMNS, "newly_scored"]
     scored = materialize(landed.scored_posts(), f"{out_dir}/scored_posts", ["asset"])
-    full = combined_table(landed.hourly_candles(), scored).select(*COMBINED_COLUMNS, "ignore")
+    if scorer:
+        scored = scorer.fill(scored, out_dir, written_at)
+    full = combined_table(landed.hourly_candles(), scored).select(*columns, "ignore")
     full = materialize(full, f"{out_dir}/combined", ["asset"])
-    result = RunResult(scored_posts=scored, combined=full.select(*COMBINED_COLUMNS))
+    result = RunResult(scored_posts=scored, combined=full.select(*columns))
     if snapshot:
         result.snapshots = write_snapshot(full, f"{out_dir}/history", written_at, landed.tz)
     if export:
@@ -88,20 +104,47 @@ def history_backtest_from_root(spark: SparkSession, history_root: str) -> DataFr
     Files of any layout are aligned by header name; a missing root gives an
     empty scorecard with the same columns.
     """
-    from moodtide.sources.snapshots import read_snapshot_files
-
     return history_backtest(history.parse_snapshot_rows(read_snapshot_files(spark, history_root)))
 
 
+def stored_history_report(spark: SparkSession, history_root: str) -> DataFrame:
+    """Coverage, baseline measures and anomaly counts per asset, from the snapshot files below ``history_root`` alone.
+
+    An asset has a row as soon as it has a file.  The compacted history is
+    written once, since three reports read it.  A missing or empty root gives no
+    rows.
+    """
+    rows = read_snapshot_files(spark, history_root)
+    stored = history.parse_snapshot_rows(rows)
+    hist = materialize(history.compact_history(stored), f"{new_run_dir(spark, 'stored-history')}/history")
+    files = snapshot_files(spark, history_root).groupBy(history.key_asset(F.col("snapshot_key")).alias("asset")).agg(F.count(F.lit(1)).alias("files"))
+    counts = stored.groupBy("asset").agg(F.count(F.lit(1)).alias("stored_rows"))
+    coverage = history.history_coverage(hist).select("asset", "total_hours", "hours_with_mentions")
+    card = backtest.predictiveness(backtest.forward_return(hist, 1), {backtest.BASELINE_SOURCE: "average_sentiment"}, 1).drop("source")
+    flags = signals.signal_counts(_history_signals(hist)).drop("hours")
+    report = files
+    for part in (counts, coverage, card, flags):
+        report = report.join(part, "asset", "left")
+    measures = ("correlation", "hit_rate")
+    columns = ("stored_rows", "total_hours", "hours_with_mentions", *measures, "sample_size", "divergence_hours", "burst_hours")
+    return report.select("asset", "files", *[F.col(c) if c in measures else F.coalesce(c, F.lit(0)).alias(c) for c in columns])
+
+
+def _history_signals(hist: DataFrame) -> DataFrame:
+    """Both hourly flags of a compacted history, missing sentiment and mentions read as zero."""
+    return signals.hourly_signals(
+        hist.withColumns(
+            {
+                "average_sentiment": F.coalesce("average_sentiment", F.lit(0.0)),
+                "mentions": F.coalesce("mentions", F.lit(0)).cast("long"),
+            }
+        )
+    )
+
+
 def history_signal_report(parsed_snapshots: DataFrame) -> DataFrame:
     """Both hourly flags over the compacted history; flagged hours with per-asset totals."""
-    hist = history.compact_history(parsed_snapshots).withColumns(
-        {
-            "average_sentiment": F.coalesce("average_sentiment", F.lit(0.0)),
-            "mentions": F.coalesce("mentions", F.lit(0)).cast("long"),
-        }
-    )
-    sig = signals.hourly_signals(hist)
+    sig = _history_signals(history.compact_history(parsed_snapshots))
     per_asset = Window.partitionBy("asset")
     totals = sig.withColumns(
         {

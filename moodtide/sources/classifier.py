@@ -44,6 +44,20 @@ def classifier_output_ingest(outputs: DataFrame) -> DataFrame:
     )
 
 
+def fill_scores(current: DataFrame, others: DataFrame) -> DataFrame:
+    """Current scores of :func:`classifier_output_ingest`, taken from ``others`` where a post has no usable one."""
+    both = current.select("post_id", F.struct("*").alias("a")).join(others.select("post_id", F.struct("*").alias("b")), "post_id", "full")
+    usable = F.when(F.col("a.sentiment_score").isNotNull(), F.col("a")).when(F.col("b.sentiment_score").isNotNull(), F.col("b"))
+    return both.select(F.coalesce(usable, "a", "b").alias("s")).select("s.*")
+
+
+def first_scores(outputs: DataFrame) -> DataFrame:
+    """``post_id``, ``scored_at`` and ``sentiment_score`` of the earliest output with a known label, ties to the smaller model."""
+    usable = outputs.withColumn("sentiment_score", label_to_score("label")).where("sentiment_score is not null")
+    first = F.min_by(F.struct("scored_at", "sentiment_score"), F.struct("scored_at", "model", "label"))
+    return usable.groupBy("post_id").agg(first.alias("f")).select("post_id", "f.*")
+
+
 def classifier_label_audit(outputs: DataFrame) -> DataFrame:
     """Rows per (model, raw label), exact repeats once, with the score each label maps to."""
     distinct = outputs.dropDuplicates(["model", "post_id", "scored_at"])

@@ -8,11 +8,13 @@ array of 12-element positional arrays ``[open_time_ms, "open", "high", "low",
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide.functions.columns import DEFAULT_TZ, floor_to_hour
 from moodtide.sources.catalog import broadcast_if_small
+from moodtide.sources.lasting import LastingTable
+from moodtide.sources.tables import COINS, KLINE_PAYLOADS
 
 # Positions of the fields inside one candle array (0-based), in array order.
 KLINE_FIELDS = [
@@ -184,18 +186,24 @@ def candle_ingest(payloads: DataFrame, coins: DataFrame, tz: str = DEFAULT_TZ) -
     return candle_history(decode_klines(payloads, coins, tz), tz).select(*CANDLE_HISTORY_COLUMNS)
 
 
+def newest_candles(candles: DataFrame) -> DataFrame:
+    """One row per (asset, interval, open_time), latest fetch winning."""
+    cols = CANDLE_HISTORY_COLUMNS
+    winner = F.max_by(F.struct(*[c for c in cols if c not in ("asset", "interval", "open_time")]), F.struct("fetched_at", "payload_id"))
+    merged = candles.groupBy("asset", "interval", "open_time").agg(winner.alias("w"))
+    return merged.select("asset", "interval", "open_time", "w.*").select(*cols)
+
+
 def merge_candles(history: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge new candle rows into a history by (asset, interval, open_time), latest fetch winning."""
     cols = CANDLE_HISTORY_COLUMNS
-    winner = F.max_by(F.struct(*[c for c in cols if c not in ("asset", "interval", "open_time")]), F.struct("fetched_at", "payload_id"))
-    return (
-        history.select(*cols)
-        .unionByName(updates.select(*cols))
-        .groupBy("asset", "interval", "open_time")
-        .agg(winner.alias("w"))
-        .select("asset", "interval", "open_time", "w.*")
-        .select(*cols)
-    )
+    return newest_candles(history.select(*cols).unionByName(updates.select(*cols)))
+
+
+def candle_table(spark: SparkSession, path: str) -> LastingTable:
+    """A lasting candle history, partitioned by asset; batches have the rows of :func:`candle_ingest`."""
+    schema = candle_ingest(spark.createDataFrame([], KLINE_PAYLOADS), spark.createDataFrame([], COINS)).schema
+    return LastingTable(spark, path, schema, newest_candles, ["asset"])
 
 
 def latest_candles(history: DataFrame, interval: str = "1h", row_limit: int = 100) -> DataFrame:

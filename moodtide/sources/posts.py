@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtide.sources.lasting import LastingTable
+from moodtide.sources.tables import RAW_POSTS
+
 FORUM_SITE = "https://reddit.com"
 
 POST_COLUMNS = ["post_id", "subreddit", "title", "body", "num_comments", "created_at", "reddit_url", "external_url"]
@@ -74,6 +77,41 @@ def upsert_posts(table: DataFrame, batch: DataFrame) -> DataFrame:
     return _landing_aggregate(both, F.sum("landings"))
 
 
+class PostTable:
+    """A lasting posts table: the latest landing of every post, and how often each landed.
+
+    Landings are counted apart from the posts, by post and landing time, so that
+    rows which come again in a later batch don't count again. Of exact repeats
+    the batch with the most counts.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        post = ingest_posts(spark.createDataFrame([], RAW_POSTS)).drop("landings").schema
+        landing = spark.createDataFrame([], "post_id string, landed_at timestamp, copies long").schema
+        newest = lambda rows: _landing_aggregate(rows, F.count(F.lit(1))).drop("landings")
+        most = lambda rows: rows.groupBy("post_id", "landed_at").agg(F.max("copies").alias("copies"))
+        self.posts = LastingTable(spark, f"{path}/posts", post, newest)
+        self.landings = LastingTable(spark, f"{path}/landings", landing, most)
+
+    def apply(self, batch: str, raw_posts: DataFrame) -> None:
+        """Merge landed rows in; a batch merged before changes nothing, nor do its rows in a later one."""
+        self.posts.apply(batch, ingest_posts(raw_posts))
+        copies = raw_posts.groupBy(F.col("id").alias("post_id"), F.col("fetched_at").alias("landed_at")).agg(F.count(F.lit(1)).alias("copies"))
+        self.landings.apply(batch, copies)
+
+    def read(self) -> DataFrame:
+        """One row per post in the shape of :func:`ingest_posts`."""
+        landings = self.landings.read().groupBy("post_id").agg(F.sum("copies").alias("landings"))
+        return self.posts.read().join(landings, "post_id")
+
+
+def first_posts(raw_posts: DataFrame, columns: list[str]) -> DataFrame:
+    """``post_id``, ``columns`` and ``fetched_at`` of every post's first landing."""
+    posts = normalize_posts(raw_posts)
+    first = F.min_by(F.struct(*columns, "fetched_at"), F.struct("fetched_at", "num_comments", "title", "body"))
+    return posts.groupBy("post_id").agg(first.alias("f")).select("post_id", "f.*")
+
+
 def latest_posts(raw_posts: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per post id, the values of its latest landing (post schema plus ``fetched_at``).
 

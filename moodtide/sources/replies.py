@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtide.functions.columns import label_to_score
+from moodtide.operators.ranks import ranked_within_groups
 from moodtide.sources.catalog import MAX_BROADCAST_ROWS
 
 PERSONA_LABELS = ["positive", "negative", "neutral"]
@@ -110,6 +111,56 @@ def persona_reply_ingest(replies: DataFrame, keys: list[str]) -> DataFrame:
     return out.withColumn("persona_divergence", divergence([F.col(f"{p}_score") for p in keys]))
 
 
+def reply_latencies(replies: DataFrame, raw_posts: DataFrame) -> DataFrame:
+    """Per (persona, post): replies, retries and valid ones among them, and ``latency`` in microseconds.
+
+    The latency runs from the post's first landing to its first valid reply;
+    posts without either have none.  A retry is a reply whose previous one, by
+    time, was not valid.  Exact repeats count once.
+    """
+    distinct = replies.dropDuplicates(["post_id", "persona_key", "replied_at"])
+    valid = parse_reply(F.col("status"), F.col("reply")).isNotNull()
+    pair = Window.partitionBy("post_id", "persona_key").orderBy("replied_at")
+    tried = distinct.select("post_id", "persona_key", "replied_at", valid.alias("valid")).withColumn("retry", ~F.lag("valid").over(pair))
+    per_pair = tried.groupBy("post_id", "persona_key").agg(
+        F.min(F.when(F.col("valid"), F.col("replied_at"))).alias("answered_at"),
+        F.count_if("retry").alias("retries"),
+        F.count_if(F.col("retry") & F.col("valid")).alias("successful_retries"),
+    )
+    landed = raw_posts.groupBy(F.col("id").alias("post_id")).agg(F.min("fetched_at").alias("landed_at"))
+    latency = F.unix_micros("answered_at") - F.unix_micros("landed_at")
+    return per_pair.join(landed, "post_id", "left").select("persona_key", "post_id", latency.alias("latency"), "retries", "successful_retries")
+
+
+def persona_reply_latency(latencies: DataFrame, personas: DataFrame) -> DataFrame:
+    """Per persona: answered posts, median, 95th percentile and longest latency in seconds, and how often retries succeed.
+
+    ``latencies`` is a written table of :func:`reply_latencies`.  Percentiles are
+    exact: the smallest latency that the share of posts doesn't exceed.  Ranks
+    come from ranges of ten minutes, so no persona is sorted in one task.
+    """
+    totals = latencies.groupBy("persona_key").agg(
+        F.count("latency").alias("answered_posts"),
+        F.max("latency").alias("max"),
+        F.sum("retries").alias("retries"),
+        F.sum("successful_retries").alias("successful_retries"),
+    )
+    answered = latencies.where("latency is not null").select("persona_key", "post_id", "latency")
+    ranked = ranked_within_groups(answered, ["persona_key"], ["latency", "post_id"], F.floor(F.col("latency") / 600_000_000))
+    at = lambda percent: F.max(F.when(F.col("_rank") == F.floor((F.col("_n") * percent + 99) / 100), F.col("latency")))
+    shares = ranked.groupBy("persona_key").agg(at(50).alias("median"), at(95).alias("p95"))
+    seconds = lambda c: (F.col(c) / 1_000_000).alias(f"{c}_seconds")
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return personas.select("persona_key").join(totals, "persona_key", "left").join(shares, "persona_key", "left").select(
+        "persona_key",
+        count("answered_posts"),
+        *map(seconds, ("median", "p95", "max")),
+        count("retries"),
+        count("successful_retries"),
+        F.try_divide(F.col("successful_retries"), F.col("retries")).alias("retry_success_rate"),
+    )
+
+
 def reply_failure_report(replies: DataFrame, personas: DataFrame) -> DataFrame:
     """Per persona: replies, errored, invalid, retried and missing posts, null final scores."""
     distinct = replies.dropDuplicates(["post_id", "persona_key", "replied_at"])

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import csv
 import io
+import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 import pandas as pd
@@ -152,6 +154,54 @@ def write_snapshot(combined: DataFrame, root: str, written_at: datetime, tz: str
     return spark.createDataFrame(rows, "asset string, snapshot_key string, row_count bigint")
 
 
+def restore_snapshots(rows: DataFrame, root: str) -> DataFrame:
+    """Write landed snapshot rows back as files: one headed CSV below ``root`` at each row's ``snapshot_key``.
+
+    Columns come in the order of ``rows``; a file lacks those that are null in
+    all its rows, as older snapshots do.  A file is put together as one value,
+    since a snapshot holds some hundred hours.  Keys that are stored already stay as
+    they are.  Returns ``snapshot_key`` and ``row_count`` of the files written.
+    """
+    spark, root = rows.sparkSession, root.rstrip("/")
+    names = [c for c in rows.columns if c != "snapshot_key"]
+    text = {c: F.col(c).cast("string") for c in names}
+    quoted = lambda v: F.when(v.rlike('[",\r\n]') | (v == ""), F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(v)
+    files = rows.groupBy("snapshot_key").agg(
+        F.collect_list(F.array(*[quoted(v) for v in text.values()])).alias("rows"),
+        F.array(*[F.max(v.isNotNull()) for v in text.values()]).alias("used"),
+        F.count(F.lit(1)).alias("row_count"),
+    )
+    line = lambda cells: F.array_join(F.filter(cells, lambda _, i: F.get("used", i)), ",", "")
+    content = F.concat_ws("\n", line(F.array(*map(F.lit, names))), F.transform("rows", line))
+
+    staging = f"{root}/_staging_{uuid.uuid4().hex}"
+    files.select("snapshot_key", content.alias("value")).write.partitionBy("snapshot_key").text(staging)
+    fs, jvm = _fs(spark, staging)
+    Path = jvm.org.apache.hadoop.fs.Path
+
+    def place(folder) -> str | None:
+        name = folder.getPath().getName()
+        if not name.startswith("snapshot_key="):
+            return None
+        key = _unescape_partition(name.removeprefix("snapshot_key="))
+        parts = [f.getPath() for f in fs.listStatus(folder.getPath()) if f.getPath().getName().startswith("part-")]
+        if len(parts) != 1:
+            raise RuntimeError(f"expected one part file for {key}, found {len(parts)}")
+        target = Path(f"{root}/{key}")
+        if fs.exists(target):
+            return None
+        fs.mkdirs(target.getParent())
+        return key if fs.rename(parts[0], target) else None
+
+    try:
+        with ThreadPoolExecutor(16) as pool:
+            written = [(key,) for key in pool.map(place, fs.listStatus(Path(staging))) if key]
+    finally:
+        # The staging folder was made above by this call, so it is removed here.
+        fs.delete(Path(staging), True)
+    return spark.createDataFrame(written, "snapshot_key string").join(files.select("snapshot_key", "row_count"), "snapshot_key")
+
+
 def _unescape_partition(value: str) -> str:
     from urllib.parse import unquote
 
@@ -193,22 +243,43 @@ def _snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
     if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
 
+    def rows_of(key: str, path: str, text: str) -> pd.DataFrame:
+        if not key:
+            return pd.DataFrame([{"snapshot_key": path, "problem": "not stored under a snapshot key"}])
+        try:
+            rows = csv.DictReader(io.StringIO(text.removeprefix("\ufeff"), newline=""), skipinitialspace=False)
+            if "hour" not in (rows.fieldnames or ()):
+                return pd.DataFrame([{"snapshot_key": key, "problem": "no column named hour"}])
+            return pd.DataFrame(list(rows)).assign(snapshot_key=key)
+        except csv.Error as e:
+            return pd.DataFrame([{"snapshot_key": key, "problem": f"not CSV: {e}"}])
+
     def parsed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            for key, text in zip(f.key, f.value, strict=True):
-                rows = csv.DictReader(io.StringIO(text.removeprefix("\ufeff"), newline=""), skipinitialspace=False)
-                if "hour" not in (rows.fieldnames or ()):
-                    found = pd.DataFrame([{"snapshot_key": key, "problem": "no column named hour"}])
-                else:
-                    found = pd.DataFrame(list(rows)).assign(snapshot_key=key)
+            for key, path, text in zip(f.key, f.path, f.value, strict=True):
+                found = rows_of(key, path, text)
                 found = found.reindex(columns=fields).astype(object)
                 yield found.where(found.notna() & ~found.isin(["", _NULL_MARK]), None)
 
     files = (
         spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(root, wholetext=True)
     )
-    key = F.regexp_extract("_metadata.file_path", r"(sentiment/[^/]+/dt=[^/]*/[^/]+\.csv)$", 1)
-    return files.select(key.alias("key"), "value").mapInPandas(parsed, schema)
+    return files.select(_key_of_path().alias("key"), F.col("_metadata.file_path").alias("path"), "value").mapInPandas(parsed, schema)
+
+
+def _key_of_path() -> F.Column:
+    """The snapshot key at the end of a file's path; empty for files stored elsewhere."""
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(path, r"(sentiment/[^/]+/dt=[^/]*/[^/]+\.csv)$", 1)
+
+
+def snapshot_files(spark: SparkSession, root: str) -> DataFrame:
+    """``snapshot_key`` of every file stored under one below ``root``; the files themselves aren't read."""
+    root = root.rstrip("/")
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], "snapshot_key string")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").load(root)
+    return files.select(_key_of_path().alias("snapshot_key")).where("snapshot_key != ''")
 
 
 def read_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
@@ -219,7 +290,8 @@ def read_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
     as one value.  A missing root gives an empty table of the same columns.
     The result has the row shape of the landed snapshot table, ready for
     :func:`moodtide.operators.history.parse_snapshot_rows`.  Files without an
-    ``hour`` column are listed by :func:`unreadable_snapshots`.
+    ``hour`` column, stored elsewhere than under a snapshot key or broken are
+    listed by :func:`unreadable_snapshots`.
     """
     return _snapshot_rows(spark, root).where("problem is null").drop("problem")
 

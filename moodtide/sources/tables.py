@@ -117,6 +117,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def read_table_or_empty(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """:func:`read_table`, or no rows of the same columns where nothing has landed yet."""
+    from moodtide.sources.paths import path_exists
+
+    return read_table(spark, root, name) if path_exists(spark, table_path(root, name)) else spark.createDataFrame([], SCHEMAS[name])
+
+
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read landed table ``name`` as a file stream.
 

@@ -143,6 +143,11 @@ WRITING_JOBS = {
     "persona_posts_export",
     "sentiment_pipeline",
     "signal_report",
+    "self_scoring_run",
+    "stored_history_backtest",
+    "panel_model_backtest",
+    "burst_words",
+    "persona_reply_latency",
 }
 SCORING_JOBS = {"score_sentiment", "score_personas"}
 
