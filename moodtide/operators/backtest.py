@@ -189,16 +189,16 @@ def walk_forward_predictiveness(returns: DataFrame, min_mentions: int = 1, colum
     )
 
 
-def source_correlation(hourly_sentiment: DataFrame, hourly_p: DataFrame, keys: list[str]) -> DataFrame:
+def source_correlation(hours: DataFrame, keys: list[str]) -> DataFrame:
     """Per (asset, persona): how closely the persona's hourly mean follows the baseline hourly mean.
 
-    Hours where both are present form the pairs; the measures are those of
-    :func:`predictiveness` with the baseline in place of the return.
+    ``hours`` has both kinds of means and ``judged_posts``.  Hours where both are
+    present form the pairs; the measures are those of :func:`predictiveness` with
+    the baseline in place of the return.
     """
-    joined = hourly_sentiment.select("asset", "hour", nan_to_null("average_sentiment").alias("y")).join(
-        hourly_p.select("asset", "hour", *[f"{p}_avg_score" for p in keys]), ["asset", "hour"]
-    )
-    long = joined.unpivot(["asset", "hour", "y"], [f"{p}_avg_score" for p in keys], "column", "x").withColumn(
+    means = [f"{p}_avg_score" for p in keys]
+    judged = hours.where("judged_posts > 0").select("asset", "hour", nan_to_null("average_sentiment").alias("y"), *means)
+    long = judged.unpivot(["asset", "hour", "y"], [f"{p}_avg_score" for p in keys], "column", "x").withColumn(
         "persona", F.regexp_replace("column", "_avg_score$", "")
     )
     valid = F.col("x").isNotNull() & F.col("y").isNotNull()

@@ -139,23 +139,23 @@ class Landed:
             return self.scored_posts().select("asset", "post_id", "subreddit", "created_at")
         return search.asset_posts(self.latest_posts(MEMBER_COLUMNS), self.catalog())
 
-    def scored_posts(self) -> DataFrame:
-        """The post-level table: each asset's posts under their first search, with scores.
+    def scored_posts(self, *more: str) -> DataFrame:
+        """The post-level table: each asset's posts under their first search, with scores and ``more`` post columns.
 
         Built once per ``Landed`` and reused, so plans that need it twice share one subtree.
         """
-        if "_scored" not in self._cache:
-            self._cache["_scored"] = self._scored_posts()
-        return self._cache["_scored"]
+        if ("_scored", more) not in self._cache:
+            self._cache["_scored", more] = self._scored_posts(*more)
+        return self._cache["_scored", more]
 
-    def _scored_posts(self) -> DataFrame:
+    def _scored_posts(self, *more: str) -> DataFrame:
         """Builds :meth:`scored_posts`.
 
         Membership is decided on the latest landing of each post; the scores
         join by post id.  Both sides come out of a grouping by post id, so the
         join needs no further exchange of either side.
         """
-        carry = ["title", "body", "num_comments", "created_at"]
+        carry = ["title", "body", "num_comments", "created_at", *more]
         matches = search.match_posts(self.latest_posts(MEMBER_COLUMNS + ["num_comments"]), self.catalog())
         if self.as_of is not None or self.post_limit is not None:
             matches = search.limit_matches(matches, self.as_of, self.post_limit, self.window_days)
@@ -176,6 +176,7 @@ class Landed:
             "sentiment",
             "confidence",
             "sentiment_score",
+            *more,
         )
 
     def persona_wide(self) -> DataFrame:

@@ -224,13 +224,13 @@ def hour_bucket(spark: SparkSession, root: str) -> DataFrame:
 def search_posts(spark: SparkSession, root: str) -> DataFrame:
     """Newest 100 matching posts per (asset, subreddit, term) in the month before the as-of time."""
     l = _landed(spark, root)
-    return search.search_posts(l.latest_posts(), l.catalog(), DEFAULT_AS_OF, 100, 30)
+    return search.search_posts(l.latest_posts(MEMBER_COLUMNS), l.catalog(), DEFAULT_AS_OF, 100, 30)
 
 
 def union_dedup_posts(spark: SparkSession, root: str) -> DataFrame:
     """Every post of each asset once, under its first search."""
     l = _landed(spark, root)
-    return search.union_dedup_posts(l.latest_posts(), l.catalog())
+    return search.union_dedup_posts(l.latest_posts([*MEMBER_COLUMNS, "num_comments"]), l.catalog())
 
 
 def cross_asset_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -285,18 +285,16 @@ def score_personas(spark: SparkSession, root: str) -> DataFrame:
 def landing_latency(spark: SparkSession, root: str) -> DataFrame:
     """How late posts land after creation, per asset and subreddit."""
     l = _landed(spark, root)
-    first = posts.normalize_posts(l.table("raw_posts"))
-    first = first.groupBy("post_id").agg(
-        F.min_by(F.struct("subreddit", "title", "body", "created_at", "fetched_at"), F.struct("fetched_at", "num_comments", "title", "body")).alias("f")
-    ).select("post_id", "f.*")
-    members = search.asset_posts(first, l.catalog()).join(first.select("post_id", "fetched_at"), "post_id")
-    return post_stats.landing_latency(members)
+    first = posts.first_posts(l.table("raw_posts"), ["subreddit", "title", "body", "created_at"])
+    members = search.first_search(search.match_posts(first, l.catalog()), ["created_at", "fetched_at"])
+    # Exact medians read their input several times, so the narrow rows are written once.
+    return post_stats.landing_latency(runs.materialize(members, f"{new_run_dir(spark, 'landing-latency')}/posts"))
 
 
 def top_discussed_posts(spark: SparkSession, root: str) -> DataFrame:
     """The ten most-commented posts per asset and UTC day."""
     l = _landed(spark, root)
-    members = search.union_dedup_posts(l.latest_posts(), l.catalog())
+    members = search.union_dedup_posts(l.latest_posts([*MEMBER_COLUMNS, "num_comments"]), l.catalog())
     return post_stats.top_discussed_posts(members, 10)
 
 
@@ -314,9 +312,7 @@ def approx_confidence_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def late_post_restatement(spark: SparkSession, root: str) -> DataFrame:
     """Hourly measures that change once late posts are counted (24 hour cut-off)."""
     l = _landed(spark, root)
-    firsts = l.ingested_posts().select("post_id", "first_fetched_at")
-    scored = l.scored_posts().join(firsts, "post_id")
-    return post_stats.late_post_restatement(scored, 24)
+    return post_stats.late_post_restatement(l.scored_posts("first_fetched_at"), 24)
 
 
 # --- hourly tables ----------------------------------------------------------------------------
@@ -559,7 +555,8 @@ def persona_baseline_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Per asset and persona, how closely the persona's hourly mean tracks the baseline classifier."""
     l = _landed(spark, root)
     keys = l.persona_keys()
-    return backtest.source_correlation(hourly.hourly_sentiment(l.scored_posts()), hourly.hourly_personas(l.persona_posts(), keys), keys)
+    hours = l.panel_hours()
+    return backtest.source_correlation(hours, keys)
 
 
 def forum_predictiveness(spark: SparkSession, root: str) -> DataFrame:

@@ -113,7 +113,7 @@ def first_posts(raw_posts: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def latest_posts(raw_posts: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Per post id, the values of its latest landing (post schema plus ``fetched_at``).
+    """Per post id, the values of its latest landing (post schema plus ``fetched_at`` and ``first_fetched_at``).
 
     ``columns`` limits the carried post columns, so the scan reads only those
     (the latest-landing struct is opaque to column pruning).
@@ -123,4 +123,5 @@ def latest_posts(raw_posts: DataFrame, columns: list[str] | None = None) -> Data
     return posts.groupBy("post_id").agg(
         F.max_by(F.struct(*cols[1:]), F.struct("fetched_at", *[c for c in ("num_comments", "title", "body") if c in cols])).alias("p"),
         F.max("fetched_at").alias("fetched_at"),
-    ).select("post_id", "p.*", "fetched_at")
+        F.min("fetched_at").alias("first_fetched_at"),
+    ).select("post_id", "p.*", "fetched_at", "first_fetched_at")

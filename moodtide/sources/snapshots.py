@@ -212,14 +212,13 @@ def export_csv(df: DataFrame, path: str, columns: list[str], tz: str = DEFAULT_T
     """Write ``df`` as headed CSV partitioned by asset; returns (asset, path, row_count).
 
     Text is quoted so commas, quotes, newlines and edge spaces round-trip;
-    timestamps keep their UTC offset.
+    timestamps keep their UTC offset.  ``df`` should be a written table: its rows
+    are counted there, not in the files.
     """
-    spark = df.sparkSession
     path = path.rstrip("/")
     out = df.select("asset", *columns)
     out.write.mode("errorifexists").options(**csv_write_options(tz)).partitionBy("asset").csv(path)
-    written = spark.read.options(**csv_read_options()).csv(path)
-    return written.groupBy("asset").agg(F.count(F.lit(1)).alias("row_count")).select(
+    return df.groupBy("asset").agg(F.count(F.lit(1)).alias("row_count")).select(
         "asset", F.concat(F.lit(f"{path}/asset="), F.col("asset")).alias("path"), F.col("row_count").cast("long")
     )
 

@@ -48,6 +48,14 @@ def test_payload_bodies_are_parsed_once(no_aqe, data_dir):
     assert _plan(klines.payload_validation(l.table("kline_payloads"), l.table("coins"))).count("from_json") == 1
 
 
+@pytest.mark.parametrize(
+    "name", ["predictiveness", "rank_sources", "merge_returns_personas", "trading_rule_backtest", "persona_baseline_correlation", "late_post_restatement", "scoring_worklist"]
+)
+def test_posts_are_read_once(no_aqe, data_dir, name):
+    plan = _plan(getattr(q, name)(no_aqe, os.path.join(data_dir, "sf0.001")))
+    assert len([line for line in plan.split("\n") if "FileScan parquet" in line and "raw_posts" in line]) == 1
+
+
 def test_top_k_runs_before_the_shuffle(no_aqe, data_dir):
     plan = _plan(q.top_discussed_posts(no_aqe, os.path.join(data_dir, "sf0.01")))
     assert "WindowGroupLimit" in plan
