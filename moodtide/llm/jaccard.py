@@ -78,10 +78,25 @@ def _frequent(docs: DataFrame, sample: int, least: int = 4) -> np.ndarray:
     return np.packbits(out)
 
 
-def bit_sketch(s: np.ndarray) -> np.ndarray:
-    """Parity of a set's shingles per bit of ``SKETCH`` words."""
-    odd = np.bincount((s >> np.uint64(20)).astype(np.int64) % (64 * SKETCH), minlength=64 * SKETCH) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+def bit_sketch(s: np.ndarray, words: int = SKETCH) -> np.ndarray:
+    """Parity of a set's shingles per bit of so many 64-bit words."""
+    odd = np.bincount((s >> np.uint64(20)).astype(np.int64) % (64 * words), minlength=64 * words) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
+def long_sketch(s: np.ndarray) -> np.ndarray:
+    """A bit sketch with a bit or more for every shingle, so that large sets tell each other apart too."""
+    return bit_sketch(s, max(SKETCH, 1 << (-(-len(s) // 64) - 1).bit_length()))
+
+
+def _long_sketches_allow(num: int, den: int) -> Column:
+    """Like :func:`_may_link`, by ``long_a`` and ``long_b``; a sketch of twice the bits folds onto the shorter one."""
+    xor = lambda x, y: x.bitwiseXOR(y)
+    half = lambda x, n: F.zip_with(F.slice(x, 1, n), F.slice(x, n + 1, n), xor)
+    folded = lambda x, y: F.when(F.size(x) > F.size(y), half(x, F.size(y))).otherwise(x)
+    both = F.zip_with(folded(F.col("long_a"), F.col("long_b")), folded(F.col("long_b"), F.col("long_a")), xor)
+    bits = F.aggregate(both, F.lit(0), lambda n, x: n + F.bit_count(x))
+    return bits * (den + num) <= (F.col("n_a") + F.col("n_b")) * (den - num)
 
 
 def _may_link(num: int, den: int) -> Column:
@@ -117,12 +132,12 @@ def link_documents(docs: DataFrame, num: int = 75, den: int = 100, sample: int =
     def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             distinct = [np.unique(shingles(w)) for w in word_hashes(f.text)]
-            yield pd.DataFrame({"doc_id": f.doc_id, "n_shingles": [len(s) for s in distinct], "set_id": [_digest(s) for s in distinct], "sketch": [bit_sketch(s) for s in distinct]})
+            yield pd.DataFrame({"doc_id": f.doc_id, "n_shingles": [len(s) for s in distinct], "set_id": [_digest(s) for s in distinct], "sketch": [bit_sketch(s) for s in distinct], "long": [long_sketch(s) for s in distinct]})
 
-    known = saved(docs.mapInPandas(sets, "doc_id long, n_shingles long, set_id long, sketch array<long>"), "shingle-sets")
+    known = saved(docs.mapInPandas(sets, "doc_id long, n_shingles long, set_id long, sketch array<long>, long array<long>"), "shingle-sets")
     nodes = saved(
         known.where("n_shingles > 0").groupBy("set_id").agg(
-            F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")
+            F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), F.first("long").alias("long")
         ),
         "distinct-sets",
     )
@@ -164,7 +179,7 @@ def link_documents(docs: DataFrame, num: int = 75, den: int = 100, sample: int =
     )
     stars = shared.select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
     stars = stars.join(facts("a"), "a").join(facts("b"), "b").where(_may_link(num, den)).select(*_PAIR)
-    links = _verified(docs, stars, num, den)
+    links = _verified(docs, nodes, stars, num, den)
     tried, width = 1, HEADS
     while True:
         # A link can hide only between members of a key that are not connected yet.
@@ -178,7 +193,7 @@ def link_documents(docs: DataFrame, num: int = 75, den: int = 100, sample: int =
         members = shared.withColumnRenamed("set_id", "b").join(facts("b"), "b")
         heads = shared.where(F.col("rank") < tried + width).select("key", F.col("set_id").alias("a"), F.col("rank").alias("at"), F.col("root").alias("of"))
         pairs = members.join(heads.join(facts("a"), "a"), "key").where(F.expr("rank > at and root != of") & _may_link(num, den))
-        links = links.unionByName(_verified(docs, pairs.select(*_PAIR).distinct(), num, den))
+        links = links.unionByName(_verified(docs, nodes, pairs.select(*_PAIR).distinct(), num, den))
         tried, width = tried + width, HEADS * width
         shared = shared.drop("root")
     by_node = (
@@ -193,9 +208,15 @@ def link_documents(docs: DataFrame, num: int = 75, den: int = 100, sample: int =
     )
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, num: int, den: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of sets, held by ``doc_a`` and ``doc_b``, whose exact similarity reaches ``num / den``."""
-    pairs = saved(pairs, "candidate-pairs")
+def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, num: int, den: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of sets, held by ``doc_a`` and ``doc_b``, whose exact similarity reaches ``num / den``.
+
+    Long sketches first rule out pairs of large sets that the short ones can't
+    tell apart, so that few shingle lists have to meet.
+    """
+    sketch = lambda x: nodes.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("long").alias(f"long_{x}"))
+    pairs = pairs.join(sketch("a"), "a").join(sketch("b"), "b").where(_long_sketches_allow(num, den))
+    pairs = saved(pairs.select(*_PAIR), "candidate-pairs")
     wanted = saved(pairs.select(F.col("doc_a").alias("doc_id")).union(pairs.select("doc_b")).distinct(), "candidate-documents")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
