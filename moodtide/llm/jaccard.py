@@ -21,6 +21,8 @@ SKETCH = 8
 #: Sets of a key that all others are compared with in the second round; later rounds take so many times more.
 HEADS = 64
 _PAIR = ("a", "b", "doc_a", "doc_b")
+#: Texts whose shingles a task holds at once.
+_TEXTS = 500
 #: Bits of a shingle that tell whether it is frequent.
 _BUCKETS = 24
 
@@ -78,6 +80,10 @@ def _frequent(docs: DataFrame, sample: int, least: int = 4) -> np.ndarray:
     return np.packbits(out)
 
 
+def _few_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(a, _TEXTS) for batch in batches for a in range(0, batch.num_rows, _TEXTS))
+
+
 def bit_sketch(s: np.ndarray, words: int = SKETCH) -> np.ndarray:
     """Parity of a set's shingles per bit of so many 64-bit words."""
     odd = np.bincount((s >> np.uint64(20)).astype(np.int64) % (64 * words), minlength=64 * words) & 1
@@ -130,7 +136,7 @@ def link_documents(docs: DataFrame, num: int = 75, den: int = 100, sample: int =
     frequent = spark.sparkContext.broadcast(_frequent(docs, sample))
 
     def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
+        for f in (f.iloc[a : a + _TEXTS] for f in frames for a in range(0, len(f), _TEXTS)):
             distinct = [np.unique(shingles(w)) for w in word_hashes(f.text)]
             yield pd.DataFrame({"doc_id": f.doc_id, "n_shingles": [len(s) for s in distinct], "set_id": [_digest(s) for s in distinct], "sketch": [bit_sketch(s) for s in distinct], "long": [long_sketch(s) for s in distinct]})
 
@@ -145,12 +151,11 @@ def link_documents(docs: DataFrame, num: int = 75, den: int = 100, sample: int =
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = np.unpackbits(frequent.value).view(bool)
-        for batch in batches:
+        for batch in _few_texts(batches):
             found = [(_digest(s), sketch_keys(s, num, den, often)) for w in word_hashes(batch["text"].to_pylist()) if len(s := np.unique(shingles(w)))]
-            for a in range(0, len(found), 500):
-                part = found[a : a + 500]
-                ids = np.repeat(np.array([i for i, _ in part], dtype=np.int64), [len(k) for _, k in part])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([k for _, k in part]).view(np.int64)), pa.array(ids)], ["key", "set_id"])
+            if found:
+                ids = np.repeat(np.array([i for i, _ in found], dtype=np.int64), [len(k) for _, k in found])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([k for _, k in found]).view(np.int64)), pa.array(ids)], ["key", "set_id"])
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows of keys that several sets share, all but each key's first set, with it and their rank behind it."""
@@ -220,11 +225,9 @@ def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, num: int, den
     wanted = saved(pairs.select(F.col("doc_a").alias("doc_id")).union(pairs.select("doc_b")).distinct(), "candidate-documents")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_texts(batches):
             sets = [np.unique(shingles(w)) for w in word_hashes(batch["text"].to_pylist())]
-            for a in range(0, len(sets), 1000):
-                ids = [_digest(s) for s in sets[a : a + 1000]]
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([s.tobytes() for s in sets[a : a + 1000]])], ["set_id", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array([_digest(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets])], ["set_id", "shingles"])
 
     texts = docs.join(small(wanted), "doc_id").select("text")
     sets = saved(texts.mapInArrow(hashed, "set_id long, shingles binary").dropDuplicates(["set_id"]), "shingle-lists")

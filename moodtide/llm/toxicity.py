@@ -47,16 +47,21 @@ class ExampleIndex:
     more often with label 1 than chance would have it. Terms that don't tell
     weigh little, but none is left out. Terms that many examples hold lie in a
     matrix, the others in lists of the examples that hold them.
-    ``found`` are the examples' terms over ``known``, ``held`` says in how many
-    of ``total`` documents each known term occurs.
+    ``found`` are the examples' terms over ``known``; the index takes them over
+    and empties the list. ``held`` says in how many of ``total`` documents each
+    known term occurs.
     """
 
-    def __init__(self, ids: Sequence[int], labels: Sequence[int], found: Sequence[tuple], known: np.ndarray, held: np.ndarray, total: int, k: int = 15):
+    def __init__(self, ids: Sequence[int], labels: Sequence[int], found: list[tuple], known: np.ndarray, held: np.ndarray, total: int, k: int = 15):
         order = np.argsort(ids, kind="stable")
         self.ids, self.labels, self.known, self.k = np.asarray(ids, np.int64)[order], np.asarray(labels, float)[order], known, k
-        found = [found[i] for i in order]
-        self.weight = (np.log((1 + total) / (1 + held)) + 1) * self._telling(found)
-        rows = [self.vector(*x) for x in found]
+        own = [found[i] for i in order]
+        found.clear()
+        self.weight = (np.log((1 + total) / (1 + held)) + 1) * self._telling(own)
+        rows = []
+        for i, terms_of in enumerate(own):
+            own[i] = None
+            rows.append(self.vector(*terms_of))
         at = np.concatenate([np.zeros(0, np.int64), *[r[0] for r in rows]])
         example = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r[0]) for r in rows])
         weight = np.concatenate([np.zeros(0, np.float32), *[r[1] for r in rows]])
@@ -94,7 +99,7 @@ class ExampleIndex:
         at = np.minimum(np.searchsorted(self.known, x), len(self.known) - 1)
         hit = self.known[at] == x
         at, w = at[hit], (1 + np.log(counts[hit])) * self.weight[at[hit]]
-        return at, (w / max(np.sqrt(w @ w), 1e-300)).astype(np.float32)
+        return at.astype(np.int32), (w / max(np.sqrt(w @ w), 1e-300)).astype(np.float32)
 
     def _search(self, rows: Sequence[tuple]) -> Iterator[np.ndarray]:
         """The cosines of texts with all examples."""
@@ -172,7 +177,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out
     """
     spark, fold = docs.sparkSession, fold_of("doc_id", folds)
     examples = labelled_sample(docs, labels, "toxic", fold != held_out, max_rows).toPandas()
-    found = list(terms(examples.text))
+    found = [(x, counts.astype(np.int32)) for x, counts in terms(examples.pop("text"))]
     known = np.unique(np.concatenate([np.zeros(0, np.uint64), *[x for x, _ in found]]))
     index = spark.sparkContext.broadcast(ExampleIndex(examples.doc_id, examples.label, found, known, *held_by(docs, known)))
 
