@@ -150,6 +150,50 @@ def keyword_persona_client() -> KeywordPersonaClient:
     return KeywordPersonaClient()
 
 
+class LeaningPersonaClient:
+    """Deterministic stand-in for a language-model client without failures.
+
+    It counts tokens as :class:`KeywordClassifier` does; personas at odd places
+    of the panel (the first is 1) lean one token to the positive side, the others
+    one to the negative.
+    """
+
+    def __call__(self, persona_index: int, system_prompt: str, text: str) -> str:
+        a, b = keyword_counts(text)
+        balance = a - b + (1 if persona_index % 2 == 0 else -1)
+        label = "positive" if balance > 0 else ("negative" if balance < 0 else "neutral")
+        return json.dumps({"sentiment": label, "reasoning": f"token balance {a}-{b}"})
+
+
+def leaning_persona_client() -> LeaningPersonaClient:
+    """Factory of the stand-in client without failures (called once per worker)."""
+    return LeaningPersonaClient()
+
+
+def single_persona_udf(panel: list[tuple[str, str]], factory: Callable[[], object], concurrency: int = 5, instructions: str = REPLY_FORMAT):
+    """Iterator pandas UDF: (place in the panel, text) -> struct(status, reply) of that one persona.
+
+    Up to ``concurrency`` calls of a task are in flight; the client gets what
+    :func:`persona_udf` gives it.
+    """
+
+    @pandas_udf("status string, reply string")
+    def ask(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        client = _cached(factory)
+
+        def call(place: int, text: str) -> tuple[str, str | None]:
+            try:
+                return "succeeded", client(place, f"{panel[place][1]}\n\n{instructions}", text)
+            except Exception:
+                return "errored", None
+
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            for places, texts in batches:
+                yield pd.DataFrame(list(pool.map(call, places.tolist(), texts.fillna("").tolist())), columns=["status", "reply"])
+
+    return ask.asNondeterministic()
+
+
 def persona_udf(panel: list[tuple[str, str]], factory: Callable[[], object], concurrency: int = 5, instructions: str = REPLY_FORMAT):
     """Iterator pandas UDF: text -> one struct(status, reply) per persona.
 

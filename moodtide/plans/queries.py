@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodtide.functions import columns as C
-from moodtide.operators import backtest, forecast, history, hourly, personas, post_stats, scoring, search, signals, trading, words, worklist
+from moodtide.operators import backtest, forecast, history, hourly, personas, post_stats, purge, scoring, search, signals, trading, words, worklist
 from moodtide.plans import runs
 from moodtide.plans.pipeline import MEMBER_COLUMNS, Landed, combined_table
-from moodtide.plans.self_scoring import PostScorer, score_table
+from moodtide.plans.self_scoring import PanelScorer, PostScorer, reply_table, score_table
 from moodtide.sources import classifier, klines, posts, replies
 from moodtide.sources.catalog import asset_catalog as _asset_catalog
 from moodtide.sources.paths import new_run_dir
@@ -274,10 +274,7 @@ def persona_reply_latency(spark: SparkSession, root: str) -> DataFrame:
 def score_personas(spark: SparkSession, root: str) -> DataFrame:
     """Every post judged by the ten-persona panel (stand-in client, five calls in flight per task)."""
     l = _landed(spark, root)
-    panel_rows = l.table("personas").orderBy("position").select("persona_key", "system_prompt").limit(1001).collect()
-    if len(panel_rows) > 1000:
-        raise ValueError("persona panel too large")
-    panel = [(r["persona_key"], r["system_prompt"]) for r in panel_rows]
+    panel = replies.persona_panel(l.table("personas"))
     p = l.latest_posts(["post_id", "title", "body"]).select("post_id", "title", "body")
     return scoring.score_personas(p, panel, concurrency=5).drop("title", "body")
 
@@ -494,6 +491,25 @@ def self_scoring_run(spark: SparkSession, root: str) -> DataFrame:
     return res.combined.select("asset", "hour", "close", "average_sentiment", "mentions", "newly_scored", "average_confidence")
 
 
+def persona_scoring_run(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly persona means with scoring inside: missing and failed judgements are asked for first."""
+    l, out = _landed(spark, root), new_run_dir(spark, "persona-scoring-run")
+    scorer = PanelScorer(reply_table(spark, f"{out}/replies"), replies.persona_panel(l.table("personas")))
+    scored = runs.materialize(l.scored_posts().select("asset", "post_id", "hour", "title", "body"), f"{out}/posts")
+    judged = scored.select("asset", "post_id", "hour").join(scorer.judge(scored, l.persona_wide(), out), "post_id")
+    calls = judged.groupBy("asset", "hour").agg(F.sum("new_calls").alias("new_calls"))
+    return hourly.hourly_personas(judged, l.persona_keys()).join(calls, ["asset", "hour"])
+
+
+def deleted_post_purge(spark: SparkSession, root: str) -> DataFrame:
+    """The landed tables without posts that were deleted on the forum, written to a run folder; returns what was removed."""
+    l, out = _landed(spark, root), new_run_dir(spark, "purge")
+    deleted = runs.materialize(purge.deleted_posts(l.table("raw_posts")), f"{out}/deleted_posts")
+    for name, key in (("raw_posts", "id"), ("classifier_outputs", "post_id"), ("persona_replies", "post_id")):
+        purge.purge(l.table(name), deleted, key).write.parquet(f"{out}/landed/{name}.parquet")
+    return purge.purge_report(deleted, l.table("classifier_outputs"), l.table("persona_replies"))
+
+
 def persona_backtest_run(spark: SparkSession, root: str) -> DataFrame:
     """The persona run: every source ranked by how well it predicts the next hour."""
     res = runs.persona_run(_landed(spark, root), new_run_dir(spark, "persona-run"))

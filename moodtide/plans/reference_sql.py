@@ -809,7 +809,34 @@ j AS (
   FROM a FULL JOIN b USING (asset, hour))
 SELECT * FROM j WHERE status IS NOT NULL"""
 
+# Pairs without a valid reply get the stand-in's answer: the keyword balance plus 1 at odd places of the panel, less 1 at even ones.
+PERSONA_SCORING_RUN_SQL = _with(POSTS, CATALOG, MATCHES, SCORES, SCORED, REPLIES) + """,
+c AS (
+  SELECT asset, post_id, hour, len(list_filter(toks, lambda x: x IN ('and', 'with', 'for'))) - len(list_filter(toks, lambda x: x IN ('of', 'on', 'by'))) AS d
+  FROM (SELECT *, regexp_split_to_array(lower(left(text, 2000)), '[^a-z]+') AS toks FROM scored)),
+p AS (
+  SELECT c.asset, c.hour, """ + ", ".join(
+    f"coalesce(w.{k}_score, sign(c.d + {1 - 2 * (i % 2)})) AS {k}, CAST(w.{k}_score IS NULL AS INTEGER) AS {k}_new" for i, k in enumerate(PERSONA_KEYS)) + """
+  FROM c LEFT JOIN wide w USING (post_id))
+SELECT asset, hour, """ + ", ".join(f"avg({k}) AS {k}_avg_score" for k in PERSONA_KEYS) + """,
+       avg(greatest(""" + ", ".join(PERSONA_KEYS) + ") - least(" + ", ".join(PERSONA_KEYS) + """)) AS persona_divergence_avg, count(*) AS mentions,
+       CAST(sum(""" + " + ".join(f"{k}_new" for k in PERSONA_KEYS) + """) AS BIGINT) AS new_calls
+FROM p GROUP BY asset, hour"""
+
+DELETED_POST_PURGE_SQL = """
+WITH l AS (
+  SELECT id AS post_id, selftext, fetched_at, coalesce(selftext IN ('[deleted]', '[removed]'), false) AS gone FROM raw_posts),
+s AS (
+  SELECT post_id, arg_max(selftext, fetched_at) AS marker, arg_max(gone, fetched_at) AS gone, max(fetched_at) FILTER (NOT gone) AS text_at, count(*) AS n
+  FROM l GROUP BY post_id)
+SELECT post_id, marker, (SELECT min(fetched_at) FROM l WHERE l.post_id = s.post_id AND (text_at IS NULL OR fetched_at > text_at)) AS deleted_since,
+       n AS post_rows, (SELECT count(*) FROM classifier_outputs c WHERE c.post_id = s.post_id) AS score_rows,
+       (SELECT count(*) FROM persona_replies r WHERE r.post_id = s.post_id) AS reply_rows
+FROM s WHERE gone"""
+
 REFERENCE_SQL = {
+    "persona_scoring_run": PERSONA_SCORING_RUN_SQL,
+    "deleted_post_purge": DELETED_POST_PURGE_SQL,
     "self_scoring_run": SELF_SCORING_RUN_SQL,
     "stored_history_backtest": STORED_HISTORY_BACKTEST_SQL,
     "as_known_backtest": AS_KNOWN_BACKTEST_SQL,

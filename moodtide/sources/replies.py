@@ -12,16 +12,20 @@ from moodtide.sources.catalog import MAX_BROADCAST_ROWS
 PERSONA_LABELS = ["positive", "negative", "neutral"]
 
 
-def persona_keys(personas: DataFrame, max_personas: int = 1000) -> list[str]:
-    """Persona keys in panel order.
+def persona_panel(personas: DataFrame, max_personas: int = 1000) -> list[tuple[str, str]]:
+    """(persona_key, system_prompt) in panel order.
 
-    Persona columns are generated from this list at plan time; the panel is a
-    dimension table, so its size is checked before it reaches the driver.
+    The panel is a dimension table; its size is checked before it reaches the driver.
     """
-    rows = personas.select("persona_key", "position").orderBy("position", "persona_key").limit(max_personas + 1).collect()
+    rows = personas.orderBy("position", "persona_key").select("persona_key", "system_prompt").limit(max_personas + 1).collect()
     if len(rows) > max_personas:
         raise ValueError(f"persona panel holds more than {max_personas} personas")
-    return [r["persona_key"] for r in rows]
+    return [(r["persona_key"], r["system_prompt"]) for r in rows]
+
+
+def persona_keys(personas: DataFrame, max_personas: int = 1000) -> list[str]:
+    """Persona keys in panel order; persona columns are generated from this list at plan time."""
+    return [key for key, _ in persona_panel(personas, max_personas)]
 
 
 def parse_reply(status: F.Column, reply: F.Column) -> F.Column:

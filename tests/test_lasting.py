@@ -167,3 +167,36 @@ def test_history_from_files_of_any_layout(spark, scratch_dir):
 def test_nothing_landed_gives_an_empty_history(spark, scratch_dir):
     for job in (q.history_backtest, q.compact_history, q.stored_history_backtest):
         assert job(spark, f"{scratch_dir}/none").count() == 0
+
+
+def test_a_run_asks_only_missing_personas(spark, scratch_dir):
+    from moodtide.plans.self_scoring import PanelScorer, reply_table
+    from moodtide.sources.replies import persona_reply_ingest
+    from moodtide.sources.tables import PERSONA_REPLIES
+
+    notes = f"{scratch_dir}/notes"
+    os.mkdir(notes)
+
+    def client():
+        def ask(place, prompt, text):
+            with open(os.path.join(notes, os.urandom(8).hex()), "w") as f:
+                f.write(f"{place} {prompt.split()[0]} {text}")
+            if "broken" in text:
+                raise TimeoutError("made up for the test")
+            return '{"sentiment": "negative", "reasoning": "made up"}' if place else '{"sentiment": "bullish"}'
+
+        return ask
+
+    client.cache_key = None
+    # Made-up posts; the first one counts for two assets. Persona k0 answers in an unknown way, k1 in a valid one.
+    posts_of_run = spark.createDataFrame([("p", "one", ""), ("p", "one", ""), ("q", "broken", None)], "post_id string, title string, body string")
+    good = '{"sentiment": "positive", "reasoning": "made up"}'
+    landed = spark.createDataFrame([("p", "k0", "succeeded", good, T0), ("q", "k1", "errored", None, T0)], PERSONA_REPLIES)
+    scorer = PanelScorer(reply_table(spark, f"{scratch_dir}/replies"), [("k0", "calm"), ("k1", "bold")], client)
+    for run, calls in (("first", {"p": 1, "q": 2}), ("second", {"p": 0, "q": 2})):
+        got = {r.post_id: r for r in scorer.judge(posts_of_run, persona_reply_ingest(landed, ["k0", "k1"]), f"{scratch_dir}/{run}").collect()}
+        assert {p: r.new_calls for p, r in got.items()} == calls
+        assert (got["p"].k0_score, got["p"].k1_score, got["p"].persona_divergence) == (1, -1, 2)
+        assert (got["q"].k0_score, got["q"].k1_score, got["q"].persona_divergence) == (None, None, None)
+    told = sorted(open(os.path.join(notes, n)).read() for n in os.listdir(notes))
+    assert told == ["0 calm broken ", "0 calm broken ", "1 bold broken ", "1 bold broken ", "1 bold one "]

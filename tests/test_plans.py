@@ -156,6 +156,9 @@ WRITING_JOBS = {
     "panel_model_backtest",
     "burst_words",
     "persona_reply_latency",
+    "persona_scoring_run",
+    "deleted_post_purge",
+    "landing_latency",
 }
 SCORING_JOBS = {"score_sentiment", "score_personas"}
 

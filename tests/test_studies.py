@@ -138,3 +138,27 @@ def test_reconciliation_of_two_histories(spark):
     frames = [spark.createDataFrame([("a", at(h), *v) for h, *v in side], columns) for side in (stored, rebuilt)]
     got = {int((r.hour.timestamp() - T0.timestamp()) / 3600): (r.status, r.stored_close, r.rebuilt_close) for r in history.reconcile_history(*frames).collect()}
     assert got == {2: ("changed", 100.0, 100.02), 3: ("changed", None, 5.0), 5: ("changed", 1.0, 1.0), 6: ("missing", None, 1.0), 7: ("extra", 1.0, None)}
+
+
+def test_deleted_posts_leave_every_table(spark):
+    from moodtide.operators import purge
+
+    texts = {
+        "gone": ["full text", "[removed]", "text again", "[deleted]", "[removed]"],
+        "always gone": ["[deleted]"],
+        "back": ["[removed]", "text"],
+        "no marker": ["it says [deleted]", " [deleted]"],
+        "null": [None],
+    }
+    rows = [(p, "f", "t", b, 0, 0.0, "/r", "u", at(i)) for p, bodies in texts.items() for i, b in enumerate(bodies) for _ in range(2)]
+    raw = spark.createDataFrame(rows, RAW_POSTS)
+    outputs = spark.createDataFrame([(p, "m", None, None, None, at(0)) for p in ("gone", "gone", "back")] + [(None, "m", None, None, None, at(0))], CLASSIFIER_OUTPUTS)
+    answers = spark.createDataFrame([("always gone", "k", "errored", None, at(0))], PERSONA_REPLIES)
+    deleted = purge.deleted_posts(raw)
+    got = {r.post_id: tuple(r)[1:] for r in purge.purge_report(deleted, outputs, answers).withColumn("deleted_since", F.unix_seconds("deleted_since")).collect()}
+    since = lambda hours: int(at(hours).timestamp())
+    assert got == {"gone": ("[removed]", since(3), 10, 2, 0), "always gone": ("[deleted]", since(0), 2, 0, 1)}
+    left = purge.purge(raw, deleted, "id")
+    assert {r.id for r in left.collect()} == {"back", "no marker", "null"} and left.count() == 10
+    assert purge.deleted_posts(left).count() == 0
+    assert sorted(str(r.post_id) for r in purge.purge(outputs, deleted, "post_id").collect()) == ["None", "back"]
