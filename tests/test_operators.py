@@ -110,19 +110,17 @@ def test_union_dedup_first_search_wins(spark):
     assert [(r.post_id, r.assets, r.asset_count) for r in cross] == [("p1", ["bitcoin", "solana"], 2)]
 
 
-def test_hourly_sentiment_and_zero_fill(spark):
-    scored = spark.createDataFrame(
-        [("x", "a", T0 + timedelta(minutes=5), 1, 0.8), ("x", "b", T0 + timedelta(minutes=45), -1, 0.6),
-         ("x", "c", T0 + timedelta(minutes=70), 0, 0.5), ("x", "d", T0 + timedelta(minutes=75), None, None)],
-        "asset string, post_id string, created_at timestamp, sentiment_score int, confidence double",
-    ).withColumn("hour", F.date_trunc("hour", "created_at"))
-    h = {r.hour.replace(tzinfo=timezone.utc): r for r in hourly.hourly_sentiment(scored).collect()}
-    r12 = h[T0]
-    assert (r12.mentions, r12.average_sentiment) == (2, 0.0) and math.isclose(r12.average_confidence, 0.7)
-    assert h[T0 + timedelta(hours=1)].mentions == 2 and h[T0 + timedelta(hours=1)].average_sentiment == 0.0
-    candles = spark.createDataFrame([("x", T0, 100.0), ("x", T0 + timedelta(hours=1), 101.0), ("x", T0 + timedelta(hours=2), 102.0)], "asset string, hour timestamp, close double")
-    merged = hourly.merge_market_sentiment(candles, hourly.hourly_sentiment(scored)).orderBy("hour").collect()
-    assert len(merged) == 3 and merged[2].mentions == 0 and merged[2].average_sentiment == 0.0
+def test_hours_average_scored_posts_and_count_all(spark):
+    # Hour 3 of asset m: scores 1, 1, -1 and a failed one; confidences 0.9 and 0.5 only. Hour 7: one failed post. Asset n: one post.
+    told = [("m", 3, 1, 0.9), ("m", 3, 1, None), ("m", 3, -1, 0.5), ("m", 3, None, None), ("m", 7, None, None), ("n", 7, -1, 0.25)]
+    rows = [(a, f"post {i}", T0 + timedelta(hours=h), s, c) for i, (a, h, s, c) in enumerate(told)]
+    scored = spark.createDataFrame(rows, "asset string, post_id string, hour timestamp, sentiment_score int, confidence double")
+    by_hour = hourly.hourly_sentiment(scored)
+    series = [(a, T0 + timedelta(hours=h), 1.0) for a in "mn" for h in (3, 5, 7)]
+    candles = spark.createDataFrame(series, "asset string, hour timestamp, close double")
+    merged = hourly.merge_market_sentiment(candles, by_hour).orderBy("asset", "hour").collect()
+    got = [(r.average_sentiment, r.mentions, r.average_confidence) for r in merged]
+    assert got == [(pytest.approx(1 / 3), 4, pytest.approx(0.7)), (0, 0, 0), (0, 1, 0), (0, 0, 0), (0, 0, 0), (-1, 1, 0.25)]
 
 
 def _series(spark, closes, sentiments=None, mentions=None):
@@ -179,39 +177,39 @@ def test_price_divergence_flags(spark):
         assert all(r.sentiment_price_divergence is False for r in rows[:7])
 
 
-def test_volume_burst_zscore_bound(spark):
-    df = _series(spark, [1.0] * 25, mentions=[2] * 24 + [50])
-    rows = signals.volume_bursts(df).orderBy("hour").collect()
-    assert all(r.mentions_zscore is None and r.volume_burst is False for r in rows[:24])
-    assert math.isclose(rows[24].mentions_zscore, 4.694855, rel_tol=1e-6) and rows[24].volume_burst
-    assert rows[24].mentions_zscore <= 23 / math.sqrt(24) + 1e-12
+def test_burst_is_measured_against_its_own_window(spark):
+    # Window of four. 1, 3, 1, 7: mean 3, squared deviations 24, so 7 stands 4 / sqrt(8) above. 3, 1, 7, 3: 3 lies below the mean.
+    rows = signals.volume_bursts(_series(spark, [1.0] * 5, mentions=[1, 3, 1, 7, 3]), window=4, z_threshold=1.4).orderBy("hour").collect()
+    assert [r.volume_burst for r in rows] == [False, False, False, True, False]
+    assert [r.mentions_zscore for r in rows[:3]] == [None] * 3 and rows[3].mentions_zscore == pytest.approx(math.sqrt(2))
+    assert rows[4].mentions_zscore < 0
 
 
-def test_coordinated_timing_bins(spark):
-    members = spark.createDataFrame(
-        [("x", p, T0 + timedelta(minutes=m)) for p, m in (("a", 0), ("b", 2), ("c", 4), ("d", 360), ("e", 488), ("f", 489), ("g", 490))],
-        "asset string, post_id string, created_at timestamp",
-    )
-    rows = signals.coordinated_timing(members).collect()
-    assert [(r.post_count, r.post_ids) for r in rows] == [(3, ["a", "b", "c"])]
-    assert signals.coordinated_timing(members.limit(0)).count() == 0
-
-
-def test_compact_history_newest_snapshot_wins(spark):
-    k1 = "sentiment/bitcoin/dt=2024-01-01/bitcoin_20240101T120000Z.csv"
-    k2 = "sentiment/bitcoin/dt=2024-01-01/bitcoin_20240101T130000Z.csv"
-    rows = [(k1, "2024-01-01 10:00:00+00:00", 100.0, 0.0, 1.0), (k1, "2024-01-01 11:00:00+00:00", 101.0, 0.0, 1.0),
-            (k1, "2024-01-01 07:00:00-05:00", 102.0, 0.1, 1.0), (k2, "2024-01-01 11:00:00+00:00", 101.0, 0.0, 1.0),
-            (k2, "2024-01-01 12:00:00+00:00", 102.0, 0.5, 2.0), (k2, "2024-01-01 13:00:00+00:00", float("nan"), 0.2, 1.0)]
-    df = spark.createDataFrame(rows, "snapshot_key string, hour string, close double, average_sentiment double, mentions double")
+def test_timing_bins_count_each_post_once_per_asset(spark):
+    # Bins of a quarter of an hour. p2 comes twice; p3 counts for both assets; p5 opens the next bin.
+    told = [("m", "p2", 31), ("m", "p1", 44), ("m", "p2", 31), ("m", "p3", 30), ("n", "p3", 30), ("n", "p4", 46), ("m", "p5", 45)]
+    members = spark.createDataFrame([(a, p, T0 + timedelta(minutes=m)) for a, p, m in told], "asset string, post_id string, created_at timestamp")
+    (found,) = signals.coordinated_timing(members, window_minutes=15, min_posts=3).collect()
+    assert (found.asset, found.post_count, found.post_ids) == ("m", 3, ["p1", "p2", "p3"])
+    assert found.bin_start.astimezone(timezone.utc) == T0 + timedelta(minutes=30)
+
+
+def test_history_takes_whole_hours_from_the_latest_write(spark):
+    # Made-up snapshots of one asset: w1 and w2 written at noon on different days, w2b at the time of w2 under a larger key.
+    key = "sentiment/quillon/dt=2024-05-0{}/{}_2024050{}T120000Z.csv".format
+    w1, w2, w2b = key(1, "quillon", 1), key(2, "quillon", 2), key(2, "quillon_b", 2)
+    four, five = "2024-05-01 04:00:00-04:00", "2024-05-01 09:00:00+00:00"  # 8 and 9 o'clock UTC
+    rows = [(w2, four, 3.5, None, 2.0, None), (w1, four, 3.0, 0.25, 1.0, 9.0)]
+    rows += [(w2, five, float("nan"), 1.0, 1.0, None), (w2b, five, 4.0, -1.0, 5.0, None), (w1, "no time", 1.0, 1.0, 1.0, 1.0)]
+    df = spark.createDataFrame(rows, "snapshot_key string, hour string, close double, average_sentiment double, mentions double, volume double")
     parsed = history.parse_snapshot_rows(df)
-    h = {r.hour.replace(tzinfo=timezone.utc).hour: r for r in history.compact_history(parsed).collect()}
-    assert len(h) == 4 and (h[12].average_sentiment, h[12].mentions, h[12].snapshot_key) == (0.5, 2, k2)
-    assert h[13].close is None and h[12].open is None
-    again = history.compact_history(history.compact_history(parsed).withColumn("written_at", F.lit(None).cast("timestamp")))
-    assert again.count() == 4
-    rev = history.snapshot_revisions(parsed).collect()
-    assert [(r.first_sentiment, r.last_sentiment, r.first_mentions, r.last_mentions) for r in rev] == [(0.1, 0.5, 1, 2)]
+    told = lambda df: [(r.snapshot_key, r.close, r.average_sentiment, r.mentions, r.volume) for r in df.orderBy("hour").collect()]
+    compact = history.compact_history(parsed)
+    # The sentiment and volume that the newer snapshot lacks aren't filled from the older one.
+    assert told(compact) == [(w2, 3.5, None, 2, None), (w2b, 4.0, -1.0, 5, None)]
+    assert told(history.compact_history(compact.withColumn("written_at", F.lit(None).cast("timestamp")))) == told(compact)
+    revised = history.snapshot_revisions(parsed.where("hour is not null")).orderBy("hour").collect()
+    assert [(r.first_key, r.last_key, r.first_close, r.last_close) for r in revised] == [(w1, w2, 3.0, 3.5), (w2, w2b, None, 4.0)]
 
 
 def test_persona_reply_validation_and_divergence(spark):
