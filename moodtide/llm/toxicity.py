@@ -75,10 +75,24 @@ class ExampleIndex:
         at, example, weight = at[~dense], example[~dense], weight[~dense]
         by_term = np.argsort(at, kind="stable")
         self.holders, self.weights = example[by_term], weight[by_term]
-        self.first = np.searchsorted(at[by_term], np.arange(len(known) + 1))
+        self.first = np.searchsorted(at[by_term], np.arange(len(known) + 1)).astype(np.int32 if len(at) < 1 << 31 else np.int64)
         votes = np.array([v for v, _ in self._votes(rows, range(len(rows)))])
         self.calibrated = _isotonic(votes, self.labels)
 
+    def __getstate__(self) -> dict:
+        """What is sent to executors: of the matrix only the cells that aren't 0."""
+        state = dict(self.__dict__)
+        matrix = state.pop("matrix")
+        row, column = (x.astype(np.int32) for x in np.nonzero(matrix))
+        sizes = np.bincount(row, minlength=len(matrix))
+        return state | {"cells": (matrix.shape, sizes, column.astype(np.uint16 if matrix.shape[1] <= 1 << 16 else np.int32), matrix[row, column])}
+
+    def __setstate__(self, state: dict) -> None:
+        shape, sizes, column, values = state.pop("cells")
+        self.__dict__.update(state)
+        self.matrix = np.zeros(shape, np.float32)
+        self.matrix[np.repeat(np.arange(len(sizes)), sizes), column] = values
+
     def _telling(self, found: Sequence[tuple]) -> np.ndarray:
         rate = self.labels.mean() if len(self.labels) else 0.0
         n, ones = np.zeros(len(self.known)), np.zeros(len(self.known))
