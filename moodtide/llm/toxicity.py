@@ -1,10 +1,9 @@
-"""Toxicity by the nearest labelled examples, found exactly in an index of all their words."""
+"""Toxicity by the nearest labelled examples, found exactly in a block-max inverted index."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -12,12 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.llm.shingles import mix
-from moodtide.llm.tables import fold_of, labelled_sample
+from moodtide.llm.tables import fold_of, labelled_sample, saved
 
 #: Words count by their beginnings of these lengths, so that inflected forms are alike; shorter words count whole.
 BEGINNINGS = range(4, 9)
-#: Texts searched at once.
-BATCH = 128
+#: Examples in one block of the index.
+BLOCK = 64
+#: Letters hashed at once; a longer text is hashed by itself.
+_CHUNK = 1 << 20
 
 
 @lru_cache(maxsize=1)
@@ -25,126 +26,134 @@ def _letters() -> np.ndarray:
     return np.array([chr(i).isalpha() for i in range(0x110000)])
 
 
-def terms(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per text, the hashes of its terms in rising order and how often each occurs."""
+def _chunks(texts: Iterable[str | None]) -> Iterator[tuple[int, list[str]]]:
+    first, part, size = 0, [], 0
     for text in texts:
-        padded = f" {(text or '').lower()}{' ' * BEGINNINGS[-1]}"
-        codes = np.frombuffer(padded.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        part.append((text or "").lower())
+        size += len(part[-1])
+        if size >= _CHUNK:
+            yield first, part
+            first, part, size = first + len(part), [], 0
+    if part:
+        yield first, part
+
+
+def terms(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of texts and hashes of their terms, one pair per occurrence, many texts at a time."""
+    for first, part in _chunks(texts):
+        joined = f" {' '.join(part)}{' ' * BEGINNINGS[-1]}"
+        codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
         edges = np.flatnonzero(np.diff(_letters()[codes])) + 1
         starts, sizes = edges[::2], edges[1::2] - edges[::2]
-        total, found = np.zeros(len(starts), np.uint64), []
+        text = first + np.searchsorted(np.cumsum([1] + [len(t) + 1 for t in part]), starts, "right") - 1
+        total, owners, found = np.zeros(len(starts), np.uint64), [], []
         for i in range(BEGINNINGS[-1]):
             total = total * np.uint64(0x9E3779B97F4A7C15) + np.where(i < sizes, codes[np.minimum(starts + i, len(codes) - 1)], 0).astype(np.uint64)
             if i + 1 in BEGINNINGS:
-                found.append(mix(total if i + 1 == BEGINNINGS[0] else total[sizes > i]))
-        yield np.unique(np.concatenate(found), return_counts=True)
+                reached = sizes > (i if i + 1 > BEGINNINGS[0] else 0)
+                owners.append(text[reached])
+                found.append(mix(total[reached]))
+        yield np.concatenate(owners), np.concatenate(found)
+
+
+class Vocabulary:
+    """The indexed terms, in rising order of their hashes."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = np.unique(hashes.astype(np.uint64))
+        self.maybe = np.zeros(1 << 20, dtype=bool)
+        self.maybe[self.hashes >> np.uint64(44)] = True
+
+    def counts(self, texts: Sequence[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per text, the places of its indexed terms and how often each occurs."""
+        none = np.zeros(0, np.int32)
+        out = [(none, none)] * len(texts)
+        for text, found in terms(texts):
+            hit = self.maybe[found >> np.uint64(44)]
+            text, found = text[hit], found[hit]
+            at = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
+            hit = self.hashes[at] == found
+            keys, n = np.unique(text[hit] * (1 << 32) + at[hit], return_counts=True)
+            owners, first = np.unique(keys >> 32, return_index=True)
+            for owner, places, often in zip(owners.tolist(), np.split(keys & 0xFFFFFFFF, first[1:]), np.split(n, first[1:])):
+                out[owner] = places.astype(np.int32), often.astype(np.int32)
+        return out
 
 
 class ExampleIndex:
-    """Labelled examples by all their terms, for exact searches by cosine.
-
-    A term weighs its TF-IDF times how far, in standard deviations, it occurs
-    more often with label 1 than chance would have it. Terms that don't tell
-    weigh little, but none is left out. Terms that many examples hold lie in a
-    matrix, the others in lists of the examples that hold them.
-    ``found`` are the examples' terms over ``known``; the index takes them over
-    and empties the list. ``held`` says in how many of ``total`` documents each
-    known term occurs.
+    """Labelled examples as unit TF-IDF vectors in inverted lists, for exact searches by cosine.
+
+    Lists are cut into blocks of examples, and each term keeps its greatest
+    weight in every block. These weights bound the cosine that any example of a
+    block can have with a text, so a search opens blocks by falling bound and
+    stops once no other block can hold one of the ``k`` nearest.
     """
 
-    def __init__(self, ids: Sequence[int], labels: Sequence[int], found: list[tuple], known: np.ndarray, held: np.ndarray, total: int, k: int = 15):
-        order = np.argsort(ids, kind="stable")
-        self.ids, self.labels, self.known, self.k = np.asarray(ids, np.int64)[order], np.asarray(labels, float)[order], known, k
-        own = [found[i] for i in order]
-        found.clear()
-        self.weight = (np.log((1 + total) / (1 + held)) + 1) * self._telling(own)
-        rows = []
-        for i, terms_of in enumerate(own):
-            own[i] = None
-            rows.append(self.vector(*terms_of))
-        at = np.concatenate([np.zeros(0, np.int64), *[r[0] for r in rows]])
-        example = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r[0]) for r in rows])
-        weight = np.concatenate([np.zeros(0, np.float32), *[r[1] for r in rows]])
-        often = np.bincount(at, minlength=len(known))
-        common = np.flatnonzero(often > max(len(rows) / 12, 8))
-        self.column = np.full(len(known), -1, np.int32)
-        self.column[common] = np.arange(len(common))
-        self.matrix = np.zeros((len(common), len(rows)), np.float32)
-        dense = self.column[at] >= 0
-        self.matrix[self.column[at[dense]], example[dense]] = weight[dense]
-        at, example, weight = at[~dense], example[~dense], weight[~dense]
-        by_term = np.argsort(at, kind="stable")
-        self.holders, self.weights = example[by_term], weight[by_term]
-        self.first = np.searchsorted(at[by_term], np.arange(len(known) + 1)).astype(np.int32 if len(at) < 1 << 31 else np.int64)
-        votes = np.array([v for v, _ in self._votes(rows, range(len(rows)))])
+    def __init__(self, ids: Sequence[int], labels: Sequence[int], found: Sequence[tuple], weight: np.ndarray, k: int = 31):
+        # Neighbouring ids say nothing; examples with the same strongest term share blocks, which keeps bounds tight.
+        rows = [self._unit(weight, *x) for x in found]
+        lead = [int(at[np.argmax(w)]) if len(at) else -1 for at, w in rows]
+        order = np.lexsort((ids, lead))
+        self.ids, self.labels, self.weight, self.k = np.asarray(ids, np.int64)[order], np.asarray(labels, float)[order], weight, k
+        rows = [rows[i] for i in order]
+        example = np.repeat(np.arange(len(rows)), [len(at) for at, _ in rows])
+        term = np.concatenate([np.zeros(0, np.int64), *[at for at, _ in rows]])
+        value = np.concatenate([np.zeros(0), *[w for _, w in rows]])
+        self.blocks = -(-len(rows) // BLOCK)
+        by_list = np.lexsort((example, term))
+        self.example, self.value = example[by_list], value[by_list]
+        cell = term[by_list] * max(self.blocks, 1) + self.example // BLOCK
+        self.first = np.searchsorted(cell, np.arange(len(weight) * max(self.blocks, 1) + 1))
+        self.greatest = np.zeros(len(weight) * max(self.blocks, 1))
+        np.maximum.at(self.greatest, cell, self.value)
+        self.greatest = self.greatest.reshape(len(weight), max(self.blocks, 1))
+        votes = np.array([self._vote(*self.nearest(at, w, own=i)) for i, (at, w) in enumerate(rows)])
         self.calibrated = _isotonic(votes, self.labels)
 
-    def __getstate__(self) -> dict:
-        """What is sent to executors: of the matrix only the cells that aren't 0."""
-        state = dict(self.__dict__)
-        matrix = state.pop("matrix")
-        row, column = (x.astype(np.int32) for x in np.nonzero(matrix))
-        sizes = np.bincount(row, minlength=len(matrix))
-        return state | {"cells": (matrix.shape, sizes, column.astype(np.uint16 if matrix.shape[1] <= 1 << 16 else np.int32), matrix[row, column])}
-
-    def __setstate__(self, state: dict) -> None:
-        shape, sizes, column, values = state.pop("cells")
-        self.__dict__.update(state)
-        self.matrix = np.zeros(shape, np.float32)
-        self.matrix[np.repeat(np.arange(len(sizes)), sizes), column] = values
-
-    def _telling(self, found: Sequence[tuple]) -> np.ndarray:
-        rate = self.labels.mean() if len(self.labels) else 0.0
-        n, ones = np.zeros(len(self.known)), np.zeros(len(self.known))
-        texts: set[bytes] = set()
-        for (x, counts), label in zip(found, self.labels, strict=True):
-            key = x.tobytes() + counts.tobytes()
-            if key not in texts:
-                texts.add(key)
-                at = np.searchsorted(self.known, x)
-                n[at] += 1
-                ones[at] += label
-        return np.maximum((ones - n * rate) / np.sqrt(n * rate * (1 - rate) + 1), 0) + 0.01
-
-    def vector(self, x: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places and unit weights of a text's known terms."""
-        if not len(self.known):
-            return np.zeros(0, np.int64), np.zeros(0, np.float32)
-        at = np.minimum(np.searchsorted(self.known, x), len(self.known) - 1)
-        hit = self.known[at] == x
-        at, w = at[hit], (1 + np.log(counts[hit])) * self.weight[at[hit]]
-        return at.astype(np.int32), (w / max(np.sqrt(w @ w), 1e-300)).astype(np.float32)
-
-    def _search(self, rows: Sequence[tuple]) -> Iterator[np.ndarray]:
-        """The cosines of texts with all examples."""
-        for low in range(0, len(rows), BATCH):
-            part = rows[low : low + BATCH]
-            queries = np.zeros((len(part), len(self.matrix)), np.float32)
-            for q, (at, w) in zip(queries, part, strict=True):
-                column = self.column[at]
-                q[column[column >= 0]] = w[column >= 0]
-            for scores, (at, w) in zip(queries @ self.matrix, part, strict=True):
-                rare = self.column[at] < 0
-                start, n = self.first[at[rare]], self.first[at[rare] + 1] - self.first[at[rare]]
-                place = np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)
-                yield scores + np.bincount(self.holders[place], np.repeat(w[rare], n) * self.weights[place], len(self.ids))
-
-    def _votes(self, rows: Sequence[tuple], own: Sequence[int] | None = None) -> Iterator[tuple[float, np.ndarray]]:
-        for i, scores in enumerate(self._search(rows)):
-            if own is not None:
-                scores[own[i]] = 0
-            scores = np.round(scores, 5)
-            least = np.partition(scores, -self.k)[-self.k] if len(scores) > self.k else 0
-            at = np.flatnonzero((scores >= least) & (scores > 0))
-            at = at[np.argsort(-scores[at], kind="stable")][: self.k]
-            weight = 1 / (1.02 - np.minimum(scores[at], 1))
-            yield (float(weight @ self.labels[at] / weight.sum()) if len(at) else -1.0), at
-
-    def scores(self, texts: Iterable[str | None]) -> Iterator[tuple[float, list[int]]]:
-        """Per text, the chance of label 1 and the ids of the three nearest examples."""
-        for part in batched(texts, BATCH):
-            for vote, at in self._votes([self.vector(*x) for x in terms(part)]):
-                yield float(np.interp(vote, *self.calibrated)), self.ids[at[:3]].tolist()
+    @staticmethod
+    def _unit(weight: np.ndarray, at: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.asarray(at, np.int64)
+        w = (1 + np.log(np.asarray(counts, float))) * weight[at]
+        return at, w / max(np.sqrt(w @ w), 1e-300)
+
+    def nearest(self, at: np.ndarray, w: np.ndarray, own: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        """Places and cosines of the ``k`` nearest examples that share a term, nearest first, ties by place; never ``own``."""
+        places, cosines = np.zeros(0, np.int64), np.zeros(0)
+        if not len(at) or not self.blocks:
+            return places, cosines
+        bounds = w @ self.greatest[at]
+        order = np.argsort(-bounds, kind="stable")
+        opened, step = 0, 2
+        while opened < len(order) and bounds[order[opened]] > 0:
+            if len(places) == self.k and bounds[order[opened]] < cosines[-1] - 1e-9:
+                break
+            some = order[opened : opened + step]
+            cells = (at[:, None] * self.blocks + some).ravel()
+            start, n = self.first[cells], self.first[cells + 1] - self.first[cells]
+            entry = np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)
+            slot = np.empty(self.blocks, np.int64)
+            slot[some] = np.arange(len(some))
+            holder = self.example[entry]
+            sums = np.bincount(slot[holder // BLOCK] * BLOCK + holder % BLOCK, np.repeat(np.repeat(w, len(some)), n) * self.value[entry], len(some) * BLOCK)
+            hit = np.flatnonzero(sums > 0)
+            met = some[hit // BLOCK] * BLOCK + hit % BLOCK
+            keep = met != own
+            places, cosines = np.concatenate([places, met[keep]]), np.concatenate([cosines, np.round(sums[hit][keep], 9)])
+            best = np.lexsort((places, -cosines))[: self.k]
+            places, cosines = places[best], cosines[best]
+            opened, step = opened + step, step * 2
+        return places, cosines
+
+    def _vote(self, places: np.ndarray, cosines: np.ndarray) -> float:
+        if not len(places):
+            return -1.0
+        weight = 1 / (1.02 - np.minimum(cosines, 1))
+        return float(weight @ self.labels[places] / weight.sum())
+
+    def score(self, at: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
+        """The chance of label 1 and the ids of the three nearest examples, from a text's indexed terms."""
+        places, cosines = self.nearest(*self._unit(self.weight, at, counts))
+        return float(np.interp(self._vote(places, cosines), *self.calibrated)), self.ids[places[:3]].tolist()
 
 
 def _isotonic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -162,22 +171,32 @@ def _isotonic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.array([p[0] for p in points]), np.array([p[1] for p in points])
 
 
-def held_by(docs: DataFrame, known: np.ndarray) -> tuple[np.ndarray, int]:
-    """In how many documents each known term occurs, and the number of documents."""
+def telling_terms(texts: DataFrame, least: float = 4.0, most: int = 10_000) -> np.ndarray:
+    """Hashes of the terms that tell label 1, from ``text`` and ``label`` of different examples.
+
+    Such a term is in more texts of label 1 than chance would have it, by
+    ``least`` standard deviations or more. Each term is judged by itself, so a
+    common language doesn't push out the terms of a rare one. Of more than
+    ``most`` terms the strongest count.
+    """
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = np.zeros(len(known) + 1, np.int64)
         for f in frames:
-            held[-1] += len(f)
-            for x, _ in terms(f.text):
-                at = np.searchsorted(known, x)
-                at, x = at[at < len(known)], x[at < len(known)]
-                held[at[known[at] == x]] += 1
-        yield pd.DataFrame({"held": [held.tobytes()]})
-
-    parts = docs.select("text").mapInPandas(counted, "held binary").rdd.map(lambda r: np.frombuffer(r.held, np.int64))
-    held = parts.treeAggregate(np.zeros(len(known) + 1, np.int64), np.add, np.add)
-    return held[:-1], int(held[-1])
+            labels = f.label.to_numpy(float)
+            for text, found in terms(f.text):
+                order = np.lexsort((text, found))
+                text, found = text[order], found[order]
+                first = np.ones(len(found), bool)
+                first[1:] = (text[1:] != text[:-1]) | (found[1:] != found[:-1])
+                term, at, n = np.unique(found[first], return_inverse=True, return_counts=True)
+                yield pd.DataFrame({"term": term.view(np.int64), "n": n, "ones": np.bincount(at, labels[text[first]], len(term))})
+
+    total, ones = texts.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    rate = ones / max(total, 1)
+    strength = (F.col("ones") - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate) + 1)
+    held = texts.mapInPandas(counted, "term long, n long, ones double").groupBy("term").agg(F.sum("n").alias("n"), F.sum("ones").alias("ones"))
+    best = held.select("term", strength.alias("strength")).where(F.col("strength") >= least).orderBy(F.desc("strength"), "term").limit(most)
+    return np.array([r.term for r in best.collect()], np.int64).view(np.uint64)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2, least: float = 0.3, max_rows: int = 12_000) -> DataFrame:
@@ -185,25 +204,37 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out
 
     Returns ``doc_id``, ``held_out`` (the document's fold gave no example),
     ``score`` (chance of label 1), ``predicted`` (score of ``least`` or more)
-    and ``evidence`` (ids of the nearest examples). Document frequencies come
-    from all documents. Every text with a word of any example is searched; the
-    others, empty and null ones included, get the lowest chance.
+    and ``evidence`` (ids of the nearest examples). Texts are vectors of the
+    terms that tell label 1 in the examples, weighted by TF-IDF with document
+    frequencies over all documents. Texts without such a term, empty and null
+    ones included, get the chance that examples without one have.
     """
     spark, fold = docs.sparkSession, fold_of("doc_id", folds)
-    examples = labelled_sample(docs, labels, "toxic", fold != held_out, max_rows).toPandas()
-    found = [(x, counts.astype(np.int32)) for x, counts in terms(examples.pop("text"))]
-    known = np.unique(np.concatenate([np.zeros(0, np.uint64), *[x for x, _ in found]]))
-    index = spark.sparkContext.broadcast(ExampleIndex(examples.doc_id, examples.label, found, known, *held_by(docs, known)))
-
-    def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            got = list(index.value.scores(f.text))
-            yield pd.DataFrame({"doc_id": f.doc_id, "score": [g[0] for g in got], "evidence": [g[1] for g in got]})
-
-    return docs.select("doc_id", "text").mapInPandas(scored, "doc_id long, score double, evidence array<long>").select(
+    examples = labelled_sample(docs, labels, "toxic", fold != held_out, max_rows)
+    texts = saved(examples.groupBy("text").agg(F.max("label").alias("label")), "toxicity-examples")
+    vocabulary = Vocabulary(telling_terms(texts))
+    shared = spark.sparkContext.broadcast(vocabulary)
+
+    @F.pandas_udf("places array<int>, counts array<int>")
+    def counted(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(shared.value.counts(texts.tolist()), columns=["places", "counts"])
+
+    found = saved(docs.select("doc_id", counted("text").alias("terms")).select("doc_id", "terms.*"), "toxicity-terms")
+    held = np.zeros(len(vocabulary.hashes))
+    for r in found.select(F.explode("places").alias("place")).groupBy("place").count().collect():
+        held[r.place] = r["count"]
+    weight = np.log((1 + found.count()) / (1 + held)) + 1
+    known = found.join(F.broadcast(examples.select("doc_id", "label").distinct()), "doc_id").toPandas()
+    index = spark.sparkContext.broadcast(ExampleIndex(known.doc_id, known.label, list(zip(known.places, known.counts)), weight))
+
+    @F.pandas_udf("score double, evidence array<long>")
+    def scored(places: pd.Series, counts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([index.value.score(*x) for x in zip(places, counts)], columns=["score", "evidence"])
+
+    return found.select("doc_id", scored("places", "counts").alias("found")).select(
         "doc_id",
         F.coalesce(fold == held_out, F.lit(False)).alias("held_out"),
-        "score",
-        (F.col("score") >= least).cast("int").alias("predicted"),
-        "evidence",
+        "found.score",
+        (F.col("found.score") >= least).cast("int").alias("predicted"),
+        "found.evidence",
     )

@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,6 +149,38 @@ def test_held_out_accuracy(spark, data_dir, name, scores):
     assert both.first()[0] > 0.95
 
 
+def test_toxicity_search_equals_brute_force():
+    # Random weights, with copies, examples without terms and more blocks than one search opens.
+    draw = np.random.default_rng(4)
+    rows = []
+    for _ in range(1500):
+        at = np.sort(draw.choice(60, draw.integers(0, 7), replace=False))
+        rows.append((at, draw.integers(1, 4, len(at))))
+    rows += rows[:50]
+    weight = draw.uniform(1, 5, 60)
+    index = toxicity.ExampleIndex(range(len(rows)), draw.integers(0, 2, len(rows)), rows, weight, k=9)
+    full = np.zeros((len(rows), 60))
+    for i, (at, n) in enumerate(rows):
+        full[i, at] = (1 + np.log(n)) * weight[at]
+    full /= np.maximum(np.linalg.norm(full, axis=1, keepdims=True), 1e-300)
+    for i in range(0, len(rows), 13):
+        at = np.flatnonzero(full[i])
+        places, cosines = index.nearest(at, full[i, at])
+        brute = np.sort(full @ full[i])[::-1][:9]
+        assert np.allclose(cosines, brute[brute > 0], atol=1e-8)
+        assert np.allclose(full[index.ids[places]] @ full[i], cosines, atol=1e-8)
+
+
+def test_toxicity_of_odd_and_empty_tables(spark):
+    rows = [(i, None if i % 5 == 0 else f"some words {'nastyword' if i % 2 else 'fine'} {i}", "s", "x") for i in range(80)]
+    docs = spark.createDataFrame([*rows, (None, "x", "s", "x"), rows[1]], DOCS)
+    labels = spark.createDataFrame([(i, int(i % 2 and i % 5 > 0)) for i in range(80)], "doc_id long, toxic int")
+    got = toxicity.toxicity_scores(docs, labels).collect()
+    assert len(got) == 82 and all(r.predicted == (r.doc_id is not None and r.doc_id % 2 and r.doc_id % 5 > 0) for r in got)
+    assert {r.predicted for r in toxicity.toxicity_scores(docs, labels.where("false")).collect()} == {0}
+    assert toxicity.toxicity_scores(docs.where("false"), labels).count() == 0
+
+
 def test_toxic_documents_are_found_in_every_language(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     toxic = toxicity.toxicity_scores(docs, labels).where("held_out").join(labels.where("toxic = 1"), "doc_id").join(docs.select("doc_id", "lang"), "doc_id")
