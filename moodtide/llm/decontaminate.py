@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.llm.shingles import shingles, word_hashes
+from moodtide.llm.tables import WORD
 
 #: Eight blocks of eight bits, each looked up within two bits: all fingerprints within 23 bits are met.
 BLOCKS, BLOCK_RADIUS = 8, 2
@@ -18,20 +20,49 @@ _BITS = np.arange(64, dtype=np.uint64)
 _ONES = np.array([bin(i).count("1") for i in range(256)], dtype=np.uint8)
 
 
-class ItemIndex:
-    """Benchmark items by fingerprint.
+@dataclass(frozen=True)
+class ShingleWeights:
+    """Weights over the whole benchmark: ``log(1 + items / items that hold the shingle)``.
 
-    A shingle weighs ``log(1 + items / items that hold it)``. An item's
-    fingerprint has, per bit, the sign of the weighted vote of its shingles.
+    Only shingles that several items hold are listed, in rising order; all
+    others weigh the same.
     """
 
-    def __init__(self, items: Sequence[tuple[int, str]], least: float):
-        self.least = least
+    shared: np.ndarray
+    weight: np.ndarray
+    other: float
+
+    def of(self, s: np.ndarray) -> np.ndarray:
+        if not len(self.shared):
+            return np.full(len(s), self.other)
+        at = np.minimum(np.searchsorted(self.shared, s), len(self.shared) - 1)
+        return np.where(self.shared[at] == s, self.weight[at], self.other)
+
+
+def shingle_weights(items: DataFrame) -> ShingleWeights:
+    """Count in how many items each shingle occurs."""
+
+    def held(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            sets = [np.unique(shingles(w)) for w in word_hashes(f.text)]
+            yield pd.DataFrame({"shingle": np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)})
+
+    words = items.where(F.col("text").rlike(WORD)).count()
+    counted = items.select("text").mapInPandas(held, "shingle long").groupBy("shingle").count().where("count > 1").toPandas()
+    shared = counted.shingle.to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(shared)
+    return ShingleWeights(shared[order], np.log1p(words / counted["count"].to_numpy(float)[order]), float(np.log1p(words)))
+
+
+class ItemIndex:
+    """Benchmark items by fingerprint: per bit, the sign of the weighted vote of an item's shingles."""
+
+    def __init__(self, items: Sequence[tuple[int, str]], least: float, weights: ShingleWeights):
+        self.least, self.weights = least, weights.of
         rows = [(i, s) for (i, _), w in zip(items, word_hashes(t for _, t in items), strict=True) if len(s := shingles(w))]
         self.ids, self.sets = [i for i, _ in rows], [np.unique(s) for _, s in rows]
         self.sizes = np.array([len(s) for _, s in rows])
-        self.known, held = np.unique(np.concatenate([*self.sets, np.zeros(0, np.uint64)]), return_counts=True)
-        self.weight, self.unseen = np.log1p(len(rows) / held), float(np.log1p(len(rows)))
+        self.known = np.unique(np.concatenate([*self.sets, np.zeros(0, np.uint64)]))
         self.totals = np.array([self.weights(x).sum() for x in self.sets])
         self.holders: list[list[int]] = [[] for _ in self.known]
         for k, x in enumerate(self.sets):
@@ -44,10 +75,6 @@ class ItemIndex:
         values = np.arange(256, dtype=np.uint8)
         self.near = [_ONES[values[:, None] ^ self.prints[None, :, b]] <= BLOCK_RADIUS for b in range(BLOCKS)]
 
-    def weights(self, s: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.known, s), len(self.known) - 1)
-        return np.where(self.known[at] == s, self.weight[at], self.unseen)
-
     def _fingerprints(self, s: np.ndarray, size: int) -> np.ndarray:
         """Fingerprints of all windows of ``size`` shingles."""
         votes = np.where((s[:, None] >> _BITS) & np.uint64(1), 1.0, -1.0) * self.weights(s)[:, None]
@@ -102,13 +129,16 @@ class ItemIndex:
 def leaks(benchmark: DataFrame, text: Column, least: float = 0.75, block: int = 2000) -> Column:
     """A column with the benchmark items (``item_id``, ``first_word``, ``similarity``) that a text holds.
 
-    Items with null or empty text match nothing. The benchmark is broadcast in
-    blocks of ``block`` items, one after the other, so no task holds it whole.
+    Items with null or empty text match nothing, and repeated rows count once.
+    The benchmark is broadcast in blocks of ``block`` items; shingles weigh
+    alike in all of them, so the block size doesn't change what is found.
     """
+    items = benchmark.where("text is not null").select("item_id", "text").distinct()
+    weights = shingle_weights(items)
     kind = "array<struct<item_id:long,first_word:long,similarity:double>>"
 
-    def finder(items: list[tuple[int, str]]) -> Column:
-        index = benchmark.sparkSession.sparkContext.broadcast(ItemIndex(items, least))
+    def finder(part: list[tuple[int, str]]) -> Column:
+        index = benchmark.sparkSession.sparkContext.broadcast(ItemIndex(part, least, weights))
 
         @F.pandas_udf(kind)
         def find(texts: pd.Series) -> pd.Series:
@@ -116,7 +146,7 @@ def leaks(benchmark: DataFrame, text: Column, least: float = 0.75, block: int =
 
         return find(text)
 
-    rows, found, part = benchmark.where("text is not null").select("item_id", "text").toLocalIterator(), [], []
+    rows, found, part = items.toLocalIterator(), [], []
     for r in rows:
         part.append((r.item_id, r.text))
         if len(part) == block:
@@ -125,7 +155,7 @@ def leaks(benchmark: DataFrame, text: Column, least: float = 0.75, block: int =
     return F.concat(*found, finder(part))
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.75) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.75, block: int = 2000) -> DataFrame:
     """One row per document and benchmark item whose text it holds.
 
     ``docs`` has ``doc_id`` and ``text``. A window of the item's size must
@@ -133,7 +163,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.75) ->
     reach ``least``. Returns ``doc_id``, ``item_id``, ``first_word`` of the
     best window and ``similarity``. Clean, null and empty texts have no row.
     """
-    return docs.select("doc_id", F.explode(leaks(benchmark, F.col("text"), least)).alias("leak")).select("doc_id", "leak.*")
+    return docs.select("doc_id", F.explode(leaks(benchmark, F.col("text"), least, block)).alias("leak")).select("doc_id", "leak.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.75) -> DataFrame:

@@ -247,7 +247,13 @@ def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, num: int, den
 
 
 def one_of_each(docs: DataFrame, num: int = 75, den: int = 100) -> DataFrame:
-    """``docs`` with one document of each group of linked ones: that with the smallest id, columns unchanged."""
+    """``docs`` with one document of each group of linked ones: that with the smallest id, columns unchanged.
+
+    Of rows that repeat both id and text one stays.
+    """
     groups = link_documents(docs, num, den).where("doc_id != component_id").select("doc_id").distinct()
     dropped = saved(groups, "near-copies")
-    return docs.join(small(dropped), "doc_id", "left_anti").select(docs.columns)
+    again = saved(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "repeated-ids")
+    kept = docs.join(small(dropped), "doc_id", "left_anti")
+    repeated = kept.join(small(again), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(small(again), "doc_id", "left_anti").select(docs.columns).union(repeated.select(docs.columns))

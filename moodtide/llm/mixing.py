@@ -151,8 +151,9 @@ def mix_sources(
 def take_copies(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: each document as often as :func:`mix_sources` takes it, with a column ``copy`` from 1.
 
-    Rows with the same ``doc_id`` are taken alike, as often as the one drawn most.
+    Rows with the same ``doc_id`` are taken alike, as often as the one drawn
+    most. An earlier column ``copy`` is replaced.
     """
-    drawn = mix_sources(docs, **options).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("copies"))
+    drawn = mix_sources(docs, **options).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
     rows = docs.join(small(saved(drawn, "mix-copies")), F.col("doc_id").eqNullSafe(F.col("_id")))
-    return rows.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    return rows.select(*[c for c in docs.columns if c != "copy"], F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("copy"))

@@ -21,7 +21,7 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|iframe|svg|object|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*|[^>]*)>",
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>",
     re.S | re.I,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
@@ -32,6 +32,10 @@ CLOSES = {t: g for g in (("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option"
 PARAGRAPH_ENDS = frozenset(
     "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()
 )
+#: A heading that all pages share belongs to the text below it; a site's own name stands in h1.
+SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+#: Levels of a page's tree that are aligned; elements below belong to their ancestor's slot.
+DEPTH = 60
 ASIDE_TAGS = frozenset("nav footer aside form button dialog head menu".split())
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|header|masthead|footer|sidebar|aside|widget\w*"
@@ -54,13 +58,14 @@ class Node:
 def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
     """The element tree of a page and its pieces of text in order, each with its element.
 
-    Missing end tags are supplied and stray ones ignored. Line breaks and the
-    borders of blocks appear as pieces that hold one line end.
+    Missing end tags are supplied and stray ones ignored; a tag that the page
+    breaks off is no text. Line breaks and the borders of blocks appear as
+    pieces that hold one line end.
     """
     root = at = Node("page")
     texts: list[tuple[Node, str]] = []
-    place = 0
-    for m in MARKUP.finditer(page):
+    place, opened = 0, Counter()
+    for m in MARKUP.finditer(f"{page}>"):
         if m.start() > place:
             texts.append((at, page[place : m.start()]))
         place, tag = m.end(), (m[3] or "").lower()
@@ -69,36 +74,43 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
         if tag not in INLINE:
             texts.append((at, "\n"))
         if m[2]:
-            up: Node | None = at
+            up: Node | None = at if opened[tag] else None
             while up and up.tag != tag and not (tag in INLINE and up.tag not in INLINE):
                 up = up.parent
-            at = up.parent if up and up.parent and up.tag == tag else at
+            while up and up.tag == tag and at is not up.parent:
+                opened[at.tag] -= 1
+                at = at.parent
             continue
         if tag in PARAGRAPH_ENDS or tag in CLOSES:
             up = at
             while up and (up.tag in INLINE or up.tag == "p" or tag in CLOSES and CLOSES.get(up.tag) == CLOSES[tag]):
+                opened[up.tag] -= 1
                 at, up = up.parent or at, up.parent
         names = " ".join(x.strip("\"'") for x in NAMES.findall(m[4] or ""))
         node = Node(tag, names, parent=at)
         at.children.append(node)
         if tag not in VOID:
+            opened[tag] += 1
             at = node
     if place < len(page):
         texts.append((at, page[place:]))
     return root, texts
 
 
-def shape(node: Node) -> tuple:
+def shape(node: Node, levels: int = DEPTH) -> tuple:
     """A tree as (name, shapes of children); equal neighbours and inline elements fold into one slot."""
     folded: list[tuple] = []
-    for child in node.children:
+    largest = 0
+    for child in node.children if levels else ():
         if child.tag in INLINE or child.tag in VOID:
             continue
-        s = shape(child)
+        s = shape(child, levels - 1)
+        size = len(repr(s))
         if not folded or folded[-1][0] != s[0]:
             folded.append(s)
-        elif len(repr(s)) > len(repr(folded[-1])):
-            folded[-1] = s
+            largest = size
+        elif size > largest:
+            folded[-1], largest = s, size
     return (f"{node.tag}.{node.names}" if node.names else node.tag, tuple(folded))
 
 
@@ -115,23 +127,33 @@ def match_trees(a: tuple, b: tuple) -> tuple[int, list[tuple[tuple[int, ...], tu
         return 0, []
     if a == b:
         return _size(a), [(p, p) for p in _paths(a)]
-    rows, columns = len(a[1]), len(b[1])
+    # Equal children at both ends pair up with each other.
+    left, most = 0, min(len(a[1]), len(b[1]))
+    while left < most and a[1][left] == b[1][left]:
+        left += 1
+    right = 0
+    while right < most - left and a[1][-1 - right] == b[1][-1 - right]:
+        right += 1
+    ends = [(i, i) for i in range(left)] + [(len(a[1]) - i, len(b[1]) - i) for i in range(1, right + 1)]
+    pairs = [((), ())] + [((i, *p), (j, *p)) for i, j in ends for p in _paths(a[1][i])]
+    equal = len(pairs)
+    rows, columns = len(a[1]) - left - right, len(b[1]) - left - right
     best = [[0] * (columns + 1) for _ in range(rows + 1)]
     inner = {}
     for i in range(1, rows + 1):
         for j in range(1, columns + 1):
-            inner[i, j] = match_trees(a[1][i - 1], b[1][j - 1])
+            inner[i, j] = match_trees(a[1][left + i - 1], b[1][left + j - 1])
             best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + inner[i, j][0])
-    pairs, i, j = [((), ())], rows, columns
+    i, j = rows, columns
     while i and j:
         if best[i][j] == best[i - 1][j]:
             i -= 1
         elif best[i][j] == best[i][j - 1]:
             j -= 1
         else:
-            pairs += [((i - 1, *p), (j - 1, *q)) for p, q in inner[i, j][1]]
+            pairs += [((left + i - 1, *p), (left + j - 1, *q)) for p, q in inner[i, j][1]]
             i, j = i - 1, j - 1
-    return 1 + best[rows][columns], pairs
+    return equal + best[rows][columns], pairs
 
 
 def _paths(s: tuple, at: tuple[int, ...] = ()) -> Iterator[tuple[int, ...]]:
@@ -173,7 +195,7 @@ def _page_slots(root: Node, page_shape: tuple) -> dict[int, tuple[int, ...]]:
         paths[id(node)] = path
         at, last = -1, None
         for child in node.children:
-            if child.tag in INLINE or child.tag in VOID:
+            if child.tag in INLINE or child.tag in VOID or len(path) == DEPTH:
                 todo.append((child, s, path))
                 continue
             name = f"{child.tag}.{child.names}" if child.names else child.tag
@@ -205,37 +227,32 @@ def _frame(root: Node, texts: list[tuple[Node, str]]) -> set[int]:
     """
     sizes: Counter = Counter()
     for node, text in texts:
-        size, up = len(text.strip()), node
-        while size and up:
-            sizes[id(up)] += size
-            up = up.parent
-    frame, marked, todo = {id(root)}, [], [root]
+        sizes[id(node)] += len(text.strip())
+    order, todo = [], [root]
     while todo:
-        node = todo.pop()
-        todo += node.children
+        order.append(todo.pop())
+        todo += order[-1].children
+    inside = Counter({id(node): 1 for node in order})
+    for node in reversed(order[1:]):
+        sizes[id(node.parent)] += sizes[id(node)]
+        inside[id(node.parent)] += inside[id(node)]
+    place = {id(node): i for i, node in enumerate(order)}
+    frame = {id(root)}
+    for node in order:
         if node.tag in ("html", "body", "main", "article") or node.tag not in ASIDE_TAGS - {"form"} and sizes[id(node)] == sizes[id(root)]:
             frame.add(id(node))
-        if _is_article(node):
-            marked.append(node)
-    best, inside = None, marked
-    while inside:
-        top = max(inside, key=lambda n: sizes[id(n)])
-        if best and 2 * sizes[id(top)] <= sizes[id(best)]:
+    best: Node | None = None
+    for node in sorted(filter(_is_article, order), key=lambda n: -sizes[id(n)]):
+        if best and 2 * sizes[id(node)] <= sizes[id(best)]:
             break
-        best, inside = top, [n for n in inside if n is not top and _within(n, top)]
+        if not best or 0 < place[id(node)] - place[id(best)] < inside[id(best)]:
+            best = node
     while best:
         frame.add(id(best))
         best = best.parent
     return frame
 
 
-def _within(node: Node, top: Node) -> bool:
-    up = node.parent
-    while up and up is not top:
-        up = up.parent
-    return up is top
-
-
 def _places(root: Node, texts: list[tuple[Node, str]]) -> tuple[dict[int, tuple[bool, bool]], bool]:
     """For every element, by identity, whether it lies in an article and is set aside; and whether the page marks an article."""
     frame = _frame(root, texts)
@@ -276,7 +293,8 @@ def main_text(page: str, host_shape: str, constant: frozenset[str]) -> str:
     Slots in ``constant`` are the host's template. Menus, forms, notices and
     the like are known by tag and name, for they may vary by page. Where a page
     marks its article, only slots inside it count. Without such a mark, links
-    that make up most of a slot don't count.
+    that make up most of a slot don't count. Subheadings that all pages share
+    stay where the text that follows them does.
     """
     root, texts = parse(page)
     own = shape(root)
@@ -286,16 +304,30 @@ def main_text(page: str, host_shape: str, constant: frozenset[str]) -> str:
     for node, text in texts:
         size = len(text.strip())
         linked[paths[id(node)]] += size if node.tag == "a" else -size
-    out = []
+    out: list[str] = []
+    heading: list[str] = []
     for node, text in texts:
         article, aside = state[id(node)]
         path = paths[id(node)]
-        content = article if marked else linked[path] <= 0
-        if text == "\n" or not aside and content and slots.get(path) not in constant:
-            out.append(text)
+        content = not aside and (article if marked else linked[path] <= 0)
+        if text == "\n" or content and not text.strip():
+            (heading or out).append(text)
+        elif content and slots.get(path) not in constant:
+            out += [*heading, text]
+            heading = []
+        elif content and _in_subheading(node):
+            heading.append(text)
+        elif text.strip():
+            heading = []
     return _tidy(out)
 
 
+def _in_subheading(node: Node) -> bool:
+    while node.tag in INLINE and node.parent:
+        node = node.parent
+    return node.tag in SUBHEADINGS
+
+
 def _digest(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
 

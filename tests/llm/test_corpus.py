@@ -132,6 +132,57 @@ def test_personal_data_spans(spark):
     assert "<email>, ip 10.0.0.256 <ip> card <card> or" in clean[1] and clean[2] is None
 
 
+def test_spans_that_strict_patterns_miss_are_added(spark):
+    # Invented addresses and numbers. The documents learned from hold strict forms only.
+    known = [f"mail user{i}@mail{i % 7}.example or call +49 {300 + i} 555 {1000 + i}, ip 10.0.{i}.7 and 10.0.{i}.999, on 2024-03-{10 + i % 9} 10:30" for i in range(200)]
+    missed = ["write to ann (at) corp.example now", "phone 0049 301 555 7713 please", "nothing on 2024-03-11 10:30, 300 of 400 pages"]
+    df = spark.createDataFrame([(i, t, "s", "x") for i, t in enumerate(known + missed)], DOCS)
+    got = {r.doc_id: r.spans for r in pii.span_report(df).where("doc_id >= 200").collect()}
+    values = [[missed[i - 200][int(s.split(":")[1]) : int(s.split(":")[2])] for s in got[i].split(",") if s] for i in (200, 201, 202)]
+    assert values[0] and "ann (at) corp.example" in values[0][0] and values[1] == ["0049 301 555 7713"] and values[2] == [], values
+
+
+def test_weights_do_not_depend_on_the_block_size(spark):
+    # Invented items that share a long preamble; each document changes the part that sets its item apart.
+    common = words(30)
+    items = [(i, f"{common} {words(14, 1000 * (i + 1))}") for i in range(12)]
+    docs = spark.createDataFrame([(i, f"{common} {words(14 - i, 1000 * (i + 1))} {words(i, 90_000)}", "s", "x") for i, _ in items], DOCS)
+    bench = spark.createDataFrame([*items, items[3]], "item_id long, text string")
+    found = [{tuple(r) for r in decontaminate.contaminated(docs, bench, block=b).collect()} for b in (1, 5, 2000)]
+    assert found[0] == found[1] == found[2]
+    part = lambda t: {" ".join(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)}
+    held = defaultdict(int)
+    for _, t in items:
+        for s in part(t):
+            held[s] += 1
+    weight = lambda s: sum(np.log1p(len(items) / max(held[x], 1)) for x in s)
+    brute = {(d, i) for d, text, *_ in docs.collect() for i, t in items if weight(part(text) & part(t)) >= 0.75 * weight(part(text) | part(t))}
+    assert {f[:2] for f in found[0]} >= brute > set()
+
+
+def test_repeated_rows_and_clashing_columns_in_stages(spark):
+    rows = [(1, words(30), "a", "x"), (1, words(30), "a", "x"), (2, words(30), "a", "x"), (3, words(9, 50), "b", "x"), (None, None, None, None)]
+    df = spark.createDataFrame(rows, DOCS)
+    assert sorted((r.doc_id or 0) for r in jaccard.one_of_each(df).collect()) == [0, 1, 3]
+    more = df.selectExpr("*", "5 as copies", "6 as copy")
+    taken = mixing.take_copies(more)
+    assert taken.columns == [*df.columns, "copies", "copy"] and taken.where("copies != 5 or copy > 2").count() == 0
+
+
+def test_pages_of_any_depth_and_broken_tags():
+    deep = "<div>" * 3000
+    assert pages.main_text(f"{deep}Story{'</p>' * 3000}", "", frozenset()) == "Story"
+    assert pages.main_text("<main>Story</main>" + "<a " * 50_000, "", frozenset()) == "Story"
+
+
+def test_subheadings_that_articles_share_are_kept(spark):
+    # Invented pages: the notice and the subheadings are the same on all, what follows them varies or not.
+    page = "<body><main><h1>Title {0}</h1><div>Read our terms</div><h2>Summary</h2><p>Story {0}</p><h3>About us</h3><address>Our house</address></main></body>"
+    rows = [(i, "https://a.example/", page.format(i)) for i in range(4)]
+    got = {r.page_id: r.text for r in pages.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Title {i} Summary Story {i}" for i in range(4)}
+
+
 def test_page_text_drops_template_and_asides(spark):
     # Invented pages of one host without an article element: the notice is the same on all, the story varies.
     page = "<html><body><div class=top>Our site</div><nav><a href=/>Home {0}</a></nav><div>Read our terms</div><section><p>Story&nbsp;{0} <b>b</b>old<p>end</section><section class='comments'>no {0}</section></body></html>"
