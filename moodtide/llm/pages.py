@@ -105,11 +105,13 @@ def shape(node: Node, levels: int = DEPTH) -> tuple:
         if child.tag in INLINE or child.tag in VOID:
             continue
         s = shape(child, levels - 1)
-        size = len(repr(s))
         if not folded or folded[-1][0] != s[0]:
             folded.append(s)
-            largest = size
-        elif size > largest:
+            largest = 0
+            continue
+        largest = largest or len(repr(folded[-1]))
+        size = len(repr(s))
+        if size > largest:
             folded[-1], largest = s, size
     return (f"{node.tag}.{node.names}" if node.names else node.tag, tuple(folded))
 
