@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,6 +20,8 @@ SMALL, GROWTH = 256, 4
 SKETCH = 8
 #: Sets of a key that all others are compared with in the second round; later rounds take so many times more.
 HEADS = 64
+#: A set's lowest keys that its rows carry, to tell where two sets have met before.
+EARLY = 8
 _PAIR = ("a", "b", "doc_a", "doc_b")
 #: Texts whose shingles a task holds at once.
 _TEXTS = 500
@@ -128,7 +130,9 @@ def link_documents(docs: DataFrame, num: int = 75, den: int = 100, sample: int =
 
     Equal sets are one node from the start. Documents that share a sketch key
     are candidates. Each key's sets are compared with its first set, then with
-    the next few and so on until all are connected or compared.
+    the next few and so on until all are connected or compared. Two sets that
+    share many keys are compared at the lowest alone, so that long texts do not
+    multiply the pairs.
     """
     common = np.gcd(num, den)
     num, den = num // common, den // common
@@ -195,9 +199,7 @@ def link_documents(docs: DataFrame, num: int = 75, den: int = 100, sample: int =
         shared = saved(rooted.join(still_open, "key").select("key", "set_id", "rank", "root"), "open-keys")
         if shared.isEmpty():
             break
-        members = shared.withColumnRenamed("set_id", "b").join(facts("b"), "b")
-        heads = shared.where(F.col("rank") < tried + width).select("key", F.col("set_id").alias("a"), F.col("rank").alias("at"), F.col("root").alias("of"))
-        pairs = members.join(heads.join(facts("a"), "a"), "key").where(F.expr("rank > at and root != of") & _may_link(num, den))
+        pairs = _pairs_of_keys(shared, facts, tried + width).where(_may_link(num, den) & ~F.arrays_overlap("lower_a", "lower_b"))
         links = links.unionByName(_verified(docs, nodes, pairs.select(*_PAIR).distinct(), num, den))
         tried, width = tried + width, HEADS * width
         shared = shared.drop("root")
@@ -213,6 +215,20 @@ def link_documents(docs: DataFrame, num: int = 75, den: int = 100, sample: int =
     )
 
 
+def _pairs_of_keys(shared: DataFrame, facts: Callable[[str], DataFrame], end: int) -> DataFrame:
+    """Unconnected sets ``a``, ranked below ``end``, and ``b``, ranked after it, of each key.
+
+    ``lower_a`` and ``lower_b`` hold up to ``EARLY`` keys of each set below the
+    pair's key. A pair that has one of them in common meets there too; at the
+    lowest key that both have, it has none.
+    """
+    lowest = shared.groupBy("set_id").agg(F.slice(F.array_sort(F.collect_list("key")), 1, EARLY).alias("lowest"))
+    rows = shared.join(lowest, "set_id").withColumn("lower", F.filter("lowest", lambda k: k < F.col("key"))).drop("lowest")
+    members = rows.withColumnsRenamed({"set_id": "b", "lower": "lower_b"}).join(facts("b"), "b")
+    heads = rows.where(F.col("rank") < end).withColumnsRenamed({"set_id": "a", "lower": "lower_a", "rank": "at", "root": "of"})
+    return members.join(heads.join(facts("a"), "a"), "key").where("rank > at and root != of")
+
+
 def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, num: int, den: int) -> DataFrame:
     """The pairs (``a``, ``b``) of sets, held by ``doc_a`` and ``doc_b``, whose exact similarity reaches ``num / den``.
 

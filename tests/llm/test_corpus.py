@@ -76,6 +76,15 @@ def test_jaccard_links_equal_brute_force(spark):
     assert jaccard.link_documents(df.where("false")).count() == 0
 
 
+def test_sets_that_share_many_keys_meet_once(spark):
+    keys = {1: range(50), 2: range(3, 50), 3: range(5, 60), 4: range(59, 70)}
+    rows = [(k, s, rank, s) for k in range(70) for rank, s in enumerate([s for s in keys if k in keys[s]], 1)]
+    shared = spark.createDataFrame(rows, "key long, set_id long, rank long, root long")
+    facts = lambda side: spark.createDataFrame([(s,) for s in keys], f"{side} long")
+    pairs = jaccard._pairs_of_keys(shared, facts, 5).where(~F.arrays_overlap("lower_a", "lower_b"))
+    assert sorted((r.a, r.b, r.key) for r in pairs.collect()) == [(1, 2, 3), (1, 3, 5), (2, 3, 5), (3, 4, 59)]
+
+
 @pytest.mark.parametrize("most", [2, 20_000])
 def test_repeats_equal_brute_force(spark, monkeypatch, most):
     monkeypatch.setattr(repeats, "MOST_SORTED", most)
