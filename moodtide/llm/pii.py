@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import isqrt
 
 import pandas as pd
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -228,43 +229,47 @@ class SpanJudge:
         return 1 / (1 + F.exp(-2 * total)) >= least[span["kind"]]
 
 
-def train_judge(found: DataFrame, max_rows: int = 20_000, precision: float = 0.95, seed: int = 5) -> SpanJudge:
+def train_judge(found: DataFrame, total_weight: int = 20_000, precision: float = 0.95, seed: int = 5) -> SpanJudge:
     """Learn which loose candidates are personal data that the strict patterns miss.
 
     Examples of label 1 are validated spans rewritten as people write them to
     be missed, in their own context. Examples of label 0 are refuted
-    candidates. Candidates that no check decides teach nothing. At most about
-    ``max_rows`` are drawn by hash, as many of each kind and label. A quarter of
-    them sets, per kind, the least probability from which ``precision`` of the
+    candidates. Candidates that no check decides teach nothing. All examples
+    count; those with equal features are one row with their number. Those of one
+    kind and label together weigh no more than an equal share of
+    ``total_weight``, so that frequent ones don't outweigh the others. A quarter
+    of all sets, per kind, the least probability from which ``precision`` of the
     examples are true. A kind with fewer than 20 of these takes the probability
     found over all kinds.
     """
     one = lambda column, label, keep: found.select("doc_id", F.explode(F.filter(column, keep)).alias("c")).select(
-        "doc_id", "c.start", "c.kind", F.lit(label).alias("label"), "c.features"
+        "c.kind", F.lit(label).alias("label"), "c.features", (F.xxhash64("c.start", "doc_id") % 4 == 0).alias("check")
     )
     spans = one("rewritten", 1.0, lambda c: c["sound"]).union(one("loose", 0.0, lambda c: c["refuted"]))
-    totals = {(r.kind, r.label): r["count"] for r in spans.groupBy("kind", "label").count().collect()}
+    looks = saved(spans.groupBy("kind", "label", "features", "check").agg(F.count("*").alias("n")), "pii-examples")
+    totals = {(r.kind, r.label): (r.n, r.looks) for r in looks.groupBy("kind", "label").agg(F.sum("n").alias("n"), F.count("*").alias("looks")).collect()}
     if len({label for _, label in totals}) < 2:
         return SpanJudge((), (), tuple([0.0 if totals and max(totals)[1] else 1.1] * len(KINDS)))
-    share = F.lit(0.0)
-    for (kind, label), n in totals.items():
-        share = F.when((F.col("kind") == kind) & (F.col("label") == label), max_rows / len(totals) / n).otherwise(share)
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "kind"), F.lit(1 << 30)) / float(1 << 30)
-    rows = saved(
-        spans.where(draw < share).select("label", "kind", "features", (F.xxhash64("start", "doc_id") % 4 == 0).alias("check")), "pii-examples"
-    ).withColumn("features", array_to_vector("features"))
+    share = F.lit(1.0)
+    for (kind, label), (n, _) in totals.items():
+        share = F.when((F.col("kind") == kind) & (F.col("label") == label), min(1.0, total_weight / len(totals) / n)).otherwise(share)
+    rows = looks.withColumns({"weight": F.col("n") * share, "features": array_to_vector("features")})
     learned = rows.where(~F.col("check"))
     if learned.agg(F.count_distinct("label")).first()[0] < 2:
         learned = rows
-    model = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=seed).fit(learned.coalesce(4))
-    judged = model.transform(rows.where("check")).select("kind", "label", "probability").toPandas()
-    judged["p"] = [v[1] for v in judged.probability]
+    # Spark draws a sample to place its thresholds where the rows outnumber the square of the bins.
+    bins = max(32, isqrt(sum(x for _, x in totals.values())) + 1)
+    model = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=seed, weightCol="weight", maxBins=bins).fit(learned)
+    judged = model.transform(rows.where("check")).withColumn("p", vector_to_array("probability")[1])
+    judged = judged.groupBy("kind", F.floor(F.col("p") * 10_000)).agg(
+        F.min("p").alias("p"), F.sum("n").alias("n"), F.sum("weight").alias("weight"), F.sum(F.col("weight") * F.col("label")).alias("true")
+    ).toPandas()
 
     def least(part: pd.DataFrame, otherwise: float) -> float:
         part = part.sort_values("p", ascending=False)
-        right = part.label.cumsum() / range(1, len(part) + 1)
+        right = part.true.cumsum() / part.weight.cumsum()
         good = part.p[(right >= precision) & (part.p != part.p.shift(-1))]
-        return otherwise if len(part) < 20 else float(good.iloc[-1]) if len(good) else 1.1
+        return otherwise if part.n.sum() < 20 else float(good.iloc[-1]) if len(good) else 1.1
 
     overall = least(judged, 0.5)
     limits = tuple(max(0.5, least(judged[judged.kind == at], overall)) for at in range(len(KINDS)))
