@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtide.llm.shingles import mix, powers, prefix_sums, span_hashes
@@ -23,7 +23,9 @@ from moodtide.llm.tables import saved, small
 
 _BASE = 0xD6E8FEB86659FD93
 #: Bytes or words handled at once.
-_BLOCK = 1 << 20
+_BLOCK = 1 << 18
+#: Bits of a name that tell its bucket.
+_BUCKETS = 27
 _BLANK = re.compile(rb"[\x20\x09-\x0D]")
 _IS_BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -140,16 +142,24 @@ def _blocks(texts: list[np.ndarray], window: int) -> Iterator[tuple[np.ndarray,
         yield block()
 
 
-def _repeated(rows: DataFrame, keys: list[str], label: str) -> DataFrame:
-    """The stored rows whose ``keys`` occur more than once.
+def _marked(names: DataFrame) -> np.ndarray:
+    """A bit for each bucket of names, set if the bucket has a name that occurs more than once."""
+    bucket = F.shiftrightunsigned("name", 64 - _BUCKETS)
+    often = names.groupBy("name").count().where("count > 1").select(F.shiftright(bucket, 15).alias("part"), bucket.bitwiseAND(0x7FFF).alias("bit"))
+    bits = np.zeros((1 << _BUCKETS >> 15, 1 << 12), dtype=np.uint8)
+    for row in often.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).toLocalIterator():
+        bits[row.part] = np.frombuffer(row.bits, dtype=np.uint8)
+    return bits.ravel()
 
-    Keys with over a ten-thousandth of all rows are fewer than ten thousand, so
-    they are broadcast; the rows of the others spread evenly over a shuffle.
-    """
-    counts = saved(rows.groupBy(*keys).count().where("count > 1"), label)
-    often = rows.count() / 10_000
-    usual = rows.join(counts.where(F.col("count") <= often).drop("count"), keys, "left_semi")
-    return usual.unionByName(rows.join(F.broadcast(counts.where(F.col("count") > often).drop("count")), keys, "left_semi"))
+
+def _met(passage: np.ndarray, interior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which windows have an equal one among these, and which of them come after the first such one."""
+    order = np.lexsort((interior, passage))
+    same = (np.diff(passage[order]) == 0) & (np.diff(interior[order]) == 0)
+    met, later = np.zeros((2, len(order)), dtype=bool)
+    later[order[1:]] = same
+    met[order[:-1]] = same
+    return met | later, later
 
 
 def remove_repeated_words(docs: DataFrame, window: int = 35, rounds: int = 7) -> DataFrame:
@@ -161,8 +171,9 @@ def remove_repeated_words(docs: DataFrame, window: int = 35, rounds: int = 7) ->
     ``kept_sha256`` of the words left, joined by one space.
 
     Spark first counts the names of all windows' interiors. A repeated window's
-    interior is repeated too, so only windows with such an interior are named
-    whole and counted. More ``rounds`` give fewer, shorter interiors, never
+    interior is repeated too, so only windows whose interior may be are named
+    whole and counted. Neither all interiors nor all windows are ever stored; they
+    are found again from the text. More ``rounds`` give fewer, shorter interiors, never
     another result. Texts with equal words are compared once and go whole if they
     have ``window`` words. Rows that repeat a ``doc_id`` are documents of their
     own; if their texts differ, what is repeated in one is removed from the
@@ -183,41 +194,36 @@ def remove_repeated_words(docs: DataFrame, window: int = 35, rounds: int = 7) ->
     long_enough = docs.where(F.octet_length("text") >= 2 * window - 1)
     singles = long_enough.join(small(saved(others, "further-copies")), "doc_id", "left_anti")
 
+    def inner(texts: pd.Series) -> Iterator[tuple[np.ndarray, ...]]:
+        """Blocks of words with their windows, the interiors' names and each window's interior."""
+        for words, starts, row, place in _blocks(word_names(texts), window):
+            first, end = interiors(words, starts, window, rounds)
+            new = (np.diff(first, prepend=-1) != 0) | (np.diff(end, prepend=-1) != 0) | (np.diff(row, prepend=-1) != 0)
+            yield words, starts, row, place, _passage_names(words, first[new], end[new]), np.cumsum(new) - 1
+
     def named(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            ids = f.doc_id.to_numpy()
-            for words, starts, row, place in _blocks(word_names(f.text), window):
-                first, end = interiors(words, starts, window, rounds)
-                new = np.flatnonzero((np.diff(first, prepend=-1) != 0) | (np.diff(end, prepend=-1) != 0) | (np.diff(row, prepend=-1) != 0))
-                name = _passage_names(words, first[new], end[new])
-                last = place[np.append(new[1:], len(starts)) - 1]
-                yield pd.DataFrame({"interior": name.view(np.int64), "doc_id": ids[row[new]], "first": place[new], "last": last})
-
-    every = saved(singles.mapInPandas(named, f"interior long, doc_id {key}, first int, last int"), "interiors")
-    shared = _repeated(every, ["interior"], "shared-interiors")
-    wanted = shared.groupBy("doc_id").agg(F.collect_list(F.struct("interior", "first", "last")).alias("at"))
-    wanted = saved(wanted.select("doc_id", "at.interior", "at.first", "at.last"), "wanted-windows")
+            for *_, names, _ in inner(f.text):
+                yield pd.DataFrame({"name": names.view(np.int64)})
+
+    marked = docs.sparkSession.sparkContext.broadcast(_marked(singles.select("text").mapInPandas(named, "name long")))
 
     def windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            every, ids = word_names(f.text), f.doc_id.to_numpy()
-            sizes = np.array([len(w) for w in every])
-            for at in np.split(np.arange(len(f)), np.flatnonzero(np.diff(np.cumsum(sizes) // _BLOCK)) + 1):
-                words, begins = np.concatenate([every[i] for i in at]), np.cumsum(sizes[at]) - sizes[at]
-                interior, first, last = (np.concatenate(f[c].iloc[at].to_list()) for c in ("interior", "first", "last"))
-                count, doc = last - first + 1, np.repeat(np.arange(len(at)), [len(f["first"].iloc[i]) for i in at])
-                start = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
-                doc, interior = np.repeat(doc, count), np.repeat(interior, count)
-                kept = start + window <= sizes[at][doc]  # false only where a repeated id has a shorter text
-                start, doc, interior = start[kept], doc[kept], interior[kept]
-                place = begins[doc] + start
-                name = _passage_names(words, place, place + window).view(np.int64)
-                yield pd.DataFrame({"interior": interior, "passage": name, "doc_id": ids[at][doc], "start": start})
-
-    kind = f"interior long, passage long, doc_id {key}, start int"
-    whole = saved(singles.join(wanted, "doc_id").mapInPandas(windows, kind), "windows")
-    again = _repeated(whole, ["interior", "passage"], "shared-windows")
+            ids = f.doc_id.to_numpy()
+            for words, starts, row, place, names, of in inner(f.text):
+                bucket = names >> np.uint64(64 - _BUCKETS)
+                kept = np.flatnonzero((marked.value[bucket >> np.uint64(3)] >> (bucket & np.uint64(7)).astype(np.uint8) & 1)[of])
+                interior, passage = names[of[kept]], _passage_names(words, starts[kept], starts[kept] + window)
+                met, later = _met(passage, interior)
+                # One of equal windows stands for all here; the others are settled and get names of their own.
+                passage[later] = mix(passage[later] + np.flatnonzero(later).astype(np.uint64) + np.uint64(1))
+                yield pd.DataFrame({"passage": passage.view(np.int64), "interior": interior.view(np.int64), "doc_id": ids[row[kept]], "start": place[kept], "met": met})
+
+    whole = singles.mapInPandas(windows, f"passage long, interior long, doc_id {key}, start int, met boolean")
+    again = whole.withColumn("n", F.count("*").over(Window.partitionBy("passage", "interior"))).where("met or n > 1")
     cuts = saved(again.groupBy("doc_id").agg(F.collect_list("start").alias("starts")), "word-cuts")
+    touched = singles.join(small(cuts.select("doc_id")), "doc_id", "left_semi")
 
     def rest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
@@ -231,7 +237,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 35, rounds: int = 7) ->
                 out.append((doc, hashlib.sha256(b" ".join(words)).hexdigest(), len(words) - int(kept.sum()), hashlib.sha256(left).hexdigest()))
             yield pd.DataFrame(out, columns=["doc_id", "words_id", "cut", "kept"])
 
-    changed = singles.join(cuts, "doc_id").mapInPandas(rest, f"doc_id {key}, words_id string, cut long, kept string")
+    changed = touched.join(cuts, "doc_id").mapInPandas(rest, f"doc_id {key}, words_id string, cut long, kept string")
     gone = F.col("copies").isNotNull() & (F.col("n_words") >= window)
     return (
         sizes.join(small(copies), "words_id", "left")

@@ -48,6 +48,16 @@ def test_repeated_words_equal_brute_force(spark, rounds):
     assert recompress.remove_repeated_words(df.where("false")).count() == 0
 
 
+def test_texts_without_repeats_store_little(spark, monkeypatch):
+    stored, save = [], recompress.saved
+    monkeypatch.setattr(recompress, "saved", lambda df, label: stored.append(save(df, label)) or stored[-1])
+    texts = [" ".join(f"w{(i * 977 + j * j) % 100_003}" for j in range(2000)) for i in range(300)]
+    df = spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], DOCS).repartition(2)
+    assert recompress.remove_repeated_words(df).where("n_removed > 0").count() == 0
+    size = sum(os.path.getsize(f.removeprefix("file:")) for x in stored for f in x.inputFiles())
+    assert size < sum(map(len, texts)) / 20
+
+
 def test_repeated_rows_are_copies(spark):
     long, short = " ".join(map(str, range(40))), "one two"
     df = spark.createDataFrame([(1, long, "", 0), (1, long, "", 0), (2, short, "", 0), (2, short, "", 0), (2, "1 2 3", "", 0)], DOCS)
