@@ -226,7 +226,8 @@ class SpanJudge:
         for root, weight in zip(self.roots, self.weights, strict=True):
             total = total + tree_column(root, inputs) * weight
         least = F.array(*[F.lit(float(x)) for x in self.least])
-        return 1 / (1 + F.exp(-2 * total)) >= least[span["kind"]]
+        # The trained model sums in another order, so equal chances may differ in their last digits.
+        return 1 / (1 + F.exp(-2 * total)) >= least[span["kind"]] - 1e-9
 
 
 def train_judge(found: DataFrame, total_weight: int = 20_000, precision: float = 0.95, seed: int = 5) -> SpanJudge:
@@ -235,10 +236,9 @@ def train_judge(found: DataFrame, total_weight: int = 20_000, precision: float =
     Examples of label 1 are validated spans rewritten as people write them to
     be missed, in their own context. Examples of label 0 are refuted
     candidates. Candidates that no check decides teach nothing. All examples
-    count; those with equal features are one row with their number. Those of one
-    kind and label together weigh no more than an equal share of
-    ``total_weight``, so that frequent ones don't outweigh the others. A quarter
-    of all sets, per kind, the least probability from which ``precision`` of the
+    count. Those of one kind and label together weigh no more than an equal share
+    of ``total_weight``, so that frequent ones don't outweigh the others. A
+    quarter of all sets, per kind, the least probability from which ``precision`` of the
     examples are true. A kind with fewer than 20 of these takes the probability
     found over all kinds.
     """
@@ -246,23 +246,24 @@ def train_judge(found: DataFrame, total_weight: int = 20_000, precision: float =
         "c.kind", F.lit(label).alias("label"), "c.features", (F.xxhash64("c.start", "doc_id") % 4 == 0).alias("check")
     )
     spans = one("rewritten", 1.0, lambda c: c["sound"]).union(one("loose", 0.0, lambda c: c["refuted"]))
-    looks = saved(spans.groupBy("kind", "label", "features", "check").agg(F.count("*").alias("n")), "pii-examples")
-    totals = {(r.kind, r.label): (r.n, r.looks) for r in looks.groupBy("kind", "label").agg(F.sum("n").alias("n"), F.count("*").alias("looks")).collect()}
+    spans = saved(spans, "pii-examples")
+    totals = {(r.kind, r.label): r["count"] for r in spans.groupBy("kind", "label").count().collect()}
     if len({label for _, label in totals}) < 2:
         return SpanJudge((), (), tuple([0.0 if totals and max(totals)[1] else 1.1] * len(KINDS)))
     share = F.lit(1.0)
-    for (kind, label), (n, _) in totals.items():
+    for (kind, label), n in totals.items():
         share = F.when((F.col("kind") == kind) & (F.col("label") == label), min(1.0, total_weight / len(totals) / n)).otherwise(share)
-    rows = looks.withColumns({"weight": F.col("n") * share, "features": array_to_vector("features")})
+    rows = spans.withColumns({"weight": share, "features": array_to_vector("features")})
     learned = rows.where(~F.col("check"))
     if learned.agg(F.count_distinct("label")).first()[0] < 2:
         learned = rows
-    # Spark draws a sample to place its thresholds where the rows outnumber the square of the bins.
-    bins = max(32, isqrt(sum(x for _, x in totals.values())) + 1)
-    model = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=seed, weightCol="weight", maxBins=bins).fit(learned)
+    # Above 10,000 rows Spark places its thresholds by a sample, unless the square of the bins reaches the rows.
+    total = sum(totals.values())
+    bins = 32 if total <= 10_000 else isqrt(total) + 1
+    model = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=seed, weightCol="weight", maxBins=bins).fit(learned.coalesce(4 + total // 100_000))
     judged = model.transform(rows.where("check")).withColumn("p", vector_to_array("probability")[1])
     judged = judged.groupBy("kind", F.floor(F.col("p") * 10_000)).agg(
-        F.min("p").alias("p"), F.sum("n").alias("n"), F.sum("weight").alias("weight"), F.sum(F.col("weight") * F.col("label")).alias("true")
+        F.min("p").alias("p"), F.count("*").alias("n"), F.sum("weight").alias("weight"), F.sum(F.col("weight") * F.col("label")).alias("true")
     ).toPandas()
 
     def least(part: pd.DataFrame, otherwise: float) -> float:

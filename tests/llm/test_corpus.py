@@ -161,7 +161,7 @@ def test_every_example_teaches_the_judge(spark, monkeypatch):
         "id as doc_id", f"{span.format(looks.format(1), 'sound')} as rewritten", f"{span.format(looks.format('id % 1000 = 7'), 'refuted')} as loose"
     )
     judge = pii.train_judge(found)
-    assert stored[0].agg(F.sum("n")).first()[0] == 60_000
+    assert stored[0].count() == 60_000
     accepts = spark.range(2).select(judge.accepts(F.struct(F.lit(0).alias("kind"), F.array_repeat(F.col("id").cast("double"), 18).alias("features"))))
     assert [r[0] for r in accepts.collect()] == [False, True]
 
