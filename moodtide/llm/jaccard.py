@@ -27,6 +27,8 @@ _PAIR = ("a", "b", "doc_a", "doc_b")
 _TEXTS = 500
 #: Bits of a shingle that tell whether it is frequent.
 _BUCKETS = 24
+#: Low bits of a join key that hold its lead; the others tell which cell it is.
+_LEAD = 16
 
 
 def _bands(n: int, num: int, den: int) -> list[int]:
@@ -47,6 +49,11 @@ def sketch_keys(s: np.ndarray, num: int, den: int, frequent: np.ndarray) -> np.n
     sets share is therefore among the first ``d + 1`` of both, and these are the
     keys. Cells of frequent shingles come last. A set fills far more than ``d``
     cells: bands have as many cells as their largest set has shingles.
+
+    A key's low bits hold its lead: how many cells of a single shingle come before
+    it, less the set's part of the differences that a link allows. At the first key
+    that two sets share, each such cell is a differing shingle, so the leads of
+    linked sets add up to 0 at most.
     """
     n = len(s)
     d = (n + n * den // num) * (den - num) // (den + num)
@@ -54,18 +61,42 @@ def sketch_keys(s: np.ndarray, num: int, den: int, frequent: np.ndarray) -> np.n
     for top in _bands(n, num, den):
         rare = ~frequent[s >> np.uint64(64 - _BUCKETS)]
         if top == SMALL:
-            cells = s
+            cells, single, most = s, np.ones(n, dtype=np.int64), n * (den - num) // den
         else:
             cell = (s >> np.uint64(11)) % np.uint64(top)
             order = np.argsort(cell, kind="stable")
             first = np.flatnonzero(np.diff(cell[order], prepend=np.uint64(top)))
             cells = np.bitwise_xor.reduceat(s[order], first) + cell[order][first]
             rare = np.logical_or.reduceat(rare[order], first)
+            single, most = (np.diff(first, append=n) == 1).astype(np.int64), d
         hashed = (mix(cells + np.uint64(top)) >> np.uint64(1)) | ((~rare).astype(np.uint64) << np.uint64(63))
-        keys.append(np.partition(hashed, d)[: d + 1] if d + 1 < len(hashed) else hashed)
+        lowest = np.argsort(hashed)[: most + 1]
+        before = np.cumsum(single[lowest]) - single[lowest]
+        unit = (den + num) * max(1, top >> (_LEAD - 3))
+        lead = (before * (den + num) - n * (den - num)) // unit + (1 << (_LEAD - 1))
+        keys.append((hashed[lowest] >> np.uint64(_LEAD) << np.uint64(_LEAD)) | lead.astype(np.uint64))
     return np.concatenate(keys)
 
 
+def _leads(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cells and the leads of join keys."""
+    return (keys >> np.uint64(_LEAD)).astype(np.int64), (keys & np.uint64((1 << _LEAD) - 1)).astype(np.int64) - (1 << (_LEAD - 1))
+
+
+def with_partners(keys: np.ndarray) -> np.ndarray:
+    """Which join keys, sorted by cell, have another one of their cell that their leads allow to link.
+
+    The first and last cell may go on in other batches, so all their keys do.
+    """
+    cell, lead = _leads(keys)
+    start = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
+    size = np.diff(start, append=len(cell))
+    _, ordered = _leads(np.sort(keys))
+    least, second = (np.repeat(ordered[np.minimum(start + i, len(cell) - 1)], size) for i in (0, 1))
+    allowed = lead + np.where(lead == least, second, least) <= 0
+    return (allowed & (np.repeat(size, size) > 1)) | (cell == cell[0]) | (cell == cell[-1])
+
+
 def _frequent(docs: DataFrame, sample: int, least: int = 4) -> np.ndarray:
     """Hash buckets of shingles that several documents of a sample hold; they only order the keys."""
     total = docs.count()
@@ -130,9 +161,10 @@ def link_documents(docs: DataFrame, num: int = 75, den: int = 100, sample: int =
 
     Equal sets are one node from the start. Documents that share a sketch key
     are candidates. Each key's sets are compared with its first set, then with
-    the next few and so on until all are connected or compared. Two sets that
-    share many keys are compared at the lowest alone, so that long texts do not
-    multiply the pairs.
+    the next few and so on until all are connected or compared. Sets that can't
+    link with any other one of a key, going by their sizes and the key's place in
+    them, are left out there. Two sets that share many keys are compared at the
+    lowest alone, so that long texts do not multiply the pairs.
     """
     common = np.gcd(num, den)
     num, den = num // common, den // common
@@ -162,12 +194,17 @@ def link_documents(docs: DataFrame, num: int = 75, den: int = 100, sample: int =
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([k for _, k in found]).view(np.int64)), pa.array(ids)], ["key", "set_id"])
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows of keys that several sets share, all but each key's first set, with it and their rank behind it."""
+        """Rows of keys that several sets share, all but each key's first set, with it and their rank behind it.
+
+        Sets that can't link with another one of the key are left out.
+        """
         key, first, last, seen = None, 0, None, 0
         for batch in batches:
-            k, s = batch["key"].to_numpy(), batch["set_id"].to_numpy()
-            if not len(k):
+            if not batch.num_rows:
                 continue
+            joined = batch["key"].to_numpy().view(np.uint64)
+            kept = with_partners(joined)
+            (k, lead), s = _leads(joined[kept]), batch["set_id"].to_numpy()[kept]
             new = np.append(key is None or k[0] != key, k[1:] != k[:-1])
             other = new | np.append(last is None or s[0] != last, s[1:] != s[:-1])
             start = np.maximum.accumulate(np.where(new, np.arange(len(k)), -1))
@@ -176,14 +213,15 @@ def link_documents(docs: DataFrame, num: int = 75, den: int = 100, sample: int =
             heads = np.where(start < 0, first, s[np.maximum(start, 0)])
             key, first, last, seen = k[-1], heads[-1], s[-1], int(rank[-1])
             keep = other & ~new
-            yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (k, heads, s, rank)], ["key", "first", "set_id", "rank"])
+            yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (k, heads, s, rank, lead)], ["key", "first", "set_id", "rank", "lead"])
 
+    cell = F.shiftrightunsigned("key", _LEAD)
     shared = saved(
         docs.select("text")
         .mapInArrow(keys, "key long, set_id long")
-        .repartition("key")
-        .sortWithinPartitions("key", "set_id")
-        .mapInArrow(runs, "key long, first long, set_id long, rank long"),
+        .repartition(cell)
+        .sortWithinPartitions(cell, "set_id")
+        .mapInArrow(runs, "key long, first long, set_id long, rank long, lead long"),
         "shared-keys",
     )
     stars = shared.select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
@@ -195,11 +233,11 @@ def link_documents(docs: DataFrame, num: int = 75, den: int = 100, sample: int =
         links = contract(links, rounds=1)
         groups = roots(links).withColumnRenamed("id", "set_id")
         rooted = shared.where(F.col("rank") >= tried).join(groups, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-        still_open = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        shared = saved(rooted.join(still_open, "key").select("key", "set_id", "rank", "root"), "open-keys")
+        still_open = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("lead").alias("least")).where("low != high")
+        shared = saved(rooted.join(still_open, "key").where("lead + least <= 0").select("key", "set_id", "rank", "root", "lead"), "open-keys")
         if shared.isEmpty():
             break
-        pairs = _pairs_of_keys(shared, facts, tried + width).where(_may_link(num, den) & ~F.arrays_overlap("lower_a", "lower_b"))
+        pairs = _pairs_of_keys(shared, facts, tried + width).where(F.expr("lead_a + lead_b <= 0") & _may_link(num, den) & ~F.arrays_overlap("lower_a", "lower_b"))
         links = links.unionByName(_verified(docs, nodes, pairs.select(*_PAIR).distinct(), num, den))
         tried, width = tried + width, HEADS * width
         shared = shared.drop("root")
@@ -224,8 +262,8 @@ def _pairs_of_keys(shared: DataFrame, facts: Callable[[str], DataFrame], end: in
     """
     lowest = shared.groupBy("set_id").agg(F.slice(F.array_sort(F.collect_list("key")), 1, EARLY).alias("lowest"))
     rows = shared.join(lowest, "set_id").withColumn("lower", F.filter("lowest", lambda k: k < F.col("key"))).drop("lowest")
-    members = rows.withColumnsRenamed({"set_id": "b", "lower": "lower_b"}).join(facts("b"), "b")
-    heads = rows.where(F.col("rank") < end).withColumnsRenamed({"set_id": "a", "lower": "lower_a", "rank": "at", "root": "of"})
+    members = rows.withColumnsRenamed({"set_id": "b", "lower": "lower_b", "lead": "lead_b"}).join(facts("b"), "b")
+    heads = rows.where(F.col("rank") < end).withColumnsRenamed({"set_id": "a", "lower": "lower_a", "lead": "lead_a", "rank": "at", "root": "of"})
     return members.join(heads.join(facts("a"), "a"), "key").where("rank > at and root != of")
 
 

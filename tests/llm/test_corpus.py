@@ -85,6 +85,30 @@ def test_sets_that_share_many_keys_meet_once(spark):
     assert sorted((r.a, r.b, r.key) for r in pairs.collect()) == [(1, 2, 3), (1, 3, 5), (2, 3, 5), (3, 4, 59)]
 
 
+def test_leads_allow_every_link_and_rule_out_other_sets():
+    r, often = np.random.default_rng(7), np.zeros(1 << 24, dtype=bool)
+    ruled_out = 0
+    for n in [20, 100, 240, 300, 700, 1000, 5000, 40_000] * 8:
+        pool = r.integers(0, 1 << 63, 4 * n, dtype=np.uint64)
+        for common, other in ((n * 6 // 7 + 1, n // 7 - 1), (n * 3 // 4 + 1, 0), (n // 20, n - n // 20)):
+            a, b = np.sort(pool[:n]), np.sort(np.concatenate([pool[:common], pool[n : n + other]]))
+            (cell_a, lead_a), (cell_b, lead_b) = (jaccard._leads(jaccard.sketch_keys(s, 3, 4, often)) for s in (a, b))
+            shared, at_a, at_b = np.intersect1d(cell_a, cell_b, return_indices=True)
+            allowed = lead_a[at_a] + lead_b[at_b] <= 0
+            if common > n // 20:
+                assert len(shared) and allowed[0]
+            else:
+                ruled_out += (~allowed).sum() / max(1, len(shared)) > 0.2
+    assert ruled_out > 32
+
+
+def test_only_keys_with_partners_stay():
+    key = lambda cell, lead: (cell << 16) + lead + (1 << 15)
+    rows = [(1, 9), (2, -5), (2, 4), (2, 6), (3, 1), (3, 0), (4, -9), (5, -3), (5, -3), (6, 8), (6, 9)]
+    stay = jaccard.with_partners(np.array([key(*x) for x in rows], dtype=np.uint64))
+    assert [x for x, s in zip(rows, stay, strict=True) if s] == [(1, 9), (2, -5), (2, 4), (5, -3), (5, -3), (6, 8), (6, 9)]
+
+
 @pytest.mark.parametrize("most", [2, 20_000])
 def test_repeats_equal_brute_force(spark, monkeypatch, most):
     monkeypatch.setattr(repeats, "MOST_SORTED", most)
