@@ -71,6 +71,16 @@ def word_names(texts: Iterable[str | None]) -> list[np.ndarray]:
     return [np.concatenate(names) for names in found]
 
 
+def word_digests(texts: Iterable[str | None]) -> tuple[list[int], list[str]]:
+    """Per text, the number of its words and a digest of them. Only one text's words are in memory at a time."""
+    counts, digests = [], []
+    for text in texts:
+        words = (text or "").encode("utf-8", "surrogatepass").split()
+        counts.append(len(words))
+        digests.append(hashlib.sha256(b" ".join(words)).hexdigest())
+    return counts, digests
+
+
 def _passage_names(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A name of the words from each start to its end, whatever their place."""
     sums = np.zeros(len(words) + 1, dtype=np.uint64)
@@ -182,8 +192,8 @@ def remove_repeated_words(docs: DataFrame, window: int = 35, rounds: int = 7) ->
 
     def measured(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            words = [(t or "").encode("utf-8", "surrogatepass").split() for t in f.text]
-            yield pd.DataFrame({"doc_id": f.doc_id, "n_words": [len(w) for w in words], "words_id": [hashlib.sha256(b" ".join(w)).hexdigest() for w in words]})
+            counts, digests = word_digests(f.text)
+            yield pd.DataFrame({"doc_id": f.doc_id, "n_words": counts, "words_id": digests})
 
     key = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text")

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -58,6 +59,17 @@ def test_texts_without_repeats_store_little(spark, monkeypatch):
     assert size < sum(map(len, texts)) / 20
 
 
+def test_words_are_counted_one_text_at_a_time():
+    texts = (" ".join(f"w{i}-{j}" for j in range(2000)) for i in range(100))
+    tracemalloc.start()
+    counts, digests = recompress.word_digests(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts == [2000] * 100 and len(set(digests)) == 100
+    assert recompress.word_digests([None, " a\tb "]) == ([0, 2], [sha(b""), sha(b"a b")])
+    assert peak < 1_000_000  # the words of all texts take over ten times as much
+
+
 def test_repeated_rows_are_copies(spark):
     long, short = " ".join(map(str, range(40))), "one two"
     df = spark.createDataFrame([(1, long, "", 0), (1, long, "", 0), (2, short, "", 0), (2, short, "", 0), (2, "1 2 3", "", 0)], DOCS)
